@@ -1,16 +1,16 @@
 """When beneficiaries enter, stay, leave and return.
 
-Payments are reduced to one row per id and month before any window, so an institution that receives a third
-of all payments has a history no longer than anyone else's.
+Payments are reduced to one row per id and month, or id and year, before any window. An institution that
+receives a third of all payments thus has a history no longer than anyone else's.
 """
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from benefitmart.columns import AMOUNT, BENEFICIARY, MONTH
-from benefitmart.functions.money import total_of
-from benefitmart.functions.months import month_number
-from benefitmart.functions.numbers import ratio
+from benefitmart.columns import BENEFICIARY, MICROS, MONTH
+from benefitmart.functions.money import exact_sum, total_of
+from benefitmart.functions.months import month_number, year_of
+from benefitmart.functions.numbers import ratio, sum_where
 from benefitmart.operators.payments import identified_payments
 
 
@@ -31,31 +31,29 @@ def own_history() -> WindowSpec:
 
 def count_flows(payments: DataFrame) -> DataFrame:
     """For each month, how many ids are new, continue from the month before, return after a gap, or have left."""
-    gap = F.col("month_number") - F.lag("month_number").over(own_history())
-    months = (
-        active_months(payments)
-        .withColumn("gap", gap)
-        .groupBy(MONTH, "month_number")
+    is_new, continues = F.col(MONTH) == F.col("cohort_month"), F.col("continues")
+    # This window has no partition, but only one row per month.
+    active_before = F.sum("n_active").over(Window.orderBy(month_number(MONTH)).rangeBetween(-1, -1))
+    return (
+        _activity(payments)
+        .groupBy(MONTH)
         .agg(
-            F.count("*").alias("n_active"),
-            F.count_if(F.col("gap").isNull()).alias("n_new"),
-            F.count_if(F.col("gap") == 1).alias("n_continuing"),
-            F.count_if(F.col("gap") > 1).alias("n_returning"),
+            F.sum("n_ids").alias("n_active"),
+            sum_where(is_new, "n_ids").alias("n_new"),
+            sum_where(continues, "n_ids").alias("n_continuing"),
+            sum_where(~is_new & ~continues, "n_ids").alias("n_returning"),
         )
+        .withColumn("n_left", F.coalesce(active_before, F.lit(0)) - F.col("n_continuing"))
     )
-    # This window has no partition, but only one row per month.
-    active_before = F.sum("n_active").over(Window.orderBy("month_number").rangeBetween(-1, -1))
-    return months.withColumn("n_left", F.zeroifnull(active_before) - F.col("n_continuing")).drop("month_number")
 
 
 def cohort_retention(payments: DataFrame) -> DataFrame:
     """For the ids first paid in each month, how many are paid in each later month, gaps or not."""
-    months_since = F.col("month_number") - month_number("cohort_month")
+    months_since = month_number(MONTH) - month_number("cohort_month")
     return (
-        active_months(payments)
-        .withColumn("cohort_month", F.min(MONTH).over(Window.partitionBy(BENEFICIARY)))
+        _activity(payments)
         .groupBy("cohort_month", months_since.alias("months_since"))
-        .agg(F.count("*").alias("n_paid"))
+        .agg(F.sum("n_ids").alias("n_paid"))
         .withColumn("cohort_size", F.max("n_paid").over(Window.partitionBy("cohort_month")))
         .withColumn("retention", ratio("n_paid", "cohort_size"))
     )
@@ -66,7 +64,7 @@ def benefit_spells(payments: DataFrame) -> DataFrame:
 
     Within a run, months and their positions in the id's history advance together, so their difference names it.
     """
-    months = active_months(payments, F.sum(AMOUNT).alias("paid"))
+    months = active_months(payments, exact_sum(MICROS).alias("paid"))
     latest = identified_payments(payments).agg(F.max(MONTH)).scalar()
     return (
         months.withColumn("spell", F.col("month_number") - F.row_number().over(own_history()))
@@ -81,3 +79,35 @@ def benefit_spells(payments: DataFrame) -> DataFrame:
         .withColumn("still_open", F.col("last_month") == latest)
         .drop("spell")
     )
+
+
+def _activity(payments: DataFrame) -> DataFrame:
+    """Counts (``n_ids``) of the ids paid in a month, by ``cohort_month`` and whether the month ``continues`` a run.
+
+    An id's year is one bit mask: bits 1 to 12 are its months and bit 0 is the December before. Only the first
+    shuffle is therefore as large as the payments, and ids with equal masks are counted before any is unpacked.
+    """
+    year, calendar, month = F.col("year"), F.col("calendar"), F.col("month_of_year")
+    own_years = Window.partitionBy(BENEFICIARY).orderBy(year)
+    december_before = F.max(F.getbit(calendar, F.lit(12))).over(own_years.rangeBetween(-1, -1))
+    month_bit = F.call_function("shiftleft", F.lit(1), F.col(MONTH) % 100)
+    return (
+        identified_payments(payments)
+        .groupBy(BENEFICIARY, year_of(MONTH).alias("year"))
+        .agg(F.bit_or(month_bit).alias("calendar"), F.min(MONTH).alias("first_month"))
+        .select(
+            year,
+            (calendar + F.coalesce(december_before, F.lit(0))).alias("calendar"),
+            F.min("first_month").over(own_years).alias("cohort_month"),
+        )
+        .groupBy(year, calendar, "cohort_month")
+        .agg(F.count("*").alias("n_ids"))
+        .withColumn("month_of_year", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .where(F.getbit(calendar, month) == 1)
+        .select(
+            (year * 100 + month).alias(MONTH),
+            "cohort_month",
+            (F.getbit(calendar, month - 1) == 1).alias("continues"),
+            "n_ids",
+        )
+    )

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from benefitmart.columns import AMOUNT, BENEFICIARY, CODE, MONTH, MONTH_OWED
-from benefitmart.functions.money import total_of
+from benefitmart.columns import BENEFICIARY, CODE, MICROS, MONTH, MONTH_OWED
+from benefitmart.functions.money import total_of_micros
 from benefitmart.functions.months import is_period
 from benefitmart.operators.payments import identified_payments
 
@@ -31,21 +31,21 @@ def count_moves(payments: DataFrame) -> DataFrame:
 def paid_in_several_places(payments: DataFrame) -> DataFrame:
     """The ids paid for one month owed in two or more municipalities, with the list of their codes.
 
-    Payments are summed per code first, so a list is built from one row for each of its entries.
+    Each task reduces its own payments to a set of codes before the one shuffle. So however often an id is paid,
+    no more is gathered for it than the list that the result shows.
     """
     return (
         _located(payments)
         .where(is_period(MONTH_OWED))
-        .groupBy(BENEFICIARY, MONTH_OWED, CODE)
-        .agg(F.count("*").alias("n_payments"), F.sum(AMOUNT).alias("paid"))
         .groupBy(BENEFICIARY, MONTH_OWED)
         .agg(
-            F.count("*").alias("n_places"),
-            F.array_join(F.sort_array(F.collect_list(CODE)).cast("array<string>"), ",").alias("codes"),
-            F.sum("n_payments").alias("n_payments"),
-            total_of("paid").alias("total_paid"),
+            F.size(F.collect_set(CODE)).cast("bigint").alias("n_places"),
+            F.collect_set(CODE).alias("codes"),
+            F.count("*").alias("n_payments"),
+            total_of_micros(MICROS).alias("total_paid"),
         )
         .where(F.col("n_places") > 1)
+        .withColumn("codes", F.array_join(F.sort_array("codes").cast("array<string>"), ","))
     )
 
 

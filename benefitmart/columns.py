@@ -14,9 +14,12 @@ PLACE = "nome_municipio"
 TAX_NUMBER = "cpf_favorecido"
 BENEFICIARY = "nis_favorecido"
 FULL_NAME = "nome_favorecido"
-FIRST_NAME = "primeiro_nome"
 AMOUNT = "valor_parcela"
 
+# Derived when payments are typed: the first name, and the amount in whole millionths.
+FIRST_NAME = "primeiro_nome"
+MICROS = "amount_micros"
+
 # The fact table and its slices.
 DATE = "data"
 GENDER = "genero"
@@ -53,10 +56,9 @@ FACT_SCHEMA = {
 }
 FACT_COLUMNS = tuple(FACT_SCHEMA)
 FACT_GRAIN = (MONTH, STATE, PLACE, CODE, GENDER)
-PAYMENT_COLUMNS = (MONTH, STATE, PLACE, CODE, FIRST_NAME, BENEFICIARY, AMOUNT)
 
 # Two payments to a known beneficiary that agree in these are the same instalment.
-INSTALMENT_KEY = (MONTH, MONTH_OWED, BENEFICIARY, CODE, AMOUNT)
+INSTALMENT_KEY = (MONTH, MONTH_OWED, BENEFICIARY, CODE, MICROS)
 
 # Headers that some senders use in place of the canonical ones.
 SYNONYMS = {MONTH_OWED: MONTH, CODE_SYNONYM: CODE}

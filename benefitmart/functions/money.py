@@ -1,17 +1,26 @@
-"""Money in exact decimals, so that totals do not depend on row order or partitioning.
+"""Exact money, so that totals do not depend on row order or partitioning.
 
-An amount is kept at six places and a total is rounded once, to cents. Halves go away from zero.
+An amount counts to six decimals and a total is rounded once, to cents. Halves go away from zero. Single
+payments are handled as *micros*, whole millionths: Spark adds, hashes and sorts those in machine words, where a
+decimal of this width would cost several allocations for every row.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from benefitmart.columns import AMOUNT_TYPE, MONEY_TYPE, TOTAL_TYPE
-from benefitmart.functions.numbers import ColumnOrName, as_column, by_type, sum_or_zero
+from benefitmart.functions.numbers import ColumnOrName, as_column, by_type, quotient, sum_or_zero
 from benefitmart.rules import DEFAULT_RULES, Rules
 
+MICROS_PER_UNIT = 1_000_000
+
 _AMOUNT_TEXT = r"\A *-?0*[0-9]{1,12}(\.[0-9]+)? *\z"
 _AMOUNT_LIMIT = 1e12
+_ONE_MICRO = Decimal(1) / MICROS_PER_UNIT
+# Below this size, neighbouring doubles are much less than a millionth apart.
+_DOUBLE_LIMIT = 1e9
 
 
 def is_malformed_amount(value: ColumnOrName) -> Column:
@@ -22,7 +31,7 @@ def is_malformed_amount(value: ColumnOrName) -> Column:
         text=value.cast("string").rlike(_AMOUNT_TEXT),
         number=F.abs(value.try_cast("double")) < _AMOUNT_LIMIT,
     )
-    return F.coalesce(~valid, F.lit(False))
+    return valid.eqNullSafe(False)
 
 
 def to_amount(value: ColumnOrName) -> Column:
@@ -30,6 +39,28 @@ def to_amount(value: ColumnOrName) -> Column:
     return as_column(value).try_cast(AMOUNT_TYPE)
 
 
+def to_micros(value: ColumnOrName) -> Column:
+    """:func:`to_amount` in whole millionths. Only a huge amount, or one that needs rounding, becomes a decimal."""
+    number = as_column(value).try_cast("double")
+    micros = F.rint(number * MICROS_PER_UNIT)
+    is_exact = (F.abs(number) < _DOUBLE_LIMIT) & (micros / MICROS_PER_UNIT == number)
+    return F.when(is_exact, micros.cast("bigint")).otherwise((to_amount(value) * MICROS_PER_UNIT).try_cast("bigint"))
+
+
+def from_micros(micros: ColumnOrName) -> Column:
+    """Whole millionths as an amount at six decimals."""
+    return (as_column(micros) * _ONE_MICRO).cast(AMOUNT_TYPE)
+
+
+def exact_sum(micros: ColumnOrName) -> Column:
+    """Aggregate: micros as an unrounded decimal sum; null if all are null.
+
+    Whole units and fractions are added apart, which leaves room for 9 * 10^18 units and 9 * 10^12 rows in a group.
+    """
+    micros = as_column(micros)
+    return F.sum(quotient(micros, F.lit(MICROS_PER_UNIT))) + F.sum(micros % MICROS_PER_UNIT) * _ONE_MICRO
+
+
 def to_money(amount: ColumnOrName) -> Column:
     """Round to cents, in the type of the fact table."""
     return as_column(amount).cast(MONEY_TYPE)
@@ -41,10 +72,15 @@ def to_total(amount: ColumnOrName) -> Column:
 
 
 def total_of(amount: ColumnOrName) -> Column:
-    """Aggregate: the exact sum with nulls as 0, rounded once to cents."""
+    """Aggregate: the exact sum of decimals with nulls as 0, rounded once to cents."""
     return to_total(sum_or_zero(amount))
 
 
+def total_of_micros(micros: ColumnOrName) -> Column:
+    """Aggregate: :func:`total_of` for micros."""
+    return to_total(F.coalesce(exact_sum(micros), F.lit(0)))
+
+
 def apply_uplift(total: ColumnOrName, period: ColumnOrName, rules: Rules = DEFAULT_RULES) -> Column:
     """Raise a total from ``rules.uplift_since`` on and round it to cents. Earlier and null months keep theirs."""
     total = as_column(total)

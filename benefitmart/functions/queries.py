@@ -101,8 +101,7 @@ def amount_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 AMOUNT_SPELLINGS_SQL = f"""
-    SELECT *,
-        coalesce(NOT regexp_full_match(trim(valor_parcela, ' '), '-?0*[0-9]{{1,12}}([.][0-9]+)?'), false) AS malformed,
+    SELECT *, {sql.is_bad_amount("valor_parcela")} AS malformed,
         CASE WHEN NOT malformed THEN round({sql.amount("valor_parcela")}, 2)::DECIMAL(18, 2) END AS money
     FROM (SELECT valor_parcela, count(*) AS n_rows FROM resent_payments GROUP BY ALL)
 """

@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benefitmart.columns import AMOUNT, CODE, GENDER, HEADCOUNT, MONTH, PAID, PLACE, REGION, STATE, STATISTICAL_CODE
+from benefitmart.columns import CODE, GENDER, HEADCOUNT, MICROS, MONTH, PAID, PLACE, REGION, STATE, STATISTICAL_CODE
 from benefitmart.functions.codes import is_malformed_code
-from benefitmart.functions.money import total_of
+from benefitmart.functions.money import total_of_micros
 from benefitmart.functions.names import fold
 from benefitmart.operators.facts import EXACT_SUM, finish_fact, group_payments
 from benefitmart.operators.fuzzy import near_matches
@@ -35,7 +35,7 @@ def find_mismatches(payments: DataFrame, municipalities: DataFrame) -> DataFrame
     spellings = (
         good_payments(payments)
         .groupBy(CODE, STATE, PLACE)
-        .agg(F.count("*").alias("n_payments"), total_of(AMOUNT).alias("total_paid"))
+        .agg(F.count("*").alias("n_payments"), total_of_micros(MICROS).alias("total_paid"))
     )
     problem = (
         _code_problem()

@@ -44,7 +44,8 @@ GEOGRAPHY_MISMATCHES_SQL = sql.statement(f"""
                 THEN 'name_differs'
         END AS problem,
         count(*) AS n_payments, {sql.total("valor_parcela")} AS total_paid
-    FROM payments LEFT JOIN dim_municipalities AS official ON payments.cod_municipio_siafi = official.cod_municipio_siafi
+    FROM payments
+    LEFT JOIN dim_municipalities AS official ON payments.cod_municipio_siafi = official.cod_municipio_siafi
     WHERE problem IS NOT NULL GROUP BY ALL
 """)
 

@@ -56,7 +56,8 @@ def roll_up_mergers(fact: DataFrame, municipalities: DataFrame) -> DataFrame:
         F.col("hops").cast("int"),
         F.zeroifnull("own_total").alias("own_total"),
     )
-    merged = members.dropna(subset="current_code").groupBy("current_code").agg(total_of("own_total").alias("merged_total"))
+    ended = members.dropna(subset="current_code")
+    merged = ended.groupBy("current_code").agg(total_of("own_total").alias("merged_total"))
     return lookup_join(members, merged, ["current_code"])
 
 

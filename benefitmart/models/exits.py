@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benefitmart.beneficiaries.history import active_months, own_history
-from benefitmart.columns import AMOUNT, BENEFICIARY, MONTH
+from benefitmart.columns import BENEFICIARY, MICROS, MONTH
+from benefitmart.functions.money import MICROS_PER_UNIT
 from benefitmart.functions.months import month_number
 from benefitmart.functions.numbers import ratio
 from benefitmart.operators.payments import identified_payments
-from benefitmart.workspace import materialize, staged
+from benefitmart.workspace import materialize
 
 _FEATURES = ["amount_band", "share_of_peak", "months_missed", "months_known", "instalments"]
 
@@ -26,10 +27,16 @@ def backtest_exits(payments: DataFrame) -> DataFrame:
     The model learns from earlier months only, whose outcomes were known before the latest month.
     """
     first, latest = identified_payments(payments).agg(month_number(F.min(MONTH)), month_number(F.max(MONTH))).first()
-    examples = materialize(describe_months(payments, first))
     months_before = F.lit(latest).cast("int") - F.col("month_number")
-    scored = predict_exits(examples.where(months_before > 1), examples.where(months_before == 1))
-    return scored.select(BENEFICIARY, "unpaid", "p_unpaid")
+    # Only the rows to be scored keep their id, so one aggregate yields both them and the weighted training cases.
+    cases = materialize(
+        describe_months(payments, first)
+        .where(months_before >= 1)
+        .groupBy(F.when(months_before == 1, F.col(BENEFICIARY)).alias(BENEFICIARY), *_FEATURES, "unpaid")
+        .agg(F.count("*").alias("weight"))
+    )
+    to_score = F.col(BENEFICIARY).isNotNull()
+    return predict_exits(cases.where(~to_score), cases.where(to_score)).select(BENEFICIARY, "unpaid", "p_unpaid")
 
 
 def describe_months(payments: DataFrame, first_month_number: int) -> DataFrame:
@@ -41,7 +48,7 @@ def describe_months(payments: DataFrame, first_month_number: int) -> DataFrame:
     since_first = F.col("month_number") - F.min("month_number").over(so_far)
     from_the_start = F.min("month_number").over(so_far) == first_month_number
     next_paid = F.lead("month_number").over(so_far)
-    return active_months(payments, F.max(F.col(AMOUNT).cast("double")).alias("amount")).select(
+    return active_months(payments, (F.max(MICROS) / MICROS_PER_UNIT).alias("amount")).select(
         BENEFICIARY,
         "month_number",
         (~next_paid.eqNullSafe(F.col("month_number") + 1)).alias("unpaid"),
@@ -54,19 +61,17 @@ def describe_months(payments: DataFrame, first_month_number: int) -> DataFrame:
 
 
 def predict_exits(known: DataFrame, current: DataFrame) -> DataFrame:
-    """Learn from ``known`` rows of :func:`describe_months`, and add ``p_unpaid`` to the ``current`` ones.
+    """Learn from ``known`` rows of :func:`describe_months`, each with a ``weight``; add ``p_unpaid`` to ``current``.
 
     Until both outcomes have been seen, everyone gets the smoothed overall rate.
     """
-    with staged(known.groupBy(*_FEATURES, F.col("unpaid").cast("int").alias("label")).count()) as cases:
-        outcomes = dict(cases.groupBy("label").sum("count").collect())
-        if len(outcomes) < 2:
-            return current.withColumn("p_unpaid", F.lit((outcomes.get(1, 0) + 1) / (sum(outcomes.values()) + 2)))
-        one_hot = FeatureHasher(numFeatures=4096, inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features")
-        learner = LogisticRegression(
-            weightCol="count", regParam=2 / sum(outcomes.values()), standardization=False, maxIter=50, tol=1e-4
-        )
-        model = learner.fit(one_hot.transform(cases))
+    outcomes = dict(known.groupBy("unpaid").sum("weight").collect())
+    n_known = sum(outcomes.values())
+    if len(outcomes) < 2:
+        return current.withColumn("p_unpaid", F.lit((outcomes.get(True, 0) + 1) / (n_known + 2)))
+    one_hot = FeatureHasher(numFeatures=4096, inputCols=_FEATURES, categoricalCols=_FEATURES, outputCol="features")
+    learner = LogisticRegression(weightCol="weight", regParam=2 / n_known, standardization=False, maxIter=50, tol=1e-4)
+    model = learner.fit(one_hot.transform(known.withColumn("label", F.col("unpaid").cast("int"))))
     scored = model.transform(one_hot.transform(current))
     return scored.select(*current.columns, vector_to_array("probability")[1].alias("p_unpaid"))
 

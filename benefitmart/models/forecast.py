@@ -28,7 +28,8 @@ def backtest_latest_month(fact: DataFrame) -> DataFrame:
     series = materialize(monthly_series(fact))
     (latest,) = series.agg(F.max(MONTH)).first()
     actual = series.where(F.col(MONTH) == latest).select(CODE, F.col("total_paid").alias("actual"))
-    return forecast_spend(series, latest).join(actual, CODE, "left").select(CODE, MONTH, "last_total", "actual", "forecast")
+    compared = forecast_spend(series, latest).join(actual, CODE, "left")
+    return compared.select(CODE, MONTH, "last_total", "actual", "forecast")
 
 
 def forecast_spend(series: DataFrame, period: int) -> DataFrame:

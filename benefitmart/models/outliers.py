@@ -7,9 +7,10 @@ for a large one. Each sign of trouble is expressed in standard deviations, and t
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benefitmart.columns import AMOUNT, BENEFICIARY, CODE, FILE_ID, MONTH
+from benefitmart.columns import AMOUNT, BENEFICIARY, CODE, FILE_ID, MICROS, MONTH
+from benefitmart.functions.money import MICROS_PER_UNIT
 from benefitmart.operators.joins import lookup_join
-from benefitmart.operators.payments import good_payments, has_id
+from benefitmart.operators.payments import good_payments, has_id, with_decimal_amount
 from benefitmart.operators.ranking import running_totals
 from benefitmart.workspace import materialize
 
@@ -32,9 +33,8 @@ def rank_unusual_payments(payments: DataFrame, municipalities: DataFrame, thresh
     findings = unusual.groupBy(*unusual.columns).agg(F.count("*").alias("n_copies")).withColumn("finding", F.lit(1))
     ranked = running_totals(findings, [], F.struct(-F.col("score"), *identity), ["finding"])
     strongest = F.greatest(*(F.struct(F.col(sign).alias("size"), F.lit(sign).alias("sign")) for sign in SIGNS))
-    return ranked.select(
-        (F.col("finding_before") + 1).alias("rank"), *identity, "n_copies", "score", strongest["sign"].alias("reason"), *SIGNS
-    )
+    rank, reason = F.col("finding_before") + 1, strongest["sign"]
+    return ranked.select(rank.alias("rank"), *identity, "n_copies", "score", reason.alias("reason"), *SIGNS)
 
 
 def score_payments(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -43,7 +43,7 @@ def score_payments(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
     A beneficiary's norm is the mean and spread of their *other* payments, so an outlier does not excuse itself.
     A municipality's norm is its median and quartile range.
     """
-    amount = F.col(AMOUNT).cast("double")
+    amount = F.col(MICROS) / MICROS_PER_UNIT
     rows = good_payments(payments).withColumn("level", F.signum(amount) * F.log1p(F.abs(amount)))
     level = F.col("level")
 
@@ -59,13 +59,18 @@ def score_payments(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
         "away_from_home": F.sqrt(2 * F.log(F.col("n_at_home") / F.col("n_here"))),
         "unregistered_place": F.when(F.col("registered").isNull(), _UNREGISTERED_DEVIATIONS),
     }
-    rows = lookup_join(rows, _personal_norms(rows), [BENEFICIARY, CODE]).transform(
-        lookup_join, _local_norms(rows, municipalities), [CODE]
-    )
-    scored = rows.select(
-        FILE_ID, MONTH, BENEFICIARY, CODE, AMOUNT, *(F.round(F.zeroifnull(signs[sign]), 4).alias(sign) for sign in SIGNS)
+    return (
+        rows.transform(lookup_join, _personal_norms(rows), [BENEFICIARY, CODE])
+        .transform(lookup_join, _local_norms(rows, municipalities), [CODE])
+        .select(FILE_ID, MONTH, BENEFICIARY, CODE, MICROS, *(_rounded(signs[sign]).alias(sign) for sign in SIGNS))
+        .withColumn("score", _rounded(F.sqrt(sum(F.col(sign) ** 2 for sign in SIGNS))))
+        .transform(with_decimal_amount)
     )
-    return scored.withColumn("score", F.round(F.sqrt(sum(F.col(sign) ** 2 for sign in SIGNS)), 4))
+
+
+def _rounded(deviations: Column) -> Column:
+    """Four decimals, so that the order in which doubles were added does not decide a rank. Null is 0."""
+    return F.coalesce(F.rint(deviations * 1e4) / 1e4, F.lit(0.0))
 
 
 def _deviation(centre: Column, spread: Column) -> Column:
@@ -81,7 +86,8 @@ def _personal_norms(rows: DataFrame) -> DataFrame:
         .agg(F.count("*"), F.count("level"), F.sum("level"), F.sum(F.col("level") * F.col("level")))
         .toDF(BENEFICIARY, CODE, "n_here", *sums)
     )
-    people = places.groupBy(BENEFICIARY).agg(F.max("n_here").alias("n_at_home"), *(F.sum(name).alias(name) for name in sums))
+    overall = [F.sum(name).alias(name) for name in sums]
+    people = places.groupBy(BENEFICIARY).agg(F.max("n_here").alias("n_at_home"), *overall)
     return lookup_join(places.drop(*sums), people, [BENEFICIARY])
 
 

@@ -21,9 +21,9 @@ def learned_genders(spark: SparkSession, data_dir: str, held_out_from: date = HE
     """For each recent answer: the declared gender, the suffix rule's, and the one learned from earlier answers."""
     answers = Datasets(spark, data_dir).declared_genders()
     held_out = F.col("answered_at").cast("date") >= held_out_from
-    return predict_gender(answers.where(held_out), fit_name_model(answers.where(~held_out))).select(
-        "answer_id", DECLARED_GENDER, gender_label(first_token(FULL_NAME)).alias("rule_gender"), "p_feminine", "predicted"
-    )
+    scored = predict_gender(answers.where(held_out), fit_name_model(answers.where(~held_out)))
+    by_rule = gender_label(first_token(FULL_NAME))
+    return scored.select("answer_id", DECLARED_GENDER, by_rule.alias("rule_gender"), "p_feminine", "predicted")
 
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,7 +25,7 @@ from benefitmart.columns import (
 )
 from benefitmart.operators.facts import finish_fact, group_payments
 from benefitmart.operators.headers import normalize_headers, quoted, require_columns, resolve_aliases
-from benefitmart.operators.payments import DEFECTS, canonical_columns, flag_payments, is_bad, type_payments, union_all
+from benefitmart.operators.payments import DEFECTS, canonical_values, flag_payments, is_bad, union_all, unless_bad
 from benefitmart.operators.slices import fact_values, flag_slices
 from benefitmart.rules import DEFAULT_RULES, Rules
 
@@ -77,18 +77,15 @@ def rejected(batch: DataFrame) -> DataFrame:
 
 
 def _raw_batch(extracts: list[DataFrame], rules: Rules, by: Sequence[str]) -> DataFrame:
-    keys = [*by, *_EVIDENCE]
-    payments = union_all(
-        [type_payments(_with_evidence(flag_payments(rows))).select(*keys, *canonical_columns()) for rows in extracts]
-    )
-    payments = payments.withColumn(AMOUNT, F.when(~is_bad(), F.col(AMOUNT)))
+    keys, values = [*by, *_EVIDENCE], unless_bad(canonical_values())
+    payments = union_all([_with_evidence(flag_payments(rows)).select(*keys, *values) for rows in extracts])
     groups = group_payments(payments, F.count("*").alias("n_rows"), by=keys)
     return finish_fact(groups, rules, keep=[*keys, "n_rows"])
 
 
 def _reduced_batch(slices: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
     flagged = _with_evidence(flag_slices(slices))
-    values = [F.when(~is_bad(), value).alias(name) for name, value in fact_values(flagged, rules).items()]
+    values = unless_bad(fact_values(flagged, rules))
     return flagged.select(*by, *_EVIDENCE, F.lit(1).cast("bigint").alias("n_rows"), *values)
 
 
@@ -97,9 +94,5 @@ def _with_evidence(flagged: DataFrame) -> DataFrame:
     columns = flagged.columns
     values = F.struct(*(quoted(name) for name in columns if name not in (SOURCE_FILE, *DEFECTS)))
     source = F.col(SOURCE_FILE) if SOURCE_FILE in columns else F.lit(None).cast("string")
-    return flagged.withColumns(
-        {
-            SOURCE_FILE: F.when(is_bad(), source),
-            "original": F.when(is_bad(), F.to_json(values, {"ignoreNullFields": "false"})),
-        }
-    )
+    bad, original = is_bad(), F.to_json(values, {"ignoreNullFields": "false"})
+    return flagged.withColumns({SOURCE_FILE: F.when(bad, source), "original": F.when(bad, original)})

@@ -6,7 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benefitmart.columns import (
-    AMOUNT,
     BENEFICIARY,
     CODE,
     DATE,
@@ -15,13 +14,14 @@ from benefitmart.columns import (
     FIRST_NAME,
     GENDER,
     HEADCOUNT,
+    MICROS,
     MONTH,
     PAID,
     PLACE,
     STATE,
     UPLIFTED,
 )
-from benefitmart.functions.money import apply_uplift, to_money, to_total, total_of
+from benefitmart.functions.money import apply_uplift, exact_sum, to_money, to_total, total_of
 from benefitmart.functions.months import in_periods, is_period, period_to_date
 from benefitmart.functions.names import gender_label
 from benefitmart.rules import DEFAULT_RULES, Rules
@@ -39,7 +39,7 @@ def group_payments(payments: DataFrame, *measures: Column, by: Sequence[str] = (
     return (
         payments.withColumn(GENDER, gender_label(FIRST_NAME))
         .groupBy(*by, *FACT_GRAIN)
-        .agg(F.count(BENEFICIARY).alias(HEADCOUNT), F.sum(AMOUNT).alias(EXACT_SUM), *measures)
+        .agg(F.count(BENEFICIARY).alias(HEADCOUNT), exact_sum(MICROS).alias(EXACT_SUM), *measures)
     )
 
 

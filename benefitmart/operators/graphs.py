@@ -73,7 +73,8 @@ def follow_chains(pointers: DataFrame) -> DataFrame:
             number += 1
             reached = materialize(_jump(reached, number), folder)
         ended = F.col("ended_in").isNotNull()
-        return materialize(reached.select("node", *(F.when(ended, F.col(name)).alias(name) for name in ("last", "hops"))))
+        outcome = [F.when(ended, F.col(name)).alias(name) for name in ("last", "hops")]
+        return materialize(reached.select("node", *outcome))
 
 
 def _worth_another_pass(reached: DataFrame, number: int) -> bool:

@@ -1,22 +1,24 @@
 """Validate payment-level rows and give them their canonical types.
 
 A row is *bad* if its month is invalid or its municipality code or an amount is malformed. A null code or
-amount is not a defect. Every function here accepts typed or all-text columns, under canonical names or synonyms.
+amount is not a defect. Payments may come typed or as text, under canonical names or synonyms.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benefitmart.columns import AMOUNT, BENEFICIARY, CODE, FILE_ID, FIRST_NAME, FULL_NAME, MONTH, PAYMENT_COLUMNS
+from benefitmart.columns import AMOUNT, BENEFICIARY, CODE, FILE_ID, FIRST_NAME, FULL_NAME, MICROS, MONTH, PLACE, STATE
 from benefitmart.functions.codes import is_malformed_code, municipality_key
-from benefitmart.functions.money import is_malformed_amount, to_amount
+from benefitmart.functions.money import from_micros, is_malformed_amount, to_micros
 from benefitmart.functions.months import is_period
 from benefitmart.functions.names import first_token
-from benefitmart.operators.headers import resolve_aliases
+from benefitmart.operators.headers import quoted, resolve_aliases
 
 DEFECTS = ("bad_month", "bad_code", "bad_amount")
+CANONICAL_COLUMNS = (MONTH, STATE, PLACE, CODE, FIRST_NAME, BENEFICIARY, MICROS)
 
 
 def is_bad() -> Column:
@@ -31,26 +33,32 @@ def has_id() -> Column:
 
 def flag_payments(payments: DataFrame) -> DataFrame:
     """Add the :data:`DEFECTS` columns, which are never null. Values stay as they were sent."""
-    return resolve_aliases(payments).withColumns(
-        {"bad_month": ~is_period(MONTH), "bad_code": is_malformed_code(CODE), "bad_amount": is_malformed_amount(AMOUNT)}
-    )
+    defects = (~is_period(MONTH), is_malformed_code(CODE), is_malformed_amount(AMOUNT))
+    return resolve_aliases(payments).withColumns(dict(zip(DEFECTS, defects, strict=True)))
 
 
-def type_payments(payments: DataFrame) -> DataFrame:
-    """Cast month, code and amount, and add the first name. The values of a bad row mean nothing afterwards."""
-    return resolve_aliases(payments).withColumns(
-        {
-            MONTH: F.col(MONTH).try_cast("int"),
-            CODE: municipality_key(CODE),
-            AMOUNT: to_amount(AMOUNT),
-            FIRST_NAME: first_token(FULL_NAME),
-        }
-    )
+def canonical_values() -> dict[str, Column]:
+    """The :data:`CANONICAL_COLUMNS` of a good row of :func:`flag_payments`, in the same types for every sender."""
+    return {
+        MONTH: F.col(MONTH).try_cast("int"),
+        STATE: F.col(STATE).cast("string"),
+        PLACE: F.col(PLACE).cast("string"),
+        CODE: municipality_key(CODE),
+        FIRST_NAME: first_token(FULL_NAME),
+        BENEFICIARY: F.col(BENEFICIARY).cast("string"),
+        MICROS: to_micros(AMOUNT),
+    }
+
+
+def unless_bad(values: dict[str, Column]) -> list[Column]:
+    """Named columns that are null in bad rows, so that no time goes into casts that are known to fail."""
+    good = ~is_bad()
+    return [F.when(good, value).alias(name) for name, value in values.items()]
 
 
 def good_payments(payments: DataFrame) -> DataFrame:
-    """The rows that are not bad, typed, with all their columns."""
-    return type_payments(flag_payments(payments).where(~is_bad()).drop(*DEFECTS))
+    """The rows that are not bad, with their :func:`canonical_values` and all other columns."""
+    return flag_payments(payments).where(~is_bad()).withColumns(canonical_values()).drop(AMOUNT, *DEFECTS)
 
 
 def identified_payments(payments: DataFrame) -> DataFrame:
@@ -58,22 +66,21 @@ def identified_payments(payments: DataFrame) -> DataFrame:
     return good_payments(payments).where(has_id())
 
 
-def canonical_columns() -> list[Column]:
-    """The seven columns of typed payments that the fact is built from, in the same types for every sender."""
-    typed = (MONTH, CODE, AMOUNT)
-    return [F.col(name) if name in typed else F.col(name).cast("string") for name in PAYMENT_COLUMNS]
+def project_raw(payments: DataFrame, *extra: str) -> DataFrame:
+    """The :func:`good_payments` with only the ``extra`` columns and the seven that the fact is built from."""
+    return good_payments(payments).select(*extra, *CANONICAL_COLUMNS)
 
 
-def project_raw(payments: DataFrame, *extra: str) -> DataFrame:
-    """The :func:`good_payments` with only the ``extra`` and the canonical columns."""
-    return good_payments(payments).select(*extra, *canonical_columns())
+def with_decimal_amount(rows: DataFrame) -> DataFrame:
+    """Put the amount at six decimals in the place of the micros, for rows that are handed to a reader."""
+    return rows.select(*(from_micros(name).alias(AMOUNT) if name == MICROS else quoted(name) for name in rows.columns))
 
 
-def union_extracts(*extracts: DataFrame) -> DataFrame:
+def union_extracts(extracts: Sequence[DataFrame]) -> DataFrame:
     """One table of good payments from extracts that differ in column names and types. Each keeps its file id."""
     return union_all([project_raw(extract, FILE_ID) for extract in extracts])
 
 
-def union_all(parts: list[DataFrame]) -> DataFrame:
+def union_all(parts: Sequence[DataFrame]) -> DataFrame:
     """Concatenate DataFrames by column name, keeping repeats."""
     return reduce(DataFrame.unionByName, parts)

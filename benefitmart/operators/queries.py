@@ -7,14 +7,14 @@ from benefitmart.columns import FILE_ID
 from benefitmart.operators.batches import accepted, route_by_layout
 from benefitmart.operators.facts import aggregate_monthly, control_totals, distinct_periods, preview, sort_slice
 from benefitmart.operators.headers import resolve_aliases
-from benefitmart.operators.payments import project_raw, union_extracts
+from benefitmart.operators.payments import project_raw, union_extracts, with_decimal_amount
 from benefitmart.operators.slices import conform_reduced
 from benefitmart.sources.datasets import Datasets
 
 
 def monthly_fact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Good payments counted and summed by month, municipality and gender, before and after the uplift."""
-    return aggregate_monthly(canonical_payments(spark, data_dir))
+    return aggregate_monthly(project_raw(Datasets(spark, data_dir).payments()))
 
 
 MONTHLY_FACT_SQL = sql.statement(sql.fact_of("payments"))
@@ -40,7 +40,7 @@ SORTED_FACT_SQL = f"{MONTHLY_FACT_SQL} ORDER BY uf, nome_municipio, genero, mes_
 
 def canonical_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good payments with only the seven typed columns that the fact is built from."""
-    return project_raw(Datasets(spark, data_dir).payments())
+    return with_decimal_amount(project_raw(Datasets(spark, data_dir).payments()))
 
 
 CANONICAL_PAYMENTS_SQL = sql.statement(f"SELECT {sql.PAYMENT} FROM payments")
@@ -59,8 +59,7 @@ RESENT_UNDER_CANONICAL_NAMES_SQL = """
 
 def all_extracts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The good rows of the typed and of the all-text extracts as one table in the canonical schema."""
-    data = Datasets(spark, data_dir)
-    return union_extracts(data.payments(), data.resent_payments())
+    return with_decimal_amount(union_extracts(Datasets(spark, data_dir).extracts()))
 
 
 ALL_EXTRACTS_SQL = sql.statement(f"SELECT file_id, {sql.PAYMENT} FROM good_rows")
@@ -68,7 +67,7 @@ ALL_EXTRACTS_SQL = sql.statement(f"SELECT file_id, {sql.PAYMENT} FROM good_rows"
 
 def fact_per_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact that each raw file, typed or text, would give if it were loaded alone."""
-    return aggregate_monthly(all_extracts(spark, data_dir), by=[FILE_ID])
+    return aggregate_monthly(union_extracts(Datasets(spark, data_dir).extracts()), by=[FILE_ID])
 
 
 FACT_PER_FILE_SQL = sql.statement(sql.fact_of("good_rows", "file_id"))
@@ -92,7 +91,7 @@ FACT_OF_ALL_DELIVERIES_SQL = sql.statement(f"{sql.fact_of('good_rows')} UNION AL
 
 def delivered_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that loading all raw extracts would replace."""
-    return distinct_periods(all_extracts(spark, data_dir))
+    return distinct_periods(union_extracts(Datasets(spark, data_dir).extracts()))
 
 
 DELIVERED_PERIODS_SQL = sql.statement("SELECT DISTINCT mes_competencia FROM good_rows")

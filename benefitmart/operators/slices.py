@@ -20,7 +20,7 @@ from benefitmart.functions.codes import is_malformed_code, municipality_key
 from benefitmart.functions.money import apply_uplift, is_malformed_amount, to_amount, to_money
 from benefitmart.functions.months import is_period, period_to_date
 from benefitmart.operators.headers import resolve_aliases
-from benefitmart.operators.payments import is_bad
+from benefitmart.operators.payments import DEFECTS, is_bad
 from benefitmart.rules import DEFAULT_RULES, Rules
 
 # In a table that mixes the rows of several files, this column tells which came without the optional columns.
@@ -34,9 +34,8 @@ def flag_slices(slices: DataFrame) -> DataFrame:
     bad_amount = is_malformed_amount(PAID)
     if UPLIFTED in slices.columns:
         bad_amount |= is_malformed_amount(UPLIFTED)
-    return slices.withColumns(
-        {"bad_month": ~is_period(MONTH), "bad_code": is_malformed_code(*_code_columns(slices)), "bad_amount": bad_amount}
-    )
+    defects = (~is_period(MONTH), is_malformed_code(*_code_columns(slices)), bad_amount)
+    return slices.withColumns(dict(zip(DEFECTS, defects, strict=True)))
 
 
 def fact_values(slices: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, Column]:

@@ -1,17 +1,24 @@
 """Loads run over a folder of datasets, into tables in the shared folder."""
 
 from dataclasses import asdict
+from decimal import Decimal
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from benefitmart import sql, workspace
-from benefitmart.columns import FILE_ID
+from benefitmart.columns import FILE_ID, MONTH
+from benefitmart.functions.months import in_periods
+from benefitmart.operators.facts import control_totals
 from benefitmart.plans.load import load_deliveries
 from benefitmart.plans.replay import replay_deliveries, upsert_slices
 from benefitmart.plans.strict import load_all_or_nothing
+from benefitmart.rules import Rules
 from benefitmart.sources.datasets import Datasets
-from benefitmart.tables.queries import read_fact, working_copy
+from benefitmart.tables.catalog import read_fact, scan_table
+from benefitmart.tables.writes import working_copy
+
+MIN_MONTH_SHARE = Decimal("0.8")
 
 _OUTCOME_SCHEMA = pa.schema(
     {
@@ -35,10 +42,32 @@ def first_load(spark: SparkSession, data_dir: str) -> DataFrame:
 FIRST_LOAD_SQL = sql.statement(sql.totals_of(sql.fact_of("payments")))
 
 
+def guarded_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each delivered month's control totals after loading the slices, and whether it was held back as partial."""
+    data = Datasets(spark, data_dir)
+    table, quarantine = working_copy(data.fact()), workspace.new_folder(spark, "quarantine")
+    rules = Rules(min_month_share=MIN_MONTH_SHARE)
+    report = load_deliveries([data.slices()], table, quarantine, rules=rules, optimize_history=False)
+    totals = control_totals(scan_table(spark, table, [*report.periods, *report.held_back]))
+    return totals.withColumn("held_back", in_periods(MONTH, report.held_back))
+
+
+GUARDED_LOAD_SQL = sql.statement(f"""
+    WITH verdicts AS (
+        SELECT mes_competencia, coalesce(new.n < {MIN_MONTH_SHARE} * old.n, false) AS held_back
+        FROM (SELECT mes_competencia, coalesce(sum(total_beneficiarios), 0) AS n FROM slices GROUP BY ALL) AS new
+        LEFT JOIN (SELECT mes_competencia, coalesce(sum(total_beneficiarios), 0) AS n FROM stored GROUP BY ALL) AS old
+            USING (mes_competencia)
+    ),
+    loaded AS (SELECT * FROM slices JOIN verdicts USING (mes_competencia) WHERE NOT held_back)
+    SELECT * FROM ({sql.totals_of(sql.replaced_by("FROM loaded"))}) JOIN verdicts USING (mes_competencia)
+""")
+
+
 def strict_load_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each corrected delivery is loaded or refused whole, and the size of the table after its turn."""
     data = Datasets(spark, data_dir)
-    outcomes = load_all_or_nothing(data.resent_payments(), working_copy(data))
+    outcomes = load_all_or_nothing(data.resent_payments(), working_copy(data.fact()))
     return spark.createDataFrame(pa.Table.from_pylist([asdict(outcome) for outcome in outcomes], _OUTCOME_SCHEMA))
 
 
@@ -69,7 +98,7 @@ def replayed_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fact table rebuilt from all raw deliveries, each month from the last one to arrive with it."""
     data = Datasets(spark, data_dir)
     table = workspace.new_table(spark, "fact")
-    replay_deliveries([data.payments(), data.resent_payments()], data.landing_files(), table)
+    replay_deliveries(data.extracts(), data.landing_files(), table)
     return read_fact(spark, table, FILE_ID)
 
 
@@ -85,7 +114,7 @@ REPLAYED_TABLE_SQL = sql.statement(f"""
 def upserted_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the slices have been merged into it by month, municipality and gender."""
     data = Datasets(spark, data_dir)
-    table = working_copy(data)
+    table = working_copy(data.fact())
     upsert_slices(data.slices(), data.landing_files(), table)
     return read_fact(spark, table, FILE_ID)
 

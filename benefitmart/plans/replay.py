@@ -31,7 +31,7 @@ def replay_deliveries(
     Each month comes from the last file to arrive with a good row of it, which ``file_id`` names. Instead of one
     load per file, all payments are aggregated in one pass, and the winners are chosen among the aggregates.
     """
-    with staged(aggregate_monthly(union_extracts(*extracts), rules, by=[FILE_ID])) as by_file:
+    with staged(aggregate_monthly(union_extracts(extracts), rules, by=[FILE_ID])) as by_file:
         winners = keep_greatest(with_arrival(by_file, landing_files), [MONTH], ARRIVAL_ORDER)
         return replace_periods(winners.select(*FACT_COLUMNS, FILE_ID), table)
 

@@ -4,10 +4,10 @@ import logging
 from dataclasses import dataclass
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from benefitmart.columns import FILE_ID, PAID
+from benefitmart.columns import FILE_ID, MONTH, PAID
 from benefitmart.functions.money import total_of
 from benefitmart.functions.numbers import sum_where
 from benefitmart.operators.batches import accepted, route_by_layout
@@ -39,22 +39,24 @@ def load_all_or_nothing(deliveries: DataFrame, table: str, rules: Rules = DEFAUL
     """Load each ``file_id`` in ascending order, but refuse a file as a whole if any of its rows is bad.
 
     All files are validated and aggregated in one pass before the first write. The loop that follows has one
-    turn per file and reads only the aggregate.
+    turn per file, and reads only the aggregate and the months that it has just replaced.
     """
     spark = deliveries.sparkSession
     outcomes = []
     with staged(route_by_layout([deliveries], rules, by=[FILE_ID])) as batch:
         fact = accepted(batch)
         declare_table(spark, table, fact.drop(FILE_ID).schema)
-        size = _table_size(spark, table)
+        months = _month_sizes(scan_table(spark, table))
         for file in sorted(_defects_by_file(batch).collect()):
             reason = "; ".join(f"{file[defect]} rows have {what}" for defect, what in _REASONS.items() if file[defect])
             if reason:
                 log.warning("Refused file %s: %s", file.file_id, reason)
             else:
-                replace_from_files(fact.where(F.col(FILE_ID) == file.file_id).drop(FILE_ID), table)
-                size = _table_size(spark, table)
+                replaced = replace_from_files(fact.where(F.col(FILE_ID) == file.file_id).drop(FILE_ID), table)
+                months |= _month_sizes(scan_table(spark, table, replaced))
             status = "refused" if reason else "loaded"
+            sizes = months.values()
+            size = sum(month.n_rows for month in sizes), sum((month.total for month in sizes), Decimal(0))
             outcomes.append(Outcome(file.file_id, status, file.n_rows, file.n_bad, *size, reason or None))
     return outcomes
 
@@ -67,5 +69,6 @@ def _defects_by_file(batch: DataFrame) -> DataFrame:
     )
 
 
-def _table_size(spark: SparkSession, table: str) -> tuple[int, Decimal]:
-    return tuple(scan_table(spark, table).agg(F.count("*"), total_of(PAID)).first())
+def _month_sizes(stored: DataFrame) -> dict[int | None, Row]:
+    sizes = stored.groupBy(MONTH).agg(F.count("*").alias("n_rows"), total_of(PAID).alias("total"))
+    return {size[0]: size for size in sizes.collect()}

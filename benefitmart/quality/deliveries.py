@@ -85,7 +85,8 @@ def profile_extracts(payments: DataFrame, columns: Sequence[str] = TEXT_COLUMNS)
 
 def check_extract_periods(manifest: DataFrame, extracts: Sequence[DataFrame]) -> DataFrame:
     """Compare the month in each file's name with the months of its rows: one stray row replaces a whole month."""
-    months = union_all([resolve_aliases(rows).select(FILE_ID, to_period(MONTH).alias("row_month")) for rows in extracts])
+    row_month = to_period(MONTH).alias("row_month")
+    months = union_all([resolve_aliases(rows).select(FILE_ID, row_month) for rows in extracts])
     names = manifest.select(FILE_ID, period_from_name("file_path").alias("name_period"))
     return (
         months.groupBy(FILE_ID, "row_month")

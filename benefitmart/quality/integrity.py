@@ -21,7 +21,7 @@ from benefitmart.columns import (
 )
 from benefitmart.functions.money import apply_uplift, to_total
 from benefitmart.functions.months import is_period, month_number, number_to_period, period_to_date
-from benefitmart.operators.payments import identified_payments
+from benefitmart.operators.payments import identified_payments, with_decimal_amount
 from benefitmart.rules import DEFAULT_RULES, Rules
 
 
@@ -33,6 +33,7 @@ def find_duplicates(payments: DataFrame) -> DataFrame:
         .groupBy(*INSTALMENT_KEY)
         .agg(F.count("*").alias("n_copies"), F.count_distinct(FILE_ID).alias("n_files"))
         .where(copies > 1)
+        .transform(with_decimal_amount)
         .withColumn("excess", to_total(F.col(AMOUNT) * (copies - 1)))
     )
 

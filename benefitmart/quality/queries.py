@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from benefitmart import sql
-from benefitmart.quality import deliveries, integrity, reconcile, sampling
+from benefitmart.quality import deliveries, integrity, reconcile, repair, sampling
 from benefitmart.sources.datasets import Datasets
 
 
@@ -50,13 +50,15 @@ EXTRACT_PROFILE_SQL = f"""
 def extract_period_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months of each raw file's rows beside the month in its name."""
     data = Datasets(spark, data_dir)
-    return deliveries.check_extract_periods(data.landing_files(), [data.payments(), data.resent_payments()])
+    return deliveries.check_extract_periods(data.landing_files(), data.extracts())
 
 
 EXTRACT_PERIOD_CHECK_SQL = sql.statement("""
     SELECT file_id, row_month, name_period, n_rows, n_rows / sum(n_rows) OVER (PARTITION BY file_id) AS share_of_file,
         coalesce(row_month = name_period, false) AS agrees
-    FROM (SELECT file_id, if(bad_month, NULL, mes_competencia) AS row_month, count(*) AS n_rows FROM flagged GROUP BY ALL)
+    FROM (
+        SELECT file_id, if(bad_month, NULL, mes_competencia) AS row_month, count(*) AS n_rows FROM flagged GROUP BY ALL
+    )
     LEFT JOIN files USING (file_id)
 """)
 
@@ -64,7 +66,7 @@ EXTRACT_PERIOD_CHECK_SQL = sql.statement("""
 def delivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that a load would take from one file, from several, or miss."""
     data = Datasets(spark, data_dir)
-    return deliveries.find_conflicts(data.landing_files(), [data.payments(), data.resent_payments()], data.slices())
+    return deliveries.find_conflicts(data.landing_files(), data.extracts(), data.slices())
 
 
 DELIVERY_CONFLICTS_SQL = sql.statement("""
@@ -82,6 +84,45 @@ DELIVERY_CONFLICTS_SQL = sql.statement("""
 """)
 
 
+def repairable_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bad rows of the corrected deliveries, and which of them rewriting local formats would make loadable."""
+    return repair.repair_report(Datasets(spark, data_dir).resent_payments())
+
+
+REPAIRABLE_ROWS_SQL = f"""
+    WITH sent AS (
+        SELECT file_id, mes_referencia AS sent_month, codigo_municipio_siafi AS sent_code, valor_parcela AS sent_amount,
+            count(*) AS n_rows
+        FROM resent_payments WHERE NOT {sql.is_good("mes_referencia", "codigo_municipio_siafi", "valor_parcela")}
+        GROUP BY ALL
+    ),
+    bare AS (
+        SELECT *, trim(sent_month, ' ') AS m, trim(sent_code, ' ') AS c,
+            if(sent_amount SIMILAR TO ' *R[$] *-?[0-9.]+[.,][0-9][0-9] *', trim(sent_amount, ' R$'), sent_amount)
+                AS a
+        FROM sent
+    )
+    SELECT * EXCLUDE (m, c, a),
+        CASE
+            WHEN m SIMILAR TO '[0-9]{{2}}/[0-9]{{4}}' THEN m[4:] || m[:2]
+            WHEN m SIMILAR TO '[0-9]{{4}}-[0-9]{{2}}(-01)?|[0-9]{{6}}01' THEN replace(m, '-', '')[:6]
+            ELSE sent_month
+        END AS repaired_month,
+        CASE
+            WHEN c SIMILAR TO '[0-9]+[.]0' THEN split_part(c, '.', 1)
+            WHEN c SIMILAR TO '[0-9]{{1,3}}[.][0-9]{{3}}' AND NOT suffix(c, '000') THEN replace(c, '.', '')
+            ELSE sent_code
+        END AS repaired_code,
+        CASE
+            WHEN a SIMILAR TO ' *-?([0-9]+|[0-9]{{1,3}}([.][0-9]{{3}})+),[0-9][0-9] *'
+                THEN replace(replace(a, '.', ''), ',', '.')
+            ELSE a
+        END AS repaired_amount,
+        {sql.is_good("repaired_month", "repaired_code", "repaired_amount")} AS loadable
+    FROM bare
+"""
+
+
 def reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw payments beside the stored fact for each month and municipality."""
     data = Datasets(spark, data_dir)
@@ -96,7 +137,8 @@ RECONCILIATION_SQL = sql.statement(f"""
     ),
     kept AS (
         SELECT mes_competencia AS month, cod_municipio_siafi AS code,
-            coalesce(sum(total_beneficiarios), 0)::BIGINT AS stored_count, {sql.total("valor_total_pago")} AS stored_total
+            coalesce(sum(total_beneficiarios), 0)::BIGINT AS stored_count,
+            {sql.total("valor_total_pago")} AS stored_total
         FROM fact_history SEMI JOIN payments USING (mes_competencia) GROUP BY ALL
     )
     SELECT coalesce(paid.month, kept.month) AS mes_competencia, coalesce(paid.code, kept.code) AS cod_municipio_siafi,
@@ -198,7 +240,8 @@ def missing_municipality_months(spark: SparkSession, data_dir: str) -> DataFrame
 MISSING_MUNICIPALITY_MONTHS_SQL = sql.statement(f"""
     WITH span AS (SELECT {sql.month_number("mes_competencia")} AS m FROM stored),
     expected AS (
-        SELECT cod_municipio_siafi, unnest((SELECT generate_series(min(m), max(m)) FROM span)) AS m FROM dim_municipalities
+        SELECT cod_municipio_siafi, unnest((SELECT generate_series(min(m), max(m)) FROM span)) AS m
+        FROM dim_municipalities
     ),
     missing AS (
         SELECT cod_municipio_siafi, (m // 12 * 100 + m % 12 + 1)::INTEGER AS month,

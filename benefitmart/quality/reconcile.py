@@ -1,12 +1,12 @@
 """Compare two versions of the same money: payments and table, batch and table, or first and corrected delivery."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benefitmart.columns import AMOUNT, BENEFICIARY, CODE, FACT_GRAIN, HEADCOUNT, MONTH, PAID
-from benefitmart.functions.money import to_total, total_of
+from benefitmart.columns import BENEFICIARY, CODE, FACT_GRAIN, HEADCOUNT, MICROS, MONTH, PAID
+from benefitmart.functions.money import exact_sum, to_total, total_of
 from benefitmart.functions.numbers import ColumnOrName
 from benefitmart.operators.facts import filter_periods, valid_periods
 from benefitmart.operators.payments import good_payments, identified_payments
@@ -16,11 +16,11 @@ from benefitmart.workspace import materialize
 
 def reconcile_payments(payments: DataFrame, fact: DataFrame) -> DataFrame:
     """Counts and totals of raw payments beside the stored ones, per municipality, for the months in both."""
+    keys = [MONTH, CODE]
     raw = materialize(
-        good_payments(payments).groupBy(MONTH, CODE).agg(F.count(BENEFICIARY).alias("n"), F.sum(AMOUNT).alias("sum"))
+        good_payments(payments).groupBy(*keys).agg(F.count(BENEFICIARY).alias("n"), exact_sum(MICROS).alias("sum"))
     )
     common = valid_periods(filter_periods(fact, valid_periods(raw)))
-    keys = [MONTH, CODE]
     return _side_by_side(
         _figures(filter_periods(fact, common), keys, HEADCOUNT, PAID),
         _figures(filter_periods(raw, common), keys, "n", "sum"),
@@ -60,7 +60,7 @@ def diff_resent_payments(payments: DataFrame, resent: DataFrame) -> DataFrame:
     old = filter_periods(identified_payments(payments), valid_periods(new))
     keys = [MONTH, BENEFICIARY]
     return (
-        _side_by_side(_figures(old, keys, F.lit(1), AMOUNT), _figures(new, keys, F.lit(1), AMOUNT))
+        _side_by_side(_figures(old, keys, F.lit(1), MICROS), _figures(new, keys, F.lit(1), MICROS), exact_sum)
         .withColumn("change_kind", _verdict(only_new="added", only_old="dropped", same="same", different="changed"))
         .where(F.col("change_kind") != "same")
         .select(
@@ -76,7 +76,7 @@ def _figures(rows: DataFrame, keys: Sequence[str], count: ColumnOrName, amount:
     return rows.select(*keys, F.zeroifnull(count).alias("count"), F.zeroifnull(amount).alias("total"))
 
 
-def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
+def _side_by_side(old: DataFrame, new: DataFrame, sum_amounts: Callable[[str], Column] = F.sum) -> DataFrame:
     """Sum the :func:`_figures` of two sides per key. A side's figures are null exactly if it lacks the key.
 
     A union and one aggregate stand in for a full outer join: a single shuffle, after partial sums, in which
@@ -89,7 +89,7 @@ def _side_by_side(old: DataFrame, new: DataFrame) -> DataFrame:
         .groupBy(*keys)
         .agg(
             *(F.sum(name).alias(name) for name in ("old_count", "new_count")),
-            *(to_total(F.sum(name)).alias(name) for name in ("old_total", "new_total")),
+            *(to_total(sum_amounts(name)).alias(name) for name in ("old_total", "new_total")),
         )
     )
 

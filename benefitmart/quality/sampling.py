@@ -8,14 +8,14 @@ buckets in proportion to their sizes, and only the rows of buckets that got a dr
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from benefitmart.columns import AMOUNT, BENEFICIARY, FILE_ID, MONTH, STATE
+from benefitmart.columns import BENEFICIARY, FILE_ID, MICROS, MONTH, STATE
 from benefitmart.functions.numbers import quotient, ratio
 from benefitmart.operators.joins import lookup_join
-from benefitmart.operators.payments import good_payments
+from benefitmart.operators.payments import good_payments, with_decimal_amount
 from benefitmart.workspace import materialize
 
 _STRATUM = (MONTH, STATE)
-_VALUES = (FILE_ID, BENEFICIARY, AMOUNT)
+_VALUES = (FILE_ID, BENEFICIARY, MICROS)
 _BUCKETS = 1024
 
 
@@ -45,6 +45,7 @@ def draw_audit_sample(payments: DataFrame, size: int = 20, seed: int = 0) -> Dat
             ratio("stratum_rows", F.least("stratum_rows", F.lit(size))).alias("weight"),
             *_VALUES,
         )
+        .transform(with_decimal_amount)
     )
 
 

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from benefitmart.columns import AMOUNT, FIRST_NAME, GENDER, MONTH, MONTH_OWED, PAID, STATE, UPLIFTED
-from benefitmart.functions.money import apply_uplift, to_total, total_of
+from benefitmart.columns import FIRST_NAME, GENDER, MICROS, MONTH, MONTH_OWED, PAID, STATE, UPLIFTED
+from benefitmart.functions.money import apply_uplift, from_micros, to_total, total_of, total_of_micros
 from benefitmart.functions.months import month_number, to_period
 from benefitmart.functions.names import gender_label
 from benefitmart.functions.numbers import quotient_up, ratio
@@ -22,15 +22,15 @@ def amount_distribution(payments: DataFrame) -> DataFrame:
 
     Only the count of each different amount is shuffled, and those are ranked by range across tasks.
     """
-    amount, n, before = F.col(AMOUNT), F.col("n"), F.col("n_before")
-    counts = good_payments(payments).where(amount.isNotNull()).groupBy(MONTH, STATE, AMOUNT).agg(F.count("*").alias("n"))
+    amount, n, before = from_micros(MICROS), F.col("n"), F.col("n_before")
+    counts = good_payments(payments).dropna(subset=MICROS).groupBy(MONTH, STATE, MICROS).agg(F.count("*").alias("n"))
 
     def percentile(percent: int) -> Column:
         position = quotient_up(F.col("n_overall") * percent, F.lit(100))
         return F.max(F.when(before < position, amount)).alias(f"p{percent}")
 
     return (
-        running_totals(counts, [MONTH, STATE], amount, ["n"])
+        running_totals(counts, [MONTH, STATE], F.col(MICROS), ["n"])
         .groupBy(MONTH, STATE)
         .agg(
             F.sum(n).alias("n_payments"),
@@ -48,13 +48,13 @@ def estimate_amount_quantiles(payments: DataFrame, accuracy: int = 10_000) -> Da
     Each task shuffles one sketch per group, however many different amounts there are.
     """
     fractions = [percent / 100 for percent in _ESTIMATED_PERCENTILES]
-    estimates = [F.col("estimates")[index].alias(f"p{percent}") for index, percent in enumerate(_ESTIMATED_PERCENTILES)]
+    quantiles = F.percentile_approx(from_micros(MICROS), fractions, accuracy)
+    estimates = [quantiles[index].alias(f"p{percent}") for index, percent in enumerate(_ESTIMATED_PERCENTILES)]
     return (
         good_payments(payments)
-        .where(F.col(AMOUNT).isNotNull())
+        .dropna(subset=MICROS)
         .groupBy(MONTH, gender_label(FIRST_NAME).alias(GENDER))
-        .agg(F.count("*").alias("n_payments"), F.percentile_approx(AMOUNT, fractions, accuracy).alias("estimates"))
-        .select(MONTH, GENDER, "n_payments", *estimates)
+        .agg(F.count("*").alias("n_payments"), *estimates)
     )
 
 
@@ -65,7 +65,7 @@ def split_by_lateness(payments: DataFrame) -> DataFrame:
     return (
         good_payments(payments)
         .groupBy(MONTH, STATE, months_late.alias("months_late"))
-        .agg(F.count("*").alias("n_payments"), total_of(AMOUNT).alias("total_paid"))
+        .agg(F.count("*").alias("n_payments"), total_of_micros(MICROS).alias("total_paid"))
         .withColumn("share_of_payments", ratio("n_payments", F.sum("n_payments").over(all_delays)))
     )
 
@@ -73,7 +73,7 @@ def split_by_lateness(payments: DataFrame) -> DataFrame:
 def uplift_cost(payments: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """What the uplift adds per month and state, and by how much raising each instalment instead would differ."""
     raised = good_payments(payments).where(F.col(MONTH) >= rules.uplift_since)
-    groups = group_payments(raised, F.sum(apply_uplift(AMOUNT, MONTH, rules)).alias("one_by_one"))
+    groups = group_payments(raised, F.sum(apply_uplift(from_micros(MICROS), MONTH, rules)).alias("one_by_one"))
     base, uplifted, one_by_one = total_of(PAID), total_of(UPLIFTED), total_of("one_by_one")
     return (
         finish_fact(groups, rules, keep=["one_by_one"])

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from benefitmart.columns import (
-    AMOUNT,
     BENEFICIARY,
     DECLARED_GENDER,
     FEMININE,
@@ -13,11 +12,12 @@ from benefitmart.columns import (
     GENDER,
     HEADCOUNT,
     MASCULINE,
+    MICROS,
     MONTH,
     PAID,
     STATE,
 )
-from benefitmart.functions.money import to_total, total_of
+from benefitmart.functions.money import exact_sum, to_total, total_of
 from benefitmart.functions.months import is_period
 from benefitmart.functions.names import first_token, gender_label
 from benefitmart.functions.numbers import ratio, sum_where
@@ -28,11 +28,11 @@ from benefitmart.operators.payments import has_id, identified_payments
 def gender_split(fact: DataFrame) -> DataFrame:
     """Both genders' payments and money side by side per month and state. Odd and null labels count as other."""
     label = F.lower(F.trim(GENDER))
-    kind = F.when(label == FEMININE.lower(), "feminine").when(label == MASCULINE.lower(), "masculine").otherwise("other")
+    kind = F.when(label == FEMININE.lower(), "feminine").when(label == MASCULINE.lower(), "masculine")
     kinds = {name: F.col("kind") == name for name in ("feminine", "masculine", "other")}
     return (
         fact.where(is_period(MONTH))
-        .withColumn("kind", kind)
+        .withColumn("kind", kind.otherwise("other"))
         .groupBy(MONTH, STATE)
         .agg(
             *(sum_where(applies, HEADCOUNT).alias(f"n_{name}") for name, applies in kinds.items()),
@@ -57,7 +57,8 @@ def first_name_frequency(payments: DataFrame) -> DataFrame:
 def latest_declarations(answers: DataFrame) -> DataFrame:
     """One row per beneficiary with the gender that they last ``declared``."""
     latest = F.max_by(DECLARED_GENDER, F.struct("answered_at", "answer_id"))
-    return answers.where(has_id() & F.col(DECLARED_GENDER).isNotNull()).groupBy(BENEFICIARY).agg(latest.alias("declared"))
+    given = answers.where(has_id() & F.col(DECLARED_GENDER).isNotNull())
+    return given.groupBy(BENEFICIARY).agg(latest.alias("declared"))
 
 
 def gender_rule_accuracy(payments: DataFrame, answers: DataFrame) -> DataFrame:
@@ -65,7 +66,7 @@ def gender_rule_accuracy(payments: DataFrame, answers: DataFrame) -> DataFrame:
     per_person = (
         identified_payments(payments)
         .groupBy(BENEFICIARY, STATE, gender_label(FIRST_NAME).alias("inferred"))
-        .agg(F.count("*").alias("n_payments"), F.sum(AMOUNT).alias("paid"))
+        .agg(F.count("*").alias("n_payments"), exact_sum(MICROS).alias("paid"))
     )
     return (
         lookup_join(per_person, latest_declarations(answers), [BENEFICIARY], "inner")

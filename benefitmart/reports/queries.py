@@ -150,7 +150,8 @@ UPLIFT_COST_SQL = sql.statement(f"""
         FROM ({sql.fact_of("payments")}) GROUP BY ALL
     ),
     by_payment AS (
-        SELECT mes_competencia AS month, uf AS state, {sql.total("round(valor_parcela * 1.1504, 2)")} AS per_payment_total
+        SELECT mes_competencia AS month, uf AS state,
+            {sql.total("round(valor_parcela * 1.1504, 2)")} AS per_payment_total
         FROM payments GROUP BY ALL
     )
     SELECT by_group.*, (uplifted_total - base_total)::DECIMAL(28, 2) AS extra_cost, per_payment_total,

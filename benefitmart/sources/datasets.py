@@ -34,9 +34,13 @@ class Datasets:
         """Months that other senders deliver already aggregated."""
         return self.read("reduced_slices")
 
+    def extracts(self) -> list[DataFrame]:
+        """The content of all payment-level files, first sent or resent."""
+        return [self.payments(), self.resent_payments()]
+
     def deliveries(self) -> list[DataFrame]:
-        """The content of all landed files: payments, resent payments and slices."""
-        return [self.payments(), self.resent_payments(), self.slices()]
+        """The content of all landed files: extracts and slices."""
+        return [*self.extracts(), self.slices()]
 
     def fact(self) -> DataFrame:
         """The stored fact table."""

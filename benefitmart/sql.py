@@ -21,6 +21,16 @@ def is_bad_code(text: str) -> str:
     return f"coalesce(NOT regexp_full_match(trim({text}, ' '), '[0-9]{{1,9}}'), false)"
 
 
+def is_bad_amount(text: str) -> str:
+    """Whether an amount that is sent as text is malformed."""
+    return f"coalesce(NOT regexp_full_match(trim({text}, ' '), '-?0*[0-9]{{1,12}}([.][0-9]+)?'), false)"
+
+
+def is_good(month: str, code: str, amount_text: str) -> str:
+    """Whether a row that is sent as text can be loaded."""
+    return f"({is_month(month)} AND NOT {is_bad_code(code)} AND NOT {is_bad_amount(amount_text)})"
+
+
 def amount(value: str) -> str:
     """A number or text at six decimals."""
     return f"TRY_CAST(trim({value}::VARCHAR, ' ') AS DECIMAL(24, 6))"
@@ -102,8 +112,7 @@ _RELATIONS = f"""
         FROM benefit_payments
         UNION ALL
         SELECT 'resent_payments', file_id, mes_referencia, NULL, uf, codigo_municipio_siafi, nome_municipio,
-            nis_favorecido, nome_favorecido, {amount("valor_parcela")},
-            coalesce(NOT regexp_full_match(trim(valor_parcela, ' '), '-?0*[0-9]{{1,12}}([.][0-9]+)?'), false)
+            nis_favorecido, nome_favorecido, {amount("valor_parcela")}, {is_bad_amount("valor_parcela")}
         FROM resent_payments
     ),
     flagged AS (

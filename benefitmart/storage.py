@@ -30,6 +30,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
+def matches_any(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a glob pattern."""
+    file_system, target = _resolve(spark, pattern)
+    return bool(file_system.globStatus(target))
+
+
 def is_folder(spark: SparkSession, path: str) -> bool:
     """Whether an existing path is a folder."""
     file_system, target = _resolve(spark, path)

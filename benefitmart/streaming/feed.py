@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -24,7 +25,9 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STARTING = Lock()
 
 
 @dataclass(frozen=True)
@@ -49,12 +52,12 @@ class Feed:
         reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=self.files_per_batch)
         return reader.option("recursiveFileLookup", "true").parquet(self.folder)
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter, table: str | None = None) -> StreamingQuery:
-        """Start or resume a job, appending to ``table`` if the writer has no sink of its own."""
+    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a job, or resume it from the checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with _state_on_disk(spark):
-            return writer.toTable(table) if table else writer.start()
+        with _STARTING, _state_on_disk(spark):
+            return writer.start()
 
 
 @contextmanager

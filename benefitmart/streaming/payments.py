@@ -1,4 +1,7 @@
-"""Jobs on the stream of single payments: drop repeats, keep balances, and watch what arrives."""
+"""Jobs on the stream of single payments: drop repeats, keep balances, and watch what arrives.
+
+Each logs its output to a table with one partition per batch, and comes with a function that reads that log.
+"""
 
 from collections.abc import Callable
 
@@ -6,24 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from benefitmart.columns import AMOUNT, BENEFICIARY, CODE, FILE_ID, INSTALMENT_KEY, MONTH
-from benefitmart.functions.money import total_of
+from benefitmart.columns import BENEFICIARY, CODE, FILE_ID, INSTALMENT_KEY, MICROS, MONTH
+from benefitmart.functions.money import exact_sum, total_of, total_of_micros
 from benefitmart.functions.months import date_to_period, month_number
 from benefitmart.functions.numbers import sum_where
 from benefitmart.operators.facts import EXACT_SUM
 from benefitmart.operators.joins import lookup_join
 from benefitmart.operators.payments import (
+    canonical_values,
     flag_payments,
     good_payments,
     has_id,
     identified_payments,
-    is_bad,
-    type_payments,
+    unless_bad,
+    with_decimal_amount,
 )
 from benefitmart.plans.replay import with_arrival
 from benefitmart.streaming.feed import PAYMENT_SCHEMA, Feed, Lookup
-from benefitmart.tables.catalog import COMPRESSION, declare_table, scan_table
-from benefitmart.tables.writes import store_partitions
+from benefitmart.tables.catalog import declare_table, describe_table, scan_table
+from benefitmart.tables.writes import fit_to_table, overwrite_partitions
 
 LATE_AFTER_MONTHS = 2
 
@@ -35,18 +39,32 @@ _WEEKLY_COUNTS = ("n_rows", "n_bad", "n_late", "n_unknown_code")
 def stream_unique_payments(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Append each good instalment to ``table`` once, however late a copy of it comes.
 
-    Payments without an id cannot be told apart. They all stay, and take up no state.
+    ``dropDuplicates`` would shuffle every copy of an instalment to one task. An aggregation combines them in each
+    task first: its state is the time of the first and of the last batch that held the instalment, and it is new
+    while the two are the same. Payments without an id cannot be told apart; they all stay, and take up no state.
     """
     payments = good_payments(feed.read(spark, PAYMENT_SCHEMA)).select(*INSTALMENT_KEY)
-    unique = payments.where(has_id()).dropDuplicates().unionByName(payments.where(~has_id()))
-    return feed.start(spark, unique.writeStream.format("parquet").option("compression", COMPRESSION), table)
+    new = (
+        payments.where(has_id())
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy(*INSTALMENT_KEY)
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where("is_new")
+        .drop("is_new")
+    )
+    kept = with_decimal_amount(new.unionByName(payments.where(~has_id())))
+    return feed.start(spark, kept.writeStream.outputMode("update").foreachBatch(_batch_log(kept, table)))
+
+
+def unique_payments(spark: SparkSession, table: str) -> DataFrame:
+    """The payments that :func:`stream_unique_payments` has kept."""
+    return scan_table(spark, table).drop(_BATCH)
 
 
 def stream_balances(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Keep each beneficiary's months and money in state, and log the records that each batch changes to ``table``.
 
-    Being an aggregation, it combines a busy id's payments in every task before the shuffle. Read the result
-    with :func:`current_balances`.
+    Being an aggregation, it combines a busy id's payments in every task before the shuffle.
     """
     months = F.collect_set(MONTH)
     balances = (
@@ -57,7 +75,7 @@ def stream_balances(spark: SparkSession, feed: Feed, table: str) -> StreamingQue
             F.array_max(months).alias("last_month"),
             F.size(months).alias("n_months"),
             F.count("*").alias("n_payments"),
-            total_of(AMOUNT).alias("total_paid"),
+            total_of_micros(MICROS).alias("total_paid"),
         )
     )
     return feed.start(spark, balances.writeStream.outputMode("update").foreachBatch(_batch_log(balances, table)))
@@ -65,36 +83,32 @@ def stream_balances(spark: SparkSession, feed: Feed, table: str) -> StreamingQue
 
 def current_balances(spark: SparkSession, table: str) -> DataFrame:
     """The latest record of each beneficiary in the log of :func:`stream_balances`."""
-    latest = F.max_by(F.struct(*_BALANCE), _BATCH)
-    return scan_table(spark, table).groupBy(BENEFICIARY).agg(latest.alias("latest")).select(BENEFICIARY, "latest.*")
+    return scan_table(spark, table).groupBy(BENEFICIARY).agg(*(F.max_by(name, _BATCH).alias(name) for name in _BALANCE))
 
 
 def stream_delivery_monitor(
     spark: SparkSession, feed: Feed, landing_files: Lookup, municipalities: Lookup, table: str
 ) -> StreamingQuery:
-    """Log each batch's :func:`weekly_figures` to ``table``. They add up, so the job needs no state.
-
-    Read the result with :func:`weekly_report`.
-    """
+    """Log each batch's :func:`weekly_figures` to ``table``. They add up, so the job needs no state."""
     payments = feed.read(spark, PAYMENT_SCHEMA)
+    write = _batch_log(weekly_figures(payments, landing_files(), municipalities()), table)
 
-    def figures(rows: DataFrame) -> DataFrame:
-        return weekly_figures(rows, landing_files(), municipalities())
+    def record(rows: DataFrame, batch_id: int) -> None:
+        write(weekly_figures(rows, landing_files(), municipalities()), batch_id)
 
-    write = _batch_log(figures(payments), table)
-    return feed.start(spark, payments.writeStream.foreachBatch(lambda rows, batch_id: write(figures(rows), batch_id)))
+    return feed.start(spark, payments.writeStream.foreachBatch(record))
 
 
 def weekly_figures(payments: DataFrame, landing_files: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Volume, bad rows, late rows, unknown codes and unrounded money by the Monday of their file's arrival.
 
-    Payments are summed per file, month and code before they meet either lookup.
+    Payments are summed per file, month and code before they meet either lookup. Bad ones get a null month.
     """
-    good = ~is_bad()
     groups = (
-        type_payments(flag_payments(payments))
-        .groupBy(FILE_ID, *(F.when(good, F.col(name)).alias(name) for name in (MONTH, CODE)))
-        .agg(F.count("*").alias("n"), F.sum(F.when(good, F.col(AMOUNT))).alias(EXACT_SUM))
+        flag_payments(payments)
+        .select(FILE_ID, *unless_bad(canonical_values()))
+        .groupBy(FILE_ID, MONTH, CODE)
+        .agg(F.count("*").alias("n"), exact_sum(MICROS).alias(EXACT_SUM))
     )
     register = municipalities.select(CODE, F.lit(True).alias("registered"))
     months_behind = month_number(date_to_period("arrived_at")) - month_number(MONTH)
@@ -122,5 +136,12 @@ def weekly_report(spark: SparkSession, table: str) -> DataFrame:
 
 def _batch_log(like: DataFrame, table: str) -> Callable[[DataFrame, int], None]:
     """Declare a table with one partition per batch, and return its writer. A repeated batch replaces its own."""
-    declare_table(like.sparkSession, table, like.withColumn(_BATCH, F.lit(0).cast("bigint")).schema, partition_by=_BATCH)
-    return lambda rows, batch_id: store_partitions(rows.withColumn(_BATCH, F.lit(batch_id)), table)
+    spark = like.sparkSession
+    declare_table(spark, table, like.withColumn(_BATCH, F.lit(0).cast("bigint")).schema, partition_by=_BATCH)
+    info = describe_table(spark, table)
+    info.check_replaceable(by=_BATCH)
+
+    def write(rows: DataFrame, batch_id: int) -> None:
+        overwrite_partitions(fit_to_table(rows.withColumn(_BATCH, F.lit(batch_id)), table), info)
+
+    return write

@@ -3,12 +3,13 @@
 import json
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
 from benefitmart import storage
-from benefitmart.columns import MONTH
+from benefitmart.columns import FACT_COLUMNS, FACT_SCHEMA, MONTH
 from benefitmart.errors import TableError
 from benefitmart.operators.facts import filter_periods
 from benefitmart.operators.headers import quoted
@@ -17,6 +18,7 @@ COMPRESSION = "zstd"
 VERSIONS_FOLDER = "_versions"
 
 _ATOMIC = "benefitmart.atomic"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
@@ -61,6 +63,12 @@ def columns_ddl(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
+def partition_text(folder: str) -> str | None:
+    """The value in the name of a partition's folder, ``column=value``."""
+    text = unquote(folder.rpartition("=")[2])
+    return None if text == _NULL_PARTITION else text
+
+
 def declare_table(
     spark: SparkSession,
     table: str,
@@ -90,13 +98,31 @@ def declare_table(
     )
 
 
-def attach_table(spark: SparkSession, table: str, location: str) -> None:
-    """Make the folder of a fact table known under a name, for catalogs that do not outlive their session."""
-    if VERSIONS_FOLDER in storage.children(spark, location):
+def attach_table(spark: SparkSession, table: str, location: str, *, create: bool = False) -> None:
+    """Make the folder of a fact table known under a name, for catalogs that do not outlive their session.
+
+    With ``create``, a folder that is absent or holds no data becomes an empty fact table.
+
+    Raises:
+        TableError: The name is taken by a table elsewhere, or the folder does not hold month folders.
+    """
+    if spark.catalog.tableExists(table):
+        if (known := describe_table(spark, table).location) != storage.qualified(spark, location):
+            raise TableError(f"The table {table} already exists in {known}")
+        return
+    names = storage.children(spark, location)
+    if VERSIONS_FOLDER in names:
         raise TableError(f"{location} holds an atomic table; only its own catalog knows the current versions")
-    stored = spark.read.option("mergeSchema", "true").parquet(storage.literal(location))
-    declare_table(spark, table, stored.schema, location=location)
-    spark.catalog.recoverPartitions(table)
+    visible = [name for name in names if not name.startswith(("_", "."))]
+    if visible and all(name.lower().startswith(f"{MONTH}=") for name in visible):
+        stored = spark.read.option("mergeSchema", "true").parquet(storage.literal(location))
+        declare_table(spark, table, stored.schema, location=location)
+        spark.catalog.recoverPartitions(table)
+    elif create and not visible:
+        schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in FACT_SCHEMA.items()))
+        declare_table(spark, table, schema, location=location)
+    else:
+        raise TableError(f"{location} does not hold a table that is partitioned by {MONTH}")
 
 
 def describe_table(spark: SparkSession, table: str) -> TableInfo:
@@ -116,6 +142,13 @@ def describe_table(spark: SparkSession, table: str) -> TableInfo:
     )
 
 
+def describe_fact_table(spark: SparkSession, table: str) -> TableInfo:
+    """:func:`describe_table` for a table whose months must be replaceable one by one."""
+    info = describe_table(spark, table)
+    info.check_replaceable(by=MONTH)
+    return info
+
+
 def scan_table(spark: SparkSession, table: str, periods: Iterable[int | None] | None = None) -> DataFrame:
     """The current rows of a table, or of some of its partitions only.
 
@@ -130,6 +163,11 @@ def scan_table(spark: SparkSession, table: str, periods: Iterable[int | None] |
     return filter_periods(spark.table(table), periods, column)
 
 
+def read_fact(spark: SparkSession, table: str, *extra: str) -> DataFrame:
+    """A table's rows with the fact's columns in their usual order; the catalog lists the month last."""
+    return scan_table(spark, table).select(*FACT_COLUMNS, *extra)
+
+
 def _require(spark: SparkSession, table: str) -> None:
     if not spark.catalog.tableExists(table):
         raise TableError(f"The table {table} does not exist")

@@ -1,29 +1,32 @@
 """Keep a table in few, well-clustered files. Nothing here changes a row.
 
-The table remembers a digest of the file names of each partition that was written clustered. Maintenance
-skips the partitions that still have those files, so its cost follows what changed, not the table's age.
+The table remembers a digest of the file names of each month that was written clustered. Maintenance skips the
+months that still have those files without opening them, so its cost follows what changed, not the table's age.
 """
 
+import hashlib
 import logging
-from collections.abc import Iterable, Mapping
+from collections import defaultdict
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 from math import ceil
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitmart.columns import CODE, GENDER
+from benefitmart.columns import CODE, GENDER, MONTH
 from benefitmart.functions.months import in_periods
 from benefitmart.operators.headers import quoted
-from benefitmart.tables.catalog import TableInfo, describe_table, run_ddl, scan_table
+from benefitmart.tables.catalog import TableInfo, describe_fact_table, partition_text, run_ddl, scan_table
 from benefitmart.tables.writes import overwrite_partitions
 from benefitmart.tables.zorder import z_value
 from benefitmart.workspace import materialize
 
 log = logging.getLogger(__name__)
 
-Periods = Iterable[int | None] | None
+# The months to work on, among which None is the partition of rows without one. None alone is the whole table.
+Periods = Collection[int | None] | None
 
 
 @dataclass(frozen=True)
@@ -32,7 +35,7 @@ class Layout:
 
     Attributes:
         keys: The Z-order columns. Gender leads, because with two values it has only the one bit to split on.
-        rows_per_file: The target file size; the default is about 128 MB of fact rows.
+        rows_per_file: The target file size; the default is about 100 MB of fact rows.
         min_files: Spread even a small month over about this many files.
     """
 
@@ -41,7 +44,7 @@ class Layout:
     min_files: int = 1
 
     def files_for(self, n_rows: int) -> int:
-        """The number of files for a partition of that many rows."""
+        """The number of files for a month of that many rows."""
         return max(self.min_files, ceil(n_rows / self.rows_per_file))
 
 
@@ -50,7 +53,7 @@ DEFAULT_LAYOUT = Layout()
 
 @dataclass(frozen=True)
 class CompactionReport:
-    """The partitions that were rewritten, and the file counts of all that were looked at."""
+    """The months that were rewritten, and the file counts of all that were looked at."""
 
     periods: list[int | None]
     files_before: int
@@ -59,7 +62,7 @@ class CompactionReport:
 
 @dataclass(frozen=True)
 class ClusteringReport:
-    """The partitions that were rewritten, and the :func:`file_ranges` of all that were looked at."""
+    """The months that were rewritten, and the :func:`file_ranges` of all that were looked at."""
 
     periods: list[int | None]
     ranges_before: DataFrame
@@ -69,20 +72,15 @@ class ClusteringReport:
 def compact_table(
     spark: SparkSession, table: str, periods: Periods = None, layout: Layout = DEFAULT_LAYOUT
 ) -> CompactionReport:
-    """Rewrite the partitions that have more files than their rows need. A second run finds none."""
-    info = describe_table(spark, table)
-    partitions = _inventory(spark, info, periods)
-    fragmented = [
-        partition
-        for partition in partitions
-        if partition.n_files > layout.files_for(partition.n_rows) and not _is_clustered(partition, info, layout)
-    ]
-    wanted = {partition.period: layout.files_for(partition.n_rows) for partition in fragmented}
-    before = after = sum(partition.n_files for partition in partitions)
+    """Rewrite the months that have more files than their rows need. A second run finds none."""
+    info = describe_fact_table(spark, table)
+    files = files_by_period(spark, table, periods)
+    split = [period for period in _unclustered(files, info, layout) if len(files[period]) > layout.min_files]
+    needed = {period: layout.files_for(n_rows) for period, n_rows in _row_counts(spark, table, split).items()}
+    wanted = {period: n_files for period, n_files in needed.items() if n_files < len(files[period])}
     if wanted:
-        overwrite_partitions(_in_files(scan_table(spark, table, wanted), info.partition_column, wanted), info)
-        after -= sum(partition.n_files for partition in fragmented)
-        after += sum(partition.n_files for partition in _inventory(spark, info, wanted))
+        overwrite_partitions(_in_files(scan_table(spark, table, wanted), wanted), info)
+    before, after = (sum(map(len, listing.values())) for listing in (files, files_by_period(spark, table, periods)))
     log.info("Compacted %s from %d to %d files", table, before, after)
     return CompactionReport(list(wanted), before, after)
 
@@ -90,83 +88,80 @@ def compact_table(
 def zorder_table(
     spark: SparkSession, table: str, periods: Periods = None, layout: Layout = DEFAULT_LAYOUT
 ) -> ClusteringReport:
-    """:func:`optimize_table`, with the key ranges of each file before and after."""
-    periods = None if periods is None else list(periods)
+    """:func:`optimize_table`, with a written record of the key ranges of each file before and after."""
     before = materialize(file_ranges(spark, table, periods, layout))
     rewritten = optimize_table(spark, table, periods, layout)
-    return ClusteringReport(rewritten, before, file_ranges(spark, table, periods, layout))
+    return ClusteringReport(rewritten, before, materialize(file_ranges(spark, table, periods, layout)))
 
 
 def optimize_table(
     spark: SparkSession, table: str, periods: Periods = None, layout: Layout = DEFAULT_LAYOUT
 ) -> list[int | None]:
-    """Compact and Z-order, in one rewrite, the partitions that are not clustered yet. Returns them."""
-    info = describe_table(spark, table)
-    pending = {
-        partition.period: partition.n_rows
-        for partition in _inventory(spark, info, periods)
-        if not _is_clustered(partition, info, layout)
-    }
+    """Compact and Z-order, in one rewrite, the months that are not clustered yet. Returns them."""
+    info = describe_fact_table(spark, table)
+    pending = _row_counts(spark, table, _unclustered(files_by_period(spark, table, periods), info, layout))
     if pending:
         write_clustered(scan_table(spark, table, pending), info, pending, layout)
-    log.info("Clustered %d partitions of %s", len(pending), table)
+    log.info("Clustered %d months of %s", len(pending), table)
     return list(pending)
 
 
 def file_ranges(spark: SparkSession, table: str, periods: Periods = None, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per file with its partition, its row count and the range of each key: what readers skip by."""
+    """One row per file with its month, its row count and the range of each key: what readers skip by."""
     bounds = [bound(key).alias(f"{bound.__name__}_{key}") for key in layout.keys for bound in (F.min, F.max)]
-    return (
-        scan_table(spark, table, periods)
-        .groupBy(describe_table(spark, table).partition_column, "_metadata.file_name")
-        .agg(F.count("*").alias("n_rows"), *bounds)
-    )
+    rows = scan_table(spark, table, periods)
+    return rows.groupBy(MONTH, "_metadata.file_name").agg(F.count("*").alias("n_rows"), *bounds)
+
+
+def files_by_period(spark: SparkSession, table: str, periods: Periods = None) -> dict[int | None, list[str]]:
+    """The sorted file names of each month, from the listing alone."""
+    files = defaultdict(list)
+    for uri in sorted(scan_table(spark, table, periods).inputFiles()):
+        *_, folder, name = uri.split("/")
+        month = partition_text(folder)
+        files[None if month is None else int(month)].append(name)
+    return {period: names for period, names in files.items() if periods is None or period in periods}
 
 
 def write_clustered(rows: DataFrame, info: TableInfo, counts: Mapping[int | None, int], layout: Layout) -> None:
-    """Replace partitions with ``rows`` in Z-order. ``counts`` tells how many rows each partition gets."""
-    column = info.partition_column
+    """Replace months with ``rows`` in Z-order. ``counts`` tells how many rows each month gets."""
     files = {period: layout.files_for(n_rows) for period, n_rows in counts.items()}
     order = ["_z", *layout.keys]
     keyed = rows.withColumn("_z", z_value(rows, layout.keys, sum(counts.values())))
     if large := [period for period, n_files in files.items() if n_files > 1]:
         # A small month has one position and so stays whole. The input split breaks up a key with very many rows.
-        position = F.when(in_periods(column, large), F.struct(*order, F.spark_partition_id()))
-        keyed = keyed.withColumn("_position", position).repartitionByRange(sum(files.values()), column, "_position")
+        position = F.when(in_periods(MONTH, large), F.struct(*order, F.spark_partition_id()))
+        keyed = keyed.withColumn("_position", position).repartitionByRange(sum(files.values()), MONTH, "_position")
     else:
-        keyed = keyed.repartition(column)
-    overwrite_partitions(keyed.sortWithinPartitions(column, *order).select(*map(quoted, rows.columns)), info)
+        keyed = keyed.repartition(len(files), MONTH)
+    overwrite_partitions(keyed.sortWithinPartitions(MONTH, *order).select(*map(quoted, rows.columns)), info)
+
+    written = files_by_period(rows.sparkSession, info.name, counts)
+    marks = ", ".join(f"'{_property(period)}' = '{_digest(names, layout)}'" for period, names in written.items())
+    run_ddl(rows.sparkSession, f"ALTER TABLE :table SET TBLPROPERTIES ({marks})", info.name)
+
 
-    marks = [_mark(partition, layout) for partition in _inventory(rows.sparkSession, info, counts)]
-    settings = ", ".join(f"'{key}' = '{value}'" for key, value in marks)
-    run_ddl(rows.sparkSession, f"ALTER TABLE :table SET TBLPROPERTIES ({settings})", info.name)
+def _property(period: int | None) -> str:
+    return f"benefitmart.clustered.{period}"
 
 
-def _inventory(spark: SparkSession, info: TableInfo, periods: Periods) -> list[Row]:
-    """One row per partition with its numbers of rows and files and a digest of their names. No column is read."""
-    file = F.when(F.col("_metadata.row_index") == 0, F.xxhash64("_metadata.file_name"))
-    return (
-        scan_table(spark, info.name, periods)
-        .groupBy(F.col(info.partition_column).alias("period"))
-        .agg(F.count("*").alias("n_rows"), F.count(file).alias("n_files"), F.bit_xor(file).alias("digest"))
-        .collect()
-    )
+def _digest(names: list[str], layout: Layout) -> str:
+    return hashlib.blake2b(repr((names, layout)).encode(), digest_size=8).hexdigest()
 
 
-def _mark(partition: Row, layout: Layout) -> tuple[str, str]:
-    state = [partition.digest, layout.files_for(partition.n_rows), *layout.keys]
-    return f"benefitmart.clustered.{partition.period}", " ".join(map(str, state))
+def _unclustered(files: Mapping[int | None, list[str]], info: TableInfo, layout: Layout) -> list[int | None]:
+    marks = info.properties
+    return [period for period, names in files.items() if marks.get(_property(period)) != _digest(names, layout)]
 
 
-def _is_clustered(partition: Row, info: TableInfo, layout: Layout) -> bool:
-    key, value = _mark(partition, layout)
-    return info.properties.get(key) == value
+def _row_counts(spark: SparkSession, table: str, periods: list[int | None]) -> dict[int | None, int]:
+    return dict(scan_table(spark, table, periods).groupBy(MONTH).count().collect()) if periods else {}
 
 
-def _in_files(stored: DataFrame, column: str, files: Mapping[int | None, int]) -> DataFrame:
-    """Deal each partition's rows out to as many tasks of its own as it should have files."""
+def _in_files(stored: DataFrame, files: Mapping[int | None, int]) -> DataFrame:
+    """Deal each month's rows out to as many tasks of its own as it should have files."""
     names = F.lit([str(period) for period in files])
-    entry = F.array_position(names, F.coalesce(F.col(column).cast("string"), F.lit(str(None)))).cast("int")
+    entry = F.array_position(names, F.coalesce(F.col(MONTH).cast("string"), F.lit(str(None)))).cast("int")
     first_task = F.element_at(F.lit([0, *accumulate(files.values())]), entry)
     n_tasks = F.element_at(F.lit(list(files.values())), entry)
     # A row's place in its file is unique, so even identical rows spread evenly.

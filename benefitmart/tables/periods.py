@@ -2,16 +2,19 @@
 
 import logging
 from collections.abc import Iterable
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from benefitmart.columns import MONTH
+from benefitmart.columns import HEADCOUNT, MONTH
 from benefitmart.errors import InvalidPeriodError
 from benefitmart.functions.months import to_period
+from benefitmart.functions.numbers import sum_or_zero
 from benefitmart.operators.headers import quoted
-from benefitmart.tables.catalog import declare_table, describe_table, run_ddl
+from benefitmart.tables.catalog import declare_table, describe_fact_table, run_ddl, scan_table
 from benefitmart.tables.layout import DEFAULT_LAYOUT, Layout, write_clustered
+from benefitmart.tables.swap import new_version, repoint
 from benefitmart.tables.writes import fit_to_table
 from benefitmart.workspace import staged
 
@@ -40,22 +43,40 @@ def replace_from_files(fact: DataFrame, table: str, layout: Layout = DEFAULT_LAY
     if None in counts:
         raise InvalidPeriodError(f"{counts[None]} rows for {table} have no valid {MONTH}")
     declare_table(spark, table, fact.schema)
-    info = describe_table(spark, table)
-    info.check_replaceable(by=MONTH)
+    info = describe_fact_table(spark, table)
     if counts:
         log.info("Replacing the months %s of %s", sorted(counts), table)
         write_clustered(fit_to_table(fact, table), info, counts, layout)
     return sorted(counts)
 
 
+def partial_periods(fact: DataFrame, table: str, min_share: Decimal) -> list[int]:
+    """The stored months for which ``fact`` brings less than ``min_share`` of the stored number of payments.
+
+    These are the months that a few late rows, or a delivery for some states only, would all but wipe out.
+    """
+    spark = fact.sparkSession
+    if not min_share or not spark.catalog.tableExists(table):
+        return []
+
+    def payments(rows: DataFrame) -> dict[int, int]:
+        return dict(rows.groupBy(MONTH).agg(sum_or_zero(HEADCOUNT)).collect())
+
+    delivered = payments(fact)
+    stored = payments(scan_table(spark, table, delivered))
+    return sorted(period for period, n_stored in stored.items() if delivered[period] < min_share * n_stored)
+
+
 def delete_periods(spark: SparkSession, table: str, periods: Iterable[int]) -> None:
     """Withdraw whole months. An absent month is no error, and the files of other months are not touched."""
-    info = describe_table(spark, table)
-    info.check_replaceable(by=MONTH)
+    info = describe_fact_table(spark, table)
     partition = f"PARTITION ({quoted(info.partition_column)} = :period)"
-    nulls = ", ".join(["NULL"] * (len(spark.table(table).columns) - 1))
+    nothing = f"SELECT {', '.join(['NULL'] * (len(spark.table(table).columns) - 1))} WHERE false"
     for period in periods:
-        if info.external and not info.atomic:
+        if info.atomic:
+            # Dropping a partition takes its folder along, which running queries may still be reading.
+            repoint(spark, info, {str(period): new_version(info)})
+        elif info.external:
             # Dropping an external partition keeps its files, which a later append would bring back.
-            run_ddl(spark, f"INSERT OVERWRITE TABLE :table {partition} SELECT {nulls} WHERE false", table, period=period)
+            run_ddl(spark, f"INSERT OVERWRITE TABLE :table {partition} {nothing}", table, period=period)
         run_ddl(spark, f"ALTER TABLE :table DROP IF EXISTS {partition}", table, period=period)

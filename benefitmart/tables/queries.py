@@ -15,33 +15,21 @@ from benefitmart.operators.headers import resolve_aliases
 from benefitmart.operators.payments import DEFECTS, project_raw, union_all
 from benefitmart.operators.slices import conform_reduced
 from benefitmart.sources.datasets import Datasets
-from benefitmart.tables.catalog import scan_table
+from benefitmart.tables.catalog import read_fact, scan_table
 from benefitmart.tables.merge import restate_uplift
 from benefitmart.tables.periods import delete_periods, replace_periods
 from benefitmart.tables.quarantine import split_payments
 from benefitmart.tables.slice_files import export_slice, read_slices
-from benefitmart.tables.writes import append_evolving, create_table
+from benefitmart.tables.writes import append_evolving, create_table, working_copy
 
 MONTHS_TO_READ = (202505, 202512, 202607, 203001)
 MONTHS_TO_WITHDRAW = (202403, 202505, 202608, 203001)
 BATCH_LABEL = "lote"
 
 
-def working_copy(data: Datasets, *, atomic: bool = False) -> str:
-    """Copy the stored fact to a new table, and return its name."""
-    table = workspace.new_table(data.spark, "fact")
-    create_table(data.fact(), table, atomic=atomic)
-    return table
-
-
-def read_fact(spark: SparkSession, table: str, *extra: str) -> DataFrame:
-    """A table's rows with the fact's columns in their usual order; the catalog lists the month last."""
-    return scan_table(spark, table).select(*FACT_COLUMNS, *extra)
-
-
 def whole_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact, read by name from the catalog."""
-    return read_fact(spark, working_copy(Datasets(spark, data_dir)))
+    return read_fact(spark, working_copy(Datasets(spark, data_dir).fact()))
 
 
 WHOLE_TABLE_SQL = "SELECT * FROM fact_history"
@@ -49,7 +37,7 @@ WHOLE_TABLE_SQL = "SELECT * FROM fact_history"
 
 def chosen_months(spark: SparkSession, data_dir: str, periods: Iterable[int] = MONTHS_TO_READ) -> DataFrame:
     """Some months of the stored fact, read without opening the files of the others."""
-    return scan_table(spark, working_copy(Datasets(spark, data_dir)), periods).select(*FACT_COLUMNS)
+    return scan_table(spark, working_copy(Datasets(spark, data_dir).fact()), periods).select(*FACT_COLUMNS)
 
 
 CHOSEN_MONTHS_SQL = f"SELECT * FROM fact_history WHERE mes_competencia IN {MONTHS_TO_READ}"
@@ -67,7 +55,7 @@ NEW_FACT_TABLE_SQL = sql.statement(sql.fact_of("payments"))
 
 def after_withdrawal(spark: SparkSession, data_dir: str, periods: Iterable[int] = MONTHS_TO_WITHDRAW) -> DataFrame:
     """The stored fact after whole months have been deleted."""
-    table = working_copy(Datasets(spark, data_dir))
+    table = working_copy(Datasets(spark, data_dir).fact())
     delete_periods(spark, table, periods)
     return read_fact(spark, table)
 
@@ -78,7 +66,7 @@ AFTER_WITHDRAWAL_SQL = f"SELECT * FROM fact_history WHERE (mes_competencia IN {M
 def after_append(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the slices have been appended with their batch label, which is a new column."""
     data = Datasets(spark, data_dir)
-    table = working_copy(data)
+    table = working_copy(data.fact())
     append_evolving(conform_reduced(data.slices(), BATCH_LABEL), table)
     return read_fact(spark, table, BATCH_LABEL)
 
@@ -89,7 +77,7 @@ AFTER_APPEND_SQL = sql.statement(f"FROM fact_history UNION ALL BY NAME SELECT {s
 def after_replacement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the fact of all corrected deliveries has replaced its months."""
     data = Datasets(spark, data_dir)
-    table = working_copy(data)
+    table = working_copy(data.fact())
     replace_periods(aggregate_monthly(project_raw(data.resent_payments())), table)
     return read_fact(spark, table)
 
@@ -100,7 +88,7 @@ AFTER_REPLACEMENT_SQL = sql.statement(sql.replaced_by(sql.fact_of("resent")))
 def after_atomic_swap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after the slices have replaced their months in a way that running readers cannot notice."""
     data = Datasets(spark, data_dir)
-    table = working_copy(data, atomic=True)
+    table = working_copy(data.fact(), atomic=True)
     replace_periods(conform_reduced(data.slices()), table)
     return read_fact(spark, table)
 
@@ -110,7 +98,7 @@ AFTER_ATOMIC_SWAP_SQL = sql.statement(sql.replaced_by("FROM slices"))
 
 def after_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored fact after every missing or stale uplifted total has been recomputed."""
-    table = working_copy(Datasets(spark, data_dir))
+    table = working_copy(Datasets(spark, data_dir).fact())
     restate_uplift(spark, table)
     return read_fact(spark, table)
 

@@ -6,31 +6,57 @@ new rows go to a fresh folder, and when that is complete, one catalog update per
 resolves the folders once, when it is planned, so it sees each month entirely old or entirely new.
 """
 
+from collections.abc import Mapping
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 from benefitmart import storage
 from benefitmart.operators.headers import quoted
-from benefitmart.tables.catalog import COMPRESSION, VERSIONS_FOLDER, TableInfo, describe_table, run_ddl, scan_table
-
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+from benefitmart.tables.catalog import (
+    COMPRESSION,
+    VERSIONS_FOLDER,
+    TableInfo,
+    describe_table,
+    partition_text,
+    run_ddl,
+    scan_table,
+)
 
 
 def swap_partitions(rows: DataFrame, info: TableInfo) -> None:
     """Write ``rows`` as a new version, and point each of their partitions at it."""
-    spark = rows.sparkSession
-    version = storage.join(info.location, VERSIONS_FOLDER, storage.unique_name("version"))
+    spark, version = rows.sparkSession, new_version(info)
     rows.write.option("compression", COMPRESSION).partitionBy(info.partition_column).parquet(version)
-    for folder in _partition_folders(spark, version):
-        _repoint(spark, info, folder)
+    repoint(spark, info, {partition_text(folder): folder for folder in _partition_folders(spark, version)})
+
+
+def new_version(info: TableInfo) -> str:
+    """An unused folder inside the table's own, which listings of the table do not show."""
+    return storage.join(info.location, VERSIONS_FOLDER, storage.unique_name("version"))
+
+
+def repoint(spark: SparkSession, info: TableInfo, folders: Mapping[str | None, str]) -> None:
+    """Let each partition, given by its value as text, be read from a folder. New partitions appear together."""
+    column = quoted(info.partition_column)
+    known = {partition_text(name) for (name,) in run_ddl(spark, "SHOW PARTITIONS :table", info.name).collect()}
+    additions, values = [], {}
+    for number, (value, folder) in enumerate(folders.items()):
+        if value in known:
+            statement = f"ALTER TABLE :table PARTITION ({column} = :value) SET LOCATION :folder"
+            run_ddl(spark, statement, info.name, value=value, folder=folder)
+        else:
+            additions.append(f"PARTITION ({column} = :value_{number}) LOCATION :folder_{number}")
+            values |= {f"value_{number}": value, f"folder_{number}": folder}
+    if additions:
+        run_ddl(spark, f"ALTER TABLE :table ADD {' '.join(additions)}", info.name, **values)
 
 
 def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     """The partition folders that the catalog does not point at, oldest first.
 
-    They are left in place for queries that are still running. Expire them once they are older than the
-    longest query, at a time when nothing writes to the table.
+    They are left in place for queries that are still running. Expire them once they have been superseded for
+    longer than the longest query, at a time when nothing writes to the table.
     """
     versions = storage.join(describe_table(spark, table).location, VERSIONS_FOLDER)
     current = {tuple(unquote(file).split("/")[-3:-1]) for file in scan_table(spark, table).inputFiles()}
@@ -44,11 +70,3 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
 
 def _partition_folders(spark: SparkSession, version: str) -> list[str]:
     return [storage.join(version, name) for name in storage.children(spark, version) if "=" in name]
-
-
-def _repoint(spark: SparkSession, info: TableInfo, folder: str) -> None:
-    text = unquote(folder.rpartition("=")[2])
-    target = {"value": None if text == _NULL_PARTITION else text, "folder": folder}
-    partition = f"PARTITION ({quoted(info.partition_column)} = :value)"
-    run_ddl(spark, f"ALTER TABLE :table ADD IF NOT EXISTS {partition} LOCATION :folder", info.name, **target)
-    run_ddl(spark, f"ALTER TABLE :table {partition} SET LOCATION :folder", info.name, **target)

@@ -8,7 +8,7 @@ from benefitmart.errors import TableError
 from benefitmart.operators.headers import align_to_schema, quoted
 from benefitmart.tables.catalog import TableInfo, columns_ddl, declare_table, describe_table, run_ddl, scan_table
 from benefitmart.tables.swap import swap_partitions
-from benefitmart.workspace import staged
+from benefitmart.workspace import new_table, staged
 
 
 def create_table(
@@ -26,6 +26,13 @@ def create_table(
     store_partitions(rows, table)
 
 
+def working_copy(fact: DataFrame, *, atomic: bool = False) -> str:
+    """Copy fact rows to a new scratch table, on which a change can be rehearsed, and return its name."""
+    table = new_table(fact.sparkSession, "fact")
+    create_table(fact, table, atomic=atomic)
+    return table
+
+
 def store_partitions(rows: DataFrame, table: str) -> None:
     """Let ``rows`` replace the partitions that they fall into. An absent table is created, partitioned by month.
 

@@ -1,5 +1,10 @@
-"""Intermediate results in the cluster's shared folder, where they survive the loss of any executor."""
+"""Intermediate results in the cluster's shared folder, where they survive the loss of any executor.
 
+What a job needs only while it runs is removed when it ends. What a returned DataFrame goes on reading stays,
+like a checkpoint, in one folder per Spark application, which can be expired once that application has ended.
+"""
+
+import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import AbstractContextManager, contextmanager
@@ -13,15 +18,15 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """This application's folder in ``spark.checkpoint.dir``. Only a local session may go without that setting."""
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if folder:
-        return folder
-    if context.master.partition("[")[0] != "local":
-        raise BenefitMartError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="benefitmart-"))
-    return context.getCheckpointDir()
+    root = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not root:
+        if context.master.partition("[")[0] != "local":
+            raise BenefitMartError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="benefitmart-"))
+        root = context.getCheckpointDir()
+    return storage.join(root, _own_name(spark))
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -30,11 +35,11 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def new_table(spark: SparkSession, label: str) -> str:
-    """An unused table name, in a database of its own in the shared folder."""
-    database = storage.unique_name("scratch")
-    folder = storage.qualified(spark, new_folder(spark, "tables"))
-    spark.sql("CREATE DATABASE IDENTIFIER(:name) LOCATION :folder", {"name": database, "folder": folder})
-    return f"{database}.{label}"
+    """An unused table name in this application's scratch database, which lies in the shared folder."""
+    database = _own_name(spark)
+    folder = storage.qualified(spark, storage.join(shared_folder(spark), "tables"))
+    spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", {"name": database, "folder": folder})
+    return f"{database}.{storage.unique_name(label)}"
 
 
 def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[str]:
@@ -59,3 +64,7 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """:func:`materialize` for rows that are needed only inside the ``with`` block."""
     with temporary_folder(rows.sparkSession, "staged") as folder:
         yield materialize(rows, folder)
+
+
+def _own_name(spark: SparkSession) -> str:
+    return re.sub(r"\W", "_", f"benefitmart_{spark.sparkContext.applicationId}")
