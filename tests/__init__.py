@@ -1,0 +1,5 @@
+"""Tests of the library. The environment variable TEST_DATA_DIR names the folder with the sample datasets."""
+
+import pytest
+
+pytest.register_assert_rewrite("tests.compare")

@@ -1,36 +1,59 @@
 """Compare a Spark result with the SQL that states it: names, types and rows, in any row order."""
 
+from collections.abc import Callable, Hashable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pytest
 from pyspark.sql import DataFrame
 
+from tests.samples import in_order, rows_of
+
 _DUCKDB_TYPES = {"int": "integer", "string": "varchar"}
 
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB connection with a view for each dataset of a folder."""
-    connection = duckdb.connect()
+    connection = duckdb.connect(config={"threads": 2})
     for path in Path(data_dir).glob("*.parquet"):
         connection.read_parquet(f"{path}/*.parquet" if path.is_dir() else str(path)).create_view(path.stem)
     return connection
 
 
+def run_sql(statement: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of a statement."""
+    with connect(data_dir) as connection:
+        return connection.sql(statement).fetchall()
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
     """Doubles may differ in their last digits; everything else must be equal."""
     with connect(data_dir) as connection:
         relation = connection.sql(statement)
         expected_columns = [(name, str(kind).lower()) for name, kind in zip(relation.columns, relation.types)]
-        expected = sorted(relation.fetchall(), key=_order)
+        expected = in_order(relation.fetchall())
     assert [(name, _DUCKDB_TYPES.get(kind, kind)) for name, kind in result.dtypes] == expected_columns
 
-    actual = sorted(zip(*(column.to_pylist() for column in result.toArrow().columns)), key=_order)
+    actual = rows_of(result)
     for row, wanted in zip(actual, expected):
         if row != wanted:
-            assert row == tuple(pytest.approx(value, rel=1e-11) if isinstance(value, float) else value for value in wanted)
+            assert row == tuple(pytest.approx(cell, rel=1e-11) if isinstance(cell, float) else cell for cell in wanted)
     assert len(actual) == len(expected)
 
 
-def _order(row: tuple) -> tuple:
-    return tuple((value is None, value) for value in row)
+@contextmanager
+def side_by_side(checks: Mapping[Hashable, Callable[[], None]]) -> Iterator[dict[Hashable, Future]]:
+    """Run checks in the background, several at a time: one small query alone leaves most cores idle."""
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {case: pool.submit(check) for case, check in checks.items()}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def selected_cases(request: pytest.FixtureRequest) -> list[dict]:
+    """The parameters of the tests in this run that use the requesting fixture of the requesting module."""
+    users = [item for item in request.session.items if request.fixturename in item.fixturenames]
+    return [item.callspec.params for item in users if item.module is request.module]
