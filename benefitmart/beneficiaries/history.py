@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from benefitmart.columns import BENEFICIARY, MICROS, MONTH
 from benefitmart.functions.money import exact_sum, total_of
-from benefitmart.functions.months import month_number, year_of
+from benefitmart.functions.months import month_number, number_to_period, year_of
 from benefitmart.functions.numbers import ratio, sum_where
 from benefitmart.operators.payments import identified_payments
 
@@ -32,18 +32,21 @@ def own_history() -> WindowSpec:
 def count_flows(payments: DataFrame) -> DataFrame:
     """For each month, how many ids are new, continue from the month before, return after a gap, or have left."""
     is_new, continues = F.col(MONTH) == F.col("cohort_month"), F.col("continues")
-    # This window has no partition, but only one row per month.
-    active_before = F.sum("n_active").over(Window.orderBy(month_number(MONTH)).rangeBetween(-1, -1))
+    is_active = F.col("months_later") == 0
+    n_continuing = sum_where(is_active & continues, "n_ids")
     return (
         _activity(payments)
-        .groupBy(MONTH)
+        # Every count also goes to the next month, where those that do not continue have left.
+        .withColumn("months_later", F.explode(F.lit([0, 1])))
+        .groupBy(number_to_period(month_number(MONTH) + F.col("months_later")).alias(MONTH))
         .agg(
-            F.sum("n_ids").alias("n_active"),
-            sum_where(is_new, "n_ids").alias("n_new"),
-            sum_where(continues, "n_ids").alias("n_continuing"),
-            sum_where(~is_new & ~continues, "n_ids").alias("n_returning"),
+            sum_where(is_active, "n_ids").alias("n_active"),
+            sum_where(is_active & is_new, "n_ids").alias("n_new"),
+            n_continuing.alias("n_continuing"),
+            sum_where(is_active & ~is_new & ~continues, "n_ids").alias("n_returning"),
+            (sum_where(~is_active, "n_ids") - n_continuing).alias("n_left"),
         )
-        .withColumn("n_left", F.coalesce(active_before, F.lit(0)) - F.col("n_continuing"))
+        .where(F.col("n_active") > 0)
     )
 
 

@@ -32,7 +32,8 @@ def latest_records(payments: DataFrame) -> DataFrame:
 
 def build_register(payments: DataFrame, table: str) -> None:
     """Create the register. A record's ``outcome`` is ``kept`` until a merge changes it."""
-    create_table(latest_records(payments).withColumn("outcome", F.lit("kept")), table, partition_by=_SHARD, atomic=True)
+    records = latest_records(payments).withColumn("outcome", F.lit("kept"))
+    create_table(records, table, partition_by=[_SHARD], atomic=True)
 
 
 def merge_into_register(corrections: DataFrame, table: str) -> None:

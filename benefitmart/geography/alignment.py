@@ -51,7 +51,8 @@ def find_mismatches(payments: DataFrame, municipalities: DataFrame) -> DataFrame
 def recover_codes(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
     """Propose a code for each place whose payments lack a usable one, by the nearest name in its state.
 
-    Names more than two edits away do not count, and if several are equally near no code is proposed.
+    Names more than two edits away do not count, and if several are equally near no code is proposed. Only
+    names that the register lacks are searched for.
     """
     payments = resolve_aliases(payments)
     lost = materialize(
@@ -61,11 +62,16 @@ def recover_codes(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("n_payments"))
         .withColumns({"state": fold(STATE), "name": fold(PLACE)})
     )
-    register = municipalities.groupBy(fold(STATE).alias("state"), fold(PLACE).alias("official_name")).agg(
-        F.count("*").alias("namesakes"), F.min(CODE).alias("code")
+    register = materialize(
+        municipalities.withColumns({"state": fold(STATE), "name": fold(PLACE)})
+        .groupBy("state", "name")
+        .agg(F.count("*").alias("namesakes"), F.min(CODE).alias("code"))
     )
+    misspelt = lost.select("state", "name").distinct().join(register, ["state", "name"], "left_anti")
     nearest = (
-        near_matches(lost.select("state", "name").distinct(), "name", register, "official_name", within=["state"])
+        near_matches(misspelt, "name", register.withColumnRenamed("name", "official"), "official", within=["state"])
+        .drop("official")
+        .unionByName(register.withColumn("edit_distance", F.lit(0)))
         .groupBy("state", "name", "edit_distance")
         .agg(F.sum("namesakes").alias("n_nearest"), F.min("code").alias("code"))
         .groupBy("state", "name")

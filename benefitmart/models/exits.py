@@ -36,7 +36,9 @@ def backtest_exits(payments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     to_score = F.col(BENEFICIARY).isNotNull()
-    return predict_exits(cases.where(~to_score), cases.where(to_score)).select(BENEFICIARY, "unpaid", "p_unpaid")
+    # The bands allow fewer than 40,000 training cases, for which more tasks would only slow every pass down.
+    known = cases.where(~to_score).repartition(1)
+    return predict_exits(known, cases.where(to_score)).select(BENEFICIARY, "unpaid", "p_unpaid")
 
 
 def describe_months(payments: DataFrame, first_month_number: int) -> DataFrame:

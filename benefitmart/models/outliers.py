@@ -2,18 +2,22 @@
 
 Amounts are compared on a signed logarithmic scale, on which a tenfold payment is as odd for a small benefit as
 for a large one. Each sign of trouble is expressed in standard deviations, and the score is their Euclidean norm.
+
+Most people get the same amount in the same place month after month. So each *kind* of payment, meaning its id,
+code and amount, is counted and scored once, and only the unusual kinds are traced back to their payments.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from benefitmart.columns import AMOUNT, BENEFICIARY, CODE, FILE_ID, MICROS, MONTH
+from benefitmart.columns import BENEFICIARY, CODE, FILE_ID, MICROS, MONTH
 from benefitmart.functions.money import MICROS_PER_UNIT
 from benefitmart.operators.joins import lookup_join
 from benefitmart.operators.payments import good_payments, has_id, with_decimal_amount
 from benefitmart.operators.ranking import running_totals
-from benefitmart.workspace import materialize
+from benefitmart.workspace import materialize, staged
 
+KIND = (BENEFICIARY, CODE, MICROS)
 SIGNS = ("own_deviation", "local_deviation", "away_from_home", "unregistered_place")
 
 # Benefits are revised by a fifth or so now and then, so no history counts as steadier than that.
@@ -28,43 +32,49 @@ def rank_unusual_payments(payments: DataFrame, municipalities: DataFrame, thresh
 
     Identical payments are listed once, with their number of copies.
     """
-    identity = [FILE_ID, MONTH, BENEFICIARY, CODE, AMOUNT]
-    unusual = score_payments(payments, municipalities).where(F.col("score") > threshold)
-    findings = unusual.groupBy(*unusual.columns).agg(F.count("*").alias("n_copies")).withColumn("finding", F.lit(1))
-    ranked = running_totals(findings, [], F.struct(-F.col("score"), *identity), ["finding"])
+    identity = [FILE_ID, MONTH, *KIND]
+    good = good_payments(payments).select(*identity)
+    with staged(good.groupBy(*KIND).agg(F.count("*").alias("n"))) as kinds:
+        unusual = materialize(score_kinds(kinds, municipalities).where(F.col("score") > threshold))
+    findings = (
+        lookup_join(good, unusual, KIND, "inner")
+        .groupBy(*identity, "score", *SIGNS)
+        .agg(F.count("*").alias("n_copies"), F.lit(1).alias("finding"))
+    )
     strongest = F.greatest(*(F.struct(F.col(sign).alias("size"), F.lit(sign).alias("sign")) for sign in SIGNS))
     rank, reason = F.col("finding_before") + 1, strongest["sign"]
-    return ranked.select(rank.alias("rank"), *identity, "n_copies", "score", reason.alias("reason"), *SIGNS)
+    return (
+        running_totals(findings, [], F.struct(-F.col("score"), *identity), ["finding"])
+        .select(rank.alias("rank"), *identity, "n_copies", "score", reason.alias("reason"), *SIGNS)
+        .transform(with_decimal_amount)
+    )
 
 
-def score_payments(payments: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Every good payment with its :data:`SIGNS` and its ``score``.
+def score_kinds(kinds: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """The :data:`SIGNS` and the ``score`` of each :data:`KIND`, given with its number of payments ``n``.
 
     A beneficiary's norm is the mean and spread of their *other* payments, so an outlier does not excuse itself.
-    A municipality's norm is its median and quartile range.
+    A municipality's norm is the median and quartile range of its kinds, so one busy id does not set it.
     """
-    amount = F.col(MICROS) / MICROS_PER_UNIT
-    rows = good_payments(payments).withColumn("level", F.signum(amount) * F.log1p(F.abs(amount)))
-    level = F.col("level")
+    amount, level = F.col(MICROS) / MICROS_PER_UNIT, F.col("level")
+    kinds = kinds.withColumn("level", F.signum(amount) * F.log1p(F.abs(amount)))
 
     others = F.col("n_amounts") - 1
-    own_mean = (F.col("level_sum") - level) / others
-    own_variance = (F.col("square_sum") - level * level) / others - own_mean * own_mean
-    own_deviation = _deviation(own_mean, F.sqrt(F.abs(own_variance)))
+    own_mean = F.try_divide(F.col("level_sum") - level, others)
+    own_variance = F.try_divide(F.col("square_sum") - level * level, others) - own_mean * own_mean
     local_spread = (F.col("quartiles")[2] - F.col("quartiles")[0]) / _QUARTILE_RANGE_PER_DEVIATION
     signs = {
-        "own_deviation": F.when(others >= _MIN_OTHER_PAYMENTS, own_deviation),
+        "own_deviation": F.when(others >= _MIN_OTHER_PAYMENTS, _deviation(own_mean, F.sqrt(F.abs(own_variance)))),
         "local_deviation": _deviation(F.col("quartiles")[1], local_spread),
         # As many deviations as make a normal value as much rarer than the mode as this place is than home.
         "away_from_home": F.sqrt(2 * F.log(F.col("n_at_home") / F.col("n_here"))),
         "unregistered_place": F.when(F.col("registered").isNull(), _UNREGISTERED_DEVIATIONS),
     }
     return (
-        rows.transform(lookup_join, _personal_norms(rows), [BENEFICIARY, CODE])
-        .transform(lookup_join, _local_norms(rows, municipalities), [CODE])
-        .select(FILE_ID, MONTH, BENEFICIARY, CODE, MICROS, *(_rounded(signs[sign]).alias(sign) for sign in SIGNS))
+        kinds.transform(lookup_join, _personal_norms(kinds), [BENEFICIARY, CODE])
+        .transform(lookup_join, _local_norms(kinds, municipalities), [CODE])
+        .select(*KIND, *(_rounded(signs[sign]).alias(sign) for sign in SIGNS))
         .withColumn("score", _rounded(F.sqrt(sum(F.col(sign) ** 2 for sign in SIGNS))))
-        .transform(with_decimal_amount)
     )
 
 
@@ -77,21 +87,21 @@ def _deviation(centre: Column, spread: Column) -> Column:
     return F.abs(F.col("level") - centre) / F.greatest(spread, F.lit(_MIN_SPREAD))
 
 
-def _personal_norms(rows: DataFrame) -> DataFrame:
+def _personal_norms(kinds: DataFrame) -> DataFrame:
     """Per id and place: the payments there, and the id's sums over all places."""
-    sums = ("n_amounts", "level_sum", "square_sum")
-    places = materialize(
-        rows.where(has_id())
+    n, level = F.col("n"), F.col("level")
+    sums = {"n_amounts": F.when(level.isNotNull(), n), "level_sum": n * level, "square_sum": n * level * level}
+    places = (
+        kinds.where(has_id())
         .groupBy(BENEFICIARY, CODE)
-        .agg(F.count("*"), F.count("level"), F.sum("level"), F.sum(F.col("level") * F.col("level")))
-        .toDF(BENEFICIARY, CODE, "n_here", *sums)
+        .agg(F.sum(n).alias("n_here"), *(F.sum(term).alias(name) for name, term in sums.items()))
     )
     overall = [F.sum(name).alias(name) for name in sums]
     people = places.groupBy(BENEFICIARY).agg(F.max("n_here").alias("n_at_home"), *overall)
     return lookup_join(places.drop(*sums), people, [BENEFICIARY])
 
 
-def _local_norms(rows: DataFrame, municipalities: DataFrame) -> DataFrame:
-    """Per code: the quartiles, written down so that the join knows how small they are."""
-    quartiles = rows.groupBy(CODE).agg(F.percentile_approx("level", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
-    return materialize(lookup_join(quartiles, municipalities.select(CODE, F.lit(True).alias("registered")), [CODE]))
+def _local_norms(kinds: DataFrame, municipalities: DataFrame) -> DataFrame:
+    """Per code: the quartiles, and whether the register knows it."""
+    quartiles = kinds.groupBy(CODE).agg(F.percentile_approx("level", [0.25, 0.5, 0.75], 1000).alias("quartiles"))
+    return lookup_join(quartiles, municipalities.select(CODE, F.lit(True).alias("registered")), [CODE])

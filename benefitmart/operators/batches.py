@@ -14,6 +14,7 @@ from benefitmart.columns import (
     AMOUNT,
     BENEFICIARY,
     CODE,
+    CODE_SYNONYM,
     FACT_COLUMNS,
     FULL_NAME,
     GENDER,
@@ -25,7 +26,7 @@ from benefitmart.columns import (
 )
 from benefitmart.operators.facts import finish_fact, group_payments
 from benefitmart.operators.headers import normalize_headers, quoted, require_columns, resolve_aliases
-from benefitmart.operators.payments import DEFECTS, canonical_values, flag_payments, is_bad, union_all, unless_bad
+from benefitmart.operators.payments import DEFECTS, blank_bad_rows, canonical_values, flag_payments, is_bad, union_all
 from benefitmart.operators.slices import fact_values, flag_slices
 from benefitmart.rules import DEFAULT_RULES, Rules
 
@@ -77,15 +78,18 @@ def rejected(batch: DataFrame) -> DataFrame:
 
 
 def _raw_batch(extracts: list[DataFrame], rules: Rules, by: Sequence[str]) -> DataFrame:
-    keys, values = [*by, *_EVIDENCE], unless_bad(canonical_values())
-    payments = union_all([_with_evidence(flag_payments(rows)).select(*keys, *values) for rows in extracts])
+    keys = [*by, *_EVIDENCE]
+    values = [value.alias(name) for name, value in canonical_values().items()]
+    flagged = [blank_bad_rows(_with_evidence(flag_payments(rows))) for rows in extracts]
+    payments = union_all([rows.select(*keys, *values) for rows in flagged])
     groups = group_payments(payments, F.count("*").alias("n_rows"), by=keys)
     return finish_fact(groups, rules, keep=[*keys, "n_rows"])
 
 
 def _reduced_batch(slices: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
-    flagged = _with_evidence(flag_slices(slices))
-    values = unless_bad(fact_values(flagged, rules))
+    typed = [name for name in slices.columns if name in (*FACT_COLUMNS, CODE_SYNONYM)]
+    flagged = blank_bad_rows(_with_evidence(flag_slices(slices)), typed)
+    values = [value.alias(name) for name, value in fact_values(flagged, rules).items()]
     return flagged.select(*by, *_EVIDENCE, F.lit(1).cast("bigint").alias("n_rows"), *values)
 
 

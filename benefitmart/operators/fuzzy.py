@@ -1,8 +1,4 @@
-"""An exact join on edit distance that does not compare every text with every other.
-
-Each text is listed under *signatures*, chosen so that any two texts within two edits share one. An equi-join on
-the signatures thus misses no match, and the distance is computed only for the pairs that it finds.
-"""
+"""An exact join on edit distance that does not compare every text with every other."""
 
 from collections.abc import Iterable, Sequence
 from itertools import combinations, product
@@ -12,9 +8,8 @@ from pyspark.sql import functions as F
 
 MAX_EDITS = 2
 
-# Deletions give the most selective signatures, but their number grows with the square of the length.
-_LONGEST_FOR_DELETIONS = 40
-_PIECES = 6
+# More pieces leave more of a text in each signature, and so fewer false candidates, at the price of more rows.
+_PIECES = 10
 
 
 def near_matches(probes: DataFrame, probe: str, targets: DataFrame, target: str, within: Sequence[str]) -> DataFrame:
@@ -22,9 +17,15 @@ def near_matches(probes: DataFrame, probe: str, targets: DataFrame, target: str,
 
     Both inputs must be free of repeats and share no columns but ``within``. The result has the columns of both
     and ``edit_distance``.
+
+    Cut a target into pieces: two edits leave all but two of them intact, and change the length of each of those
+    by at most one. (Two edits in one piece can be charged to it and a neighbour.) So a target is listed under
+    what remains for each choice of two damaged pieces, and a probe under what would remain of it for each choice
+    and each change of length. An equi-join on these signatures misses no match and pairs only texts that agree
+    in four fifths of their characters. The work per text is linear in its length.
     """
-    listed = _with_signatures(targets, target, slack=0, growths=[(0, 0)])
-    sought = _with_signatures(probes, probe, slack=MAX_EDITS, growths=product((-1, 0, 1), repeat=2))
+    listed = _with_signatures(targets, target, [(0, 0)])
+    sought = _with_signatures(probes, probe, product((-1, 0, 1), repeat=2))
     return (
         sought.join(listed, ["_signature", *within])
         .drop("_signature")
@@ -34,39 +35,8 @@ def near_matches(probes: DataFrame, probe: str, targets: DataFrame, target: str,
     )
 
 
-def _with_signatures(rows: DataFrame, text: str, slack: int, growths: Iterable[tuple[int, int]]) -> DataFrame:
-    """One row per signature, of the kinds that targets of this text's length, give or take ``slack``, have."""
-    length, none = F.length(text), F.array().cast("array<bigint>")
-    signatures = F.array_union(
-        F.when(length - slack <= _LONGEST_FOR_DELETIONS, _after_deletions(text)).otherwise(none),
-        F.when(length + slack > _LONGEST_FOR_DELETIONS, _intact_pieces(text, growths)).otherwise(none),
-    )
-    # Spark's size estimate ignores how a generator multiplies rows, so it must not decide on a broadcast here.
-    return rows.withColumn("_signature", F.explode(signatures)).hint("merge")
-
-
-def _after_deletions(text: str) -> Column:
-    """What is left of a text when up to two characters are deleted. Texts that share one are at most four edits apart.
-
-    A position past the end deletes nothing.
-    """
-    past_the_end = F.length(text) + 1
-
-    def after_first(first: Column) -> Column:
-        shorter = F.overlay(text, F.lit(""), first, 1)
-        later = F.sequence(first, past_the_end)
-        return F.transform(later, lambda second: F.xxhash64(F.overlay(shorter, F.lit(""), second, 1)))
-
-    return F.flatten(F.transform(F.sequence(F.lit(1), past_the_end), after_first))
-
-
-def _intact_pieces(text: str, growths: Iterable[tuple[int, int]]) -> Column:
-    """A fixed number of signatures for a text of any length.
-
-    Cut a target into pieces: two edits leave all but two of them intact, and change the length of each of those
-    by at most one. (Two edits in one piece can be charged to it and a neighbour.) A signature is what remains for
-    one choice of the damaged pieces and of their ``growths``.
-    """
+def _with_signatures(rows: DataFrame, text: str, growths: Iterable[tuple[int, int]]) -> DataFrame:
+    """One row per signature, given by how much each of the two damaged pieces may have grown."""
     cases = [[*damaged, *growth] for growth in growths for damaged in combinations(range(_PIECES), 2)]
 
     def signature(case: Column) -> Column:
@@ -86,4 +56,8 @@ def _intact_pieces(text: str, growths: Iterable[tuple[int, int]]) -> Column:
             pieces(second + 1, F.lit(_PIECES), first_growth + second_growth),
         )
 
-    return F.transform(F.from_json(F.lit(str(cases)), "array<array<int>>"), signature)
+    all_cases = F.from_json(F.lit(str(cases)), "array<array<int>>")
+    signatures = F.explode(F.array_distinct(F.transform(all_cases, signature)))
+    # Spark's estimates ignore how far this multiplies the rows: it would use one task, and broadcast the result.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+    return spread.withColumn("_signature", signatures).hint("merge")

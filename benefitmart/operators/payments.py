@@ -50,10 +50,10 @@ def canonical_values() -> dict[str, Column]:
     }
 
 
-def unless_bad(values: dict[str, Column]) -> list[Column]:
-    """Named columns that are null in bad rows, so that no time goes into casts that are known to fail."""
+def blank_bad_rows(flagged: DataFrame, columns: Sequence[str] = (MONTH, CODE, AMOUNT)) -> DataFrame:
+    """Set columns to null in bad rows, so that those can be counted along without casts that are known to fail."""
     good = ~is_bad()
-    return [F.when(good, value).alias(name) for name, value in values.items()]
+    return flagged.withColumns({name: F.when(good, F.col(name)) for name in columns})
 
 
 def good_payments(payments: DataFrame) -> DataFrame:

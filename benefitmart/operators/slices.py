@@ -10,6 +10,7 @@ from benefitmart.columns import (
     FACT_COLUMNS,
     GENDER,
     HEADCOUNT,
+    MONEY_TYPE,
     MONTH,
     PAID,
     PLACE,
@@ -29,11 +30,15 @@ MINIMAL = "minimal"
 
 
 def flag_slices(slices: DataFrame) -> DataFrame:
-    """Add the same defect columns as for payments. Values stay as they were sent."""
+    """Add the same defect columns as for payments. Values stay as they were sent.
+
+    A total that has the table's own type, as in exported slices, is well formed however large the sum has become.
+    """
     slices = resolve_aliases(slices)
-    bad_amount = is_malformed_amount(PAID)
-    if UPLIFTED in slices.columns:
-        bad_amount |= is_malformed_amount(UPLIFTED)
+    bad_amount = F.lit(False)
+    for name, kind in slices.dtypes:
+        if name in (PAID, UPLIFTED) and kind != MONEY_TYPE:
+            bad_amount |= is_malformed_amount(name)
     defects = (~is_period(MONTH), is_malformed_code(*_code_columns(slices)), bad_amount)
     return slices.withColumns(dict(zip(DEFECTS, defects, strict=True)))
 

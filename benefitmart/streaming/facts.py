@@ -13,9 +13,9 @@ from benefitmart.plans.replay import ARRIVAL_ORDER, with_arrival
 from benefitmart.rules import DEFAULT_RULES, Rules
 from benefitmart.streaming.feed import PAYMENT_SCHEMA, SLICE_SCHEMA, Feed, Lookup
 from benefitmart.tables.catalog import declare_table, scan_table
-from benefitmart.tables.merge import merge_rows
+from benefitmart.tables.merge import merge_from_files
 from benefitmart.tables.writes import fit_to_table, store_partitions
-from benefitmart.workspace import materialize, temporary_folder
+from benefitmart.workspace import materialize, staged, temporary_folder
 
 SOURCE_PART = "source_part"
 
@@ -30,7 +30,9 @@ def stream_monthly_fact(spark: SparkSession, feed: Feed, table: str, rules: Rule
     declare_table(spark, table, fact.schema, atomic=True)
 
     def merge(changed: DataFrame, _batch_id: int) -> None:
-        merge_rows(changed, table, FACT_GRAIN)
+        # A stateful stream's own session has adaptive execution turned off, and so could not split a large month.
+        with staged(changed, reader=spark) as rows:
+            merge_from_files(rows, table, FACT_GRAIN)
 
     return feed.start(spark, fact.writeStream.outputMode("update").foreachBatch(merge))
 

@@ -1,6 +1,6 @@
 """Jobs on the stream of single payments: drop repeats, keep balances, and watch what arrives.
 
-Each logs its output to a table with one partition per batch, and comes with a function that reads that log.
+Each logs its output to a table that is partitioned by batch, and comes with a function that reads that log.
 """
 
 from collections.abc import Callable
@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from benefitmart.columns import BENEFICIARY, CODE, FILE_ID, INSTALMENT_KEY, MICROS, MONTH
+from benefitmart.columns import AMOUNT, BENEFICIARY, CODE, FILE_ID, INSTALMENT_KEY, MICROS, MONTH, MONTH_OWED
 from benefitmart.functions.money import exact_sum, total_of, total_of_micros
 from benefitmart.functions.months import date_to_period, month_number
 from benefitmart.functions.numbers import sum_where
-from benefitmart.operators.facts import EXACT_SUM
+from benefitmart.operators.facts import EXACT_SUM, valid_periods
 from benefitmart.operators.joins import lookup_join
 from benefitmart.operators.payments import (
+    blank_bad_rows,
     canonical_values,
     flag_payments,
     good_payments,
     has_id,
     identified_payments,
-    unless_bad,
     with_decimal_amount,
 )
 from benefitmart.plans.replay import with_arrival
@@ -39,26 +39,29 @@ _WEEKLY_COUNTS = ("n_rows", "n_bad", "n_late", "n_unknown_code")
 def stream_unique_payments(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
     """Append each good instalment to ``table`` once, however late a copy of it comes.
 
-    ``dropDuplicates`` would shuffle every copy of an instalment to one task. An aggregation combines them in each
-    task first: its state is the time of the first and of the last batch that held the instalment, and it is new
-    while the two are the same. Payments without an id cannot be told apart; they all stay, and take up no state.
+    The table itself is the memory, and a batch reads only the months that it has payments for. State that may
+    never expire would be a second copy of the whole table, and would send all copies of an instalment to one task.
     """
-    payments = good_payments(feed.read(spark, PAYMENT_SCHEMA)).select(*INSTALMENT_KEY)
-    new = (
-        payments.where(has_id())
-        .withColumn("batch_time", F.current_timestamp())
-        .groupBy(*INSTALMENT_KEY)
-        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-        .where("is_new")
-        .drop("is_new")
-    )
-    kept = with_decimal_amount(new.unionByName(payments.where(~has_id())))
-    return feed.start(spark, kept.writeStream.outputMode("update").foreachBatch(_batch_log(kept, table)))
+    payments = with_decimal_amount(good_payments(feed.read(spark, PAYMENT_SCHEMA)).select(*INSTALMENT_KEY))
+    write = _batch_log(payments, table, MONTH)
+
+    def append_new(arrived: DataFrame, batch_id: int) -> None:
+        stored = scan_table(arrived.sparkSession, table, valid_periods(arrived))
+        write(drop_repeats(arrived, stored.where(F.col(_BATCH) < batch_id)), batch_id)
+
+    return feed.start(spark, payments.writeStream.foreachBatch(append_new))
+
+
+def drop_repeats(instalments: DataFrame, known: DataFrame) -> DataFrame:
+    """One of each instalment that ``known`` lacks. Those without an id cannot be told apart, and all stay."""
+    key = instalments.columns
+    new = lookup_join(instalments.where(has_id()).distinct(), known.where(has_id()).select(*key), key, "left_anti")
+    return new.unionByName(instalments.where(~has_id()))
 
 
 def unique_payments(spark: SparkSession, table: str) -> DataFrame:
     """The payments that :func:`stream_unique_payments` has kept."""
-    return scan_table(spark, table).drop(_BATCH)
+    return scan_table(spark, table).select(MONTH, MONTH_OWED, BENEFICIARY, CODE, AMOUNT)
 
 
 def stream_balances(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
@@ -105,8 +108,8 @@ def weekly_figures(payments: DataFrame, landing_files: DataFrame, municipalities
     Payments are summed per file, month and code before they meet either lookup. Bad ones get a null month.
     """
     groups = (
-        flag_payments(payments)
-        .select(FILE_ID, *unless_bad(canonical_values()))
+        blank_bad_rows(flag_payments(payments))
+        .withColumns(canonical_values())
         .groupBy(FILE_ID, MONTH, CODE)
         .agg(F.count("*").alias("n"), exact_sum(MICROS).alias(EXACT_SUM))
     )
@@ -134,12 +137,12 @@ def weekly_report(spark: SparkSession, table: str) -> DataFrame:
     )
 
 
-def _batch_log(like: DataFrame, table: str) -> Callable[[DataFrame, int], None]:
-    """Declare a table with one partition per batch, and return its writer. A repeated batch replaces its own."""
+def _batch_log(like: DataFrame, table: str, *by: str) -> Callable[[DataFrame, int], None]:
+    """Declare a table partitioned by ``by`` and batch, and return its writer. A repeated batch replaces its rows."""
     spark = like.sparkSession
-    declare_table(spark, table, like.withColumn(_BATCH, F.lit(0).cast("bigint")).schema, partition_by=_BATCH)
+    declare_table(spark, table, like.withColumn(_BATCH, F.lit(0).cast("bigint")).schema, partition_by=[*by, _BATCH])
     info = describe_table(spark, table)
-    info.check_replaceable(by=_BATCH)
+    info.check_replaceable(*by, _BATCH)
 
     def write(rows: DataFrame, batch_id: int) -> None:
         overwrite_partitions(fit_to_table(rows.withColumn(_BATCH, F.lit(batch_id)), table), info)

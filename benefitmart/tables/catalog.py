@@ -1,7 +1,7 @@
 """Declare, inspect and read catalog tables whose partitions can be replaced one by one."""
 
 import json
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -45,10 +45,12 @@ class TableInfo:
             raise TableError(f"{self.name} must have exactly one partition column; copy it with create_table")
         return self.partition_columns[0]
 
-    def check_replaceable(self, by: str | None = None) -> None:
+    def check_replaceable(self, *by: str) -> None:
         """Raise :class:`TableError` if replacing one partition, or one value of ``by``, would erase other rows."""
-        if by not in (None, self.partition_column.lower()):
-            raise TableError(f"{self.name} is partitioned by {self.partition_column}, not by {by}")
+        if not self.partition_columns:
+            raise TableError(f"{self.name} is not partitioned; copy it with create_table")
+        if by and by != tuple(map(str.lower, self.partition_columns)):
+            raise TableError(f"{self.name} is partitioned by {list(self.partition_columns)}, not by {list(by)}")
         if not self.dynamic:
             raise TableError(f"{self.name} lacks the option partitionOverwriteMode=dynamic; copy it with create_table")
 
@@ -74,7 +76,7 @@ def declare_table(
     table: str,
     schema: StructType,
     *,
-    partition_by: str = MONTH,
+    partition_by: Sequence[str] = (MONTH,),
     location: str | None = None,
     atomic: bool = False,
 ) -> None:
@@ -90,7 +92,7 @@ def declare_table(
         f"""
         CREATE TABLE :table ({columns_ddl(schema)})
         USING parquet OPTIONS (partitionOverwriteMode 'dynamic', compression '{COMPRESSION}')
-        PARTITIONED BY ({quoted(partition_by)}) {"LOCATION :folder" if location else ""}
+        PARTITIONED BY ({", ".join(map(quoted, partition_by))}) {"LOCATION :folder" if location else ""}
         TBLPROPERTIES ('{_ATOMIC}' = '{str(atomic).lower()}')
         """,
         table,
@@ -145,12 +147,12 @@ def describe_table(spark: SparkSession, table: str) -> TableInfo:
 def describe_fact_table(spark: SparkSession, table: str) -> TableInfo:
     """:func:`describe_table` for a table whose months must be replaceable one by one."""
     info = describe_table(spark, table)
-    info.check_replaceable(by=MONTH)
+    info.check_replaceable(MONTH)
     return info
 
 
 def scan_table(spark: SparkSession, table: str, periods: Iterable[int | None] | None = None) -> DataFrame:
-    """The current rows of a table, or of some of its partitions only.
+    """The current rows of a table, or only those with some values of its first partition column.
 
     Raises:
         TableError: There is no such table.

@@ -20,7 +20,7 @@ from benefitmart.functions.months import in_periods
 from benefitmart.operators.headers import quoted
 from benefitmart.tables.catalog import TableInfo, describe_fact_table, partition_text, run_ddl, scan_table
 from benefitmart.tables.writes import overwrite_partitions
-from benefitmart.tables.zorder import z_value
+from benefitmart.tables.zorder import Z_VALUE, with_z_value
 from benefitmart.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -126,8 +126,8 @@ def files_by_period(spark: SparkSession, table: str, periods: Periods = None) ->
 def write_clustered(rows: DataFrame, info: TableInfo, counts: Mapping[int | None, int], layout: Layout) -> None:
     """Replace months with ``rows`` in Z-order. ``counts`` tells how many rows each month gets."""
     files = {period: layout.files_for(n_rows) for period, n_rows in counts.items()}
-    order = ["_z", *layout.keys]
-    keyed = rows.withColumn("_z", z_value(rows, layout.keys, sum(counts.values())))
+    order = [Z_VALUE, *layout.keys]
+    keyed = with_z_value(rows, layout.keys, sum(counts.values()))
     if large := [period for period, n_files in files.items() if n_files > 1]:
         # A small month has one position and so stays whole. The input split breaks up a key with very many rows.
         position = F.when(in_periods(MONTH, large), F.struct(*order, F.spark_partition_id()))

@@ -20,15 +20,21 @@ def merge_rows(changes: DataFrame, table: str, keys: Sequence[str]) -> list:
     New keys are inserted, and other rows stay. ``keys`` must include the partition column. Returns the
     partitions that were rewritten. Merging twice equals merging once.
     """
+    with staged(changes) as rows:
+        return merge_from_files(rows, table, keys)
+
+
+def merge_from_files(changes: DataFrame, table: str, keys: Sequence[str]) -> list:
+    """:func:`merge_rows` for rows that are already written down and so are cheap to read more than once."""
     spark = changes.sparkSession
     info = describe_table(spark, table)
     if info.partition_column.lower() not in map(str.lower, keys):
         raise ValueError(f"The merge key must include the partition column {info.partition_column}")
-    with staged(fit_to_table(changes, table)) as rows:
-        touched = partitions_of(rows, info)
-        if touched:
-            kept = lookup_join(scan_table(spark, table, touched), rows.select(*keys).distinct(), keys, "left_anti")
-            store_partitions(kept.unionByName(rows), table)
+    rows = fit_to_table(changes, table)
+    touched = partitions_of(rows, info)
+    if touched:
+        kept = lookup_join(scan_table(spark, table, touched), rows.select(*keys).distinct(), keys, "left_anti")
+        store_partitions(kept.unionByName(rows), table)
     return touched
 
 

@@ -1,5 +1,7 @@
 """The basic writes to a table: create it, extend its schema, append, and overwrite partitions."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,12 @@ from benefitmart.workspace import new_table, staged
 
 
 def create_table(
-    rows: DataFrame, table: str, *, partition_by: str = MONTH, location: str | None = None, atomic: bool = False
+    rows: DataFrame,
+    table: str,
+    *,
+    partition_by: Sequence[str] = (MONTH,),
+    location: str | None = None,
+    atomic: bool = False,
 ) -> None:
     """Create a table from the schema and the rows of a DataFrame. Rows without a month get a partition too.
 

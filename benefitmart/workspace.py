@@ -47,23 +47,23 @@ def temporary_folder(spark: SparkSession, label: str) -> AbstractContextManager[
     return storage.temporary_folder(spark, shared_folder(spark), label)
 
 
-def materialize(rows: DataFrame, parent: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, parent: str | None = None, reader: SparkSession | None = None) -> DataFrame:
     """Compute ``rows`` once, write them below ``parent`` or the shared folder, and read them back.
 
     Like ``checkpoint()`` this cuts the lineage. Parquet also gives later steps column pruning and the true
-    size, on which Spark decides whether a join may broadcast.
+    size, on which Spark decides whether a join may broadcast. The result belongs to the session ``reader``, if given.
     """
-    spark = rows.sparkSession
+    spark = reader or rows.sparkSession
     folder = storage.join(parent or shared_folder(spark), storage.unique_name("rows"))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(storage.literal(folder))
 
 
 @contextmanager
-def staged(rows: DataFrame) -> Iterator[DataFrame]:
+def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[DataFrame]:
     """:func:`materialize` for rows that are needed only inside the ``with`` block."""
     with temporary_folder(rows.sparkSession, "staged") as folder:
-        yield materialize(rows, folder)
+        yield materialize(rows, folder, reader)
 
 
 def _own_name(spark: SparkSession) -> str:

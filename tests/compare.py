@@ -39,10 +39,14 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path)
     actual = rows_of(result)
     for row, wanted in zip(actual, expected):
         if row != wanted:
-            assert row == tuple(pytest.approx(cell, rel=1e-11) if isinstance(cell, float) else cell for cell in wanted)
+            assert row == tuple(map(_comparable, wanted))
     assert len(actual) == len(expected)
 
 
+def _comparable(value: object) -> object:
+    return pytest.approx(value, rel=1e-11, nan_ok=True) if isinstance(value, float) else value
+
+
 @contextmanager
 def side_by_side(checks: Mapping[Hashable, Callable[[], None]]) -> Iterator[dict[Hashable, Future]]:
     """Run checks in the background, several at a time: one small query alone leaves most cores idle."""

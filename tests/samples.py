@@ -4,6 +4,7 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import date
 from decimal import Decimal
+from math import isnan
 from pathlib import Path
 from urllib.parse import unquote, urlparse
 
@@ -126,8 +127,14 @@ def frame(spark: SparkSession, **columns: Sequence | pa.Array) -> DataFrame:
 
 
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
-    """Rows sorted with nulls last."""
-    return sorted(rows, key=lambda row: [(value is None, value) for value in row])
+    """Rows sorted with NaN and then nulls last."""
+
+    def position(value: object) -> tuple:
+        if value is None:
+            return (2,)
+        return (1,) if isinstance(value, float) and isnan(value) else (0, value)
+
+    return sorted(rows, key=lambda row: list(map(position, row)))
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

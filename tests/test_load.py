@@ -99,6 +99,7 @@ def test_late_rows_can_be_kept_from_wiping_out_their_month(spark, table, tmp_pat
 
 def test_closing_a_month_equals_loading_its_extract(spark, table, tmp_path):
     rows = [{}, {"name": "JOSE", "amount": 0.005}, {"month": 202606, "code": None}, {"month": None}]
+    rows += [{"state": "BA", "amount": 999_999_999_999.99}] * 2
     PAYMENTS.write(tmp_path / "202607_fato.parquet", *rows)
     SLICE_FILE.write(tmp_path / "202605_fato_redz.parquet", {"month": 202605})
 
