@@ -17,13 +17,16 @@ from benefitmart.plans.prepare import backfill_slices, prepare_month
 from benefitmart.registry import all_queries
 from benefitmart.rules import DEFAULT_RULES, Rules
 from benefitmart.session import build_session
-from benefitmart.tables.catalog import COMPRESSION, attach_table, scan_table
+from benefitmart.streaming.facts import stream_monthly_fact
+from benefitmart.streaming.feed import Feed
+from benefitmart.tables.catalog import COMPRESSION, attach_table, declare_table, fact_schema, scan_table
 from benefitmart.tables.layout import compact_table, zorder_table
 from benefitmart.tables.merge import restate_uplift
 from benefitmart.tables.periods import delete_periods
 
 Options = argparse.Namespace
 
+_LOCATION_HELP = "the table's folder, for a session without a lasting metastore"
 _NO_MONTH = "Nothing was written: the name of the newest extract holds no month."
 
 
@@ -58,9 +61,10 @@ def _load(spark: SparkSession, options: Options) -> None:
         spark,
         options.root,
         _table(spark, options, create=True),
+        periods=options.months,
         quarantine_dir=options.quarantine,
         rules=_rules(options),
-        optimize_history=not options.loaded_months_only,
+        optimize_history=not options.no_optimize_history,
     )
     _show_load(report, options)
 
@@ -73,6 +77,13 @@ def _close(spark: SparkSession, options: Options) -> None:
         print(_NO_MONTH)
 
 
+def _follow(spark: SparkSession, options: Options) -> None:
+    """Add the payment files that have arrived in a folder since the last run to a fact table of their own."""
+    feed = Feed(options.folder, options.checkpoint, interval=options.interval)
+    stream_monthly_fact(spark, feed, _table(spark, options, create=True), _rules(options)).awaitTermination()
+    _show(control_totals(scan_table(spark, options.table)), options)
+
+
 def _totals(spark: SparkSession, options: Options) -> None:
     """Show rows, payments and money for each month of the table."""
     _show(control_totals(scan_table(spark, _table(spark, options), options.months)), options)
@@ -120,6 +131,8 @@ def _rules(options: Options) -> Rules:
 def _table(spark: SparkSession, options: Options, create: bool = False) -> str:
     if options.location:
         attach_table(spark, options.table, options.location, create=create)
+    elif create and options.atomic:
+        declare_table(spark, options.table, fact_schema(), atomic=True)
     return options.table
 
 
@@ -155,41 +168,67 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="benefitmart", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
 
-    def command(run: Callable, *positionals: str) -> argparse.ArgumentParser:
-        name, summary = run.__name__.lstrip("_"), _summary(run)
-        own = commands.add_parser(name, help=summary, description=summary)
+    def command(run: Callable, *paths: str, options: Sequence[Callable] = ()) -> argparse.ArgumentParser:
+        own = commands.add_parser(run.__name__.lstrip("_"), help=_summary(run), description=_summary(run))
         own.set_defaults(run=run)
-        for positional in positionals:
-            own.add_argument(positional)
         own.add_argument("--master", help="Spark master, unless spark-submit gives one")
         own.add_argument("--rows", type=int, default=100, help="how many rows of a result to print")
-        if "table" in positionals:
-            own.add_argument("--location", help="the table's folder, for a session without a lasting metastore")
+        for path in paths:
+            own.add_argument(path)
+        for add_options in options:
+            add_options(own)
         return own
 
-    loads = [command(_load, "root", "table"), command(_close, "folder", "table")]
-    reductions = [command(_prepare, "raw_dir", "out_dir"), command(_backfill, "raw_dir", "out_dir")]
-    for own in (*loads, *reductions, command(_restate, "table")):
-        own.add_argument("--uplift-since", type=_month, default=DEFAULT_RULES.uplift_since, help="first raised month")
-        own.add_argument("--uplift-factor", type=_number, default=DEFAULT_RULES.uplift_factor, help="its factor")
-    for own in loads:
-        own.add_argument(
-            "--min-month-share",
-            type=_number,
-            default=DEFAULT_RULES.min_month_share,
-            help="hold back a month that brings less than this share of its stored payments, such as 0.8",
-        )
-    loads[0].add_argument("--quarantine", help="folder for bad rows; by default _quarantine in the root")
-    loads[0].add_argument("--loaded-months-only", action="store_true", help="do not cluster the table's other months")
-
-    for run in (_totals, _compact, _zorder, _delete):
-        command(run, "table").add_argument("--months", type=_month, nargs="+", required=run is _delete)
+    command(_prepare, "raw_dir", "out_dir", options=[_uplift_options])
+    command(_backfill, "raw_dir", "out_dir", options=[_uplift_options])
+    load = command(_load, "root", options=[_new_table_options, _month_options, _uplift_options, _guard_options])
+    load.add_argument("--quarantine", help="folder for bad rows; by default _quarantine in the root")
+    load.add_argument("--no-optimize-history", action="store_true", help="leave the files of other months alone")
+    command(_close, "folder", options=[_new_table_options, _uplift_options, _guard_options])
+    follow = command(_follow, "folder", "checkpoint", options=[_new_table_options, _uplift_options])
+    follow.add_argument("--interval", help="keep running, and look for files this often, such as '5 minutes'")
+    for run in (_totals, _compact, _zorder):
+        command(run, options=[_table_options, _month_options])
+    command(_delete, options=[_table_options]).add_argument("--months", type=_month, nargs="+", required=True)
+    command(_restate, options=[_table_options, _uplift_options])
+    command(_query, options=[_query_options])
+    return parser
+
+
+def _table_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table")
+    parser.add_argument("--location", help=_LOCATION_HELP)
+
+
+def _new_table_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("table")
+    kind = parser.add_mutually_exclusive_group()
+    kind.add_argument("--location", help=_LOCATION_HELP)
+    kind.add_argument("--atomic", action="store_true", help="make a new table one that is safe to read in a write")
+
 
+def _month_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--months", type=_month, nargs="+", help="only these months, as yyyymm")
+
+
+def _uplift_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--uplift-since", type=_month, default=DEFAULT_RULES.uplift_since, help="first raised month")
+    parser.add_argument("--uplift-factor", type=_number, default=DEFAULT_RULES.uplift_factor, help="its factor")
+
+
+def _guard_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument(
+        "--min-month-share",
+        type=_number,
+        default=DEFAULT_RULES.min_month_share,
+        help="hold back a month that brings less than this share of its stored payments, such as 0.8",
+    )
+
+
+def _query_options(parser: argparse.ArgumentParser) -> None:
     queries = all_queries()
-    query = command(_query)
-    query.add_argument("name", choices=queries, metavar="name")
-    query.add_argument("data_dir")
-    query.add_argument("--out", help="write the whole result to this new Parquet folder instead of printing it")
-    query.formatter_class = argparse.RawDescriptionHelpFormatter
-    query.epilog = "\n".join(["queries:", *(f"  {name}\n      {_summary(run)}" for name, run in queries.items())])
-    return parser
+    parser.add_argument("name", choices=queries, metavar="name")
+    parser.add_argument("data_dir")
+    parser.add_argument("--out", help="write the whole result to this new Parquet folder instead of printing it")
+    parser.formatter_class = argparse.RawDescriptionHelpFormatter
+    parser.epilog = "\n".join(["queries:", *(f"  {name}\n      {_summary(run)}" for name, run in queries.items())])

@@ -1,4 +1,4 @@
-"""Column names and types of the data contract.
+"""Column names and types of the deliveries, the fact table and the dimensions.
 
 The names are the publisher's and stay in Portuguese; the constants say what they mean.
 """

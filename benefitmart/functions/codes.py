@@ -24,5 +24,4 @@ def municipality_key(*candidates: ColumnOrName) -> Column:
 
 
 def _is_code(code: Column) -> Column:
-    valid = by_type(code, text=code.cast("string").rlike(_CODE_TEXT), number=is_whole_between(code, 0, _LARGEST_CODE))
-    return F.coalesce(valid, F.lit(False))
+    return by_type(code, text=code.cast("string").rlike(_CODE_TEXT), number=is_whole_between(code, 0, _LARGEST_CODE))

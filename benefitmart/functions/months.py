@@ -24,12 +24,11 @@ def is_period(value: ColumnOrName) -> Column:
     There are 13,200 valid months, which bounds every list, window or broadcast with one entry per month.
     """
     value = as_column(value)
-    valid = by_type(
+    return by_type(
         value,
-        text=value.cast("string").rlike(_PERIOD_TEXT),
+        text=value.isNotNull() & value.cast("string").rlike(_PERIOD_TEXT),
         number=is_whole_between(value, FIRST_PERIOD, LAST_PERIOD) & (value.try_cast("int") % 100).between(1, 12),
     )
-    return F.coalesce(valid, F.lit(False))
 
 
 def to_period(value: ColumnOrName) -> Column:

@@ -20,9 +20,9 @@ def by_type(value: Column, *, text: Column, number: Column) -> Column:
 
 
 def is_whole_between(value: Column, low: int, high: int) -> Column:
-    """Whether a number of any numeric type is an integer in ``[low, high]``."""
+    """Whether a number of any numeric type is an integer in ``[low, high]``. Never null."""
     whole = value.try_cast("int")
-    return whole.between(low, high) & (whole == value.try_cast("double"))
+    return whole.isNotNull() & whole.between(low, high) & (whole == value.try_cast("double"))
 
 
 def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:

@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benefitmart.beneficiaries.history import active_months, own_history
-from benefitmart.columns import BENEFICIARY, MICROS, MONTH
+from benefitmart.columns import BENEFICIARY, FULL_NAME, MICROS, MONTH
 from benefitmart.functions.money import MICROS_PER_UNIT
 from benefitmart.functions.months import month_number
 from benefitmart.functions.numbers import ratio
 from benefitmart.operators.payments import identified_payments
 from benefitmart.workspace import materialize
 
-_FEATURES = ["amount_band", "share_of_peak", "months_missed", "months_known", "instalments"]
+_FEATURES = ["amount_band", "share_of_peak", "months_missed", "months_known", "instalments", "renamed"]
 
 
 def backtest_exits(payments: DataFrame) -> DataFrame:
@@ -36,7 +36,7 @@ def backtest_exits(payments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     to_score = F.col(BENEFICIARY).isNotNull()
-    # The bands allow fewer than 40,000 training cases, for which more tasks would only slow every pass down.
+    # The bands allow fewer than 80,000 training cases, for which more tasks would only slow every pass down.
     known = cases.where(~to_score).repartition(1)
     return predict_exits(known, cases.where(to_score)).select(BENEFICIARY, "unpaid", "p_unpaid")
 
@@ -50,7 +50,8 @@ def describe_months(payments: DataFrame, first_month_number: int) -> DataFrame:
     since_first = F.col("month_number") - F.min("month_number").over(so_far)
     from_the_start = F.min("month_number").over(so_far) == first_month_number
     next_paid = F.lead("month_number").over(so_far)
-    return active_months(payments, (F.max(MICROS) / MICROS_PER_UNIT).alias("amount")).select(
+    amount, name = F.max(MICROS) / MICROS_PER_UNIT, F.min(F.hash(F.upper(F.trim(FULL_NAME))))
+    return active_months(payments, amount.alias("amount"), name.alias("name")).select(
         BENEFICIARY,
         "month_number",
         (~next_paid.eqNullSafe(F.col("month_number") + 1)).alias("unpaid"),
@@ -59,6 +60,7 @@ def describe_months(payments: DataFrame, first_month_number: int) -> DataFrame:
         _band(since_first + 1 - F.row_number().over(so_far), 3).alias("months_missed"),
         F.when(from_the_start, 4).otherwise(_band(since_first, 4)).alias("months_known"),
         _band(F.col("n_payments"), 3).alias("instalments"),
+        (F.col("name") != F.lag("name").over(so_far)).eqNullSafe(True).alias("renamed"),
     )
 
 

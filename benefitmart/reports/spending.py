@@ -4,7 +4,7 @@ Windows run over one municipality's monthly totals, so they hold at most a row p
 Their frames count calendar months, not rows: a missing month is never stood in for by an older one.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from benefitmart.columns import CODE, MONTH, STATE

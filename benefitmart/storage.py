@@ -42,17 +42,30 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.getFileStatus(target).isDirectory()
 
 
-def read_tail(spark: SparkSession, path: str, n_bytes: int) -> bytes:
-    """The last ``n_bytes`` of a file, or all of a shorter one, even if the file does not match its checksum."""
+def read_bytes(spark: SparkSession, path: str, last: int | None = None) -> bytes:
+    """A small file, or the ``last`` bytes of any file, even if it was cut short and does not match its checksum."""
     file_system, target = _resolve(spark, path)
     if file_system.getUri().getScheme() == "file":
         file_system = file_system.getRawFileSystem()
-    start = max(0, file_system.getFileStatus(target).getLen() - n_bytes)
+    start = 0 if last is None else max(0, file_system.getFileStatus(target).getLen() - last)
     with closing(file_system.open(target)) as stream:
         stream.seek(start)
         return bytes(stream.readAllBytes())
 
 
+def write_bytes(spark: SparkSession, path: str, content: bytes) -> None:
+    """Give a small file this content."""
+    file_system, target = _resolve(spark, path)
+    with closing(file_system.create(target)) as stream:
+        stream.write(content)
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
+    file_system, target = _resolve(spark, path)
+    file_system.mkdirs(target)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path as Spark's listings spell it: absolute, with its scheme."""
     file_system, target = _resolve(spark, path)
@@ -71,11 +84,14 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename ``source``, taking the place of a file of that name. Atomic where the file system's rename is."""
     file_system, target = _resolve(spark, destination)
     hadoop = spark._jvm.org.apache.hadoop.fs
-    options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
-    options[0] = hadoop.Options.Rename.OVERWRITE
-    file_system.mkdirs(target.getParent())
-    context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
-    context.rename(file_system.makeQualified(hadoop.Path(source)), file_system.makeQualified(target), options)
+    origin, target = file_system.makeQualified(hadoop.Path(source)), file_system.makeQualified(target)
+    if file_system.exists(target):
+        # Only this interface can rename over a file.
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf()).rename(origin, target, options)
+    elif not (file_system.mkdirs(target.getParent()) and file_system.rename(origin, target)):
+        raise OSError(f"Could not rename {source} to {destination}")
 
 
 @contextmanager

@@ -3,4 +3,6 @@
 None of them has a watermark, because a payment counts however late it comes. Each writes a batch so that
 repeating it changes nothing, and so resumes from its checkpoint without losing or doubling rows. A job's
 checkpoint and its table belong together: to start over, give it new ones of both.
+
+The jobs read files in the canonical schema and leave bad rows out. The delivery monitor counts those.
 """

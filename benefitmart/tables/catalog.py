@@ -1,7 +1,7 @@
 """Declare, inspect and read catalog tables whose partitions can be replaced one by one."""
 
 import json
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -36,7 +36,6 @@ class TableInfo:
     external: bool
     dynamic: bool
     atomic: bool
-    properties: Mapping[str, str]
 
     @property
     def partition_column(self) -> str:
@@ -65,6 +64,11 @@ def columns_ddl(fields: Iterable[StructField]) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in fields)
 
 
+def fact_schema() -> StructType:
+    """The columns of a new fact table."""
+    return StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in FACT_SCHEMA.items()))
+
+
 def partition_text(folder: str) -> str | None:
     """The value in the name of a partition's folder, ``column=value``."""
     text = unquote(folder.rpartition("=")[2])
@@ -87,6 +91,8 @@ def declare_table(
     """
     if spark.catalog.tableExists(table):
         return
+    if location:
+        storage.make_folder(spark, location)
     run_ddl(
         spark,
         f"""
@@ -121,8 +127,7 @@ def attach_table(spark: SparkSession, table: str, location: str, *, create: bool
         declare_table(spark, table, stored.schema, location=location)
         spark.catalog.recoverPartitions(table)
     elif create and not visible:
-        schema = StructType.fromDDL(", ".join(f"{name} {kind}" for name, kind in FACT_SCHEMA.items()))
-        declare_table(spark, table, schema, location=location)
+        declare_table(spark, table, fact_schema(), location=location)
     else:
         raise TableError(f"{location} does not hold a table that is partitioned by {MONTH}")
 
@@ -132,15 +137,13 @@ def describe_table(spark: SparkSession, table: str) -> TableInfo:
     _require(spark, table)
     details = json.loads(run_ddl(spark, "DESCRIBE TABLE EXTENDED :table AS JSON", table).collect()[0][0])
     options = {key.lower(): value.lower() for key, value in details.get("storage_properties", {}).items()}
-    properties = details.get("table_properties", {})
     return TableInfo(
         name=table,
         location=details.get("location", ""),
         partition_columns=tuple(details.get("partition_columns", ())),
         external=details["type"] == "EXTERNAL",
         dynamic=options.get("partitionoverwritemode") == "dynamic",
-        atomic=properties.get(_ATOMIC) == "true",
-        properties=properties,
+        atomic=details.get("table_properties", {}).get(_ATOMIC) == "true",
     )
 
 

@@ -1,7 +1,8 @@
 """Keep a table in few, well-clustered files. Nothing here changes a row.
 
-The table remembers a digest of the file names of each month that was written clustered. Maintenance skips the
-months that still have those files without opening them, so its cost follows what changed, not the table's age.
+A small note in the table's folder holds a digest of the file names of each month that was written clustered.
+Maintenance skips the months that still have those files without opening them, so its cost follows what changed,
+not the table's age. Losing the note costs one needless rewrite and nothing else.
 """
 
 import hashlib
@@ -15,10 +16,11 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benefitmart import storage
 from benefitmart.columns import CODE, GENDER, MONTH
 from benefitmart.functions.months import in_periods
 from benefitmart.operators.headers import quoted
-from benefitmart.tables.catalog import TableInfo, describe_fact_table, partition_text, run_ddl, scan_table
+from benefitmart.tables.catalog import TableInfo, describe_fact_table, partition_text, scan_table
 from benefitmart.tables.writes import overwrite_partitions
 from benefitmart.tables.zorder import Z_VALUE, with_z_value
 from benefitmart.workspace import materialize
@@ -28,6 +30,8 @@ log = logging.getLogger(__name__)
 # The months to work on, among which None is the partition of rows without one. None alone is the whole table.
 Periods = Collection[int | None] | None
 
+_NOTE = "_clustered"
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -75,7 +79,7 @@ def compact_table(
     """Rewrite the months that have more files than their rows need. A second run finds none."""
     info = describe_fact_table(spark, table)
     files = files_by_period(spark, table, periods)
-    split = [period for period in _unclustered(files, info, layout) if len(files[period]) > layout.min_files]
+    split = [period for period in _unclustered(spark, info, files, layout) if len(files[period]) > layout.min_files]
     needed = {period: layout.files_for(n_rows) for period, n_rows in _row_counts(spark, table, split).items()}
     wanted = {period: n_files for period, n_files in needed.items() if n_files < len(files[period])}
     if wanted:
@@ -99,7 +103,7 @@ def optimize_table(
 ) -> list[int | None]:
     """Compact and Z-order, in one rewrite, the months that are not clustered yet. Returns them."""
     info = describe_fact_table(spark, table)
-    pending = _row_counts(spark, table, _unclustered(files_by_period(spark, table, periods), info, layout))
+    pending = _row_counts(spark, table, _unclustered(spark, info, files_by_period(spark, table, periods), layout))
     if pending:
         write_clustered(scan_table(spark, table, pending), info, pending, layout)
     log.info("Clustered %d months of %s", len(pending), table)
@@ -135,23 +139,32 @@ def write_clustered(rows: DataFrame, info: TableInfo, counts: Mapping[int | None
     else:
         keyed = keyed.repartition(len(files), MONTH)
     overwrite_partitions(keyed.sortWithinPartitions(MONTH, *order).select(*map(quoted, rows.columns)), info)
+    _note_clustered(rows.sparkSession, info, counts, layout)
+
 
-    written = files_by_period(rows.sparkSession, info.name, counts)
-    marks = ", ".join(f"'{_property(period)}' = '{_digest(names, layout)}'" for period, names in written.items())
-    run_ddl(rows.sparkSession, f"ALTER TABLE :table SET TBLPROPERTIES ({marks})", info.name)
+def _note_clustered(spark: SparkSession, info: TableInfo, periods: Periods, layout: Layout) -> None:
+    digests = _read_note(spark, info)
+    for period, names in files_by_period(spark, info.name, periods).items():
+        digests[str(period)] = _digest(names, layout)
+    text = "".join(f"{period} {digest}\n" for period, digest in sorted(digests.items()))
+    storage.write_bytes(spark, storage.join(info.location, _NOTE), text.encode())
 
 
-def _property(period: int | None) -> str:
-    return f"benefitmart.clustered.{period}"
+def _read_note(spark: SparkSession, info: TableInfo) -> dict[str, str]:
+    path = storage.join(info.location, _NOTE)
+    words = storage.read_bytes(spark, path).decode().split() if storage.exists(spark, path) else []
+    return dict(zip(words[::2], words[1::2], strict=False))
 
 
 def _digest(names: list[str], layout: Layout) -> str:
     return hashlib.blake2b(repr((names, layout)).encode(), digest_size=8).hexdigest()
 
 
-def _unclustered(files: Mapping[int | None, list[str]], info: TableInfo, layout: Layout) -> list[int | None]:
-    marks = info.properties
-    return [period for period, names in files.items() if marks.get(_property(period)) != _digest(names, layout)]
+def _unclustered(
+    spark: SparkSession, info: TableInfo, files: Mapping[int | None, list[str]], layout: Layout
+) -> list[int | None]:
+    digests = _read_note(spark, info)
+    return [period for period, names in files.items() if digests.get(str(period)) != _digest(names, layout)]
 
 
 def _row_counts(spark: SparkSession, table: str, periods: list[int | None]) -> dict[int | None, int]:

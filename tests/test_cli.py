@@ -5,6 +5,7 @@ import pytest
 from benefitmart import workspace
 from benefitmart.cli import main
 from benefitmart.columns import MONTH, UPLIFTED
+from benefitmart.tables.catalog import describe_table
 from tests.samples import PAYMENTS, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
@@ -40,6 +41,14 @@ def test_the_life_of_a_table_that_is_known_only_by_its_folder(spark, run, tmp_pa
     assert rows_of(spark.read.parquet(str(location)), MONTH, UPLIFTED) == [(202607, 1200)]
 
 
+def test_a_followed_folder_adds_only_its_new_files(spark, run, table, tmp_path):
+    for name in ("first", "second"):
+        PAYMENTS.write(tmp_path / f"arrived/{name}.parquet", {})
+        printed = run("follow", tmp_path / "arrived", tmp_path / "checkpoint", table, "--atomic")
+    assert "1200.00" in printed
+    assert describe_table(spark, table).atomic
+
+
 def test_a_query_is_printed_or_written(spark, run, datasets, tmp_path):
     assert "soma_valor_pago" in run("query", "operators.stored_totals", datasets["odd"])
     run("query", "operators.stored_preview", datasets["odd"], "--out", tmp_path / "preview")

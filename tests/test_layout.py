@@ -5,8 +5,9 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from benefitmart import workspace
 from benefitmart.columns import CODE, GENDER, MONTH
-from benefitmart.tables.catalog import declare_table, scan_table
+from benefitmart.tables.catalog import attach_table, declare_table, scan_table
 from benefitmart.tables.layout import Layout, compact_table, file_ranges, files_by_period, optimize_table, zorder_table
 from benefitmart.tables.periods import replace_periods
 from benefitmart.tables.writes import append_evolving
@@ -76,6 +77,18 @@ def test_only_months_that_changed_are_clustered_again(spark, table):
     assert optimize_table(spark, table) == []
 
 
+def test_a_table_stays_clustered_when_its_catalog_entry_is_lost(spark, table, tmp_path):
+    attach_table(spark, table, str(tmp_path), create=True)
+    replace_periods(FACT.frame(spark, {"month": 202606}, {}), table)
+    again = workspace.new_table(spark, "again")
+    attach_table(spark, again, str(tmp_path))
+    assert optimize_table(spark, again) == []
+
+    note = tmp_path / "_clustered"
+    note.write_bytes(note.read_bytes()[:-20])
+    assert optimize_table(spark, again) == [202607]
+
+
 def test_clustering_needs_a_key(spark, table):
     with pytest.raises(ValueError, match="keys"):
         replace_periods(FACT.frame(spark, {}), table, Layout(keys=()))

@@ -43,6 +43,17 @@ def test_slices_are_preferred_and_the_whole_table_ends_up_clustered(spark, table
     assert optimize_table(spark, table) == []
 
 
+def test_a_load_of_chosen_months_ignores_the_rows_of_others(spark, table, tmp_path):
+    create_table(FACT.frame(spark, {"month": 202606}), table)
+    june = files_of(scan_table(spark, table))
+    PAYMENTS.write(tmp_path / "typed.parquet", {}, {"month": 202606})
+    RESENT.write(tmp_path / "text.parquet", {"month": " 202607"}, {"month": "202606"}, {"month": "x"})
+
+    report = load_incremental(spark, str(tmp_path), table, periods=[202607], optimize_history=False)
+    assert report.totals.collect() == [(202607, 1, 2, 1200)]
+    assert files_of(scan_table(spark, table, [202606])) == june
+
+
 def test_a_load_without_usable_input_leaves_the_table_alone(spark, table, tmp_path):
     create_table(FACT.frame(spark, {}), table)
     before = files_of(scan_table(spark, table))

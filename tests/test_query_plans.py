@@ -30,6 +30,7 @@ def test_the_fact_reads_seven_columns_and_shuffles_only_partial_sums(plan_of):
     steps = re.findall(r"\w*Aggregate|Exchange|FileScan", plan)
     assert steps == ["HashAggregate", "Exchange", "HashAggregate", "FileScan"]
     assert len(re.search(r"ReadSchema: struct<(.*)>", plan)[1].split(",")) == 7
+    assert "PushedFilters: [IsNotNull(mes_competencia)" in plan
 
 
 def test_a_load_feeds_table_and_quarantine_from_one_scan(plan_of):
