@@ -18,9 +18,11 @@ from benefitmart.workspace import materialize
 
 def align_geography(fact: DataFrame, municipalities: DataFrame, states: DataFrame) -> DataFrame:
     """Every fact row with the official code, name, state and region of its municipality, and a ``status``."""
-    official = _official(lookup_join(municipalities, states.select(STATE, REGION), [STATE]), STATISTICAL_CODE, REGION)
+    # Joined one by one, each dimension is judged by its own size; their join would be estimated at the product.
+    located = lookup_join(fact, _official(municipalities, STATISTICAL_CODE), [CODE])
+    regions = states.select(F.col(STATE).alias("official_uf"), REGION)
     status = _code_problem().when(_differs(F.col(STATE), F.col("official_uf")), "uf_differs").otherwise("aligned")
-    return lookup_join(fact, official, [CODE]).select(
+    return lookup_join(located, regions, ["official_uf"]).select(
         *(MONTH, CODE, STATE, GENDER, HEADCOUNT, PAID),
         *(STATISTICAL_CODE, "official_name", "official_uf", REGION),
         status.alias("status"),

@@ -46,7 +46,8 @@ def read_bytes(spark: SparkSession, path: str, last: int | None = None) -> bytes
     """A small file, or the ``last`` bytes of any file, even if it was cut short and does not match its checksum."""
     file_system, target = _resolve(spark, path)
     if file_system.getUri().getScheme() == "file":
-        file_system = file_system.getRawFileSystem()
+        checked, file_system = file_system, spark._jvm.org.apache.hadoop.fs.RawLocalFileSystem()
+        file_system.initialize(checked.getUri(), checked.getConf())
     start = 0 if last is None else max(0, file_system.getFileStatus(target).getLen() - last)
     with closing(file_system.open(target)) as stream:
         stream.seek(start)

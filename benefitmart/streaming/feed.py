@@ -8,6 +8,8 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from benefitmart import storage
+
 PAYMENT_SCHEMA = """
     file_id bigint, mes_competencia int, mes_referencia int, uf string, cod_municipio_siafi string,
     nome_municipio string, cpf_favorecido string, nis_favorecido string, nome_favorecido string, valor_parcela double
@@ -50,7 +52,7 @@ class Feed:
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving rows. The schema is declared, so the job can start on an empty folder."""
         reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=self.files_per_batch)
-        return reader.option("recursiveFileLookup", "true").parquet(self.folder)
+        return reader.option("recursiveFileLookup", "true").parquet(storage.literal(self.folder))
 
     def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         """Start a job, or resume it from the checkpoint."""

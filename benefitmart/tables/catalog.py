@@ -19,6 +19,13 @@ VERSIONS_FOLDER = "_versions"
 
 _ATOMIC = "benefitmart.atomic"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# A torn file must not keep the load that replaces it from finding the schema. Spark can skip such a file, but on a
+# local disk only if Hadoop's checksums do not fail it first.
+_SKIP_TORN_FILES = {
+    "ignoreCorruptFiles": "true",
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 @dataclass(frozen=True)
@@ -123,8 +130,8 @@ def attach_table(spark: SparkSession, table: str, location: str, *, create: bool
         raise TableError(f"{location} holds an atomic table; only its own catalog knows the current versions")
     visible = [name for name in names if not name.startswith(("_", "."))]
     if visible and all(name.lower().startswith(f"{MONTH}=") for name in visible):
-        stored = spark.read.option("mergeSchema", "true").parquet(storage.literal(location))
-        declare_table(spark, table, stored.schema, location=location)
+        footers = spark.read.options(mergeSchema=True, **_SKIP_TORN_FILES).parquet(storage.literal(location))
+        declare_table(spark, table, footers.schema, location=location)
         spark.catalog.recoverPartitions(table)
     elif create and not visible:
         declare_table(spark, table, fact_schema(), location=location)

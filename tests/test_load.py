@@ -10,7 +10,7 @@ from benefitmart.errors import HeaderError, NoDeliveriesError
 from benefitmart.plans.load import close_month, load_deliveries, load_incremental
 from benefitmart.plans.strict import load_all_or_nothing
 from benefitmart.tables import swap
-from benefitmart.tables.catalog import read_fact, scan_table
+from benefitmart.tables.catalog import attach_table, read_fact, scan_table
 from benefitmart.tables.layout import optimize_table
 from benefitmart.tables.writes import create_table
 from tests.samples import FACT, PAYMENTS, RESENT, SLICES, files_of, rows_of
@@ -72,13 +72,15 @@ def test_a_load_without_usable_input_leaves_the_table_alone(spark, table, tmp_pa
 
 
 def test_a_restart_repairs_months_that_are_missing_or_torn(spark, table, tmp_path):
-    create_table(FACT.frame(spark, {"month": 202605}, {"month": 202606}, {}), table)
-    SLICE_FILE.write(tmp_path / "a_redz.parquet", {"month": 202606}, {}, {})
-    missing, torn = sorted(files_of(scan_table(spark, table, [202606, 202607])))
+    stopped, location = workspace.new_table(spark, "stopped"), str(tmp_path / "fact")
+    create_table(FACT.frame(spark, {"month": 202605}, {"month": 202606}, {}), stopped, location=location)
+    SLICE_FILE.write(tmp_path / "landing/a_redz.parquet", {"month": 202606}, {}, {})
+    missing, torn = sorted(files_of(scan_table(spark, stopped, [202606, 202607])))
     missing.unlink()
     torn.write_bytes(torn.read_bytes()[:50])
 
-    load_incremental(spark, str(tmp_path), table)
+    attach_table(spark, table, location)
+    load_incremental(spark, str(tmp_path / "landing"), table)
     assert rows_of(scan_table(spark, table), MONTH, HEADCOUNT) == [(202605, 1), (202606, 2), (202607, 2), (202607, 2)]
 
 

@@ -47,6 +47,11 @@ def test_chosen_months_open_only_their_own_folders(spark, datasets):
     assert folders == {f"mes_competencia={period}" for period in (202505, 202512, 202607)}
 
 
+def test_the_fact_is_not_shuffled_to_meet_small_dimensions(spark, datasets, capsys):
+    QUERIES["geography.aligned_fact"](spark, datasets["sf0.1"]).explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
+
+
 def test_the_top_five_are_cut_before_the_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .* 5, Partial", plan_of(QUERIES["reports.top_municipalities"]))
 

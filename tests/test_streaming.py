@@ -18,7 +18,7 @@ from tests.samples import FACT, LANDING, MUNICIPALITIES, PAYMENTS, SLICES, confi
 @pytest.fixture
 def run(spark, tmp_path):
     """Land each group of rows as a file, and start the job anew for it. The last batch is run a second time."""
-    feed = Feed(str(tmp_path / "arrived"), str(tmp_path / "checkpoint"))
+    feed = Feed(str(tmp_path / "arrived [new]"), str(tmp_path / "checkpoint"))
     numbers = count()
 
     def in_waves(start, shape, *waves):
