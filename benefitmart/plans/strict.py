@@ -54,10 +54,17 @@ def load_all_or_nothing(deliveries: DataFrame, table: str, rules: Rules = DEFAUL
             else:
                 replaced = replace_from_files(fact.where(F.col(FILE_ID) == file.file_id).drop(FILE_ID), table)
                 months |= _month_sizes(scan_table(spark, table, replaced))
-            status = "refused" if reason else "loaded"
-            sizes = months.values()
-            size = sum(month.n_rows for month in sizes), sum((month.total for month in sizes), Decimal(0))
-            outcomes.append(Outcome(file.file_id, status, file.n_rows, file.n_bad, *size, reason or None))
+            outcomes.append(
+                Outcome(
+                    file_id=file.file_id,
+                    status="refused" if reason else "loaded",
+                    n_rows=file.n_rows,
+                    n_bad=file.n_bad,
+                    table_rows=sum(month.n_rows for month in months.values()),
+                    table_total=sum((month.total for month in months.values()), Decimal(0)),
+                    reason=reason or None,
+                )
+            )
     return outcomes
 
 

@@ -23,15 +23,22 @@ class Datasets:
         return self.spark.read.parquet(storage.literal(storage.join(self.folder, f"{name}.parquet")))
 
     def payments(self) -> DataFrame:
-        """One typed row per instalment, with the id of the file it came in."""
+        """The rows of typed extracts, each with its ``file_id``.
+
+        Besides an extract's columns there are ``mes_referencia``, here the month that the instalment was owed
+        for, and ``cpf_favorecido``, a masked tax number.
+        """
         return self.read("benefit_payments")
 
     def resent_payments(self) -> DataFrame:
-        """Corrected months as the publisher sends them: all text, with synonyms for month and code."""
+        """The rows of corrected extracts, each with its ``file_id``: all text, with synonyms for month and code."""
         return self.read("resent_payments")
 
     def slices(self) -> DataFrame:
-        """Months that other senders deliver already aggregated."""
+        """The rows of slices, each with its ``file_id`` and its sender's batch label ``lote``.
+
+        ``layout`` is ``minimal`` where the file came without the date and the uplifted total.
+        """
         return self.read("reduced_slices")
 
     def extracts(self) -> list[DataFrame]:
@@ -47,21 +54,24 @@ class Datasets:
         return self.read("fact_history")
 
     def landing_files(self) -> DataFrame:
-        """The log of landed files: unique id, path, time of arrival and headers."""
+        """The log of landed files: a unique ``file_id``, ``file_path``, ``arrived_at`` and ``header_names``."""
         return self.read("landing_files")
 
     def municipalities(self) -> DataFrame:
-        """The official register, with one row per municipality code."""
+        """The official register: one row per code, with name and state.
+
+        ``cod_ibge`` is the statistical office's code, and ``cod_sucessor`` the municipality it was merged into.
+        """
         return self.read("dim_municipalities")
 
     def population(self) -> DataFrame:
-        """Population estimates by statistical code, year and day of publication."""
+        """Estimates of ``populacao`` by ``cod_ibge``, year (``ano``) and day of publication (``publicado_em``)."""
         return self.read("dim_population")
 
     def states(self) -> DataFrame:
-        """One row per state, with its region."""
+        """One row per ``uf``, with its region ``regiao``."""
         return self.read("dim_states")
 
     def declared_genders(self) -> DataFrame:
-        """The genders that beneficiaries have declared, with the time of each answer."""
+        """One row per ``answer_id``: a beneficiary's id and name, ``genero_declarado`` and ``answered_at``."""
         return self.read("declared_genders")

@@ -4,6 +4,7 @@ A *manifest* is a DataFrame with one row per landed file and a ``file_path`` rel
 that relative path only, so the name of the root never excludes anything.
 """
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -40,7 +41,9 @@ def list_landing(spark: SparkSession, root: str) -> DataFrame:
     leaves = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(storage.literal(prefix))
     below_root = F.substr("path", F.lit(len(prefix) + 1))
     return (
-        leaves.groupBy(F.regexp_replace(below_root, _DATASET_CONTENT, "").alias("file_path"))
+        # Spark plans tasks by file size, which would give each large file one of its own.
+        leaves.coalesce(spark.sparkContext.defaultParallelism)
+        .groupBy(F.regexp_replace(below_root, _DATASET_CONTENT, "").alias("file_path"))
         .agg(F.sum("length").alias("n_bytes"), F.max("modificationTime").alias("arrived_at"))
         .withColumns({"path": F.concat(F.lit(prefix), "file_path"), "name_period": period_from_name("file_path")})
     )
@@ -97,16 +100,20 @@ def rows_per_file(manifest: DataFrame, contents: Sequence[DataFrame]) -> DataFra
 
 
 def _is_parquet() -> Column:
-    return F.lower("file_path").endswith(".parquet")
+    return F.col("file_path").rlike(r"(?i)\.parquet\z")
 
 
 def _is_excluded(rules: Rules) -> Column:
-    tokens = F.lit([token.lower() for token in rules.excluded_tokens]).cast("array<string>")
-    return F.exists(tokens, lambda token: F.lower("file_path").contains(token))
+    return _path_holds_any(rules.excluded_tokens)
 
 
 def _is_reduced(rules: Rules) -> Column:
-    return F.lower("file_path").contains(rules.reduced_marker.lower())
+    return _path_holds_any([rules.reduced_marker])
+
+
+def _path_holds_any(tokens: Sequence[str]) -> Column:
+    """The tokens are taken literally, but in any case."""
+    return F.col("file_path").rlike("(?iu)" + "|".join(map(re.escape, tokens))) if tokens else F.lit(False)
 
 
 def _any_reduced(candidates: DataFrame, rules: Rules) -> Column:

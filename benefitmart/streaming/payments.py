@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from benefitmart.columns import AMOUNT, BENEFICIARY, CODE, FILE_ID, INSTALMENT_KEY, MICROS, MONTH, MONTH_OWED
+from benefitmart.errors import TableError
 from benefitmart.functions.money import exact_sum, total_of, total_of_micros
 from benefitmart.functions.months import date_to_period, month_number
 from benefitmart.functions.numbers import sum_where
@@ -26,7 +27,7 @@ from benefitmart.operators.payments import (
 )
 from benefitmart.plans.replay import with_arrival
 from benefitmart.streaming.feed import PAYMENT_SCHEMA, Feed, Lookup
-from benefitmart.tables.catalog import declare_table, describe_table, scan_table
+from benefitmart.tables.catalog import declare_table, describe_table, known_partitions, scan_table
 from benefitmart.tables.writes import fit_to_table, overwrite_partitions
 
 LATE_AFTER_MONTHS = 2
@@ -145,6 +146,8 @@ def _batch_log(like: DataFrame, table: str, *by: str) -> Callable[[DataFrame, in
     info.check_replaceable(*by, _BATCH)
 
     def write(rows: DataFrame, batch_id: int) -> None:
+        if any(int(logged) > batch_id for logged in known_partitions(spark, table)):
+            raise TableError(f"{table} holds batches after {batch_id}, so it belongs to another checkpoint")
         overwrite_partitions(fit_to_table(rows.withColumn(_BATCH, F.lit(batch_id)), table), info)
 
     return write

@@ -82,6 +82,11 @@ def partition_text(folder: str) -> str | None:
     return None if text == _NULL_PARTITION else text
 
 
+def known_partitions(spark: SparkSession, table: str) -> set[str | None]:
+    """The values that the catalog holds for a table's last partition column, as text."""
+    return {partition_text(name) for (name,) in run_ddl(spark, "SHOW PARTITIONS :table", table).collect()}
+
+
 def declare_table(
     spark: SparkSession,
     table: str,

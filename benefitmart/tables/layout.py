@@ -168,7 +168,9 @@ def _unclustered(
 
 
 def _row_counts(spark: SparkSession, table: str, periods: list[int | None]) -> dict[int | None, int]:
-    return dict(scan_table(spark, table, periods).groupBy(MONTH).count().collect()) if periods else {}
+    if not periods:
+        return {}
+    return dict(scan_table(spark, table, periods).groupBy(F.col(MONTH).cast("bigint")).count().collect())
 
 
 def _in_files(stored: DataFrame, files: Mapping[int | None, int]) -> DataFrame:

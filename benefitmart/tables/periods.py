@@ -60,7 +60,7 @@ def partial_periods(fact: DataFrame, table: str, min_share: Decimal) -> list[int
         return []
 
     def payments(rows: DataFrame) -> dict[int, int]:
-        return dict(rows.groupBy(MONTH).agg(sum_or_zero(HEADCOUNT)).collect())
+        return dict(rows.groupBy(to_period(MONTH)).agg(sum_or_zero(HEADCOUNT)).collect())
 
     delivered = payments(fact)
     stored = payments(scan_table(spark, table, delivered))

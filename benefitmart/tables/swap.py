@@ -18,6 +18,7 @@ from benefitmart.tables.catalog import (
     VERSIONS_FOLDER,
     TableInfo,
     describe_table,
+    known_partitions,
     partition_text,
     run_ddl,
     scan_table,
@@ -39,7 +40,7 @@ def new_version(info: TableInfo) -> str:
 def repoint(spark: SparkSession, info: TableInfo, folders: Mapping[str | None, str]) -> None:
     """Let each partition, given by its value as text, be read from a folder. New partitions appear together."""
     column = quoted(info.partition_column)
-    known = {partition_text(name) for (name,) in run_ddl(spark, "SHOW PARTITIONS :table", info.name).collect()}
+    known = known_partitions(spark, info.name)
     additions, values = [], {}
     for number, (value, folder) in enumerate(folders.items()):
         if value in known:

@@ -87,6 +87,14 @@ def test_headers_that_differ_only_in_case_collide_too(spark, tmp_path):
         scan_parquet(spark, [path])
 
 
+def test_a_dataset_whose_parts_disagree_is_refused_rather_than_read_as_nulls(spark, tmp_path):
+    folder = tmp_path / "mixed.parquet"
+    PAYMENTS.write(folder / "part-0.parquet", {})
+    PAYMENTS.write(folder / "part-1.parquet", {}, headers=[*PAYMENTS.schema.names[:-1], "Valor Parcela"])
+    with pytest.raises(HeaderError, match="collide"):
+        scan_parquet(spark, [str(folder)])
+
+
 def test_nothing_to_read_is_an_error(spark, tmp_path):
     with pytest.raises(NoDeliveriesError):
         list_landing(spark, str(tmp_path / "absent"))

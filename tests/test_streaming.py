@@ -6,6 +6,7 @@ from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from benefitmart.columns import AMOUNT, BENEFICIARY, FILE_ID, HEADCOUNT, MONTH, PAID
 from benefitmart.streaming import facts, payments
@@ -86,6 +87,16 @@ def test_the_monitor_counts_each_row_in_the_week_of_its_file(spark, table, run):
     assert rows_of(payments.weekly_report(spark, table)) == expected
 
 
+def test_a_new_checkpoint_cannot_overwrite_the_log_of_an_old_one(spark, table, tmp_path):
+    for number in range(2):
+        PAYMENTS.write(tmp_path / f"arrived/{number}.parquet", {"id": str(number)})
+    old, new = (Feed(str(tmp_path / "arrived"), str(tmp_path / name), files_per_batch=1) for name in ("old", "new"))
+    payments.stream_unique_payments(spark, old, table).awaitTermination()
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        payments.stream_unique_payments(spark, new, table).awaitTermination()
+    assert rows_of(payments.unique_payments(spark, table), BENEFICIARY) == [("0",), ("1",)]
+
+
 def test_the_slice_that_landed_last_wins_in_whatever_order_it_is_met(spark, table, run):
     create_table(FACT.frame(spark, {"month": 202605}, {"month": 202606}, {}), table)
     files = LANDING.frame(spark, *({"file": file, "arrived": datetime(2026, 8, 9 - file)} for file in (1, 2)))
