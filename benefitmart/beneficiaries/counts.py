@@ -9,7 +9,7 @@ from benefitmart.functions.numbers import sum_where
 from benefitmart.operators.payments import good_payments, has_id, identified_payments
 from benefitmart.tables.writes import store_partitions
 
-# 2^15 registers: 16 KB a sketch and a standard error of 0.6%.
+# 2^15 registers: at most 32 KB a sketch and a standard error of 0.6%.
 _SKETCH_BITS = 15
 
 

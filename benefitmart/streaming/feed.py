@@ -1,7 +1,6 @@
 """A folder in which files arrive, and how a job reads it."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
 
@@ -9,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from benefitmart import storage
+from benefitmart.session import configured
 
 PAYMENT_SCHEMA = """
     file_id bigint, mes_competencia int, mes_referencia int, uf string, cod_municipio_siafi string,
@@ -24,6 +24,7 @@ SLICE_SCHEMA = """
 Lookup = Callable[[], DataFrame]
 
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State never expires here, so it is kept off the heap unless the session has chosen otherwise.
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
@@ -42,12 +43,15 @@ class Feed:
         files_per_batch: Bounds a batch, so that a long backlog is committed in steps.
         interval: Keep running and look for files this often, such as ``"5 minutes"``. By default the job
             processes what has arrived and then ends.
+        state_partitions: Over how many tasks a job's state is spread; by default the session's shuffle
+            partitions. Spark fixes the number at the first start, for the life of the checkpoint.
     """
 
     folder: str
     checkpoint: str
     files_per_batch: int = 10_000
     interval: str | None = None
+    state_partitions: int | None = None
 
     def read(self, spark: SparkSession, schema: str) -> DataFrame:
         """The arriving rows. The schema is declared, so the job can start on an empty folder."""
@@ -58,21 +62,10 @@ class Feed:
         """Start a job, or resume it from the checkpoint."""
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
-        with _STARTING, _state_on_disk(spark):
-            return writer.start()
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """State never expires here, so keep it off the heap unless the session has chosen a store.
-
-    A job copies the session's settings when it starts, after which they are put back.
-    """
-    unset = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
-    for key, value in unset.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _STARTING:
+            settings = {key: value for key, value in _STATE_ON_DISK.items() if spark.conf.get(key, None) is None}
+            if self.state_partitions:
+                settings["spark.sql.shuffle.partitions"] = str(self.state_partitions)
+            # A job copies the session's settings when it starts.
+            with configured(spark, settings):
+                return writer.start()

@@ -11,7 +11,8 @@ from benefitmart.operators.fuzzy import near_matches
 from benefitmart.operators.graphs import connected_components, follow_chains
 from benefitmart.operators.joins import keep_greatest, lookup_join
 from benefitmart.operators.ranking import running_totals
-from tests.samples import configured, frame, in_order, rows_of
+from benefitmart.session import configured
+from tests.samples import frame, in_order, rows_of
 
 
 def test_components_of_a_long_path_a_hub_and_random_links(spark):

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 
 from benefitmart import Rules
 from benefitmart.functions import codes, money, months, names
-from tests.samples import configured, frame, rows_of
+from benefitmart.session import configured
+from tests.samples import frame, rows_of
 
 
 @pytest.fixture

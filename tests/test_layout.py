@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -11,7 +12,7 @@ from benefitmart.tables.catalog import attach_table, declare_table, scan_table
 from benefitmart.tables.layout import Layout, compact_table, file_ranges, files_by_period, optimize_table, zorder_table
 from benefitmart.tables.periods import replace_periods
 from benefitmart.tables.writes import append_evolving
-from tests.samples import FACT, rows_of
+from tests.samples import FACT, files_of, rows_of
 
 
 def scatter(rows, table, n_files):
@@ -59,6 +60,16 @@ def test_the_fact_is_split_by_gender_and_by_code(spark, table):
     assert sum(file[f"min_{CODE}"] <= 75**2 <= file[f"max_{CODE}"] for file in files) <= 3
 
 
+@pytest.mark.parametrize("atomic", [False, True])
+def test_rows_reach_their_file_in_clustered_order(spark, table, atomic):
+    keys = [(gender, code) for gender in ("Feminino", "Masculino") for code in range(20)]
+    fact = FACT.frame(spark, *({"gender": gender, "code": code} for gender, code in keys[::-2] + keys[::2]))
+    declare_table(spark, table, fact.schema, atomic=atomic)
+    replace_periods(fact, table)
+    (file,) = files_of(scan_table(spark, table))
+    assert [tuple(row.values()) for row in pq.ParquetFile(file).read([GENDER, CODE]).to_pylist()] == keys
+
+
 def test_a_key_with_most_of_the_rows_is_spread_over_files(spark, table):
     scatter(FACT.frame(spark, *[{}] * 800, {"code": None, "gender": None}), table, 8)
     optimize_table(spark, table, layout=Layout(rows_per_file=200))

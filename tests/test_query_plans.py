@@ -6,8 +6,9 @@ import pytest
 
 from benefitmart.operators.batches import route_by_layout
 from benefitmart.registry import all_queries
+from benefitmart.session import configured
 from benefitmart.sources.datasets import Datasets
-from tests.samples import configured, files_of
+from tests.samples import files_of
 
 QUERIES = all_queries()
 

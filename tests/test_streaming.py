@@ -13,25 +13,24 @@ from benefitmart.streaming import facts, payments
 from benefitmart.streaming.feed import Feed
 from benefitmart.tables.catalog import scan_table
 from benefitmart.tables.writes import create_table
-from tests.samples import FACT, LANDING, MUNICIPALITIES, PAYMENTS, SLICES, configured, rows_of
+from tests.samples import FACT, LANDING, MUNICIPALITIES, PAYMENTS, SLICES, rows_of
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(tmp_path):
     """Land each group of rows as a file, and start the job anew for it. The last batch is run a second time."""
-    feed = Feed(str(tmp_path / "arrived [new]"), str(tmp_path / "checkpoint"))
+    feed = Feed(str(tmp_path / "arrived [new]"), str(tmp_path / "checkpoint"), state_partitions=2)
     numbers = count()
 
     def in_waves(start, shape, *waves):
-        with configured(spark, {"spark.sql.shuffle.partitions": "2"}):
-            for rows in waves:
-                shape.write(Path(feed.folder, f"{next(numbers)}.parquet"), *rows)
-                start(feed).awaitTermination()
-            # As if the job had stopped after writing its output, but before recording that.
-            for record in Path(feed.checkpoint, "commits").glob(f"*{len(waves) - 1}*"):
-                record.unlink()
-            repeated = start(feed)
-            repeated.awaitTermination()
+        for rows in waves:
+            shape.write(Path(feed.folder, f"{next(numbers)}.parquet"), *rows)
+            start(feed).awaitTermination()
+        # As if the job had stopped after writing its output, but before recording that.
+        for record in Path(feed.checkpoint, "commits").glob(f"*{len(waves) - 1}*"):
+            record.unlink()
+        repeated = start(feed)
+        repeated.awaitTermination()
         assert any(progress.numInputRows for progress in repeated.recentProgress)
 
     return in_waves
@@ -47,6 +46,7 @@ def test_the_streamed_fact_rounds_once_over_all_batches(spark, table, run):
     expected = [(202606, 1, None), (202607, 1, 600), (202607, 2, Decimal("0.01"))]
     assert rows_of(scan_table(spark, table), MONTH, HEADCOUNT, PAID) == expected
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_a_copy_is_dropped_however_late_it_comes(spark, table, run):
