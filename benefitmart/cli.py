@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from dataclasses import fields
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
@@ -124,8 +125,7 @@ def _query(spark: SparkSession, options: Options) -> None:
 
 
 def _rules(options: Options) -> Rules:
-    settable = ("uplift_since", "uplift_factor", "min_month_share")
-    return Rules(**{name: getattr(options, name) for name in settable if name in options})
+    return Rules(**{rule.name: getattr(options, rule.name) for rule in fields(Rules) if rule.name in options})
 
 
 def _table(spark: SparkSession, options: Options, create: bool = False) -> str:
@@ -179,12 +179,12 @@ def _parser() -> argparse.ArgumentParser:
             add_options(own)
         return own
 
-    command(_prepare, "raw_dir", "out_dir", options=[_uplift_options])
-    command(_backfill, "raw_dir", "out_dir", options=[_uplift_options])
-    load = command(_load, "root", options=[_new_table_options, _month_options, _uplift_options, _guard_options])
+    command(_prepare, "raw_dir", "out_dir", options=[_extract_options])
+    command(_backfill, "raw_dir", "out_dir", options=[_extract_options])
+    load = command(_load, "root", options=[_new_table_options, _month_options, _extract_options, _guard_options])
     load.add_argument("--quarantine", help="folder for bad rows; by default _quarantine in the root")
     load.add_argument("--no-optimize-history", action="store_true", help="leave the files of other months alone")
-    command(_close, "folder", options=[_new_table_options, _uplift_options, _guard_options])
+    command(_close, "folder", options=[_new_table_options, _extract_options, _guard_options])
     follow = command(_follow, "folder", "checkpoint", options=[_new_table_options, _uplift_options])
     follow.add_argument("--interval", help="keep running, and look for files this often, such as '5 minutes'")
     for run in (_totals, _compact, _zorder):
@@ -216,6 +216,11 @@ def _uplift_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--uplift-factor", type=_number, default=DEFAULT_RULES.uplift_factor, help="its factor")
 
 
+def _extract_options(parser: argparse.ArgumentParser) -> None:
+    _uplift_options(parser)
+    parser.add_argument("--repair-local-formats", action="store_true", help="accept values such as 600,00 or 07/2026")
+
+
 def _guard_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument(
         "--min-month-share",

@@ -26,6 +26,7 @@ from benefitmart.columns import (
 )
 from benefitmart.operators.facts import finish_fact, group_payments
 from benefitmart.operators.headers import normalize_headers, quoted, require_columns, resolve_aliases
+from benefitmart.operators.local_formats import repair_payments
 from benefitmart.operators.payments import DEFECTS, blank_bad_rows, canonical_values, flag_payments, is_bad, union_all
 from benefitmart.operators.slices import fact_values, flag_slices
 from benefitmart.rules import DEFAULT_RULES, Rules
@@ -78,6 +79,8 @@ def rejected(batch: DataFrame) -> DataFrame:
 
 
 def _raw_batch(extracts: list[DataFrame], rules: Rules, by: Sequence[str]) -> DataFrame:
+    if rules.repair_local_formats:
+        extracts = [repair_payments(rows) for rows in extracts]
     keys = [*by, *_EVIDENCE]
     values = [value.alias(name) for name, value in canonical_values().items()]
     flagged = [blank_bad_rows(_with_evidence(flag_payments(rows))) for rows in extracts]

@@ -6,13 +6,14 @@ from decimal import Decimal
 
 @dataclass(frozen=True)
 class Rules:
-    """The dated uplift, the guard against partial months, and the naming conventions of the landing area.
+    """The dated uplift, how strict a load is, and the naming conventions of the landing area.
 
     Attributes:
         uplift_since: First month (``yyyymm``) whose totals are raised.
         uplift_factor: What those totals are multiplied by.
         min_month_share: A load holds back a month that brings less than this share of the payments stored for
             it. With 0, every delivered month replaces the stored one, however few its rows.
+        repair_local_formats: Read values such as ``600,00`` or ``07/2026`` in extracts instead of rejecting them.
         excluded_tokens: A path that holds any of these is a dimension, backup or log, not a delivery.
         reduced_marker: A path that holds this is already aggregated, and is preferred to raw extracts.
         extract_suffix: How the name of a monthly raw extract ends.
@@ -22,6 +23,7 @@ class Rules:
     uplift_since: int = 202607
     uplift_factor: Decimal = Decimal("1.1504")
     min_month_share: Decimal = Decimal(0)
+    repair_local_formats: bool = False
     excluded_tokens: tuple[str, ...] = ("dimens", "dim_", "populacao", "unificado", "_delta_log", ".checkpoint")
     reduced_marker: str = "redz"
     extract_suffix: str = "_fato.parquet"

@@ -6,7 +6,7 @@ from benefitmart import workspace
 from benefitmart.cli import main
 from benefitmart.columns import MONTH, UPLIFTED
 from benefitmart.tables.catalog import describe_table
-from tests.samples import PAYMENTS, rows_of
+from tests.samples import PAYMENTS, RESENT, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -41,6 +41,13 @@ def test_the_life_of_a_table_that_is_known_only_by_its_folder(spark, run, tmp_pa
     assert rows_of(spark.read.parquet(str(location)), MONTH, UPLIFTED) == [(202607, 1200)]
 
 
+def test_local_formats_are_loaded_only_on_request(run, table, tmp_path):
+    # The locally formatted amount is made up for the test.
+    RESENT.write(tmp_path / "july.parquet", {}, {"amount": "1.050,00"})
+    assert "|600.00" in run("load", tmp_path, table)
+    assert "|1650.00" in run("load", tmp_path, table, "--repair-local-formats")
+
+
 def test_a_followed_folder_adds_only_its_new_files(spark, run, table, tmp_path):
     for name in ("first", "second"):
         PAYMENTS.write(tmp_path / f"arrived/{name}.parquet", {})

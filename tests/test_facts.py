@@ -7,9 +7,9 @@ from decimal import Decimal
 from benefitmart.columns import AMOUNT, CODE, DATE, FACT_SCHEMA, GENDER, HEADCOUNT, MONTH, PAID, PLACE, STATE, UPLIFTED
 from benefitmart.operators.batches import accepted, rejected, route_by_layout
 from benefitmart.operators.facts import aggregate_monthly, control_totals, preview, sort_slice
+from benefitmart.operators.local_formats import repair_payments
 from benefitmart.operators.payments import project_raw
 from benefitmart.operators.slices import conform_reduced
-from benefitmart.quality.repair import repair_payments
 from tests.samples import FACT, PAYMENTS, RESENT, SLICES, rows_of
 
 BETA = {"month": 202608, "state": "BA", "place": "BETA", "code": "3849"}
