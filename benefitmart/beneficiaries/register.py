@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from benefitmart.columns import BENEFICIARY, CODE, FILE_ID, FULL_NAME, MONTH
 from benefitmart.operators.payments import identified_payments
-from benefitmart.tables.catalog import describe_table, scan_table
-from benefitmart.tables.writes import create_table, partitions_of, store_partitions
+from benefitmart.tables.catalog import scan_table
+from benefitmart.tables.writes import create_table, open_for_writing, partitions_of, rewrite_partitions
 from benefitmart.workspace import staged
 
 # The values of a record, in the order that decides which of an id's payments is the latest.
@@ -39,14 +39,15 @@ def build_register(payments: DataFrame, table: str) -> None:
 def merge_into_register(corrections: DataFrame, table: str) -> None:
     """Insert unknown ids, and update known ones unless the register already has a later month for them."""
     spark = corrections.sparkSession
+    info = open_for_writing(spark, table, _SHARD)
     keys = [_SHARD, BENEFICIARY]
     with staged(latest_records(corrections)) as records:
-        stored = scan_table(spark, table, partitions_of(records, describe_table(spark, table)))
+        stored = scan_table(spark, table, partitions_of(records, info))
         is_unknown = F.col("old").isNull()
         new = F.struct(*RECORD, F.when(is_unknown, "inserted").otherwise("updated").alias("outcome"))
         winner = F.when(is_unknown | (F.col(MONTH) >= F.col("old")[MONTH]), new).otherwise(F.col("old"))
         merged = stored.select(*keys, F.struct(*RECORD, "outcome").alias("old")).join(records, keys, "full")
-        store_partitions(merged.withColumn("winner", winner).select(*keys, "winner.*"), table)
+        rewrite_partitions(merged.withColumn("winner", winner).select(*keys, "winner.*"), info)
 
 
 def read_register(spark: SparkSession, table: str) -> DataFrame:

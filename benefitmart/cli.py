@@ -25,6 +25,8 @@ from benefitmart.tables.layout import compact_table, zorder_table
 from benefitmart.tables.merge import restate_uplift
 from benefitmart.tables.periods import delete_periods
 
+log = logging.getLogger(__name__)
+
 Options = argparse.Namespace
 
 _LOCATION_HELP = "the table's folder, for a session without a lasting metastore"
@@ -79,7 +81,7 @@ def _close(spark: SparkSession, options: Options) -> None:
 
 
 def _follow(spark: SparkSession, options: Options) -> None:
-    """Add the payment files that have arrived in a folder since the last run to a fact table of their own."""
+    """Add newly arrived payment files, typed and with canonical headers, to a fact table of their own."""
     feed = Feed(options.folder, options.checkpoint, interval=options.interval)
     stream_monthly_fact(spark, feed, _table(spark, options, create=True), _rules(options)).awaitTermination()
     _show(control_totals(scan_table(spark, options.table)), options)
@@ -131,7 +133,10 @@ def _rules(options: Options) -> Rules:
 def _table(spark: SparkSession, options: Options, create: bool = False) -> str:
     if options.location:
         attach_table(spark, options.table, options.location, create=create)
-    elif create and options.atomic:
+        return options.table
+    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+        log.warning("This session has no lasting metastore; give --location to find %s again", options.table)
+    if create and options.atomic:
         declare_table(spark, options.table, fact_schema(), atomic=True)
     return options.table
 

@@ -30,10 +30,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(target)
 
 
-def matches_any(spark: SparkSession, pattern: str) -> bool:
-    """Whether any file or folder matches a glob pattern."""
+def matching(spark: SparkSession, pattern: str) -> list[str]:
+    """The sorted paths that match a glob pattern."""
     file_system, target = _resolve(spark, pattern)
-    return bool(file_system.globStatus(target))
+    return sorted(status.getPath().toString() for status in file_system.globStatus(target) or ())
 
 
 def is_folder(spark: SparkSession, path: str) -> bool:
@@ -96,8 +96,8 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[str]:
-    """A new, uniquely named folder in ``parent`` that is removed afterwards.
+def temporary_folder(spark: SparkSession, parent: str, label: str, keep_with: str | None = None) -> Iterator[str]:
+    """A new, uniquely named folder in ``parent`` that is removed afterwards, unless it holds the file ``keep_with``.
 
     This is the library's only file deletion, and it can only reach the folder named here.
     """
@@ -105,8 +105,9 @@ def temporary_folder(spark: SparkSession, parent: str, label: str) -> Iterator[s
     try:
         yield folder
     finally:
-        file_system, target = _resolve(spark, folder)
-        file_system.delete(target, True)
+        if not (keep_with and exists(spark, join(folder, keep_with))):
+            file_system, target = _resolve(spark, folder)
+            file_system.delete(target, True)
 
 
 def _resolve(spark: SparkSession, path: str):

@@ -14,7 +14,7 @@ from benefitmart.rules import DEFAULT_RULES, Rules
 from benefitmart.streaming.feed import PAYMENT_SCHEMA, SLICE_SCHEMA, Feed, Lookup
 from benefitmart.tables.catalog import declare_table, scan_table
 from benefitmart.tables.merge import merge_from_files
-from benefitmart.tables.writes import fit_to_table, store_partitions
+from benefitmart.tables.writes import extend_table, fit_to_table, open_for_writing, rewrite_partitions
 from benefitmart.workspace import materialize, staged, temporary_folder
 
 SOURCE_PART = "source_part"
@@ -47,9 +47,9 @@ def stream_replace_months(
     """
     arriving = feed.read(spark, SLICE_SCHEMA).withColumn(SOURCE_PART, F.col("_metadata.file_path"))
     slices = conform_reduced(arriving, FILE_ID, SOURCE_PART, rules=rules)
-    stored_form = with_arrival(slices, landing_files())
-    declare_table(spark, table, stored_form.schema, atomic=True)
-    fit_to_table(stored_form, table)
+    schema = with_arrival(slices, landing_files()).schema
+    declare_table(spark, table, schema, atomic=True)
+    extend_table(spark, table, schema)
 
     def load(rows: DataFrame, _batch_id: int) -> None:
         replace_unless_newer(with_arrival(rows, landing_files()), table)
@@ -63,6 +63,7 @@ def replace_unless_newer(delivered: DataFrame, table: str) -> None:
     A delivery of several part files can span batches: its stored parts stay, unless they come again.
     """
     spark = delivered.sparkSession
+    info = open_for_writing(spark, table, MONTH)
     winner_key = [MONTH, *ARRIVAL_ORDER]
 
     def latest(rows: DataFrame, name: str) -> DataFrame:
@@ -80,4 +81,4 @@ def replace_unless_newer(delivered: DataFrame, table: str) -> None:
         other_parts = lookup_join(stored, new.select(SOURCE_PART).distinct(), [SOURCE_PART], "left_anti")
         # There is one winner per month, which bounds the broadcast.
         rows = lookup_join(new.unionByName(other_parts), F.broadcast(winners), winner_key, "left_semi")
-        store_partitions(rows, table)
+        rewrite_partitions(rows, info)

@@ -27,8 +27,8 @@ from benefitmart.operators.payments import (
 )
 from benefitmart.plans.replay import with_arrival
 from benefitmart.streaming.feed import PAYMENT_SCHEMA, Feed, Lookup
-from benefitmart.tables.catalog import declare_table, describe_table, known_partitions, scan_table
-from benefitmart.tables.writes import fit_to_table, overwrite_partitions
+from benefitmart.tables.catalog import declare_table, known_partitions, scan_table
+from benefitmart.tables.writes import fit_to_table, open_for_writing, overwrite_partitions
 
 LATE_AFTER_MONTHS = 2
 
@@ -142,8 +142,7 @@ def _batch_log(like: DataFrame, table: str, *by: str) -> Callable[[DataFrame, in
     """Declare a table partitioned by ``by`` and batch, and return its writer. A repeated batch replaces its rows."""
     spark = like.sparkSession
     declare_table(spark, table, like.withColumn(_BATCH, F.lit(0).cast("bigint")).schema, partition_by=[*by, _BATCH])
-    info = describe_table(spark, table)
-    info.check_replaceable(*by, _BATCH)
+    info = open_for_writing(spark, table, *by, _BATCH)
 
     def write(rows: DataFrame, batch_id: int) -> None:
         if any(int(logged) > batch_id for logged in known_partitions(spark, table)):

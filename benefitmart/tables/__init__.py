@@ -1,5 +1,5 @@
 """Write and maintain the outputs: partitioned Parquet catalog tables, slice files and the quarantine.
 
 A table has one writer at a time. Every write is staged before it takes effect, so a failed task or a lost
-executor leaves the stored rows as they were.
+executor leaves the stored rows as they were. Except for an append, a write that was stopped can simply be repeated.
 """

@@ -16,6 +16,7 @@ from benefitmart.operators.headers import quoted
 
 COMPRESSION = "zstd"
 VERSIONS_FOLDER = "_versions"
+SAFETY_COPY_PREFIX = "_rewrite"
 
 _ATOMIC = "benefitmart.atomic"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -138,7 +139,7 @@ def attach_table(spark: SparkSession, table: str, location: str, *, create: bool
         footers = spark.read.options(mergeSchema=True, **_SKIP_TORN_FILES).parquet(storage.literal(location))
         declare_table(spark, table, footers.schema, location=location)
         spark.catalog.recoverPartitions(table)
-    elif create and not visible:
+    elif not visible and (create or any(name.startswith(SAFETY_COPY_PREFIX) for name in names)):
         declare_table(spark, table, fact_schema(), location=location)
     else:
         raise TableError(f"{location} does not hold a table that is partitioned by {MONTH}")
@@ -159,13 +160,6 @@ def describe_table(spark: SparkSession, table: str) -> TableInfo:
     )
 
 
-def describe_fact_table(spark: SparkSession, table: str) -> TableInfo:
-    """:func:`describe_table` for a table whose months must be replaceable one by one."""
-    info = describe_table(spark, table)
-    info.check_replaceable(MONTH)
-    return info
-
-
 def scan_table(spark: SparkSession, table: str, periods: Iterable[int | None] | None = None) -> DataFrame:
     """The current rows of a table, or only those with some values of its first partition column.
 

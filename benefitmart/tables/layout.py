@@ -20,8 +20,9 @@ from benefitmart import storage
 from benefitmart.columns import CODE, GENDER, MONTH
 from benefitmart.functions.months import in_periods
 from benefitmart.operators.headers import quoted
-from benefitmart.tables.catalog import TableInfo, describe_fact_table, partition_text, scan_table
-from benefitmart.tables.writes import overwrite_partitions
+from benefitmart.tables.catalog import TableInfo, partition_text, scan_table
+from benefitmart.tables.recovery import safety_copy
+from benefitmart.tables.writes import open_for_writing, overwrite_partitions
 from benefitmart.tables.zorder import Z_VALUE, with_z_value
 from benefitmart.workspace import materialize
 
@@ -77,13 +78,14 @@ def compact_table(
     spark: SparkSession, table: str, periods: Periods = None, layout: Layout = DEFAULT_LAYOUT
 ) -> CompactionReport:
     """Rewrite the months that have more files than their rows need. A second run finds none."""
-    info = describe_fact_table(spark, table)
+    info = open_for_writing(spark, table, MONTH)
     files = files_by_period(spark, table, periods)
     split = [period for period in _unclustered(spark, info, files, layout) if len(files[period]) > layout.min_files]
     needed = {period: layout.files_for(n_rows) for period, n_rows in _row_counts(spark, table, split).items()}
     wanted = {period: n_files for period, n_files in needed.items() if n_files < len(files[period])}
     if wanted:
-        overwrite_partitions(_in_files(scan_table(spark, table, wanted), wanted), info)
+        with safety_copy(scan_table(spark, table, wanted), info) as rows:
+            overwrite_partitions(_in_files(rows, wanted), info)
     before, after = (sum(map(len, listing.values())) for listing in (files, files_by_period(spark, table, periods)))
     log.info("Compacted %s from %d to %d files", table, before, after)
     return CompactionReport(list(wanted), before, after)
@@ -102,10 +104,11 @@ def optimize_table(
     spark: SparkSession, table: str, periods: Periods = None, layout: Layout = DEFAULT_LAYOUT
 ) -> list[int | None]:
     """Compact and Z-order, in one rewrite, the months that are not clustered yet. Returns them."""
-    info = describe_fact_table(spark, table)
+    info = open_for_writing(spark, table, MONTH)
     pending = _row_counts(spark, table, _unclustered(spark, info, files_by_period(spark, table, periods), layout))
     if pending:
-        write_clustered(scan_table(spark, table, pending), info, pending, layout)
+        with safety_copy(scan_table(spark, table, pending), info) as rows:
+            write_clustered(rows, info, pending, layout)
     log.info("Clustered %d months of %s", len(pending), table)
     return list(pending)
 

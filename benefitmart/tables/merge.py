@@ -9,8 +9,8 @@ from benefitmart.columns import MONTH, PAID, UPLIFTED
 from benefitmart.functions.money import apply_uplift
 from benefitmart.operators.joins import lookup_join
 from benefitmart.rules import DEFAULT_RULES, Rules
-from benefitmart.tables.catalog import describe_table, scan_table
-from benefitmart.tables.writes import fit_to_table, partitions_of, store_partitions
+from benefitmart.tables.catalog import scan_table
+from benefitmart.tables.writes import fit_to_table, open_for_writing, partitions_of, rewrite_partitions
 from benefitmart.workspace import staged
 
 
@@ -27,23 +27,23 @@ def merge_rows(changes: DataFrame, table: str, keys: Sequence[str]) -> list:
 def merge_from_files(changes: DataFrame, table: str, keys: Sequence[str]) -> list:
     """:func:`merge_rows` for rows that are already written down and so are cheap to read more than once."""
     spark = changes.sparkSession
-    info = describe_table(spark, table)
+    info = open_for_writing(spark, table)
     if info.partition_column.lower() not in map(str.lower, keys):
         raise ValueError(f"The merge key must include the partition column {info.partition_column}")
     rows = fit_to_table(changes, table)
     touched = partitions_of(rows, info)
     if touched:
         kept = lookup_join(scan_table(spark, table, touched), rows.select(*keys).distinct(), keys, "left_anti")
-        store_partitions(kept.unionByName(rows), table)
+        rewrite_partitions(kept.unionByName(rows), info)
     return touched
 
 
 def update_column(spark: SparkSession, table: str, column: str, value: Column) -> list:
     """Set a column to ``value`` in every row. Returns the partitions in which that changed anything."""
-    info = describe_table(spark, table)
+    info = open_for_writing(spark, table)
     touched = partitions_of(scan_table(spark, table).where(~F.col(column).eqNullSafe(value)), info)
     if touched:
-        store_partitions(scan_table(spark, table, touched).withColumn(column, value), table)
+        rewrite_partitions(scan_table(spark, table, touched).withColumn(column, value), info)
     return touched
 
 

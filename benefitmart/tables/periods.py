@@ -12,10 +12,10 @@ from benefitmart.errors import InvalidPeriodError
 from benefitmart.functions.months import to_period
 from benefitmart.functions.numbers import sum_or_zero
 from benefitmart.operators.headers import quoted
-from benefitmart.tables.catalog import declare_table, describe_fact_table, run_ddl, scan_table
+from benefitmart.tables.catalog import declare_table, run_ddl, scan_table
 from benefitmart.tables.layout import DEFAULT_LAYOUT, Layout, write_clustered
 from benefitmart.tables.swap import new_version, repoint
-from benefitmart.tables.writes import fit_to_table
+from benefitmart.tables.writes import fit_to_table, open_for_writing
 from benefitmart.workspace import staged
 
 log = logging.getLogger(__name__)
@@ -43,7 +43,7 @@ def replace_from_files(fact: DataFrame, table: str, layout: Layout = DEFAULT_LAY
     if None in counts:
         raise InvalidPeriodError(f"{counts[None]} rows for {table} have no valid {MONTH}")
     declare_table(spark, table, fact.schema)
-    info = describe_fact_table(spark, table)
+    info = open_for_writing(spark, table, MONTH)
     if counts:
         log.info("Replacing the months %s of %s", sorted(counts), table)
         write_clustered(fit_to_table(fact, table), info, counts, layout)
@@ -58,6 +58,7 @@ def partial_periods(fact: DataFrame, table: str, min_share: Decimal) -> list[int
     spark = fact.sparkSession
     if not min_share or not spark.catalog.tableExists(table):
         return []
+    open_for_writing(spark, table, MONTH)
 
     def payments(rows: DataFrame) -> dict[int, int]:
         return dict(rows.groupBy(to_period(MONTH)).agg(sum_or_zero(HEADCOUNT)).collect())
@@ -69,7 +70,7 @@ def partial_periods(fact: DataFrame, table: str, min_share: Decimal) -> list[int
 
 def delete_periods(spark: SparkSession, table: str, periods: Iterable[int]) -> None:
     """Withdraw whole months. An absent month is no error, and the files of other months are not touched."""
-    info = describe_fact_table(spark, table)
+    info = open_for_writing(spark, table, MONTH)
     partition = f"PARTITION ({quoted(info.partition_column)} = :period)"
     nothing = f"SELECT {', '.join(['NULL'] * (len(spark.table(table).columns) - 1))} WHERE false"
     for period in periods:

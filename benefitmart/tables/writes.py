@@ -2,13 +2,15 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from benefitmart.columns import MONTH
 from benefitmart.errors import TableError
 from benefitmart.operators.headers import align_to_schema, quoted
 from benefitmart.tables.catalog import TableInfo, columns_ddl, declare_table, describe_table, run_ddl, scan_table
+from benefitmart.tables.recovery import finish_stopped_rewrite, safety_copy
 from benefitmart.tables.swap import swap_partitions
 from benefitmart.workspace import new_table, staged
 
@@ -40,29 +42,47 @@ def working_copy(fact: DataFrame, *, atomic: bool = False) -> str:
     return table
 
 
-def store_partitions(rows: DataFrame, table: str) -> None:
-    """Let ``rows`` replace the partitions that they fall into. An absent table is created, partitioned by month.
+def open_for_writing(spark: SparkSession, table: str, *by: str) -> TableInfo:
+    """Check that a table's partitions can be replaced, and finish a rewrite of it that was stopped.
 
-    ``rows`` is computed once and may read the same table.
+    Every writer calls this before it reads the table. With ``by``, those must be the partition columns.
     """
+    info = describe_table(spark, table)
+    info.check_replaceable(*by)
+    finish_stopped_rewrite(spark, info, lambda rows: _store(rows, info))
+    return info
+
+
+def store_partitions(rows: DataFrame, table: str) -> None:
+    """Let ``rows`` replace the partitions that they fall into. An absent table is created, partitioned by month."""
     declare_table(rows.sparkSession, table, rows.schema)
-    info = describe_table(rows.sparkSession, table)
-    info.check_replaceable()
-    overwrite_partitions(_in_even_files(fit_to_table(rows, table), info), info)
+    _store(rows, open_for_writing(rows.sparkSession, table))
+
+
+def rewrite_partitions(rows: DataFrame, info: TableInfo) -> None:
+    """:func:`store_partitions` for rows that come from the table itself, and so could not be had again."""
+    with safety_copy(rows, info) as saved:
+        _store(saved, info)
+
+
+def extend_table(spark: SparkSession, table: str, schema: StructType) -> StructType:
+    """Add the columns of ``schema`` that the table lacks, ignoring case, and return the table's schema.
+
+    Stored rows read null there without being rewritten.
+    """
+    known = {name.lower() for name in spark.table(table).columns}
+    if added := [field for field in schema if field.name.lower() not in known]:
+        run_ddl(spark, f"ALTER TABLE :table ADD COLUMNS ({columns_ddl(added)})", table)
+    return spark.table(table).schema
 
 
 def fit_to_table(rows: DataFrame, table: str) -> DataFrame:
     """Give ``rows`` exactly the table's columns, in its spelling, types and order, as ``insertInto`` needs.
 
-    Columns that only ``rows`` has are added to the table first; its stored rows read null there without being
-    rewritten. Columns that only the table has are null.
+    The table is first extended by the columns that only ``rows`` has. Columns that only the table has are null.
     """
-    spark = rows.sparkSession
-    target = spark.table(table).schema
+    target = extend_table(rows.sparkSession, table, rows.schema)
     rows = align_to_schema(rows, target)
-    if added := [field for field in rows.schema if field.name not in target.names]:
-        run_ddl(spark, f"ALTER TABLE :table ADD COLUMNS ({columns_ddl(added)})", table)
-        target = spark.table(table).schema
     absent = {field.name: F.lit(None).cast(field.dataType) for field in target if field.name not in rows.columns}
     return rows.withColumns(absent).select(*map(quoted, target.names))
 
@@ -85,13 +105,18 @@ def append_evolving(rows: DataFrame, table: str) -> None:
     """Append rows, matching columns by name and adding new ones to the table. Nothing is deleted or merged."""
     spark = rows.sparkSession
     info = describe_table(spark, table)
+    finish_stopped_rewrite(spark, info, lambda saved: _store(saved, info))
     rows = fit_to_table(rows, table)
     if not info.atomic:
         _in_even_files(rows, info).write.insertInto(table)
         return
     # Files added to a live folder would show one by one, so the partitions are swapped as a whole.
     with staged(rows) as added:
-        store_partitions(scan_table(spark, table, partitions_of(added, info)).unionByName(added), table)
+        rewrite_partitions(scan_table(spark, table, partitions_of(added, info)).unionByName(added), info)
+
+
+def _store(rows: DataFrame, info: TableInfo) -> None:
+    overwrite_partitions(_in_even_files(fit_to_table(rows, info.name), info), info)
 
 
 def _in_even_files(rows: DataFrame, info: TableInfo) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Histories of single people, worked out by hand."""
+"""Histories of single people, worked out by hand. The names and ids are made up for the tests."""
 
 from decimal import Decimal
 

@@ -16,7 +16,7 @@ from benefitmart.tables.merge import merge_rows, restate_uplift
 from benefitmart.tables.periods import delete_periods, replace_periods
 from benefitmart.tables.quarantine import split_payments
 from benefitmart.tables.swap import superseded_folders
-from benefitmart.tables.writes import append_evolving, create_table, store_partitions
+from benefitmart.tables.writes import append_evolving, create_table, open_for_writing, rewrite_partitions
 from tests.samples import FACT, RESENT, files_of, local_path, rows_of
 
 STORED = [{"month": 202606}, {"month": 202606}, {}, {"state": "BA"}, {"month": None}]
@@ -66,7 +66,8 @@ def test_a_write_that_fails_changes_nothing(spark, stored):
     rows = scan_table(spark, stored)
     failing = rows.withColumn(STATE, F.when(F.col(STATE) == "BA", F.raise_error("lost")).otherwise("RS"))
     with pytest.raises(Exception, match="lost"):
-        store_partitions(failing, stored)
+        rewrite_partitions(failing, open_for_writing(spark, stored))
+    open_for_writing(spark, stored)
     assert files_of(scan_table(spark, stored)) == before
 
 
