@@ -81,9 +81,9 @@ def measure_texts(
 
 
 def learn_norms(measured: DataFrame, language: str = "lang") -> DataFrame:
-    """For each language and script, the number of texts that pass the base rules and their median measures.
+    """For each language and script, the number of texts that pass the base rules and the quartiles of their measures.
 
-    Medians are exact to a hundredth. They come from histograms, whose size does not depend on that of a group.
+    Quartiles are exact to a hundredth. They come from histograms, whose size does not depend on that of a group.
     """
     measures = {
         "chars_per_token": F.col("chars_per_token"),
@@ -99,41 +99,49 @@ def learn_norms(measured: DataFrame, language: str = "lang") -> DataFrame:
         .count()
         .withColumns({"texts": F.sum("count").over(histogram), "up_to": F.sum("count").over(histogram.orderBy("col"))})
     )
-    medians = [
-        (F.min(F.when(F.col("pos") == number, F.col("col"))) / _STEPS_PER_UNIT).alias(name)
-        for number, name in enumerate(measures)
-    ]
-    upper_half = counted.where(2 * F.col("up_to") >= F.col("texts"))
-    return upper_half.groupBy("group").agg(F.struct(F.max("texts").alias("texts"), *medians).alias("norm"))
+
+    def quartile(measure: int, quarters: int) -> Column:
+        reached = (F.col("pos") == measure) & (4 * F.col("up_to") >= quarters * F.col("texts"))
+        return F.min(F.when(reached, F.col("col"))) / _STEPS_PER_UNIT
+
+    quartiles = [F.array(*(quartile(number, n) for n in (1, 2, 3))).alias(name) for number, name in enumerate(measures)]
+    return counted.groupBy("group").agg(F.struct(F.max("texts").alias("texts"), *quartiles).alias("norm"))
 
 
 def apply_bands(
     measured: DataFrame,
     norms: DataFrame,
-    tolerance: float = 0.25,
+    fence: float = 3.0,
+    tolerance: float = 0.08,
     prior_texts: float = 20.0,
     language_bands: Mapping[str, Band] | None = None,
     language: str = "lang",
 ) -> DataFrame:
     """Add ``kept``, and ``rejected_for``: the first rule that the text breaks, or null.
 
-    The band of a language and script reaches ``tolerance`` around its ``norms`` on a log scale, and further for a
-    short text, whose measures vary more by chance. It is averaged with the script's wide band, which weighs as much
-    as ``prior_texts`` texts; so a rare language is judged by its script. ``language_bands`` overrides both. A null
-    language is a language of its own.
+    The band of a language and script reaches ``fence`` interquartile ranges beyond the quartiles in ``norms``, and then
+    a further share ``tolerance``; more for a short text, whose measures vary more by chance. It is averaged with the
+    script's wide band, which weighs as much as ``prior_texts`` texts, so a rare language is judged by its script.
+    ``language_bands`` overrides both. A null language is a language of its own.
     """
     norm_name, band_name = private_name("norm"), private_name("band")
     rows = attach(measured, norm_name, _group(language), norms)
     norm, band = F.col(norm_name), F.col(band_name)
+    slack = F.exp(tolerance + 1 / F.sqrt(F.greatest("n_words", F.lit(1))))
+
+    def lowest(name: str) -> Column:
+        return (norm[name][0] - fence * (norm[name][2] - norm[name][0])) / slack
+
+    def highest(name: str) -> Column:
+        return (norm[name][2] + fence * (norm[name][2] - norm[name][0])) * slack
 
-    reach = F.exp(tolerance + 1 / F.sqrt(F.greatest("n_words", F.lit(1))))
     learned = Band(
-        norm["chars_per_token"] / reach,
-        norm["chars_per_token"] * reach * reach,
-        norm["chars_per_byte_token"] / reach,
-        norm["chars_per_byte_token"] * reach * reach,
-        1 - (1 - norm["fallback_share"]) / F.sqrt(reach),
-        norm["entropy_share"] / reach,
+        lowest("chars_per_token"),
+        highest("chars_per_token") * slack,
+        lowest("chars_per_byte_token"),
+        highest("chars_per_byte_token") * slack,
+        highest("fallback_share") + slack - 1,
+        lowest("entropy_share"),
     )
     wide = _band_of(F.col("script"), SCRIPT_BANDS)
     trust = norm["texts"] / (norm["texts"] + prior_texts)
