@@ -23,7 +23,9 @@ from benefitmart.workspace import staged
 
 _FIT_STEPS = 60
 # Each term is taken to have been seen in this many more texts, all of them clean.
-_PRIOR_CLEAN_TEXTS = 1.0
+_PRIOR_CLEAN_TEXTS = 2.0
+# At most about this many terms pass the test of significance by chance; the fit then finds little to blame them for.
+_CHANCE_TERMS = 10
 
 
 @dataclass(frozen=True)
@@ -91,7 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
 
 def _significant_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
-    """The terms whose likelihood ratio against the base rate exceeds the number of terms that were tried."""
+    """The terms whose likelihood ratio against the base rate is large beside the number of terms that were tried."""
     base_rate = examples.agg(F.avg("toxic")).first()[0]
     if base_rate in (None, 0, 1):
         return np.zeros(0, np.int64)
@@ -103,7 +105,8 @@ def _significant_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     evidence = surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate)
     by_term = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     with staged(by_term.agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))) as counts:
-        significant = counts.where((toxic > texts * base_rate) & (evidence > math.log1p(counts.count())))
+        needed = math.log1p(counts.count() / _CHANCE_TERMS)
+        significant = counts.where((toxic > texts * base_rate) & (evidence > needed))
         return significant.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()
 
 
