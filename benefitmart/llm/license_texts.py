@@ -99,7 +99,7 @@ _NAMES = {
 # The parts of a one-sentence notice such as "This work is licensed under the ...".
 _SUBJECTS = ("", "This work is", "This project is", "This software is", "Text is")
 _VERBS = ("licensed", "released", "distributed", "available")
-_ARTICLES = ("", "a", "the", "the terms of the")
+_ARTICLES = ("", "the", "the terms of the")
 
 
 def known_licenses() -> Iterator[tuple[str, str]]:
@@ -113,7 +113,9 @@ def known_licenses() -> Iterator[tuple[str, str]]:
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         for name in names:
             yield identifier, f"License: {name}"
-            for subject, verb, article in product(_SUBJECTS, _VERBS, _ARTICLES):
+            # Only "a ... License" is English, and "a GPL" without its space would be the AGPL.
+            articles = (*_ARTICLES, "a") if name.endswith("License") else _ARTICLES
+            for subject, verb, article in product(_SUBJECTS, _VERBS, articles):
                 yield identifier, f"{subject} {verb} under {article} {name}"
 
 

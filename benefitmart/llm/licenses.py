@@ -45,7 +45,7 @@ EQUIVALENT_SPELLINGS = {
 _COMMENT_MARKS = r"[^\p{L}\p{N}\n©(]*+"
 # "Copyright" needs a sign or a year: a wrapped licence may well have a line that starts with "copyright notice".
 _COPYRIGHT = r"(?:copyright[ \t:]*+(?:\(c\)|©|\d{4}|[\[<{]y)|©|\(c\) *+\d{4}).*?(?=all rights reserved|$)"
-_LIST_NUMBER = r"\(?(?:\d{1,2}|[a-z])[.)][ \t]"
+_LIST_NUMBER = r"\(?(?:\d{1,2}|[a-h])[.)][ \t]"
 _LINE_START = rf"(?md)^{_COMMENT_MARKS}(?:{_COPYRIGHT}|{_LIST_NUMBER})"
 
 

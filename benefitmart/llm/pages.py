@@ -13,7 +13,7 @@ _DECLARATIONS = (
 )
 _HOST = r"^\s*+(?:[a-z][a-z0-9+.-]*+:)?//(?:[^/?#@]*+@)?([^/?#:]*+)"
 # A registered name, with the second-level labels under which many countries register theirs.
-_SITE = r"(?:^|\.)([^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[^.]++))$"
+_SITE = r"(?:^|\.)([^.]++\.(?:(?:ac|co|com|edu|gov|net|org)\.[a-z]{2}|[a-z][^.]*+))$"
 
 
 def visible_text(html: Column) -> Column:
@@ -33,7 +33,7 @@ def host_of(url: Column) -> Column:
 
 
 def site_of(host: Column) -> Column:
-    """The registered domain, such as ``example.co.uk``; the host itself if it has no dots."""
+    """The registered domain, such as ``example.co.uk``; the host itself if it has none."""
     return F.coalesce(F.nullif(F.regexp_extract(host, _SITE, 1), F.lit("")), host)
 
 
