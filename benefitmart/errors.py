@@ -9,6 +9,10 @@ class NoDeliveriesError(BenefitMartError, FileNotFoundError):
     """A folder holds no file that the job could read."""
 
 
+class UnreadableDeliveryError(BenefitMartError):
+    """A file that the job should read is empty, cut short, not Parquet, or named so that Spark would pass over it."""
+
+
 class HeaderError(BenefitMartError, ValueError):
     """A file's headers collide, or lack a column that the job needs."""
 

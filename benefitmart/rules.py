@@ -29,6 +29,10 @@ class Rules:
     extract_suffix: str = "_fato.parquet"
     slice_suffix: str = "_fato_redz.parquet"
 
+    def value_rules(self) -> list:
+        """The rules that decide the fact's values, in a form that can be recorded beside what was made with them."""
+        return [self.uplift_since, str(self.uplift_factor), self.repair_local_formats]
+
     def slice_name(self, period: int) -> str:
         """The file name of a month's slice."""
         return f"{period:06d}{self.slice_suffix}"

@@ -4,10 +4,16 @@ A *manifest* is a DataFrame with one row per landed file and a ``file_path`` rel
 that relative path only, so the name of the root never excludes anything.
 """
 
+import logging
 import re
+from collections import Counter
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import filterfalse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from benefitmart import storage
@@ -16,37 +22,80 @@ from benefitmart.errors import NoDeliveriesError
 from benefitmart.functions.months import period_from_name
 from benefitmart.operators.payments import union_all
 from benefitmart.rules import DEFAULT_RULES, Rules
+from benefitmart.storage import Entry
+
+log = logging.getLogger(__name__)
 
 SELECTED = "selected"
 HIDDEN = "hidden"
 EXCLUDED = "excluded"
 NOT_PARQUET = "not_parquet"
 
-# What Spark and Hive put inside a dataset folder: optional partition folders, then part files.
-_DATASET_CONTENT = r"(?i)(?<=\.parquet)/([^/=]+=[^/]*/)*part-[^/]*\z"
+# Not part of what was delivered: this library's own records, unfinished writes, and the markers of finished ones.
+_BOOKKEEPING = re.compile(r"_quarantine|_writing_.*|\..*\.source|_temporary|\.spark-staging.*|_SUCCESS|\..*\.crc")
+_MANIFEST = pa.schema(
+    {"file_path": pa.string(), "n_bytes": pa.int64(), "arrived_at": pa.timestamp("ms", "UTC"), "path": pa.string()}
+)
+_LISTERS = 16
 
 
-def list_landing(spark: SparkSession, root: str) -> DataFrame:
+def list_landing(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES, recursive: bool = True) -> DataFrame:
     """The manifest of a folder tree: ``file_path``, absolute ``path``, ``name_period``, ``n_bytes``, ``arrived_at``.
 
-    A folder of part files named ``*.parquet`` counts as one file. Only the listing is read, never the content.
-    As everywhere in Spark, empty files and names that start with ``_`` or ``.`` are not seen.
+    Unlike Spark's own listing, this sees empty files and names that start with ``_`` or ``.``. A folder named
+    ``*.parquet`` counts as one file, whatever its parts are called. A folder that the rules exclude is one entry too,
+    and is not entered.
 
     Raises:
         NoDeliveriesError: The folder does not exist.
     """
-    if not storage.exists(spark, root):
+    if not (storage.exists(spark, root) and storage.is_folder(spark, root)):
         raise NoDeliveriesError(f"The folder {root} does not exist")
     prefix = storage.join(storage.qualified(spark, root), "")
-    leaves = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(storage.literal(prefix))
-    below_root = F.substr("path", F.lit(len(prefix) + 1))
-    return (
-        # Spark plans tasks by file size, which would give each large file one of its own.
-        leaves.coalesce(spark.sparkContext.defaultParallelism)
-        .groupBy(F.regexp_replace(below_root, _DATASET_CONTENT, "").alias("file_path"))
-        .agg(F.sum("length").alias("n_bytes"), F.max("modificationTime").alias("arrived_at"))
-        .withColumns({"path": F.concat(F.lit(prefix), "file_path"), "name_period": period_from_name("file_path")})
-    )
+
+    def is_entered(entry: Entry) -> bool:
+        is_excluded = any(token.lower() in entry.name.lower() for token in rules.excluded_tokens)
+        return recursive and entry.is_folder and not (is_excluded or _is_named_parquet(entry))
+
+    def describe(entry: Entry) -> dict:
+        is_dataset = entry.is_folder and _is_named_parquet(entry)
+        size, time = version_of(spark, entry.path) if is_dataset else (entry.n_bytes, entry.modified_ms)
+        return {"file_path": entry.path.removeprefix(prefix), "n_bytes": size, "arrived_at": time, "path": entry.path}
+
+    found, folders = [], [prefix]
+    with ThreadPoolExecutor(_LISTERS) as pool:
+        while folders:
+            level = [entry for listing in pool.map(partial(_delivered, spark), folders) for entry in listing]
+            found += pool.map(describe, filterfalse(is_entered, level))
+            folders = [entry.path for entry in level if is_entered(entry)]
+    manifest = spark.createDataFrame(pa.Table.from_pylist(found, _MANIFEST))
+    return manifest.withColumn("name_period", period_from_name("file_path"))
+
+
+def parts_of(spark: SparkSession, path: str) -> list[Entry]:
+    """The data files of a delivery: the file itself, or those at any depth of a dataset folder."""
+    if not storage.is_folder(spark, path):
+        return storage.entries(spark, path)
+    parts = []
+    for entry in _delivered(spark, path):
+        if entry.is_folder:
+            parts += parts_of(spark, entry.path)
+        elif _is_named_parquet(entry) or not entry.name.startswith(("_", ".")):
+            parts.append(entry)
+    return parts
+
+
+def version_of(spark: SparkSession, path: str) -> tuple[int, int]:
+    """A delivery's bytes and the time of its last change in milliseconds. One of them changes when it is sent again."""
+    parts = parts_of(spark, path)
+    return sum(part.n_bytes for part in parts), max((part.modified_ms for part in parts), default=0)
+
+
+def choose_files(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> tuple[dict[str, str], list[Row]]:
+    """The verdict on each entry of a landing tree, by its path below the root, and the selected manifest rows."""
+    files = sorted(judge_files(list_landing(spark, root, rules), rules).collect())
+    log.info("Entries of %s: %s", root, dict(Counter(file.verdict for file in files)))
+    return {file.file_path: file.verdict for file in files}, [file for file in files if file.verdict == SELECTED]
 
 
 def below(manifest: DataFrame, folder: str) -> DataFrame:
@@ -75,7 +124,7 @@ def fact_files(manifest: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
 
 def discover_fact_files(spark: SparkSession, root: str, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The :func:`fact_files` at any depth below a folder."""
-    return fact_files(list_landing(spark, root), rules)
+    return fact_files(list_landing(spark, root, rules), rules)
 
 
 def prefer_reduced_files(candidates: DataFrame, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -99,21 +148,29 @@ def rows_per_file(manifest: DataFrame, contents: Sequence[DataFrame]) -> DataFra
     return manifest.join(counts, FILE_ID, "left").fillna({"n_rows": 0})
 
 
+def path_holds_any(path: Column, tokens: Sequence[str]) -> Column:
+    """Whether a path holds one of the tokens, which are taken literally but in any case."""
+    return path.rlike("(?iu)" + "|".join(map(re.escape, tokens))) if tokens else F.lit(False)
+
+
+def _delivered(spark: SparkSession, folder: str) -> list[Entry]:
+    return [entry for entry in storage.entries(spark, folder) if not _BOOKKEEPING.fullmatch(entry.name)]
+
+
+def _is_named_parquet(entry: Entry) -> bool:
+    return entry.name.lower().endswith(".parquet")
+
+
 def _is_parquet() -> Column:
     return F.col("file_path").rlike(r"(?i)\.parquet\z")
 
 
 def _is_excluded(rules: Rules) -> Column:
-    return _path_holds_any(rules.excluded_tokens)
+    return path_holds_any(F.col("file_path"), rules.excluded_tokens)
 
 
 def _is_reduced(rules: Rules) -> Column:
-    return _path_holds_any([rules.reduced_marker])
-
-
-def _path_holds_any(tokens: Sequence[str]) -> Column:
-    """The tokens are taken literally, but in any case."""
-    return F.col("file_path").rlike("(?iu)" + "|".join(map(re.escape, tokens))) if tokens else F.lit(False)
+    return path_holds_any(F.col("file_path"), [rules.reduced_marker])
 
 
 def _any_reduced(candidates: DataFrame, rules: Rules) -> Column:

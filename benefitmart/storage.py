@@ -1,13 +1,32 @@
 """File operations through Hadoop, so that they work wherever Spark reads: local disks, HDFS or object stores."""
 
+import json
 import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# The folders that this process has named, and so may remove.
+_own_folders: set[str] = set()
+
+
+class Entry(NamedTuple):
+    """A file or folder. A folder has 0 for its size and time."""
+
+    path: str
+    is_folder: bool
+    n_bytes: int = 0
+    modified_ms: int = 0
+
+    @property
+    def name(self) -> str:
+        """The last segment of the path."""
+        return self.path.rpartition("/")[2]
+
 
 def join(folder: str, *names: str) -> str:
     """Join path segments with ``/``, which is the separator of every Hadoop file system."""
@@ -81,6 +100,38 @@ def children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in file_system.listStatus(target))
 
 
+def entries(spark: SparkSession, path: str) -> list[Entry]:
+    """All that is directly in a folder, whatever its name or size; or the file itself."""
+    file_system, target = _resolve(spark, path)
+    found = []
+    for status in file_system.listStatus(target):
+        where, is_nested = status.getPath().toString(), status.isDirectory()
+        found.append(Entry(where, True) if is_nested else Entry(where, False, status.getLen(), status.getModificationTime()))
+    return sorted(found)
+
+
+def extent(spark: SparkSession, folder: str) -> tuple[int, int]:
+    """The number of files below a folder and their bytes, without fetching their names."""
+    file_system, target = _resolve(spark, folder)
+    if not file_system.exists(target):
+        return 0, 0
+    summary = file_system.getContentSummary(target)
+    return summary.getFileCount(), summary.getLength()
+
+
+def read_note(spark: SparkSession, path: str) -> dict:
+    """What :func:`write_note` wrote. A note that is absent or was cut short is empty."""
+    try:
+        return json.loads(read_bytes(spark, path)) if exists(spark, path) else {}
+    except ValueError:
+        return {}
+
+
+def write_note(spark: SparkSession, path: str, note: dict) -> None:
+    """Keep a small record between runs, as JSON."""
+    write_bytes(spark, path, json.dumps(note, indent=1, sort_keys=True).encode())
+
+
 def move(spark: SparkSession, source: str, destination: str) -> None:
     """Rename ``source``, taking the place of a file of that name. Atomic where the file system's rename is."""
     file_system, target = _resolve(spark, destination)
@@ -95,19 +146,32 @@ def move(spark: SparkSession, source: str, destination: str) -> None:
         raise OSError(f"Could not rename {source} to {destination}")
 
 
+def own_folder(parent: str, label: str) -> str:
+    """A new, unique path in ``parent``, which :func:`remove_own` accepts."""
+    folder = join(parent, unique_name(label))
+    _own_folders.add(folder)
+    return folder
+
+
+def remove_own(spark: SparkSession, folder: str, *child: str) -> None:
+    """Remove an :func:`own_folder` of this process, or one child of it. This is the library's only file deletion."""
+    if folder not in _own_folders:
+        raise ValueError(f"{folder} was not made by this process")
+    file_system, target = _resolve(spark, join(folder, *child))
+    file_system.delete(target, True)
+    if not child:
+        _own_folders.remove(folder)
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str, label: str, keep_with: str | None = None) -> Iterator[str]:
-    """A new, uniquely named folder in ``parent`` that is removed afterwards, unless it holds the file ``keep_with``.
-
-    This is the library's only file deletion, and it can only reach the folder named here.
-    """
-    folder = join(parent, unique_name(label))
+    """An :func:`own_folder` that is removed afterwards, unless it holds the file ``keep_with``."""
+    folder = own_folder(parent, label)
     try:
         yield folder
     finally:
         if not (keep_with and exists(spark, join(folder, keep_with))):
-            file_system, target = _resolve(spark, folder)
-            file_system.delete(target, True)
+            remove_own(spark, folder)
 
 
 def _resolve(spark: SparkSession, path: str):

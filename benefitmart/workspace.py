@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they survive the loss of any executor.
 
 What a job needs only while it runs is removed when it ends. What a returned DataFrame goes on reading stays,
-like a checkpoint, in one folder per Spark application, which can be expired once that application has ended.
+like a checkpoint, in one folder per Spark application, unless the job runs within :func:`cleaned_up`.
 """
 
 import re
@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from benefitmart import storage
 from benefitmart.errors import BenefitMartError
+from benefitmart.session import configured
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SCRATCH_SETTING = "spark.benefitmart.scratchFolder"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,13 +33,13 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """An unused path in the shared folder, for output that a returned DataFrame goes on reading."""
-    return storage.join(shared_folder(spark), storage.unique_name(label))
+    return storage.join(_scratch_folder(spark), storage.unique_name(label))
 
 
 def new_table(spark: SparkSession, label: str) -> str:
     """An unused table name in this application's scratch database, which lies in the shared folder."""
-    database = _own_name(spark)
-    folder = storage.qualified(spark, storage.join(shared_folder(spark), "tables"))
+    database = _scratch_folder(spark).rpartition("/")[2]
+    folder = storage.qualified(spark, storage.join(_scratch_folder(spark), "tables"))
     spark.sql("CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :folder", {"name": database, "folder": folder})
     return f"{database}.{storage.unique_name(label)}"
 
@@ -54,7 +56,7 @@ def materialize(rows: DataFrame, parent: str | None = None, reader: SparkSession
     size, on which Spark decides whether a join may broadcast. The result belongs to the session ``reader``, if given.
     """
     spark = reader or rows.sparkSession
-    folder = storage.join(parent or shared_folder(spark), storage.unique_name("rows"))
+    folder = storage.join(parent or _scratch_folder(spark), storage.unique_name("rows"))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(storage.literal(folder))
 
@@ -66,5 +68,19 @@ def staged(rows: DataFrame, reader: SparkSession | None = None) -> Iterator[Data
         yield materialize(rows, folder, reader)
 
 
+@contextmanager
+def cleaned_up(spark: SparkSession) -> Iterator[None]:
+    """Remove the intermediate results and scratch tables of the block's jobs when it ends. Use their results inside."""
+    with temporary_folder(spark, "scratch") as folder, configured(spark, {_SCRATCH_SETTING: folder}):
+        try:
+            yield
+        finally:
+            spark.sql("DROP DATABASE IF EXISTS IDENTIFIER(:name) CASCADE", {"name": folder.rpartition("/")[2]})
+
+
+def _scratch_folder(spark: SparkSession) -> str:
+    return spark.conf.get(_SCRATCH_SETTING, None) or shared_folder(spark)
+
+
 def _own_name(spark: SparkSession) -> str:
     return re.sub(r"\W", "_", f"benefitmart_{spark.sparkContext.applicationId}")

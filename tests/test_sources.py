@@ -1,9 +1,11 @@
 """Finding and reading deliveries in real folders."""
 
+from pathlib import Path
+
 import pytest
 
 from benefitmart.columns import MICROS, MONTH
-from benefitmart.errors import HeaderError, NoDeliveriesError
+from benefitmart.errors import HeaderError, NoDeliveriesError, UnreadableDeliveryError
 from benefitmart.sources.deliveries import read_extracts, scan_parquet
 from benefitmart.sources.landing import discover_fact_files, judge_files, latest_extract, list_landing
 from tests.samples import PAYMENTS, RESENT, rows_of
@@ -24,12 +26,42 @@ def test_one_reduced_file_hides_all_raw_ones(spark, tmp_path):
         "raw/202607_fato.parquet": "hidden",
         "novos/revisão 2/202606_REDZ.PARQUET": "selected",
         "Redz 100%/[antigo].parquet": "selected",
-        "Dimensoes/202607_redz.parquet": "excluded",
         "DIM_uf.parquet": "excluded",
         "t/0.checkpoint.parquet": "excluded",
         "notas_redz.txt": "not_parquet",
     }
-    assert verdicts(spark, land(tmp_path, *expected, "t/_delta_log/0.parquet")) == expected
+    root = land(tmp_path, *expected, "t/_delta_log/0.parquet", "t/_delta_log/1.json", "Dimensoes/202607_redz.parquet")
+    assert verdicts(spark, root) == expected | {"t/_delta_log": "excluded", "Dimensoes": "excluded"}
+
+
+def test_the_listing_sees_what_spark_would_pass_over_but_not_its_own_bookkeeping(spark, tmp_path):
+    (tmp_path / "empty.parquet").touch()
+    hidden = ["_novos/a.parquet", "_b.parquet", ".c.parquet"]
+    root = land(tmp_path, *hidden, "_quarantine/x/part-0.parquet", "_writing_1/part-0.parquet", "out/_SUCCESS")
+    assert verdicts(spark, root) == dict.fromkeys([*hidden, "empty.parquet"], "selected")
+
+
+def test_a_dataset_folder_is_one_delivery_whatever_it_and_its_parts_are_called(spark, tmp_path):
+    parts = ["a.parquet/data_0.parquet", "a.parquet/data_1.parquet", "b.parquet/000000_0", "_c.parquet/part-0.parquet"]
+    found = discover_fact_files(spark, land(tmp_path, *parts, "d.parquet/top", "d.parquet/sub/deep")).collect()
+    assert sorted(file.file_path for file in found) == ["_c.parquet", "a.parquet", "b.parquet", "d.parquet"]
+    assert read_extracts(spark, [file.path for file in found]).count() == 6
+
+
+@pytest.mark.parametrize(("name", "size"), [("_a.parquet", None), ("a.parquet", 0), ("a.parquet", 99), ("a.parquet/0", 0)])
+def test_a_delivery_that_spark_would_pass_over_or_choke_on_is_named(spark, tmp_path, name, size):
+    path = Path(PAYMENTS.write(tmp_path / name, {}))
+    path.write_bytes(path.read_bytes()[:size])
+    with pytest.raises(UnreadableDeliveryError, match="a.parquet"):
+        scan_parquet(spark, [file.path for file in discover_fact_files(spark, str(tmp_path)).collect()])
+
+
+def test_learning_the_schemas_takes_no_job_per_file(spark, tmp_path):
+    paths = [PAYMENTS.write(tmp_path / f"{number}.parquet", {}) for number in range(30)]
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    before = max(jobs(), default=-1)
+    scan_parquet(spark, paths)
+    assert max(jobs(), default=-1) - before <= 2
 
 
 def test_the_name_of_the_root_decides_nothing(spark, tmp_path):

@@ -41,3 +41,18 @@ def test_a_temporary_folder_goes_after_an_error_and_takes_nothing_else_along(spa
         Path(folder).mkdir()
         raise InterruptedError
     assert storage.children(spark, str(tmp_path)) == ["neighbour"]
+
+
+def test_a_folder_that_this_process_did_not_make_cannot_be_removed(spark, tmp_path):
+    with pytest.raises(ValueError, match="not made by this process"):
+        storage.remove_own(spark, str(tmp_path))
+
+
+def test_a_cleaned_up_block_leaves_no_results_and_no_scratch_tables(spark):
+    with workspace.cleaned_up(spark):
+        table = workspace.new_table(spark, "scratch")
+        spark.range(3).write.saveAsTable(table)
+        files = files_of(workspace.materialize(spark.range(3))) | files_of(spark.table(table))
+    assert files
+    assert not any(map(Path.exists, files))
+    assert not spark.catalog.tableExists(table)
