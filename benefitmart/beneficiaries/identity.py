@@ -8,7 +8,7 @@ from benefitmart.functions.names import fold
 from benefitmart.operators.graphs import connected_components
 from benefitmart.operators.joins import lookup_join
 from benefitmart.operators.payments import has_id
-from benefitmart.workspace import materialize
+from benefitmart.workspace import materialize, staged
 
 
 def link_ids(payments: DataFrame) -> DataFrame:
@@ -18,10 +18,14 @@ def link_ids(payments: DataFrame) -> DataFrame:
     across changes of name. The ids that share such an identity are each linked to the smallest of them rather
     than to one another, and ids without a link, nearly all of them, never enter the graph.
     """
+    names = payments.where(has_id()).select(BENEFICIARY, TAX_NUMBER, FULL_NAME).distinct()
+    # Only the result stays on disk, not everyone's name and tax number.
+    with staged(names.withColumn(FULL_NAME, fold(FULL_NAME))) as known_as:
+        return materialize(_persons(known_as))
+
+
+def _persons(known_as: DataFrame) -> DataFrame:
     identity = [TAX_NUMBER, FULL_NAME]
-    known_as = materialize(
-        payments.where(has_id()).select(BENEFICIARY, *identity).distinct().withColumn(FULL_NAME, fold(FULL_NAME))
-    )
     usable = known_as.where((F.col(TAX_NUMBER) != "") & (F.col(FULL_NAME) != ""))
     shared = (
         usable.groupBy(*identity)

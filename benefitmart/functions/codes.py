@@ -18,8 +18,13 @@ def is_malformed_code(*candidates: ColumnOrName) -> Column:
 def municipality_key(*candidates: ColumnOrName) -> Column:
     """The first non-null candidate as an integer, so that ``"0643"`` and ``"643"`` are one municipality.
 
-    The value means nothing where :func:`is_malformed_code` holds.
+    Null if that candidate is malformed.
     """
+    return F.when(~is_malformed_code(*candidates), key_of_good_code(*candidates))
+
+
+def key_of_good_code(*candidates: ColumnOrName) -> Column:
+    """:func:`municipality_key` for rows that have been validated, which spares matching each code a second time."""
     return F.coalesce(*(as_column(code).try_cast("int") for code in candidates))
 
 

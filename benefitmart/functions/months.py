@@ -11,6 +11,7 @@ FIRST_PERIOD = 190001
 LAST_PERIOD = 299912
 
 _PERIOD_TEXT = r"\A *(19|2[0-9])[0-9]{2}(0[1-9]|1[0-2]) *\z"
+PERIOD_IN_NAME = "[0-9]{6}"
 
 
 def is_valid_period(period: int | None) -> bool:
@@ -56,7 +57,7 @@ def date_to_period(day: ColumnOrName) -> Column:
 
 def period_from_name(path: ColumnOrName) -> Column:
     """The first six consecutive digits after a path's last ``/``, real month or not; null without them."""
-    return F.regexp_extract(F.substring_index(path, "/", -1), "[0-9]{6}", 0).try_cast("int")
+    return F.regexp_extract(F.substring_index(path, "/", -1), PERIOD_IN_NAME, 0).try_cast("int")
 
 
 def year_of(period: ColumnOrName) -> Column:

@@ -15,27 +15,28 @@ def first_token(name: ColumnOrName) -> Column:
 
 
 def gender_label(first_name: ColumnOrName) -> Column:
-    """The suffix rule: feminine if the first name ends in ASCII ``A`` or ``a``, masculine in every other case.
+    """The suffix rule: feminine if the trimmed name ends in ASCII ``A`` or ``a``, masculine in every other case.
 
     This is a crude reporting convention, not a person's gender: ``LUCA`` comes out feminine, and
     ``BEATRIZ``, ``TAINÁ`` and a missing name masculine.
     """
-    first_name = as_column(first_name)
+    first_name = F.rtrim(first_name)
     return F.when(first_name.endswith("A") | first_name.endswith("a"), FEMININE).otherwise(MASCULINE)
 
 
 def to_ascii(text: ColumnOrName) -> Column:
     """Decompose text (Unicode NFKD) and drop all that is not ASCII: ``"Nº São"`` becomes ``"No Sao"``.
 
-    Spark has no Unicode normalisation, so this runs Arrow's kernels on whole batches. The function is nested
-    to be shipped by value, which spares executors from installing this package.
+    Spark has no Unicode normalisation, so values that are not ASCII already go through Arrow's kernels. The function
+    is nested to be shipped by value, which spares executors from installing this package.
     """
 
     @F.arrow_udf("string")
     def decompose(batch: pa.Array) -> pa.Array:
         return pc.replace_substring_regex(pc.utf8_normalize(batch, "NFKD"), r"[^\x00-\x7F]+", "")
 
-    return decompose(text)
+    text = as_column(text)
+    return F.coalesce(decompose(F.when(F.octet_length(text) != F.length(text), text)), text)
 
 
 def fold(text: ColumnOrName) -> Column:

@@ -46,6 +46,18 @@ def median_of(array: ColumnOrName) -> Column:
     return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
 
 
+def weighted_median(items: Column) -> Column:
+    """Of an array of ``(value, weight)``, the lowest value at which half the weight is reached. Null if it is empty."""
+    half = F.aggregate(items, F.lit(0.0), lambda total, item: total + item["weight"]) / 2
+
+    def advance(state: Column, item: Column) -> Column:
+        moved = F.struct((state["left"] - item["weight"]).alias("left"), item["value"].alias("value"))
+        return F.when(state["left"] > 0, moved).otherwise(state)
+
+    start = F.struct(half.alias("left"), F.lit(None).cast("double").alias("value"))
+    return F.aggregate(F.sort_array(items), start, advance)["value"]
+
+
 def sum_or_zero(value: ColumnOrName) -> Column:
     """Aggregate: the sum, with nulls as 0."""
     return F.coalesce(F.sum(value), F.lit(0))

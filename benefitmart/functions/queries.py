@@ -77,7 +77,7 @@ def code_spellings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each combination of the two code columns of slices, with the key that it gives; null if it is malformed."""
     malformed = is_malformed_code(CODE, CODE_SYNONYM)
     return _value_counts(Datasets(spark, data_dir).slices(), CODE, CODE_SYNONYM).withColumns(
-        {"malformed": malformed, "municipality_key": F.when(~malformed, municipality_key(CODE, CODE_SYNONYM))}
+        {"malformed": malformed, "municipality_key": municipality_key(CODE, CODE_SYNONYM)}
     )
 
 

@@ -1,13 +1,13 @@
-"""Turn deliveries of any layout into fact rows and rejected rows, in one pass over the input.
+"""Turn deliveries of any layout into fact rows, and set their bad rows apart.
 
-A *batch* holds both kinds. A rejected row carries its original values, which become part of the grouping key:
-good payments collapse into the fact's groups, while each different bad row is a group of its own. So one scan
-and one shuffle of partial sums feed both the table and the quarantine.
+A *batch* holds the fact rows and, for each file and kind of defect, a count of the bad rows. It takes one scan and one
+shuffle of partial sums, however many rows are bad. Their values are fetched afterwards, without a shuffle, and only
+from the files that have any.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benefitmart.columns import (
@@ -24,9 +24,10 @@ from benefitmart.columns import (
     PLACE,
     STATE,
 )
+from benefitmart.functions.months import in_periods, is_period
 from benefitmart.operators.facts import finish_fact, group_payments
 from benefitmart.operators.headers import normalize_headers, quoted, require_columns, resolve_aliases
-from benefitmart.operators.local_formats import repair_payments
+from benefitmart.operators.local_formats import repair_payments, repaired_values
 from benefitmart.operators.payments import DEFECTS, blank_bad_rows, canonical_values, flag_payments, is_bad, union_all
 from benefitmart.operators.slices import fact_values, flag_slices
 from benefitmart.rules import DEFAULT_RULES, Rules
@@ -37,7 +38,7 @@ SOURCE_FILE = "_source_file"
 RAW_HEADERS = (MONTH, STATE, PLACE, CODE, FULL_NAME, BENEFICIARY, AMOUNT)
 REDUCED_HEADERS = (MONTH, STATE, PLACE, CODE, GENDER, HEADCOUNT, PAID)
 
-_EVIDENCE = (SOURCE_FILE, "original", *DEFECTS)
+_EVIDENCE = (SOURCE_FILE, *DEFECTS)
 
 
 def is_reduced(delivery: DataFrame) -> bool:
@@ -73,17 +74,36 @@ def accepted(batch: DataFrame) -> DataFrame:
     return batch.where(~is_bad()).drop(*_EVIDENCE, "n_rows")
 
 
-def rejected(batch: DataFrame) -> DataFrame:
-    """The bad rows of a batch: their file, their values as JSON, their defects and how often each occurs."""
-    return batch.where(is_bad()).drop(*FACT_COLUMNS).withColumnRenamed(SOURCE_FILE, "source_file")
+def rejected(deliveries: Iterable[DataFrame], rules: Rules = DEFAULT_RULES, by: Sequence[str] = ()) -> DataFrame:
+    """Each bad row of some deliveries with its file, its defects and, as JSON, the values that were sent."""
+
+    def bad_rows(delivery: DataFrame) -> DataFrame:
+        sent = F.struct(*(quoted(name) for name in delivery.columns if name not in (SOURCE_FILE, *by)))
+        flagged = _flag(delivery.withColumn("_sent", sent), rules).where(is_bad())
+        original = F.to_json("_sent", {"ignoreNullFields": "false"})
+        return flagged.select(*by, _source(delivery).alias("source_file"), original.alias("original"), *DEFECTS)
+
+    return union_all([bad_rows(canonical_headers(delivery)) for delivery in deliveries])
+
+
+def without_other_months(delivery: DataFrame, periods: Collection[int], rules: Rules = DEFAULT_RULES) -> DataFrame:
+    """Leave out the rows that belong to other months. One whose month cannot be read stays, to be rejected."""
+    month = F.col(MONTH)
+    if rules.repair_local_formats and not is_reduced(delivery):
+        month = repaired_values(delivery).get(MONTH, month)
+    return delivery.where(~is_period(month) | in_periods(month.try_cast("int"), periods))
+
+
+def _flag(delivery: DataFrame, rules: Rules) -> DataFrame:
+    if is_reduced(delivery):
+        return flag_slices(delivery)
+    return flag_payments(repair_payments(delivery) if rules.repair_local_formats else delivery)
 
 
 def _raw_batch(extracts: list[DataFrame], rules: Rules, by: Sequence[str]) -> DataFrame:
-    if rules.repair_local_formats:
-        extracts = [repair_payments(rows) for rows in extracts]
     keys = [*by, *_EVIDENCE]
     values = [value.alias(name) for name, value in canonical_values().items()]
-    flagged = [blank_bad_rows(_with_evidence(flag_payments(rows))) for rows in extracts]
+    flagged = [blank_bad_rows(_with_evidence(rows, rules)) for rows in extracts]
     payments = union_all([rows.select(*keys, *values) for rows in flagged])
     groups = group_payments(payments, F.count("*").alias("n_rows"), by=keys)
     return finish_fact(groups, rules, keep=[*keys, "n_rows"])
@@ -91,15 +111,15 @@ def _raw_batch(extracts: list[DataFrame], rules: Rules, by: Sequence[str]) -> Da
 
 def _reduced_batch(slices: DataFrame, rules: Rules, by: Sequence[str]) -> DataFrame:
     typed = [name for name in slices.columns if name in (*FACT_COLUMNS, CODE_SYNONYM)]
-    flagged = blank_bad_rows(_with_evidence(flag_slices(slices)), typed)
+    flagged = blank_bad_rows(_with_evidence(slices, rules), typed)
     values = [value.alias(name) for name, value in fact_values(flagged, rules).items()]
     return flagged.select(*by, *_EVIDENCE, F.lit(1).cast("bigint").alias("n_rows"), *values)
 
 
-def _with_evidence(flagged: DataFrame) -> DataFrame:
-    """Record the file and the values of bad rows; both stay null for good ones."""
-    columns = flagged.columns
-    values = F.struct(*(quoted(name) for name in columns if name not in (SOURCE_FILE, *DEFECTS)))
-    source = F.col(SOURCE_FILE) if SOURCE_FILE in columns else F.lit(None).cast("string")
-    bad, original = is_bad(), F.to_json(values, {"ignoreNullFields": "false"})
-    return flagged.withColumns({SOURCE_FILE: F.when(bad, source), "original": F.when(bad, original)})
+def _with_evidence(delivery: DataFrame, rules: Rules) -> DataFrame:
+    """Flag the rows, and keep the file only for bad ones, so that good ones of all files aggregate together."""
+    return _flag(delivery, rules).withColumn(SOURCE_FILE, F.when(is_bad(), _source(delivery)))
+
+
+def _source(delivery: DataFrame) -> Column:
+    return F.col(SOURCE_FILE) if SOURCE_FILE in delivery.columns else F.lit(None).cast("string")

@@ -14,9 +14,14 @@ from benefitmart.operators.headers import resolve_aliases
 def repair_payments(payments: DataFrame) -> DataFrame:
     """Rewrite months, codes and amounts that are text in a local format. Good values stay as they are."""
     payments = resolve_aliases(payments)
+    return payments.withColumns(repaired_values(payments))
+
+
+def repaired_values(payments: DataFrame) -> dict[str, Column]:
+    """The repaired month, code and amount of payments with canonical headers, as far as these are text."""
     repairs = {MONTH: _plain_month, CODE: _plain_code, AMOUNT: _plain_amount}
     types = dict(payments.dtypes)
-    return payments.withColumns({name: plain(name) for name, plain in repairs.items() if types[name] == "string"})
+    return {name: plain(name) for name, plain in repairs.items() if types[name] == "string"}
 
 
 def _plain_month(text: str) -> Column:

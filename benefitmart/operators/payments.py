@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benefitmart.columns import AMOUNT, BENEFICIARY, CODE, FILE_ID, FIRST_NAME, FULL_NAME, MICROS, MONTH, PLACE, STATE
-from benefitmart.functions.codes import is_malformed_code, municipality_key
+from benefitmart.functions.codes import is_malformed_code, key_of_good_code
 from benefitmart.functions.money import from_micros, is_malformed_amount, to_micros
 from benefitmart.functions.months import is_period
 from benefitmart.functions.names import first_token
@@ -43,7 +43,7 @@ def canonical_values() -> dict[str, Column]:
         MONTH: F.col(MONTH).try_cast("int"),
         STATE: F.col(STATE).cast("string"),
         PLACE: F.col(PLACE).cast("string"),
-        CODE: municipality_key(CODE),
+        CODE: key_of_good_code(CODE),
         FIRST_NAME: first_token(FULL_NAME),
         BENEFICIARY: F.col(BENEFICIARY).cast("string"),
         MICROS: to_micros(AMOUNT),

@@ -17,7 +17,7 @@ from benefitmart.columns import (
     STATE,
     UPLIFTED,
 )
-from benefitmart.functions.codes import is_malformed_code, municipality_key
+from benefitmart.functions.codes import is_malformed_code, key_of_good_code
 from benefitmart.functions.money import apply_uplift, is_malformed_amount, to_amount, to_money
 from benefitmart.functions.months import is_period, period_to_date
 from benefitmart.operators.headers import resolve_aliases
@@ -32,14 +32,19 @@ MINIMAL = "minimal"
 def flag_slices(slices: DataFrame) -> DataFrame:
     """Add the same defect columns as for payments. Values stay as they were sent.
 
-    A total that has the table's own type, as in exported slices, is well formed however large the sum has become.
+    A count that is not a whole number is a bad amount, and a date that cannot be read a bad month. A total that has
+    the table's own type, as in exported slices, is well formed however large the sum has become.
     """
     slices = resolve_aliases(slices)
-    bad_amount = F.lit(False)
+    count = F.col(HEADCOUNT)
+    bad_amount = count.isNotNull() & ~(count.try_cast("bigint") == count.try_cast("double")).eqNullSafe(True)
+    bad_month = ~is_period(MONTH)
+    if DATE in slices.columns:
+        bad_month |= F.col(DATE).isNotNull() & _date().isNull()
     for name, kind in slices.dtypes:
         if name in (PAID, UPLIFTED) and kind != MONEY_TYPE:
             bad_amount |= is_malformed_amount(name)
-    defects = (~is_period(MONTH), is_malformed_code(*_code_columns(slices)), bad_amount)
+    defects = (bad_month, is_malformed_code(*_code_columns(slices)), bad_amount)
     return slices.withColumns(dict(zip(DEFECTS, defects, strict=True)))
 
 
@@ -59,12 +64,12 @@ def fact_values(slices: DataFrame, rules: Rules = DEFAULT_RULES) -> dict[str, Co
         return F.when(F.col(LAYOUT) == MINIMAL, derived).otherwise(supplied) if LAYOUT in present else supplied
 
     return {
-        DATE: optional(DATE, F.col(DATE).cast("date"), period_to_date(MONTH)),
+        DATE: optional(DATE, _date(), period_to_date(MONTH)),
         GENDER: F.col(GENDER).cast("string"),
         MONTH: month,
         PLACE: F.col(PLACE).cast("string"),
-        CODE: municipality_key(*_code_columns(slices)),
-        HEADCOUNT: F.col(HEADCOUNT).cast("bigint"),
+        CODE: key_of_good_code(*_code_columns(slices)),
+        HEADCOUNT: F.col(HEADCOUNT).try_cast("bigint"),
         STATE: F.col(STATE).cast("string"),
         PAID: paid,
         UPLIFTED: optional(UPLIFTED, to_money(to_amount(UPLIFTED)), apply_uplift(paid, month, rules)),
@@ -77,5 +82,9 @@ def conform_reduced(slices: DataFrame, *extra: str, rules: Rules = DEFAULT_RULES
     return good.withColumns(fact_values(good, rules)).select(*extra, *FACT_COLUMNS)
 
 
+def _date() -> Column:
+    return F.col(DATE).cast("string").try_cast("date")
+
+
 def _code_columns(slices: DataFrame) -> list[str]:
     return [name for name in (CODE, CODE_SYNONYM) if name in slices.columns]

@@ -4,13 +4,16 @@ import json
 from datetime import date
 from decimal import Decimal
 
+import pyarrow as pa
+
+from benefitmart import Rules
 from benefitmart.columns import AMOUNT, CODE, DATE, FACT_SCHEMA, GENDER, HEADCOUNT, MONTH, PAID, PLACE, STATE, UPLIFTED
 from benefitmart.operators.batches import accepted, rejected, route_by_layout
 from benefitmart.operators.facts import aggregate_monthly, control_totals, preview, sort_slice
 from benefitmart.operators.local_formats import repair_payments
-from benefitmart.operators.payments import project_raw
+from benefitmart.operators.payments import DEFECTS, project_raw
 from benefitmart.operators.slices import conform_reduced
-from tests.samples import FACT, PAYMENTS, RESENT, SLICES, rows_of
+from tests.samples import FACT, PAYMENTS, RESENT, SLICES, Shape, rows_of
 
 BETA = {"month": 202608, "state": "BA", "place": "BETA", "code": "3849"}
 EDGE_PAYMENTS = [
@@ -60,14 +63,31 @@ def test_typed_and_text_extracts_aggregate_together_while_slices_stay_apart(spar
 
 def test_bad_rows_keep_their_values_their_defects_and_their_number(spark):
     # The corrupted values are made up for the test.
-    batch = route_by_layout([RESENT.frame(spark, {}, {"amount": "600,00"}, *[{"month": None, "code": "x"}] * 2)])
-    bad = sorted(rejected(batch).collect(), key=lambda row: row.n_rows)
-    assert [(row.n_rows, row.bad_month, row.bad_code, row.bad_amount) for row in bad] == [
-        (1, False, False, True),
-        (2, True, True, False),
-    ]
-    assert json.loads(bad[0].original)[AMOUNT] == "600,00"
-    assert rows_of(accepted(batch), PAID) == [(600,)]
+    deliveries = [RESENT.frame(spark, {}, {"amount": "600,00"}, *[{"month": None, "code": "x"}] * 2)]
+    bad = rows_of(rejected(deliveries), *DEFECTS, "original")
+    assert [row[:3] for row in bad] == [(False, False, True), (True, True, False), (True, True, False)]
+    assert json.loads(bad[0][3])[AMOUNT] == "600,00"
+    assert rows_of(accepted(route_by_layout(deliveries)), PAID) == [(600,)]
+
+
+def test_an_extract_of_nothing_but_bad_rows_shuffles_only_counts(spark):
+    # The decimal commas are made up for the test.
+    extract = RESENT.frame(spark, *({"id": str(number), "amount": f"{number},00"} for number in range(500)))
+    assert rows_of(route_by_layout([extract]), "n_rows") == [(500,)]
+
+
+def test_a_row_that_repair_cannot_save_is_recorded_as_it_was_sent(spark):
+    # The corrupted values are made up for the test.
+    (bad,) = rejected([RESENT.frame(spark, {"amount": "R$ 1.050,00", "code": "x"})], Rules(repair_local_formats=True)).collect()
+    assert (json.loads(bad.original)[AMOUNT], bad.bad_amount, bad.bad_code) == ("R$ 1.050,00", False, True)
+
+
+def test_an_unreadable_count_or_date_makes_a_slice_row_bad(spark):
+    # The corrupted values are made up for the test.
+    as_text = Shape(**{**SLICES.columns, "count": (HEADCOUNT, pa.string(), " 2"), "date": (DATE, pa.string(), None)})
+    deliveries = [as_text.frame(spark, {}, {"count": "1.234"}, {"date": "julho"}, {"count": None, "date": "2026-07-01"})]
+    assert rows_of(rejected(deliveries), *DEFECTS) == [(False, False, True), (True, False, False)]
+    assert rows_of(accepted(route_by_layout(deliveries)), HEADCOUNT, DATE) == [(2, None), (None, date(2026, 7, 1))]
 
 
 def test_a_slice_keeps_what_its_sender_supplied(spark):

@@ -140,3 +140,10 @@ def test_folding_agrees_with_unicode_normalisation(evaluate):
     plain = {text: "".join(filter(str.isascii, unicodedata.normalize("NFKD", text))) for text in texts}
     expected = {None: None} | {text: letters.strip(" ").upper() for text, letters in plain.items()}
     assert evaluate(names.fold, expected) == expected
+
+
+def test_labels_and_keys_need_no_cleaning_by_their_caller(spark):
+    first, second = pa.array(["x", "-5", None]), pa.array(["643", None, "0643"])
+    rows = frame(spark, name=["MARIA ", " JOSE ", None], first=first, second=second)
+    found = rows.select(names.gender_label("name"), codes.municipality_key("first", "second")).collect()
+    assert found == [("Feminino", None), ("Masculino", None), ("Masculino", 643)]
