@@ -55,11 +55,11 @@ class TableInfo:
     def check_replaceable(self, *by: str) -> None:
         """Raise :class:`TableError` if replacing one partition, or one value of ``by``, would erase other rows."""
         if not self.partition_columns:
-            raise TableError(f"{self.name} is not partitioned; copy it with create_table")
+            raise TableError(f"{self.name} is not partitioned; convert it first")
         if by and by != tuple(map(str.lower, self.partition_columns)):
             raise TableError(f"{self.name} is partitioned by {list(self.partition_columns)}, not by {list(by)}")
         if not self.dynamic:
-            raise TableError(f"{self.name} lacks the option partitionOverwriteMode=dynamic; copy it with create_table")
+            raise TableError(f"{self.name} lacks the option partitionOverwriteMode=dynamic; convert it first")
 
 
 def run_ddl(spark: SparkSession, statement: str, table: str, **values) -> DataFrame:
@@ -88,6 +88,30 @@ def known_partitions(spark: SparkSession, table: str) -> set[str | None]:
     return {partition_text(name) for (name,) in run_ddl(spark, "SHOW PARTITIONS :table", table).collect()}
 
 
+def partition_folders(spark: SparkSession, info: TableInfo, values: Iterable[str | None]) -> dict[str | None, str]:
+    """The folder that each of these known partitions is read from."""
+    column = info.partition_column
+
+    def folder(value: str | None) -> str:
+        text = _NULL_PARTITION if value is None else value
+        if not info.atomic:
+            return storage.join(info.location, f"{column}={text}")
+        statement = f"DESCRIBE TABLE EXTENDED :table PARTITION ({quoted(column)} = :value) AS JSON"
+        return unquote(json.loads(run_ddl(spark, statement, info.name, value=text).collect()[0][0])["location"])
+
+    return {value: folder(value) for value in values}
+
+
+def has_metastore(spark: SparkSession) -> bool:
+    """Whether the session's catalog outlives it."""
+    return spark.conf.get("spark.sql.catalogImplementation") != "in-memory"
+
+
+def declare_fact_table(spark: SparkSession, table: str, schema: StructType) -> None:
+    """:func:`declare_table` for a load. The table is safe to read during writes wherever a metastore allows that."""
+    declare_table(spark, table, schema, atomic=has_metastore(spark))
+
+
 def declare_table(
     spark: SparkSession,
     table: str,

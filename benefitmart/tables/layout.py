@@ -1,30 +1,32 @@
 """Keep a table in few, well-clustered files. Nothing here changes a row.
 
-A small note in the table's folder holds a digest of the file names of each month that was written clustered.
-Maintenance skips the months that still have those files without opening them, so its cost follows what changed,
+A small note in the table's folder holds a digest of the number and size of the files of each month that was written
+clustered. Maintenance skips the months that still match it without opening them, so its cost follows what changed,
 not the table's age. Losing the note costs one needless rewrite and nothing else.
 """
 
 import hashlib
 import logging
-from collections import defaultdict
 from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from itertools import accumulate
 from math import ceil
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from benefitmart import storage
 from benefitmart.columns import CODE, GENDER, MONTH
-from benefitmart.functions.months import in_periods
 from benefitmart.operators.headers import quoted
-from benefitmart.tables.catalog import TableInfo, partition_text, scan_table
+from benefitmart.sources.footers import read_footers, value_range
+from benefitmart.tables.catalog import TableInfo, known_partitions, partition_folders, partition_text, scan_table
 from benefitmart.tables.recovery import safety_copy
 from benefitmart.tables.writes import open_for_writing, overwrite_partitions
-from benefitmart.tables.zorder import Z_VALUE, with_z_value
-from benefitmart.workspace import materialize
+from benefitmart.tables.zorder import Z_POSITION, Z_VALUE, uniform_draw, with_z_value
 
 log = logging.getLogger(__name__)
 
@@ -41,16 +43,16 @@ class Layout:
     Attributes:
         keys: The Z-order columns. Gender leads, because with two values it has only the one bit to split on.
         rows_per_file: The target file size; the default is about 100 MB of fact rows.
-        min_files: Spread even a small month over about this many files.
+        min_files: Cluster even a small month into this many files, so that a filter on either key skips some.
     """
 
     keys: tuple[str, ...] = (GENDER, CODE)
     rows_per_file: int = 8_000_000
-    min_files: int = 1
+    min_files: int = 4
 
     def files_for(self, n_rows: int) -> int:
-        """The number of files for a month of that many rows."""
-        return max(self.min_files, ceil(n_rows / self.rows_per_file))
+        """The fewest files that hold a month of that many rows."""
+        return ceil(n_rows / self.rows_per_file)
 
 
 DEFAULT_LAYOUT = Layout()
@@ -79,14 +81,14 @@ def compact_table(
 ) -> CompactionReport:
     """Rewrite the months that have more files than their rows need. A second run finds none."""
     info = open_for_writing(spark, table, MONTH)
-    files = files_by_period(spark, table, periods)
-    split = [period for period in _unclustered(spark, info, files, layout) if len(files[period]) > layout.min_files]
+    extents = _extents(spark, info, periods)
+    split = [period for period in _unclustered(spark, info, extents, layout) if extents[period][0] > 1]
     needed = {period: layout.files_for(n_rows) for period, n_rows in _row_counts(spark, table, split).items()}
-    wanted = {period: n_files for period, n_files in needed.items() if n_files < len(files[period])}
+    wanted = {period: n_files for period, n_files in needed.items() if n_files < extents[period][0]}
     if wanted:
         with safety_copy(scan_table(spark, table, wanted), info) as rows:
-            overwrite_partitions(_in_files(rows, wanted), info)
-    before, after = (sum(map(len, listing.values())) for listing in (files, files_by_period(spark, table, periods)))
+            overwrite_partitions(_in_files(rows, wanted, uniform_draw()), info)
+    before, after = (sum(n for n, _ in found.values()) for found in (extents, _extents(spark, info, periods)))
     log.info("Compacted %s from %d to %d files", table, before, after)
     return CompactionReport(list(wanted), before, after)
 
@@ -94,10 +96,10 @@ def compact_table(
 def zorder_table(
     spark: SparkSession, table: str, periods: Periods = None, layout: Layout = DEFAULT_LAYOUT
 ) -> ClusteringReport:
-    """:func:`optimize_table`, with a written record of the key ranges of each file before and after."""
-    before = materialize(file_ranges(spark, table, periods, layout))
+    """:func:`optimize_table`, with the key ranges of each file before and after."""
+    before = file_ranges(spark, table, periods, layout)
     rewritten = optimize_table(spark, table, periods, layout)
-    return ClusteringReport(rewritten, before, materialize(file_ranges(spark, table, periods, layout)))
+    return ClusteringReport(rewritten, before, file_ranges(spark, table, periods, layout))
 
 
 def optimize_table(
@@ -105,7 +107,7 @@ def optimize_table(
 ) -> list[int | None]:
     """Compact and Z-order, in one rewrite, the months that are not clustered yet. Returns them."""
     info = open_for_writing(spark, table, MONTH)
-    pending = _row_counts(spark, table, _unclustered(spark, info, files_by_period(spark, table, periods), layout))
+    pending = _row_counts(spark, table, _unclustered(spark, info, _extents(spark, info, periods), layout))
     if pending:
         with safety_copy(scan_table(spark, table, pending), info) as rows:
             write_clustered(rows, info, pending, layout)
@@ -114,41 +116,48 @@ def optimize_table(
 
 
 def file_ranges(spark: SparkSession, table: str, periods: Periods = None, layout: Layout = DEFAULT_LAYOUT) -> DataFrame:
-    """One row per file with its month, its row count and the range of each key: what readers skip by."""
-    bounds = [bound(key).alias(f"{bound.__name__}_{key}") for key in layout.keys for bound in (F.min, F.max)]
-    rows = scan_table(spark, table, periods)
-    return rows.groupBy(MONTH, "_metadata.file_name").agg(F.count("*").alias("n_rows"), *bounds)
-
+    """One row per file with its month, its row count and the range of each key: what readers skip by.
 
-def files_by_period(spark: SparkSession, table: str, periods: Periods = None) -> dict[int | None, list[str]]:
-    """The sorted file names of each month, from the listing alone."""
-    files = defaultdict(list)
-    for uri in sorted(scan_table(spark, table, periods).inputFiles()):
-        *_, folder, name = uri.split("/")
-        month = partition_text(folder)
-        files[None if month is None else int(month)].append(name)
-    return {period: names for period, names in files.items() if periods is None or period in periods}
+    All of it comes from the files' footers; no row is read.
+    """
+    rows = scan_table(spark, table, periods)
+    paths = sorted(map(unquote, rows.inputFiles()))
+    paths = [path for path in paths if periods is None or _period_of(partition_text(path.split("/")[-2])) in periods]
+    columns = {MONTH: "bigint", "file_name": "string", "n_rows": "bigint"}
+    columns |= {f"{bound}_{key}": kind for key, kind in rows.select(*layout.keys).dtypes for bound in ("min", "max")}
+    ranges = []
+    for path, footer in zip(paths, read_footers(spark, paths), strict=True):
+        *_, folder, name = path.split("/")
+        bounds = [bound for key in layout.keys for bound in value_range(footer, key)]
+        ranges.append(dict(zip(columns, [_period_of(partition_text(folder)), name, footer.num_rows, *bounds])))
+    schema = StructType.fromDDL(", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items()))
+    return spark.createDataFrame(pa.Table.from_pylist(ranges, to_arrow_schema(schema)), schema)
 
 
 def write_clustered(rows: DataFrame, info: TableInfo, counts: Mapping[int | None, int], layout: Layout) -> None:
-    """Replace months with ``rows`` in Z-order. ``counts`` tells how many rows each month gets."""
-    files = {period: layout.files_for(n_rows) for period, n_rows in counts.items()}
-    order = [Z_VALUE, *layout.keys]
-    keyed = with_z_value(rows, layout.keys, sum(counts.values()))
-    if large := [period for period, n_files in files.items() if n_files > 1]:
-        # A small month has one position and so stays whole. The input split breaks up a key with very many rows.
-        position = F.when(in_periods(MONTH, large), F.struct(*order, F.spark_partition_id()))
-        keyed = keyed.withColumn("_position", position).repartitionByRange(sum(files.values()), MONTH, "_position")
-    else:
-        keyed = keyed.repartition(len(files), MONTH)
-    overwrite_partitions(keyed.sortWithinPartitions(MONTH, *order).select(*map(quoted, rows.columns)), info)
+    """Replace months with written ``rows`` in Z-order. ``counts`` tells how many rows each month gets."""
+    files = {period: max(layout.files_for(n_rows), min(layout.min_files, n_rows)) for period, n_rows in counts.items()}
+    placed = _in_files(with_z_value(rows, layout.keys, sum(counts.values())), files, F.col(Z_POSITION))
+    ordered = placed.sortWithinPartitions(MONTH, Z_VALUE, *layout.keys)
+    overwrite_partitions(ordered.select(*map(quoted, rows.columns)), info)
     _note_clustered(rows.sparkSession, info, counts, layout)
 
 
+def _extents(spark: SparkSession, info: TableInfo, periods: Periods) -> dict[int | None, tuple[int, int]]:
+    """The number of files and bytes of each month."""
+    known = [text for text in known_partitions(spark, info.name) if periods is None or _period_of(text) in periods]
+    folders = partition_folders(spark, info, known)
+    return {_period_of(text): storage.extent(spark, folder) for text, folder in folders.items()}
+
+
+def _period_of(text: str | None) -> int | None:
+    return None if text is None else int(text)
+
+
 def _note_clustered(spark: SparkSession, info: TableInfo, periods: Periods, layout: Layout) -> None:
     digests = _read_note(spark, info)
-    for period, names in files_by_period(spark, info.name, periods).items():
-        digests[str(period)] = _digest(names, layout)
+    for period, extent in _extents(spark, info, periods).items():
+        digests[str(period)] = _digest(extent, layout)
     text = "".join(f"{period} {digest}\n" for period, digest in sorted(digests.items()))
     storage.write_bytes(spark, storage.join(info.location, _NOTE), text.encode())
 
@@ -159,15 +168,15 @@ def _read_note(spark: SparkSession, info: TableInfo) -> dict[str, str]:
     return dict(zip(words[::2], words[1::2], strict=False))
 
 
-def _digest(names: list[str], layout: Layout) -> str:
-    return hashlib.blake2b(repr((names, layout)).encode(), digest_size=8).hexdigest()
+def _digest(extent: tuple[int, int], layout: Layout) -> str:
+    return hashlib.blake2b(repr((extent, layout)).encode(), digest_size=8).hexdigest()
 
 
 def _unclustered(
-    spark: SparkSession, info: TableInfo, files: Mapping[int | None, list[str]], layout: Layout
+    spark: SparkSession, info: TableInfo, extents: Mapping[int | None, tuple[int, int]], layout: Layout
 ) -> list[int | None]:
     digests = _read_note(spark, info)
-    return [period for period, names in files.items() if digests.get(str(period)) != _digest(names, layout)]
+    return [period for period, extent in extents.items() if digests.get(str(period)) != _digest(extent, layout)]
 
 
 def _row_counts(spark: SparkSession, table: str, periods: list[int | None]) -> dict[int | None, int]:
@@ -176,12 +185,10 @@ def _row_counts(spark: SparkSession, table: str, periods: list[int | None]) -> d
     return dict(scan_table(spark, table, periods).groupBy(F.col(MONTH).cast("bigint")).count().collect())
 
 
-def _in_files(stored: DataFrame, files: Mapping[int | None, int]) -> DataFrame:
-    """Deal each month's rows out to as many tasks of its own as it should have files."""
+def _in_files(rows: DataFrame, files: Mapping[int | None, int], position: Column) -> DataFrame:
+    """Deal each month's rows out to as many tasks of its own as it should have files, by a position from 0 to 1."""
     names = F.lit([str(period) for period in files])
-    entry = F.array_position(names, F.coalesce(F.col(MONTH).cast("string"), F.lit(str(None)))).cast("int")
+    entry = F.array_position(names, F.coalesce(F.col(MONTH).cast("bigint").cast("string"), F.lit(str(None)))).cast("int")
     first_task = F.element_at(F.lit([0, *accumulate(files.values())]), entry)
-    n_tasks = F.element_at(F.lit(list(files.values())), entry)
-    # A row's place in its file is unique, so even identical rows spread evenly.
-    task = first_task + F.pmod(F.hash("_metadata.file_name", "_metadata.row_index"), n_tasks)
-    return stored.withColumn("_task", task).repartitionById(sum(files.values()), "_task").drop("_task")
+    task = first_task + (position * F.element_at(F.lit(list(files.values())), entry)).cast("int")
+    return rows.withColumn("_task", task).repartitionById(sum(files.values()), "_task").drop("_task")

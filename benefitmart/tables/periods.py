@@ -12,7 +12,7 @@ from benefitmart.errors import InvalidPeriodError
 from benefitmart.functions.months import to_period
 from benefitmart.functions.numbers import sum_or_zero
 from benefitmart.operators.headers import quoted
-from benefitmart.tables.catalog import declare_table, run_ddl, scan_table
+from benefitmart.tables.catalog import declare_fact_table, run_ddl, scan_table
 from benefitmart.tables.layout import DEFAULT_LAYOUT, Layout, write_clustered
 from benefitmart.tables.swap import new_version, repoint
 from benefitmart.tables.writes import fit_to_table, open_for_writing
@@ -42,7 +42,7 @@ def replace_from_files(fact: DataFrame, table: str, layout: Layout = DEFAULT_LAY
     counts = dict(fact.groupBy(to_period(MONTH)).agg(F.count("*")).collect())
     if None in counts:
         raise InvalidPeriodError(f"{counts[None]} rows for {table} have no valid {MONTH}")
-    declare_table(spark, table, fact.schema)
+    declare_fact_table(spark, table, fact.schema)
     info = open_for_writing(spark, table, MONTH)
     if counts:
         log.info("Replacing the months %s of %s", sorted(counts), table)
@@ -58,7 +58,6 @@ def partial_periods(fact: DataFrame, table: str, min_share: Decimal) -> list[int
     spark = fact.sparkSession
     if not min_share or not spark.catalog.tableExists(table):
         return []
-    open_for_writing(spark, table, MONTH)
 
     def payments(rows: DataFrame) -> dict[int, int]:
         return dict(rows.groupBy(to_period(MONTH)).agg(sum_or_zero(HEADCOUNT)).collect())

@@ -4,10 +4,14 @@ Spark's own overwrite deletes a partition's folder before it moves the new one i
 the month empty, and one that started earlier fails on missing files. An *atomic* table never changes a file:
 new rows go to a fresh folder, and when that is complete, one catalog update per month points at it. A query
 resolves the folders once, when it is planned, so it sees each month entirely old or entirely new.
+
+A process removes the versions that it has itself written and superseded, once no query can still be reading them. So
+a stream that runs for months keeps an hour's versions. Those of earlier runs are only listed, for their operator.
 """
 
+import time
+from collections import defaultdict, deque
 from collections.abc import Mapping
-from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,22 +23,32 @@ from benefitmart.tables.catalog import (
     TableInfo,
     describe_table,
     known_partitions,
+    partition_folders,
     partition_text,
     run_ddl,
-    scan_table,
 )
 
+# How long a superseded version stays readable. It must exceed the longest query on the table.
+RETENTION_SETTING = "spark.benefitmart.versionRetentionSeconds"
+_DEFAULT_RETENTION = "3600"
+
+# By table location: the folders of this process that are in use, and those superseded, with the time of that.
+_in_use: dict[str, dict[str | None, str]] = defaultdict(dict)
+_superseded: dict[str, deque[tuple[float, str]]] = defaultdict(deque)
+
 
 def swap_partitions(rows: DataFrame, info: TableInfo) -> None:
     """Write ``rows`` as a new version, and point each of their partitions at it."""
     spark, version = rows.sparkSession, new_version(info)
     rows.write.option("compression", COMPRESSION).partitionBy(info.partition_column).parquet(version)
-    repoint(spark, info, {partition_text(folder): folder for folder in _partition_folders(spark, version)})
+    folders = {partition_text(folder): folder for folder in _folders_of_version(spark, version)}
+    repoint(spark, info, folders)
+    _expire_own_versions(spark, info, folders)
 
 
 def new_version(info: TableInfo) -> str:
     """An unused folder inside the table's own, which listings of the table do not show."""
-    return storage.join(info.location, VERSIONS_FOLDER, storage.unique_name("version"))
+    return storage.own_folder(storage.join(info.location, VERSIONS_FOLDER), "version")
 
 
 def repoint(spark: SparkSession, info: TableInfo, folders: Mapping[str | None, str]) -> None:
@@ -59,15 +73,30 @@ def superseded_folders(spark: SparkSession, table: str) -> list[str]:
     They are left in place for queries that are still running. Expire them once they have been superseded for
     longer than the longest query, at a time when nothing writes to the table.
     """
-    versions = storage.join(describe_table(spark, table).location, VERSIONS_FOLDER)
-    current = {tuple(unquote(file).split("/")[-3:-1]) for file in scan_table(spark, table).inputFiles()}
+    info = describe_table(spark, table)
+    versions = storage.join(info.location, VERSIONS_FOLDER)
+    in_use = partition_folders(spark, info, known_partitions(spark, table)).values()
+    current = {tuple(folder.split("/")[-2:]) for folder in in_use}
     return [
         folder
         for version in storage.children(spark, versions)
-        for folder in _partition_folders(spark, storage.join(versions, version))
+        for folder in _folders_of_version(spark, storage.join(versions, version))
         if tuple(folder.split("/")[-2:]) not in current
     ]
 
 
-def _partition_folders(spark: SparkSession, version: str) -> list[str]:
+def _expire_own_versions(spark: SparkSession, info: TableInfo, written: Mapping[str | None, str]) -> None:
+    in_use, superseded, now = _in_use[info.location], _superseded[info.location], time.monotonic()
+    superseded.extend((now, in_use[value]) for value in written if value in in_use)
+    in_use |= written
+    retention = float(spark.conf.get(RETENTION_SETTING, _DEFAULT_RETENTION))
+    while superseded and now - superseded[0][0] >= retention:
+        version, _, partition = superseded.popleft()[1].rpartition("/")
+        if storage.exists(spark, version):
+            storage.remove_own(spark, version, partition)
+            if not _folders_of_version(spark, version):
+                storage.remove_own(spark, version)
+
+
+def _folders_of_version(spark: SparkSession, version: str) -> list[str]:
     return [storage.join(version, name) for name in storage.children(spark, version) if "=" in name]

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from benefitmart import workspace
 from benefitmart.columns import CODE, GENDER, MONTH
+from benefitmart.sources.datasets import Datasets
 from benefitmart.tables.catalog import attach_table, declare_table, scan_table
-from benefitmart.tables.layout import Layout, compact_table, file_ranges, files_by_period, optimize_table, zorder_table
+from benefitmart.tables.layout import Layout, compact_table, file_ranges, optimize_table, zorder_table
 from benefitmart.tables.periods import replace_periods
 from benefitmart.tables.writes import append_evolving
 from tests.samples import FACT, files_of, rows_of
@@ -21,6 +22,21 @@ def scatter(rows, table, n_files):
     rows.select(*spark.table(table).columns).coalesce(1).repartition(n_files).write.insertInto(table)
 
 
+def files_by_period(spark, table):
+    names = F.sort_array(F.collect_set("_metadata.file_name"))
+    return dict(scan_table(spark, table).groupBy(MONTH).agg(names).collect())
+
+
+def test_the_default_layout_narrows_both_keys_and_gives_each_file_a_task_of_its_own(spark, datasets, table):
+    scatter(Datasets(spark, datasets["sf0.01"]).fact(), table, 4)
+    report = zorder_table(spark, table)
+    spans = F.avg(F.col(f"max_{CODE}") - F.col(f"min_{CODE}")), F.avg(F.expr(f"int(min_{GENDER} < max_{GENDER})"))
+    before, after = (ranges.agg(*spans).first() for ranges in (report.ranges_before, report.ranges_after))
+    assert all(narrowed < 0.85 * wide for narrowed, wide in zip(after, before, strict=True))
+    tasks = [name.split("-")[1] for names in files_by_period(spark, table).values() for name in names]
+    assert len(tasks) == len(set(tasks))
+
+
 def test_compaction_gives_each_month_the_files_that_its_rows_need(spark, table):
     scatter(FACT.frame(spark, *[{}] * 250, *[{"month": None}] * 30, {"month": 202613}), table, 6)
     rows, single = rows_of(scan_table(spark, table)), files_by_period(spark, table)[202613]
@@ -65,7 +81,7 @@ def test_rows_reach_their_file_in_clustered_order(spark, table, atomic):
     keys = [(gender, code) for gender in ("Feminino", "Masculino") for code in range(20)]
     fact = FACT.frame(spark, *({"gender": gender, "code": code} for gender, code in keys[::-2] + keys[::2]))
     declare_table(spark, table, fact.schema, atomic=atomic)
-    replace_periods(fact, table)
+    replace_periods(fact, table, Layout(min_files=1))
     (file,) = files_of(scan_table(spark, table))
     assert [tuple(row.values()) for row in pq.ParquetFile(file).read([GENDER, CODE]).to_pylist()] == keys
 

@@ -11,11 +11,12 @@ from pyspark.sql import functions as F
 from benefitmart import workspace
 from benefitmart.columns import CODE, GENDER, HEADCOUNT, MONTH, STATE, UPLIFTED
 from benefitmart.errors import InvalidPeriodError, TableError
+from benefitmart.session import configured
 from benefitmart.tables.catalog import attach_table, read_fact, scan_table
 from benefitmart.tables.merge import merge_rows, restate_uplift
 from benefitmart.tables.periods import delete_periods, replace_periods
 from benefitmart.tables.quarantine import split_payments
-from benefitmart.tables.swap import superseded_folders
+from benefitmart.tables.swap import RETENTION_SETTING, superseded_folders
 from benefitmart.tables.writes import append_evolving, create_table, open_for_writing, rewrite_partitions
 from tests.samples import FACT, RESENT, files_of, local_path, rows_of
 
@@ -163,6 +164,17 @@ def test_an_atomic_table_keeps_the_files_of_running_readers(spark, table):
     assert set(map(local_path, superseded_folders(spark, table))) == {file.parent for file in in_use}
 
 
+def test_a_process_expires_the_versions_that_it_wrote_and_no_others(spark, table):
+    create_table(FACT.frame(spark, *STORED), table, atomic=True)
+    (old,) = files_of(scan_table(spark, table, [202607]))
+    foreign = Path(FACT.write(old.parents[2] / f"version_of_another_run/{MONTH}=202607/part-0.parquet", {}))
+    with configured(spark, {RETENTION_SETTING: "0"}):
+        for count in (7, 8):
+            replace_periods(FACT.frame(spark, {"count": count}), table)
+    assert list(map(local_path, superseded_folders(spark, table))) == [foreign.parent]
+    assert rows_of(scan_table(spark, table), MONTH, HEADCOUNT) == [(202606, 1), (202606, 1), (202607, 8), (None, 1)]
+
+
 def test_readers_of_an_atomic_table_see_each_month_old_or_new(spark, table):
     periods = [202606, 202607, 202608]
 
