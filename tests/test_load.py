@@ -8,8 +8,9 @@ from benefitmart import Rules, storage, workspace
 from benefitmart.columns import HEADCOUNT, MONTH, PAID
 from benefitmart.errors import HeaderError, NoDeliveriesError
 from benefitmart.plans.load import close_month, load_deliveries, load_incremental
+from benefitmart.plans.preview import preview_load
 from benefitmart.plans.strict import load_all_or_nothing
-from benefitmart.tables import swap
+from benefitmart.tables import catalog, swap
 from benefitmart.tables.catalog import attach_table, read_fact, scan_table
 from benefitmart.tables.layout import optimize_table
 from benefitmart.tables.writes import create_table
@@ -26,7 +27,7 @@ def test_a_first_load_creates_the_table_and_a_second_changes_nothing(spark, tabl
         report = load_incremental(spark, str(tmp_path), table)
         assert report.totals.collect() == [(202607, 1, 2, 650), (202606, 1, 1, 600)]
         assert report.files == {"raw/july.parquet": "selected", "raw/deep/more.parquet": "selected"}
-        assert rows_of(spark.read.parquet(report.quarantine), "bad_month", "n_rows") == [(True, 1)]
+        assert rows_of(spark.read.parquet(report.quarantine), "bad_month") == [(True,)]
     assert storage.children(spark, workspace.shared_folder(spark)) == scratch
 
 
@@ -54,6 +55,43 @@ def test_a_load_of_chosen_months_ignores_the_rows_of_others(spark, table, tmp_pa
     assert files_of(scan_table(spark, table, [202606])) == june
 
 
+def test_a_load_of_chosen_months_repairs_first_and_quarantines_unreadable_months(spark, table, tmp_path):
+    # The locally formatted months are made up for the test.
+    RESENT.write(tmp_path / "_novos/text.parquet", {}, {"month": "07/2026"}, {"month": "06/2026"}, {"month": "julho"})
+    report = load_incremental(spark, str(tmp_path), table, periods=[202607], rules=Rules(repair_local_formats=True))
+    assert report.totals.collect() == [(202607, 1, 2, 1200)]
+    assert rows_of(spark.read.parquet(report.quarantine), "bad_month") == [(True,)]
+
+
+@pytest.mark.parametrize("lasting", [False, True])
+def test_a_new_table_is_atomic_wherever_there_is_a_metastore(spark, table, tmp_path, monkeypatch, lasting):
+    monkeypatch.setattr(catalog, "has_metastore", lambda _: lasting)
+    PAYMENTS.write(tmp_path / "july.parquet", {})
+    assert load_incremental(spark, str(tmp_path), table).totals.collect() == [(202607, 1, 1, 600)]
+    assert catalog.describe_table(spark, table).atomic == lasting
+
+
+def test_a_preview_shows_the_load_and_changes_nothing(spark, table, tmp_path):
+    SLICE_FILE.write(tmp_path / "a_redz.parquet", {}, {"month": 202608}, {"code": "x"})
+    RESENT.write(tmp_path / "redz/b.parquet", {}, headers=[name.upper() for name in RESENT.schema.names])
+    PAYMENTS.write(tmp_path / "raw.parquet", {})
+    landed = set(tmp_path.rglob("*"))
+    assert preview_load(spark, str(tmp_path), table).added == [202607, 202608]
+    assert not spark.catalog.tableExists(table)
+
+    create_table(FACT.frame(spark, {}, {}, {"month": 202606}), table)
+    stored = files_of(scan_table(spark, table))
+    found = preview_load(spark, str(tmp_path), table)
+    assert (found.replaced, found.added, found.files["raw.parquet"]) == ([202607], [202608], "hidden")
+    headers = [(own.layout, own.spelled[-1], own.normalised[-1]) for own in found.headers.values()]
+    assert headers == [("reduced", "lote", "lote"), ("raw", "OBSERVACAO", "observacao")]
+    assert rows_of(found.sample, MONTH, "stored_rows") == [(202607, 2), (202607, 2), (202608, 0)]
+    assert (files_of(scan_table(spark, table)), set(tmp_path.rglob("*"))) == (stored, landed)
+
+    load_incremental(spark, str(tmp_path), table)
+    assert rows_of(found.batch.drop("stored_rows")) == rows_of(read_fact(spark, table).where(f"{MONTH} > 202606"))
+
+
 def test_a_load_without_usable_input_leaves_the_table_alone(spark, table, tmp_path):
     create_table(FACT.frame(spark, {}), table)
     before = files_of(scan_table(spark, table))
@@ -115,6 +153,7 @@ def test_closing_a_month_equals_loading_its_extract(spark, table, tmp_path):
     rows += [{"state": "BA", "amount": 999_999_999_999.99}] * 2
     PAYMENTS.write(tmp_path / "202607_fato.parquet", *rows)
     SLICE_FILE.write(tmp_path / "202605_fato_redz.parquet", {"month": 202605})
+    SLICE_FILE.write(tmp_path / "novos_meses/202607_fato_redz.parquet", {})
 
     report = close_month(spark, str(tmp_path), table)
     assert [path for path, verdict in report.files.items() if verdict == "selected"] == ["202607_fato_redz.parquet"]
