@@ -5,17 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from benefitmart.columns import FACT_GRAIN, FILE_ID, MONTH
+from benefitmart.errors import HeaderError
+from benefitmart.operators.batches import SOURCE_FILE, is_reduced, rejected
 from benefitmart.operators.facts import aggregate_monthly, valid_periods
 from benefitmart.operators.joins import lookup_join
-from benefitmart.operators.payments import project_raw
+from benefitmart.operators.payments import project_raw, union_all
 from benefitmart.operators.slices import conform_reduced
 from benefitmart.plans.replay import ARRIVAL_ORDER, with_arrival
 from benefitmart.rules import DEFAULT_RULES, Rules
-from benefitmart.streaming.feed import PAYMENT_SCHEMA, SLICE_SCHEMA, Feed, Lookup
-from benefitmart.tables.catalog import declare_table, scan_table
+from benefitmart.streaming.arrivals import read_arrivals
+from benefitmart.streaming.feed import Feed, Lookup
+from benefitmart.tables.catalog import declare_table, fact_schema, scan_table
 from benefitmart.tables.merge import merge_from_files
 from benefitmart.tables.writes import extend_table, fit_to_table, open_for_writing, rewrite_partitions
-from benefitmart.workspace import materialize, staged, temporary_folder
+from benefitmart.workspace import materialize, temporary_folder
 
 SOURCE_PART = "source_part"
 
@@ -26,35 +29,41 @@ def stream_monthly_fact(spark: SparkSession, feed: Feed, table: str, rules: Rule
     The state is one count and one unrounded sum per fact row, so batch borders never affect the rounding.
     Each batch merges the rows that it changed. An absent table is created as an atomic one.
     """
-    fact = aggregate_monthly(project_raw(feed.read(spark, PAYMENT_SCHEMA)), rules)
-    declare_table(spark, table, fact.schema, atomic=True)
+
+    def fact_of(payments: DataFrame) -> DataFrame:
+        return aggregate_monthly(project_raw(payments), rules)
 
     def merge(changed: DataFrame, _batch_id: int) -> None:
-        # A stateful stream's own session has adaptive execution turned off, and so could not split a large month.
-        with staged(changed, reader=spark) as rows:
-            merge_from_files(rows, table, FACT_GRAIN)
+        merge_from_files(changed, table, FACT_GRAIN)
 
-    return feed.start(spark, fact.writeStream.outputMode("update").foreachBatch(merge))
+    declare_table(spark, table, fact_schema(), atomic=True)
+    return feed.follow_payments(spark, fact_of, merge, table, rules, "update")
 
 
 def stream_replace_months(
-    spark: SparkSession, feed: Feed, landing_files: Lookup, table: str, rules: Rules = DEFAULT_RULES
+    spark: SparkSession, feed: Feed, landing_files: Lookup | None, table: str, rules: Rules = DEFAULT_RULES
 ) -> StreamingQuery:
     """Let each arriving slice replace its months, unless a slice that landed later already has.
 
+    Slices are read by their own headers and types; see :func:`read_arrivals` for when each counts as having landed.
     The table records each row's delivery, time of arrival and part file. That is all the memory the job needs,
-    so the order in which it meets the files does not matter. Files that ``landing_files`` lacks are left out.
+    so the order in which it meets the files does not matter. A raw extract among the slices stops the job.
     """
-    arriving = feed.read(spark, SLICE_SCHEMA).withColumn(SOURCE_PART, F.col("_metadata.file_path"))
-    slices = conform_reduced(arriving, FILE_ID, SOURCE_PART, rules=rules)
-    schema = with_arrival(slices, landing_files()).schema
+    schema = fact_schema().add(FILE_ID, "long").add(SOURCE_PART, "string").add("arrived_at", "timestamp_ntz")
     declare_table(spark, table, schema, atomic=True)
     extend_table(spark, table, schema)
 
-    def load(rows: DataFrame, _batch_id: int) -> None:
-        replace_unless_newer(with_arrival(rows, landing_files()), table)
-
-    return feed.start(spark, slices.writeStream.foreachBatch(load))
+    def load(paths: list[str], batch_id: int) -> None:
+        if not paths:
+            return
+        deliveries, log = read_arrivals(spark, feed.folder, paths, landing_files)
+        if raw := [rows for rows in deliveries if not is_reduced(rows)]:
+            raise HeaderError(f"{raw[0].inputFiles()[0]} is a raw extract, not a slice")
+        feed.keep_bad_rows(rejected(deliveries, rules), batch_id)
+        slices = union_all([conform_reduced(rows, FILE_ID, SOURCE_FILE, rules=rules) for rows in deliveries])
+        replace_unless_newer(with_arrival(slices, log).withColumnRenamed(SOURCE_FILE, SOURCE_PART), table)
+
+    return feed.follow_files(spark, load, table, rules)
 
 
 def replace_unless_newer(delivered: DataFrame, table: str) -> None:

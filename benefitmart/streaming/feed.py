@@ -1,24 +1,31 @@
 """A folder in which files arrive, and how a job reads it."""
 
+import re
 from collections.abc import Callable
 from dataclasses import dataclass
 from threading import Lock
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.types import StructType
 
 from benefitmart import storage
+from benefitmart.errors import HeaderError, TableError
+from benefitmart.operators.batches import RAW_HEADERS, SOURCE_FILE, canonical_headers, rejected
+from benefitmart.operators.local_formats import repair_payments
+from benefitmart.rules import Rules
 from benefitmart.session import configured
+from benefitmart.sources.deliveries import inspect_deliveries
+from benefitmart.sources.landing import path_holds_any
+from benefitmart.tables.catalog import COMPRESSION, describe_table
+from benefitmart.workspace import temporary_folder
 
 PAYMENT_SCHEMA = """
     file_id bigint, mes_competencia int, mes_referencia int, uf string, cod_municipio_siafi string,
     nome_municipio string, cpf_favorecido string, nis_favorecido string, nome_favorecido string, valor_parcela double
 """
-SLICE_SCHEMA = """
-    file_id bigint, layout string, data date, genero string, mes_competencia int, nome_municipio string,
-    cod_municipio_siafi string, codigo_municipio_siafi string, total_beneficiarios int, uf string,
-    valor_total_pago double, valor_total_pago_novo double, lote string
-"""
 
 # Reads a table that a job looks things up in. It is called for every batch, so new entries are seen.
 Lookup = Callable[[], DataFrame]
@@ -31,6 +38,8 @@ _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 _STARTING = Lock()
+_PROGRESS_NOTE = "_stream"
+_SCHEME_AND_HOST = r"\A[^:/]+:(//[^/]*)?"
 
 
 @dataclass(frozen=True)
@@ -45,6 +54,8 @@ class Feed:
             processes what has arrived and then ends.
         state_partitions: Over how many tasks a job's state is spread; by default the session's shuffle
             partitions. Spark fixes the number at the first start, for the life of the checkpoint.
+        schema: The headers and types of payment files, as they spell them. Being declared, it lets a job start on
+            an empty folder. A file may lack the columns that the job does not use.
     """
 
     folder: str
@@ -52,14 +63,87 @@ class Feed:
     files_per_batch: int = 10_000
     interval: str | None = None
     state_partitions: int | None = None
+    schema: str = PAYMENT_SCHEMA
+
+    @property
+    def quarantine(self) -> str:
+        """The folder of the bad rows, partitioned by batch."""
+        return storage.join(self.checkpoint, "quarantine")
+
+    def follow_payments(
+        self,
+        spark: SparkSession,
+        compute: Callable[[DataFrame], DataFrame],
+        write: Callable[[DataFrame, int], None],
+        table: str,
+        rules: Rules,
+        mode: str = "append",
+        also_needs: tuple[str, ...] = (),
+    ) -> StreamingQuery:
+        """Start or resume a job that applies ``compute`` to the arriving rows and has ``write`` store each result.
+
+        A query has one sink, so each batch's result travels together with its bad rows and the names of its files.
+        """
+        rows = self.payments(spark, rules)
+        streams = {
+            "result": compute(repair_payments(rows) if rules.repair_local_formats else rows),
+            "bad": rejected([rows], rules),
+            "file": self._arriving(spark, rules, first_rows=True).select(SOURCE_FILE),
+        }
+        tagged = [part.select(F.lit(kind).alias("kind"), F.struct("*").alias(kind)) for kind, part in streams.items()]
+        combined = tagged[0].unionByName(tagged[1], True).unionByName(tagged[2], True)
+        declared = zip(StructType.fromDDL(self.schema).names, rows.columns)
+        needed = [header for header, name in declared if name in (*RAW_HEADERS, *also_needs)]
+
+        def handle(batch: DataFrame, batch_id: int) -> None:
+            _claim(spark, table, batch_id)
+            with temporary_folder(spark, "batch") as folder:
+                batch.write.partitionBy("kind").parquet(folder)
+                # A stateful stream's own session has adaptive execution turned off, so the caller's reads on.
+                written = spark.read.schema(batch.schema).parquet(storage.literal(folder))
+                result, bad, files = (written.where(F.col("kind") == kind).select(f"{kind}.*") for kind in streams)
+                _require_headers(spark, _paths(files), needed)
+                self.keep_bad_rows(bad, batch_id)
+                write(result, batch_id)
+
+        return self._start(spark, combined.writeStream.outputMode(mode).foreachBatch(handle))
+
+    def follow_files(
+        self, spark: SparkSession, load: Callable[[list[str], int], None], table: str, rules: Rules
+    ) -> StreamingQuery:
+        """Start or resume a job without state, in which ``load`` reads each batch's files by their own headers."""
+
+        def handle(files: DataFrame, batch_id: int) -> None:
+            _claim(spark, table, batch_id)
+            load(_paths(files), batch_id)
+
+        names = self._arriving(spark, rules, first_rows=True).select(SOURCE_FILE)
+        return self._start(spark, names.writeStream.foreachBatch(handle))
+
+    def payments(self, spark: SparkSession, rules: Rules) -> DataFrame:
+        """The stream of arriving rows under canonical headers."""
+        return canonical_headers(self._arriving(spark, rules))
 
-    def read(self, spark: SparkSession, schema: str) -> DataFrame:
-        """The arriving rows. The schema is declared, so the job can start on an empty folder."""
-        reader = spark.readStream.schema(schema).options(maxFilesPerTrigger=self.files_per_batch)
-        return reader.option("recursiveFileLookup", "true").parquet(storage.literal(self.folder))
+    def keep_bad_rows(self, bad: DataFrame, batch_id: int) -> None:
+        """Add a batch's bad rows to the quarantine, unless an earlier attempt at that batch has."""
+        spark, path = bad.sparkSession, storage.join(self.quarantine, f"batch={batch_id}")
+        if not storage.exists(spark, path):
+            with storage.temporary_folder(spark, self.quarantine, "_writing") as folder:
+                bad.write.option("compression", COMPRESSION).parquet(folder)
+                storage.move(spark, folder, path)
 
-    def start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
-        """Start a job, or resume it from the checkpoint."""
+    def _arriving(self, spark: SparkSession, rules: Rules, first_rows: bool = False) -> DataFrame:
+        """The rows of the files whose path below the folder names Parquet and holds no excluded token."""
+        # By default Spark passes over a file that is moved in with a time a week before that of the newest.
+        options = {"maxFilesPerTrigger": self.files_per_batch, "recursiveFileLookup": True, "maxFileAge": "36500d"}
+        rows = spark.readStream.schema(self.schema).options(**options).parquet(storage.literal(self.folder))
+        path = path_below(spark, self.folder, F.col("_metadata.file_path"))
+        rows = rows.where(path.rlike(r"(?i)\.parquet(/|\z)") & ~path_holds_any(path, rules.excluded_tokens))
+        if first_rows:
+            rows = rows.where(F.col("_metadata.row_index") == 0)
+        return rows.withColumn(SOURCE_FILE, F.col("_metadata.file_path"))
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = writer.option("checkpointLocation", self.checkpoint).trigger(**trigger)
         with _STARTING:
@@ -69,3 +153,31 @@ class Feed:
             # A job copies the session's settings when it starts.
             with configured(spark, settings):
                 return writer.start()
+
+
+def path_below(spark: SparkSession, folder: str, uri: Column) -> Column:
+    """The part of a file's URI that follows ``folder``, without escapes."""
+    depth = re.sub(_SCHEME_AND_HOST, "", storage.qualified(spark, folder)).rstrip("/").count("/")
+    escaped = F.regexp_replace(uri, f"{_SCHEME_AND_HOST}(/[^/]*){{{depth}}}", "")
+    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+
+
+def _paths(files: DataFrame) -> list[str]:
+    """A batch's files: no more than ``files_per_batch``."""
+    return sorted(unquote(uri) for (uri,) in files.collect())
+
+
+def _require_headers(spark: SparkSession, paths: list[str], needed: list[str]) -> None:
+    """Spark reads a column that a file lacks as null, which would lose its payments or their amounts."""
+    for delivery in inspect_deliveries(spark, paths) if paths else ():
+        present = {name.lower() for name in delivery.schema.names}
+        if missing := [header for header in needed if header.lower() not in present]:
+            raise HeaderError(f"{delivery.path} lacks the declared columns {missing}; replace it and start again")
+
+
+def _claim(spark: SparkSession, table: str, batch_id: int) -> None:
+    """Record that a batch is being written to a table, unless later ones have been."""
+    path = storage.join(describe_table(spark, table).location, _PROGRESS_NOTE)
+    if storage.read_note(spark, path).get("batch", 0) > batch_id:
+        raise TableError(f"{table} holds batches after {batch_id}, so it belongs to another checkpoint")
+    storage.write_note(spark, path, {"batch": batch_id})

@@ -1,21 +1,21 @@
 """Jobs on the stream of single payments: drop repeats, keep balances, and watch what arrives.
 
-Each logs its output to a table that is partitioned by batch, and comes with a function that reads that log.
+Each logs its output to a table, at a cost that does not grow with the batches before, and comes with a function that
+reads that log.
 """
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from benefitmart.columns import AMOUNT, BENEFICIARY, CODE, FILE_ID, INSTALMENT_KEY, MICROS, MONTH, MONTH_OWED
-from benefitmart.errors import TableError
 from benefitmart.functions.money import exact_sum, total_of, total_of_micros
 from benefitmart.functions.months import date_to_period, month_number
 from benefitmart.functions.numbers import sum_where
-from benefitmart.operators.facts import EXACT_SUM, valid_periods
+from benefitmart.operators.batches import rejected
+from benefitmart.operators.facts import EXACT_SUM
 from benefitmart.operators.joins import lookup_join
+from benefitmart.operators.local_formats import repair_payments
 from benefitmart.operators.payments import (
     blank_bad_rows,
     canonical_values,
@@ -23,41 +23,42 @@ from benefitmart.operators.payments import (
     good_payments,
     has_id,
     identified_payments,
+    union_all,
     with_decimal_amount,
 )
 from benefitmart.plans.replay import with_arrival
-from benefitmart.streaming.feed import PAYMENT_SCHEMA, Feed, Lookup
-from benefitmart.tables.catalog import declare_table, known_partitions, scan_table
-from benefitmart.tables.writes import fit_to_table, open_for_writing, overwrite_partitions
+from benefitmart.rules import DEFAULT_RULES, Rules
+from benefitmart.streaming.arrivals import read_arrivals
+from benefitmart.streaming.feed import Feed, Lookup
+from benefitmart.tables.catalog import declare_table, scan_table
+from benefitmart.tables.logs import BATCH, FoldedLog
+from benefitmart.tables.writes import open_for_writing, store_partitions
 
 LATE_AFTER_MONTHS = 2
 
-_BATCH = "batch"
 _BALANCE = ("first_month", "last_month", "n_months", "n_payments", "total_paid")
 _WEEKLY_COUNTS = ("n_rows", "n_bad", "n_late", "n_unknown_code")
 
 
-def stream_unique_payments(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
+def stream_unique_payments(spark: SparkSession, feed: Feed, table: str, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Append each good instalment to ``table`` once, however late a copy of it comes.
 
-    The table itself is the memory, and a batch reads only the months that it has payments for. State that may
-    never expire would be a second copy of the whole table, and would send all copies of an instalment to one task.
+    The instalments seen are kept in the state store, on disk, so a batch costs one lookup for each of its own rows.
     """
-    payments = with_decimal_amount(good_payments(feed.read(spark, PAYMENT_SCHEMA)).select(*INSTALMENT_KEY))
-    write = _batch_log(payments, table, MONTH)
 
-    def append_new(arrived: DataFrame, batch_id: int) -> None:
-        stored = scan_table(arrived.sparkSession, table, valid_periods(arrived))
-        write(drop_repeats(arrived, stored.where(F.col(_BATCH) < batch_id)), batch_id)
+    def append(new: DataFrame, batch_id: int) -> None:
+        store_partitions(new.withColumn(BATCH, F.lit(batch_id)), table)
 
-    return feed.start(spark, payments.writeStream.foreachBatch(append_new))
+    schema = drop_repeats(feed.payments(spark, rules)).schema.add(BATCH, "long")
+    declare_table(spark, table, schema, partition_by=[MONTH, BATCH])
+    open_for_writing(spark, table, MONTH, BATCH)
+    return feed.follow_payments(spark, drop_repeats, append, table, rules, also_needs=(MONTH_OWED,))
 
 
-def drop_repeats(instalments: DataFrame, known: DataFrame) -> DataFrame:
-    """One of each instalment that ``known`` lacks. Those without an id cannot be told apart, and all stay."""
-    key = instalments.columns
-    new = lookup_join(instalments.where(has_id()).distinct(), known.where(has_id()).select(*key), key, "left_anti")
-    return new.unionByName(instalments.where(~has_id()))
+def drop_repeats(payments: DataFrame) -> DataFrame:
+    """One of each good instalment. Those without an id cannot be told apart, and all stay."""
+    instalments = good_payments(payments).select(*INSTALMENT_KEY)
+    return with_decimal_amount(instalments.where(has_id()).dropDuplicates().union(instalments.where(~has_id())))
 
 
 def unique_payments(spark: SparkSession, table: str) -> DataFrame:
@@ -65,42 +66,48 @@ def unique_payments(spark: SparkSession, table: str) -> DataFrame:
     return scan_table(spark, table).select(MONTH, MONTH_OWED, BENEFICIARY, CODE, AMOUNT)
 
 
-def stream_balances(spark: SparkSession, feed: Feed, table: str) -> StreamingQuery:
+def stream_balances(spark: SparkSession, feed: Feed, table: str, rules: Rules = DEFAULT_RULES) -> StreamingQuery:
     """Keep each beneficiary's months and money in state, and log the records that each batch changes to ``table``.
 
     Being an aggregation, it combines a busy id's payments in every task before the shuffle.
     """
-    months = F.collect_set(MONTH)
-    balances = (
-        identified_payments(feed.read(spark, PAYMENT_SCHEMA))
-        .groupBy(BENEFICIARY)
-        .agg(
-            F.array_min(months).alias("first_month"),
-            F.array_max(months).alias("last_month"),
-            F.size(months).alias("n_months"),
-            F.count("*").alias("n_payments"),
-            total_of_micros(MICROS).alias("total_paid"),
-        )
-    )
-    return feed.start(spark, balances.writeStream.outputMode("update").foreachBatch(_batch_log(balances, table)))
+    log = FoldedLog(spark, table, _latest_balances)
+    log.declare(_balances(feed.payments(spark, rules)))
+    return feed.follow_payments(spark, _balances, log.write, table, rules, "update")
 
 
 def current_balances(spark: SparkSession, table: str) -> DataFrame:
     """The latest record of each beneficiary in the log of :func:`stream_balances`."""
-    return scan_table(spark, table).groupBy(BENEFICIARY).agg(*(F.max_by(name, _BATCH).alias(name) for name in _BALANCE))
+    return FoldedLog(spark, table, _latest_balances).read()
 
 
 def stream_delivery_monitor(
-    spark: SparkSession, feed: Feed, landing_files: Lookup, municipalities: Lookup, table: str
+    spark: SparkSession,
+    feed: Feed,
+    landing_files: Lookup | None,
+    municipalities: Lookup,
+    table: str,
+    rules: Rules = DEFAULT_RULES,
 ) -> StreamingQuery:
-    """Log each batch's :func:`weekly_figures` to ``table``. They add up, so the job needs no state."""
-    payments = feed.read(spark, PAYMENT_SCHEMA)
-    write = _batch_log(weekly_figures(payments, landing_files(), municipalities()), table)
+    """Log each batch's :func:`weekly_figures` to ``table``. They add up, so the job needs no state.
+
+    Files are read by their own headers and types; see :func:`read_arrivals` for when each counts as having landed.
+    """
+    columns = ["week_start date", *(f"{name} bigint" for name in _WEEKLY_COUNTS), f"{EXACT_SUM} decimal(38,6)"]
+    nothing = spark.range(0).select(F.inline(F.array().cast(f"array<struct<{', '.join(columns)}>>")))
+    log = FoldedLog(spark, table, _weekly_sums)
+    log.declare(nothing)
 
-    def record(rows: DataFrame, batch_id: int) -> None:
-        write(weekly_figures(rows, landing_files(), municipalities()), batch_id)
+    def record(paths: list[str], batch_id: int) -> None:
+        figures = [nothing]
+        if paths:
+            deliveries, arrivals = read_arrivals(spark, feed.folder, paths, landing_files)
+            feed.keep_bad_rows(rejected(deliveries, rules), batch_id)
+            for rows in map(repair_payments, deliveries) if rules.repair_local_formats else deliveries:
+                figures.append(weekly_figures(rows, arrivals, municipalities()))
+        log.write(union_all(figures), batch_id)
 
-    return feed.start(spark, payments.writeStream.foreachBatch(record))
+    return feed.follow_files(spark, record, table, rules)
 
 
 def weekly_figures(payments: DataFrame, landing_files: DataFrame, municipalities: DataFrame) -> DataFrame:
@@ -131,22 +138,28 @@ def weekly_figures(payments: DataFrame, landing_files: DataFrame, municipalities
 
 def weekly_report(spark: SparkSession, table: str) -> DataFrame:
     """One row per week from the log of :func:`stream_delivery_monitor`."""
+    weeks = FoldedLog(spark, table, _weekly_sums).read().groupBy("week_start", *_WEEKLY_COUNTS)
+    return weeks.agg(total_of(EXACT_SUM).alias("total_paid"))
+
+
+def _balances(payments: DataFrame) -> DataFrame:
+    months = F.collect_set(MONTH)
     return (
-        scan_table(spark, table)
-        .groupBy("week_start")
-        .agg(*(F.sum(name).alias(name) for name in _WEEKLY_COUNTS), total_of(EXACT_SUM).alias("total_paid"))
+        identified_payments(payments)
+        .groupBy(BENEFICIARY)
+        .agg(
+            F.array_min(months).alias("first_month"),
+            F.array_max(months).alias("last_month"),
+            F.size(months).alias("n_months"),
+            F.count("*").alias("n_payments"),
+            total_of_micros(MICROS).alias("total_paid"),
+        )
     )
 
 
-def _batch_log(like: DataFrame, table: str, *by: str) -> Callable[[DataFrame, int], None]:
-    """Declare a table partitioned by ``by`` and batch, and return its writer. A repeated batch replaces its rows."""
-    spark = like.sparkSession
-    declare_table(spark, table, like.withColumn(_BATCH, F.lit(0).cast("bigint")).schema, partition_by=[*by, _BATCH])
-    info = open_for_writing(spark, table, *by, _BATCH)
+def _latest_balances(logged: DataFrame) -> DataFrame:
+    return logged.groupBy(BENEFICIARY).agg(*(F.max_by(name, BATCH).alias(name) for name in _BALANCE))
 
-    def write(rows: DataFrame, batch_id: int) -> None:
-        if any(int(logged) > batch_id for logged in known_partitions(spark, table)):
-            raise TableError(f"{table} holds batches after {batch_id}, so it belongs to another checkpoint")
-        overwrite_partitions(fit_to_table(rows.withColumn(_BATCH, F.lit(batch_id)), table), info)
 
-    return write
+def _weekly_sums(logged: DataFrame) -> DataFrame:
+    return logged.groupBy("week_start").agg(*(F.sum(name).alias(name) for name in (*_WEEKLY_COUNTS, EXACT_SUM)))

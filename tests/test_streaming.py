@@ -1,5 +1,6 @@
 """Streaming jobs give the batch result, whatever the batch borders, restarts and repeated batches."""
 
+import os
 from datetime import date, datetime
 from decimal import Decimal
 from itertools import count
@@ -9,11 +10,13 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from benefitmart.columns import AMOUNT, BENEFICIARY, FILE_ID, HEADCOUNT, MONTH, PAID
+from benefitmart.plans.prepare import prepare_month
 from benefitmart.streaming import facts, payments
 from benefitmart.streaming.feed import Feed
+from benefitmart.tables import logs
 from benefitmart.tables.catalog import scan_table
 from benefitmart.tables.writes import create_table
-from tests.samples import FACT, LANDING, MUNICIPALITIES, PAYMENTS, SLICES, rows_of
+from tests.samples import FACT, LANDING, MUNICIPALITIES, PAYMENTS, RESENT, SLICES, files_of, rows_of
 
 
 @pytest.fixture
@@ -109,3 +112,63 @@ def test_the_slice_that_landed_last_wins_in_whatever_order_it_is_met(spark, tabl
     )
     expected = [(202605, None, 1), (202606, 2, 21), (202607, 1, 10), (202607, 1, 10)]
     assert rows_of(scan_table(spark, table), MONTH, FILE_ID, HEADCOUNT) == expected
+
+
+def test_backups_are_skipped_and_all_other_rows_are_loaded_or_quarantined(spark, table, tmp_path):
+    folder, text = tmp_path / "dim_ and unificado", RESENT.without("file", "remark")
+    feed = Feed(str(folder), str(tmp_path / "checkpoint"), schema=", ".join(f"{name} string" for name in text.schema.names))
+    # The corrupted amount is made up for the test.
+    text.write(folder / "julho + revisão.parquet", {}, {}, {"amount": "600,00"})
+    PAYMENTS.write(folder / "copia_UNIFICADO.parquet", {})
+    (folder / "notas.txt").write_text("not a table")
+    facts.stream_monthly_fact(spark, feed, table).awaitTermination()
+    assert rows_of(scan_table(spark, table), HEADCOUNT, PAID) == [(2, 1200)]
+    assert rows_of(spark.read.parquet(feed.quarantine), "bad_amount", "batch") == [(True, 0)]
+
+
+def test_a_file_with_other_headers_stops_the_stream_until_it_is_replaced(spark, table, tmp_path):
+    feed, path = Feed(str(tmp_path / "arrived"), str(tmp_path / "checkpoint")), tmp_path / "arrived/july.parquet"
+    PAYMENTS.write(path, {}, headers=[*PAYMENTS.schema.names[:-1], "Valor Parcela"])
+    with pytest.raises(StreamingQueryException, match="july.parquet lacks the declared columns"):
+        facts.stream_monthly_fact(spark, feed, table).awaitTermination()
+    assert scan_table(spark, table).isEmpty()
+
+    PAYMENTS.without("file", "tax_number").write(path, {})
+    facts.stream_monthly_fact(spark, feed, table).awaitTermination()
+    assert rows_of(scan_table(spark, table), HEADCOUNT, PAID) == [(1, 600)]
+
+
+def test_prepared_slices_stream_in_and_are_known_by_their_paths(spark, table, tmp_path):
+    feed = Feed(str(tmp_path / "novos meses"), str(tmp_path / "checkpoint"))
+    PAYMENTS.write(tmp_path / "raw/202607_fato.parquet", {}, {"code": "x"})
+    prepare_month(spark, str(tmp_path / "raw"), feed.folder)
+    facts.stream_replace_months(spark, feed, None, table).awaitTermination()
+
+    for part, time in (("0", 100), ("1", 200)):
+        older = SLICES.write(Path(feed.folder, "antigo +.parquet", part), {}, {"month": 202606}, {"month": 0})
+        os.utime(older, (time, time))
+        facts.stream_replace_months(spark, feed, None, table).awaitTermination()
+    assert rows_of(scan_table(spark, table), MONTH, PAID) == [(202606, 1000), (202606, 1000), (202607, 600)]
+    assert spark.read.parquet(feed.quarantine).count() == 2
+
+
+def test_the_twentieth_batch_reads_nothing_of_the_earlier_ones(spark, table, tmp_path):
+    feed = Feed(str(tmp_path / "arrived"), str(tmp_path / "checkpoint"), files_per_batch=1, state_partitions=1)
+    for number in range(19):
+        PAYMENTS.write(tmp_path / f"arrived/{number}.parquet", {}, {"id": str(number)})
+    payments.stream_unique_payments(spark, feed, table).awaitTermination()
+
+    # Made-up damage, which would stop any batch that opened an earlier input or output.
+    for file in [*files_of(scan_table(spark, table)), *Path(feed.folder).iterdir()]:
+        file.write_bytes(b"unreadable")
+    PAYMENTS.write(tmp_path / "arrived/19.parquet", {}, {"id": "19"})
+    payments.stream_unique_payments(spark, feed, table).awaitTermination()
+    assert rows_of(scan_table(spark, table).where("batch = 19"), BENEFICIARY) == [("19",)]
+
+
+def test_a_log_is_folded_and_keeps_a_bounded_number_of_rows(spark, table, run, monkeypatch):
+    monkeypatch.setattr(logs, "SLOTS", 2)
+    register = MUNICIPALITIES.frame(spark, {})
+    run(lambda feed: payments.stream_delivery_monitor(spark, feed, None, lambda: register, table), RESENT, *[[{}]] * 5)
+    assert payments.weekly_report(spark, table).groupBy().sum("n_rows", "total_paid").first() == (5, 3000)
+    assert scan_table(spark, table).count() <= 3
