@@ -1,55 +1,54 @@
 """A table with one current record per beneficiary, into which corrected deliveries are merged.
 
-The table is partitioned by a hash of the id. A record therefore never moves between partitions, and a merge
-rewrites only those that its ids fall into.
+The table is a log of records. A merge appends its own and leaves the stored files alone, so it costs as much as the
+correction and not as the register. Reading, and every sixteenth merge, picks each id's current record.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from benefitmart.columns import BENEFICIARY, CODE, FILE_ID, FULL_NAME, MONTH
+from benefitmart.errors import TableError
 from benefitmart.operators.payments import identified_payments
-from benefitmart.tables.catalog import scan_table
-from benefitmart.tables.writes import create_table, open_for_writing, partitions_of, rewrite_partitions
-from benefitmart.workspace import staged
+from benefitmart.tables.logs import BATCH, FoldedLog
 
 # The values of a record, in the order that decides which of an id's payments is the latest.
 RECORD = (MONTH, FILE_ID, CODE, FULL_NAME)
 
-_SHARD = "shard"
-_SHARDS = 16
-
 
 def latest_records(payments: DataFrame) -> DataFrame:
     """For each id, the values of its one latest good payment, nulls too."""
-    return (
-        identified_payments(payments)
-        .groupBy(BENEFICIARY)
-        .agg(F.max(F.struct(*RECORD)).alias("record"))
-        .select(F.pmod(F.xxhash64(BENEFICIARY), _SHARDS).cast("int").alias(_SHARD), BENEFICIARY, "record.*")
-    )
+    latest = identified_payments(payments).groupBy(BENEFICIARY).agg(F.max(F.struct(*RECORD)).alias("record"))
+    return latest.select(BENEFICIARY, "record.*")
 
 
 def build_register(payments: DataFrame, table: str) -> None:
-    """Create the register. A record's ``outcome`` is ``kept`` until a merge changes it."""
+    """Create the register. A record's ``outcome`` is ``kept`` until a merge changes it.
+
+    Raises:
+        TableError: The table exists.
+    """
+    if payments.sparkSession.catalog.tableExists(table):
+        raise TableError(f"The table {table} already exists")
     records = latest_records(payments).withColumn("outcome", F.lit("kept"))
-    create_table(records, table, partition_by=[_SHARD], atomic=True)
+    register = FoldedLog(payments.sparkSession, table, _current_records)
+    register.declare(records)
+    register.write(records, 0)
 
 
 def merge_into_register(corrections: DataFrame, table: str) -> None:
     """Insert unknown ids, and update known ones unless the register already has a later month for them."""
-    spark = corrections.sparkSession
-    info = open_for_writing(spark, table, _SHARD)
-    keys = [_SHARD, BENEFICIARY]
-    with staged(latest_records(corrections)) as records:
-        stored = scan_table(spark, table, partitions_of(records, info))
-        is_unknown = F.col("old").isNull()
-        new = F.struct(*RECORD, F.when(is_unknown, "inserted").otherwise("updated").alias("outcome"))
-        winner = F.when(is_unknown | (F.col(MONTH) >= F.col("old")[MONTH]), new).otherwise(F.col("old"))
-        merged = stored.select(*keys, F.struct(*RECORD, "outcome").alias("old")).join(records, keys, "full")
-        rewrite_partitions(merged.withColumn("winner", winner).select(*keys, "winner.*"), info)
+    register = FoldedLog(corrections.sparkSession, table, _current_records)
+    register.write(latest_records(corrections).withColumn("outcome", F.lit("inserted")), register.next_number())
 
 
 def read_register(spark: SparkSession, table: str) -> DataFrame:
     """The current records."""
-    return scan_table(spark, table).drop(_SHARD)
+    return FoldedLog(spark, table, _current_records).read()
+
+
+def _current_records(logged: DataFrame) -> DataFrame:
+    winner = F.max(F.struct(MONTH, BATCH, FILE_ID, CODE, FULL_NAME, "outcome"))
+    records = logged.groupBy(BENEFICIARY).agg(winner.alias("winner"), F.min(BATCH).alias("first")).select("*", "winner.*")
+    outcome = F.when(F.col(BATCH) > F.col("first"), "updated").otherwise(F.col("outcome"))
+    return records.select(BENEFICIARY, *RECORD, outcome.alias("outcome"))

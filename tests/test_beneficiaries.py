@@ -4,7 +4,9 @@ from decimal import Decimal
 
 from benefitmart.beneficiaries import history, identity, places, register
 from benefitmart.columns import BENEFICIARY, CODE, MONTH
-from tests.samples import PAYMENTS, RESENT, rows_of
+from benefitmart.tables import logs
+from benefitmart.tables.catalog import scan_table
+from tests.samples import PAYMENTS, RESENT, files_of, rows_of
 
 # One id stays over the turn of the year, one pauses and comes back, and one comes back a full year later.
 PAID_MONTHS = {"stays": [202511, 202512, 202601], "pauses": [202511, 202601], "away": [202412, 202601]}
@@ -73,3 +75,15 @@ def test_a_correction_updates_a_record_unless_it_is_for_an_earlier_month(spark,
         ("b", 202607, None, "updated"),
         ("c", 202607, 643, "inserted"),
     ]
+
+
+def test_a_merge_leaves_the_stored_files_alone_until_the_register_is_folded(spark, table, monkeypatch):
+    monkeypatch.setattr(logs, "SLOTS", 3)
+    register.build_register(PAYMENTS.frame(spark, *({"id": str(number)} for number in range(200))), table)
+    stored = files_of(scan_table(spark, table))
+    for merge in range(4):
+        corrections = RESENT.frame(spark, *({"id": str(150 + number), "code": str(merge)} for number in range(100 + merge)))
+        register.merge_into_register(corrections, table)
+        assert (stored <= files_of(scan_table(spark, table))) == (merge < 2)
+    outcomes = register.read_register(spark, table).groupBy("outcome", CODE).count()
+    assert rows_of(outcomes) == [("inserted", 3, 1), ("kept", 643, 150), ("updated", 3, 102)]
