@@ -4,33 +4,39 @@ import argparse
 import inspect
 import logging
 import sys
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 from decimal import Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, SparkSession
 
+from benefitmart import storage
 from benefitmart.errors import BenefitMartError
 from benefitmart.functions.months import is_valid_period
 from benefitmart.operators.facts import control_totals
+from benefitmart.plans.changes import load_changed_months
 from benefitmart.plans.load import LoadReport, close_month, load_incremental
-from benefitmart.plans.prepare import backfill_slices, prepare_month
+from benefitmart.plans.prepare import backfill_slices, prepare_extract, prepare_month
+from benefitmart.plans.preview import preview_load
 from benefitmart.registry import all_queries
 from benefitmart.rules import DEFAULT_RULES, Rules
 from benefitmart.session import build_session
 from benefitmart.streaming.facts import stream_monthly_fact
-from benefitmart.streaming.feed import Feed
-from benefitmart.tables.catalog import COMPRESSION, attach_table, declare_table, fact_schema, scan_table
-from benefitmart.tables.layout import compact_table, zorder_table
+from benefitmart.streaming.feed import PAYMENT_SCHEMA, Feed
+from benefitmart.tables.catalog import COMPRESSION, attach_table, declare_table, fact_schema, has_metastore, scan_table
+from benefitmart.tables.convert import ORIGINAL_SUFFIX, convert_table
+from benefitmart.tables.layout import DEFAULT_LAYOUT, Layout, compact_table, zorder_table
 from benefitmart.tables.merge import restate_uplift
 from benefitmart.tables.periods import delete_periods
+from benefitmart.tables.swap import superseded_folders
+from benefitmart.workspace import cleaned_up
 
 log = logging.getLogger(__name__)
 
 Options = argparse.Namespace
 
 _LOCATION_HELP = "the table's folder, for a session without a lasting metastore"
-_NO_MONTH = "Nothing was written: the name of the newest extract holds no month."
+_NO_MONTH = "Nothing was written: the name of the extract holds no month."
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -39,7 +45,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("benefitmart").setLevel(logging.INFO)
     try:
-        options.run(build_session(options.master), options)
+        spark = build_session(options.master)
+        with cleaned_up(spark):
+            options.run(spark, options)
     except BenefitMartError as error:
         print(f"error: {error}", file=sys.stderr)
         return 1
@@ -47,8 +55,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 
 def _prepare(spark: SparkSession, options: Options) -> None:
-    """Reduce the newest monthly extract to one sorted slice file."""
-    prepared = prepare_month(spark, options.raw_dir, options.out_dir, _rules(options))
+    """Reduce the newest monthly extract, or a chosen one, to one sorted slice file."""
+    if options.extract:
+        extract = storage.join(options.raw_dir, options.extract)
+        prepared = prepare_extract(spark, extract, options.out_dir, _rules(options))
+    else:
+        prepared = prepare_month(spark, options.raw_dir, options.out_dir, _rules(options))
     print(f"Slice: {prepared.path}\nBad rows: {prepared.quarantine}" if prepared else _NO_MONTH)
 
 
@@ -67,22 +79,56 @@ def _load(spark: SparkSession, options: Options) -> None:
         periods=options.months,
         quarantine_dir=options.quarantine,
         rules=_rules(options),
+        layout=_layout(options),
         optimize_history=not options.no_optimize_history,
     )
     _show_load(report, options)
 
 
+def _preview(spark: SparkSession, options: Options) -> None:
+    """Show what a load would do, without writing."""
+    is_absent = options.location and not storage.children(spark, options.location)
+    table = options.table if is_absent else _table(spark, options)
+    found = preview_load(spark, options.root, table, periods=options.months, rules=_rules(options))
+    _show_files(found.files)
+    for path, headers in found.headers.items():
+        print(f"{path} is {headers.layout}\n  spelled: {headers.spelled}\n  normalised: {headers.normalised}")
+    print(f"Would replace: {found.replaced}\nWould add: {found.added}\nWould hold back: {found.held_back}")
+    _show(found.sample, options)
+
+
+def _sync(spark: SparkSession, options: Options) -> None:
+    """Replace only the months whose files have changed since the last run, and show the control totals."""
+    table, rules, layout = _table(spark, options, create=True), _rules(options), _layout(options)
+    report = load_changed_months(spark, options.root, table, rules=rules, layout=layout)
+    _show_files(report.files)
+    print(f"Rewritten months: {report.rewritten}\nHeld back as partial: {report.held_back}")
+    _show(report.totals, options)
+
+
+def _convert(spark: SparkSession, options: Options) -> None:
+    """Partition an existing table by month under its own name, so that it can be loaded into."""
+    converted = convert_table(spark, options.table)
+    print(f"Converted; the old table is now {options.table}{ORIGINAL_SUFFIX}" if converted else "Nothing to convert")
+
+
+def _superseded(spark: SparkSession, options: Options) -> None:
+    """List the old versions that earlier runs have left in an atomic table, which can be expired."""
+    print(*superseded_folders(spark, options.table), sep="\n")
+
+
 def _close(spark: SparkSession, options: Options) -> None:
     """Reduce the newest extract, land the slice beside it and load it."""
-    if report := close_month(spark, options.folder, _table(spark, options, create=True), rules=_rules(options)):
+    table = _table(spark, options, create=True)
+    if report := close_month(spark, options.folder, table, rules=_rules(options), layout=_layout(options)):
         _show_load(report, options)
     else:
         print(_NO_MONTH)
 
 
 def _follow(spark: SparkSession, options: Options) -> None:
-    """Add newly arrived payment files, typed and with canonical headers, to a fact table of their own."""
-    feed = Feed(options.folder, options.checkpoint, interval=options.interval)
+    """Add newly arrived payment files to a fact table of their own."""
+    feed = Feed(options.folder, options.checkpoint, interval=options.interval, schema=options.schema)
     stream_monthly_fact(spark, feed, _table(spark, options, create=True), _rules(options)).awaitTermination()
     _show(control_totals(scan_table(spark, options.table)), options)
 
@@ -100,13 +146,13 @@ def _delete(spark: SparkSession, options: Options) -> None:
 
 def _compact(spark: SparkSession, options: Options) -> None:
     """Rewrite fragmented months into few large files."""
-    report = compact_table(spark, _table(spark, options), options.months)
+    report = compact_table(spark, _table(spark, options), options.months, _layout(options))
     print(f"Files before: {report.files_before}\nFiles after: {report.files_after}")
 
 
 def _zorder(spark: SparkSession, options: Options) -> None:
     """Cluster months on municipality and gender, and show each file's key ranges before and after."""
-    report = zorder_table(spark, _table(spark, options), options.months)
+    report = zorder_table(spark, _table(spark, options), options.months, _layout(options))
     for title, ranges in (("Before:", report.ranges_before), ("After:", report.ranges_after)):
         print(title)
         _show(ranges.orderBy(*ranges.columns), options)
@@ -130,11 +176,15 @@ def _rules(options: Options) -> Rules:
     return Rules(**{rule.name: getattr(options, rule.name) for rule in fields(Rules) if rule.name in options})
 
 
+def _layout(options: Options) -> Layout:
+    return Layout(rows_per_file=options.rows_per_file, min_files=options.min_files)
+
+
 def _table(spark: SparkSession, options: Options, create: bool = False) -> str:
     if options.location:
         attach_table(spark, options.table, options.location, create=create)
         return options.table
-    if spark.conf.get("spark.sql.catalogImplementation") == "in-memory":
+    if not has_metastore(spark):
         log.warning("This session has no lasting metastore; give --location to find %s again", options.table)
     if create and options.atomic:
         declare_table(spark, options.table, fact_schema(), atomic=True)
@@ -145,7 +195,13 @@ def _show(rows: DataFrame, options: Options) -> None:
     rows.show(options.rows, truncate=False)
 
 
+def _show_files(verdicts: Mapping[str, str]) -> None:
+    for path, verdict in verdicts.items():
+        print(f"{verdict}: {path}")
+
+
 def _show_load(report: LoadReport, options: Options) -> None:
+    _show_files(report.files)
     print(f"Replaced months: {report.periods}\nHeld back as partial: {report.held_back}\nBad rows: {report.quarantine}")
     _show(report.totals, options)
 
@@ -156,6 +212,12 @@ def _month(text: str) -> int:
     return int(text)
 
 
+def _count(text: str) -> int:
+    if not (text.isdecimal() and int(text)):
+        raise argparse.ArgumentTypeError(f"{text!r} is not a whole number of at least 1")
+    return int(text)
+
+
 def _number(text: str) -> Decimal:
     try:
         if (number := Decimal(text)).is_finite() and number >= 0:
@@ -184,16 +246,24 @@ def _parser() -> argparse.ArgumentParser:
             add_options(own)
         return own
 
-    command(_prepare, "raw_dir", "out_dir", options=[_extract_options])
+    loading = [_new_table_options, _extract_options, _guard_options, _layout_options]
+    prepare = command(_prepare, "raw_dir", "out_dir", options=[_extract_options])
+    prepare.add_argument("--extract", help="the path below raw_dir of the extract to take instead of the newest")
     command(_backfill, "raw_dir", "out_dir", options=[_extract_options])
-    load = command(_load, "root", options=[_new_table_options, _month_options, _extract_options, _guard_options])
+    load = command(_load, "root", options=[*loading, _month_options])
     load.add_argument("--quarantine", help="folder for bad rows; by default _quarantine in the root")
     load.add_argument("--no-optimize-history", action="store_true", help="leave the files of other months alone")
-    command(_close, "folder", options=[_new_table_options, _extract_options, _guard_options])
-    follow = command(_follow, "folder", "checkpoint", options=[_new_table_options, _uplift_options])
+    command(_preview, "root", options=[_table_options, _month_options, _extract_options, _guard_options])
+    command(_sync, "root", options=loading)
+    command(_close, "folder", options=loading)
+    follow = command(_follow, "folder", "checkpoint", options=[_new_table_options, _extract_options])
     follow.add_argument("--interval", help="keep running, and look for files this often, such as '5 minutes'")
-    for run in (_totals, _compact, _zorder):
-        command(run, options=[_table_options, _month_options])
+    follow.add_argument("--schema", default=PAYMENT_SCHEMA, help="the files' headers and types, as in a CREATE TABLE")
+    command(_totals, options=[_table_options, _month_options])
+    for run in (_compact, _zorder):
+        command(run, options=[_table_options, _month_options, _layout_options])
+    for run in (_convert, _superseded):
+        command(run, "table")
     command(_delete, options=[_table_options]).add_argument("--months", type=_month, nargs="+", required=True)
     command(_restate, options=[_table_options, _uplift_options])
     command(_query, options=[_query_options])
@@ -209,13 +279,18 @@ def _new_table_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("table")
     kind = parser.add_mutually_exclusive_group()
     kind.add_argument("--location", help=_LOCATION_HELP)
-    kind.add_argument("--atomic", action="store_true", help="make a new table one that is safe to read in a write")
+    kind.add_argument("--atomic", action="store_true", help="make a new table atomic even without a metastore")
 
 
 def _month_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--months", type=_month, nargs="+", help="only these months, as yyyymm")
 
 
+def _layout_options(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--rows-per-file", type=_count, default=DEFAULT_LAYOUT.rows_per_file, help="target file size")
+    parser.add_argument("--min-files", type=_count, default=DEFAULT_LAYOUT.min_files, help="per clustered month")
+
+
 def _uplift_options(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--uplift-since", type=_month, default=DEFAULT_RULES.uplift_since, help="first raised month")
     parser.add_argument("--uplift-factor", type=_number, default=DEFAULT_RULES.uplift_factor, help="its factor")
