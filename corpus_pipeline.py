@@ -4,7 +4,7 @@ Each stage takes the session, its predecessor's documents and the folder of data
 columns that they were given, whatever those are called. No rows in gives no rows out.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from benefitmart.llm.language_id import identify_languages, train_text_model
@@ -47,8 +47,13 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each row's id, language and source with its ``piece_ids`` and ``n_pieces``. A null text has null ids."""
-    return encode_pieces(docs.select("doc_id", "text", "lang", "source")).drop("text")
+    """Each row's id, language and source with its ``piece_ids`` and ``n_pieces``. A null text has null ids.
+
+    The uses of a repeated document are numbered from 0 as ``use``, and each gets a segmentation of its own.
+    """
+    use = F.row_number().over(Window.partitionBy("doc_id", F.xxhash64("text")).orderBy("lang", "source")) - 1
+    numbered = docs.select("doc_id", "text", "lang", "source", use.alias("use"))
+    return encode_pieces(numbered, key=("doc_id", "use")).drop("text")
 
 
 STAGES = [
