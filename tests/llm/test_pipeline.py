@@ -138,4 +138,5 @@ def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_pat
         kept.append([doc_id for (doc_id,) in rows_of(docs, "doc_id")])
     assert kept[:3] == [list(range(164)), [*range(120), 161, 162, 163], list(range(120))]
     assert Counter(doc_id < 20 for doc_id in kept[3]) == {True: 40, False: 56}
+    assert docs.select("piece_ids").distinct().count() == len(kept[3])
     assert rows_of(corpus_pipeline.run(spark, folder)) == rows_of(docs)
