@@ -1,7 +1,7 @@
 """Predict which beneficiaries will go unpaid next month, by logistic regression on their payment history.
 
-Every feature is a small number of bands. The training set thus collapses to one weighted row per combination,
-and the optimizer's passes cost the same for any number of beneficiaries.
+Every feature is cut into bands that widen as it grows. The training set thus collapses to one weighted row per
+combination, and the optimizer's passes cost the same for any number of beneficiaries.
 """
 
 from pyspark.ml.classification import LogisticRegression
@@ -36,15 +36,13 @@ def backtest_exits(payments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     to_score = F.col(BENEFICIARY).isNotNull()
-    # The bands allow fewer than 80,000 training cases, for which more tasks would only slow every pass down.
-    known = cases.where(~to_score).repartition(1)
-    return predict_exits(known, cases.where(to_score)).select(BENEFICIARY, "unpaid", "p_unpaid")
+    return predict_exits(cases.where(~to_score), cases.where(to_score)).select(BENEFICIARY, "unpaid", "p_unpaid")
 
 
 def describe_months(payments: DataFrame, first_month_number: int) -> DataFrame:
     """One row per id and paid month: features of its history so far, and whether it went ``unpaid`` the month after.
 
-    Ids paid in the first month of the data may have joined at any time before, so they count as long known.
+    Ids paid in the first month of the data may have joined at any time before, so they form a band of their own.
     """
     so_far = own_history()
     since_first = F.col("month_number") - F.min("month_number").over(so_far)
@@ -55,11 +53,11 @@ def describe_months(payments: DataFrame, first_month_number: int) -> DataFrame:
         BENEFICIARY,
         "month_number",
         (~next_paid.eqNullSafe(F.col("month_number") + 1)).alias("unpaid"),
-        _band(3 * F.log2("amount"), 40).alias("amount_band"),
-        _band(5 * ratio("amount", F.max("amount").over(so_far)), 5).alias("share_of_peak"),
-        _band(since_first + 1 - F.row_number().over(so_far), 3).alias("months_missed"),
-        F.when(from_the_start, 4).otherwise(_band(since_first, 4)).alias("months_known"),
-        _band(F.col("n_payments"), 3).alias("instalments"),
+        _band(F.col("amount"), per_doubling=3).alias("amount_band"),
+        _band(5 * ratio("amount", F.max("amount").over(so_far)), per_doubling=5).alias("share_of_peak"),
+        _band(since_first + 1 - F.row_number().over(so_far)).alias("months_missed"),
+        F.when(from_the_start, -1).otherwise(_band(since_first, per_doubling=1)).alias("months_known"),
+        _band(F.col("n_payments")).alias("instalments"),
         (F.col("name") != F.lag("name").over(so_far)).eqNullSafe(True).alias("renamed"),
     )
 
@@ -80,6 +78,6 @@ def predict_exits(known: DataFrame, current: DataFrame) -> DataFrame:
     return scored.select(*current.columns, vector_to_array("probability")[1].alias("p_unpaid"))
 
 
-def _band(value: Column, highest: int) -> Column:
-    """The whole part of a value, held between 0 and ``highest``. Null is 0."""
-    return F.floor(F.least(F.greatest(value, F.lit(0)), F.lit(highest))).cast("int")
+def _band(value: Column, per_doubling: int = 2) -> Column:
+    """A value's band on a logarithmic scale, which has no upper end. Null and negative values are in band 0."""
+    return F.floor(per_doubling * F.log2(1 + F.greatest(value, F.lit(0)))).cast("int")

@@ -2,7 +2,7 @@
 
 In logarithms, a total is a movement common to all municipalities, which repeats with the seasons, plus the
 municipality's own level and drift. Doubled and partial loads leave spikes in the history, so every part is
-estimated by medians, or from the months that lie near one.
+estimated by medians, or from the months that lie near one. All earlier months count, the older ones less.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,17 +10,21 @@ from pyspark.sql import functions as F
 
 from benefitmart.columns import CODE, MONTH
 from benefitmart.functions.months import month_number
-from benefitmart.functions.numbers import median_of, ratio
+from benefitmart.functions.numbers import ratio, weighted_median
 from benefitmart.reports.spending import monthly_series, months_back
 from benefitmart.workspace import materialize
 
-_LEVEL_MONTHS = 6
+# What a month weighs beside the next one: for the level, for the median that tells spikes, and for the drift.
 _LEVEL_DECAY = 0.6
+_MEDIAN_DECAY = 0.75
+_DRIFT_DECAY = 0.93
 _SPIKE_TOLERANCE = 0.15
 _DRIFT_SPAN = 6
-_DRIFT_MONTHS = 18
 _DRIFT_DAMPING = 0.85
-_MIN_MUNICIPALITIES = 20
+# Over about this many months, a drift that is carried forward fades away.
+_DRIFT_LIFE = 60
+# The number of municipalities beyond the first with which a common step is believed by half.
+_PRIOR_MUNICIPALITIES = 1.0
 
 
 def backtest_latest_month(fact: DataFrame) -> DataFrame:
@@ -35,7 +39,7 @@ def backtest_latest_month(fact: DataFrame) -> DataFrame:
 def forecast_spend(series: DataFrame, period: int) -> DataFrame:
     """The ``forecast`` for ``period`` from the earlier months of a :func:`monthly_series`, with the ``last_total``.
 
-    A municipality that received nothing in the last half year is expected to repeat its last total, or 0.
+    A municipality that has never had a positive total is expected to get 0.
     """
     target = F.lit(period).cast("int")
     history = series.withColumn("age", month_number(target) - F.col("month_number")).where(F.col("age") > 0)
@@ -44,31 +48,33 @@ def forecast_spend(series: DataFrame, period: int) -> DataFrame:
     # The common movement has one row per month, which bounds the broadcast.
     level = F.col("log_paid") + F.col("common_change")
     drift = (F.col("level") - F.max("level").over(months_back(_DRIFT_SPAN, _DRIFT_SPAN))) / _DRIFT_SPAN
-    is_recent = (F.col("age") <= _LEVEL_MONTHS) & F.col("level").isNotNull()
+    weighted_drift = F.struct(F.col("drift").alias("value"), _decayed(_DRIFT_DECAY, F.col("age")).alias("weight"))
     summaries = (
         history.join(F.broadcast(_common_change(history)), "age")
         .withColumn("level", level)
-        .withColumn("drift", F.when(F.col("age") <= _DRIFT_MONTHS, drift))
+        .withColumn("drift", drift)
         .groupBy(CODE)
         .agg(
             F.min_by("total_paid", "age").alias("last_total"),
-            (F.zeroifnull(F.median("drift")) * _DRIFT_DAMPING).alias("drift"),
-            F.sort_array(F.collect_list(F.when(is_recent, F.struct("age", "level")))).alias("recent"),
+            F.collect_list(F.when(F.col("drift").isNotNull(), weighted_drift)).alias("drifts"),
+            F.sort_array(F.collect_list(F.when(F.col("level").isNotNull(), F.struct("age", "level")))).alias("months"),
         )
+        .withColumn("drift", F.zeroifnull(weighted_median(F.col("drifts"))) * _DRIFT_DAMPING)
     )
-    fallback = F.greatest(F.col("last_total").cast("double"), F.lit(0.0))
     return _with_expected_level(summaries).select(
-        CODE, target.alias(MONTH), "last_total", F.coalesce(F.exp("expected"), fallback).alias("forecast")
+        CODE, target.alias(MONTH), "last_total", F.coalesce(F.exp("expected"), F.lit(0.0)).alias("forecast")
     )
 
 
 def _common_change(history: DataFrame) -> DataFrame:
     """How much the typical municipality changes between each earlier month and the target month.
 
-    The last step is not known yet, and is taken from the same calendar month of earlier years.
+    The last step is not known yet, and is taken from the same calendar month of earlier years. The fewer
+    municipalities show a step, the more it is shrunk; that of a single one is not common at all.
     """
     step = F.col("log_paid") - F.max("log_paid").over(months_back(1, 1))
-    typical = F.when(F.count("step") >= _MIN_MUNICIPALITIES, F.percentile_approx("step", 0.5))
+    others = F.greatest(F.count("step") - 1, F.lit(0))
+    typical = F.percentile_approx("step", 0.5) * others / (others + _PRIOR_MUNICIPALITIES)
     steps = history.withColumn("step", step).groupBy("age").agg(typical.alias("step"))
     newest_first = Window.orderBy("age")
     since = F.sum("step").over(newest_first.rowsBetween(Window.unboundedPreceding, -1))
@@ -79,17 +85,24 @@ def _common_change(history: DataFrame) -> DataFrame:
 
 
 def _with_expected_level(summaries: DataFrame) -> DataFrame:
-    """Carry each recent month forward by the drift, and average those near their median, the newest weighing most."""
+    """Carry each month forward by the drift, and average those near their median, the newest weighing most."""
 
     def carried(month: Column) -> Column:
-        return month["level"] + F.col("drift") * month["age"]
+        return month["level"] - F.col("drift") * _DRIFT_LIFE * F.expm1(-month["age"] / _DRIFT_LIFE)
+
+    def for_median(month: Column) -> Column:
+        return F.struct(carried(month).alias("value"), _decayed(_MEDIAN_DECAY, month["age"]).alias("weight"))
 
     def weight(month: Column) -> Column:
         is_near = F.abs(carried(month) - F.col("median")) <= _SPIKE_TOLERANCE
-        return F.when(is_near, F.pow(_LEVEL_DECAY, month["age"])).otherwise(0.0)
+        return F.when(is_near, _decayed(_LEVEL_DECAY, month["age"])).otherwise(0.0)
 
-    weighted_sum = F.aggregate("recent", F.lit(0.0), lambda total, month: total + weight(month) * carried(month))
-    weights = F.aggregate("recent", F.lit(0.0), lambda total, month: total + weight(month))
-    return summaries.withColumn("median", median_of(F.transform("recent", carried))).withColumn(
-        "expected", F.coalesce(ratio(weighted_sum, weights), "median")
-    )
+    weighted_sum = F.aggregate("months", F.lit(0.0), lambda total, month: total + weight(month) * carried(month))
+    weights = F.aggregate("months", F.lit(0.0), lambda total, month: total + weight(month))
+    with_median = summaries.withColumn("median", weighted_median(F.transform("months", for_median)))
+    return with_median.withColumn("expected", ratio(weighted_sum, weights))
+
+
+def _decayed(decay: float, age: Column) -> Column:
+    """A weight that stays above 0 for a month of any age."""
+    return F.pow(decay, age) + 1e-300

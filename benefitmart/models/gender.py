@@ -1,54 +1,61 @@
-"""Learn gender from the endings of first names, as a better guess than the suffix rule.
+"""Learn gender from names and their endings, as a better guess than the suffix rule.
 
-The model is a table of counts for each ending and for each whole name. A prediction starts from the share
-among all names and is refined by ever longer endings, each trusted as far as it has evidence. Training and
-scoring are aggregations and joins, so the vocabulary never has to fit on one machine.
+The model is a table of counts for every ending of every token, with first names apart from later ones. A token's
+estimate starts from the share among all tokens and is refined by ever longer endings, each trusted as far as it has
+evidence. Later tokens, which are mostly surnames, then shift the first name's odds. Training and scoring are
+aggregations and joins, so the vocabulary never has to fit on one machine.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from benefitmart.columns import DECLARED_GENDER, FEMININE, FULL_NAME, MASCULINE
-from benefitmart.functions.names import first_token
 from benefitmart.operators.joins import lookup_join
 
-_LONGEST_ENDING = 4
-_WHOLE_NAME = _LONGEST_ENDING + 1
-# What the estimate from the shorter endings weighs, counted in observations.
-_PRIOR_WEIGHT = 1.0
+_TOKEN = ("is_first", "token")
+_ENDING = ("is_first", "length", "ending")
+# What the estimate from the shorter endings weighs, counted in observations, for first names and for later ones.
+_FIRST_PRIOR = 1.0
+_LATER_PRIOR = 50.0
 
 
 def fit_name_model(answers: DataFrame) -> DataFrame:
-    """Count the answers that declare one of the fact table's two genders, per ending and per whole first name.
+    """Count the answers that declare one of the fact table's two genders, per ending and per whole token.
 
-    For the endings each different name counts once, since they serve to judge names that are new.
+    For the endings each different token counts once, since they serve to judge names that are new.
     """
-    names = (
+    tokens = (
         answers.where(F.col(DECLARED_GENDER).isin(FEMININE, MASCULINE))
-        .groupBy(_name().alias("_name"))
+        .select(DECLARED_GENDER, _name().alias("_name"))
+        .transform(_with_tokens)
+        .groupBy(*_TOKEN)
         .agg(F.count("*").alias("answers"), F.avg((F.col(DECLARED_GENDER) == FEMININE).cast("int")).alias("share"))
     )
-    weight = F.when(F.col("level") == _WHOLE_NAME, F.col("answers")).otherwise(1)
-    return (
-        _with_endings(names)
-        .groupBy("level", "ending")
-        .agg(F.sum(weight).alias("seen"), F.sum(weight * F.col("share")).alias("feminine"))
-    )
+    weight = F.when(F.col("length") > F.length("token"), F.col("answers")).otherwise(1)
+    by_ending = _with_endings(tokens).groupBy(*_ENDING)
+    return by_ending.agg(F.sum(weight).alias("seen"), F.sum(weight * F.col("share")).alias("feminine"))
 
 
 def predict_gender(rows: DataFrame, model: DataFrame) -> DataFrame:
-    """Add ``p_feminine`` and the ``predicted`` gender to rows with a full name. Each first name is scored once."""
+    """Add ``p_feminine`` and the ``predicted`` gender to rows with a full name. Each token is scored once."""
     rows = rows.withColumn("_name", _name())
-    evidence = F.sort_array(F.collect_list(F.struct("level", "seen", "feminine")))
+    tokens = _with_tokens(rows.select("_name").distinct())
+    is_first = F.col("is_first")
+    evidence = F.sort_array(F.collect_list(F.struct("length", "seen", "feminine")))
 
     def refine(estimate: Column, counts: Column) -> Column:
-        return F.coalesce((counts["feminine"] + _PRIOR_WEIGHT * estimate) / (counts["seen"] + _PRIOR_WEIGHT), estimate)
+        prior = F.when(is_first, _FIRST_PRIOR).otherwise(_LATER_PRIOR)
+        return F.coalesce((counts["feminine"] + prior * estimate) / (counts["seen"] + prior), estimate)
 
-    scores = (
-        lookup_join(_with_endings(rows.select("_name").distinct()), model, ["level", "ending"])
-        .groupBy("_name")
-        .agg(F.aggregate(evidence, F.lit(0.5), refine).alias("p_feminine"))
-    )
+    def log_odds(counts: Column) -> Column:
+        return F.aggregate(counts, F.lit(0.5), refine, lambda share: F.log((share + 1e-9) / (1 - share + 1e-9)))
+
+    # The first name's odds already hold the overall share, so a later token adds only how it differs from that.
+    shift = log_odds(evidence) - F.when(is_first, 0.0).otherwise(log_odds(F.slice(evidence, 1, 1)))
+    endings = lookup_join(_with_endings(tokens.select(*_TOKEN).distinct()), model, _ENDING)
+    shifts = endings.groupBy(*_TOKEN).agg(shift.alias("shift"))
+    total = F.sum(F.when(is_first, F.col("shift"))) + F.zeroifnull(F.avg(F.when(~is_first, F.col("shift"))))
+    scores = lookup_join(tokens, shifts, _TOKEN).groupBy("_name").agg((1 / (1 + F.exp(-total))).alias("p_feminine"))
     return (
         lookup_join(rows, scores, ["_name"])
         .withColumn("predicted", F.when(F.col("p_feminine") >= 0.5, FEMININE).otherwise(MASCULINE))
@@ -57,9 +64,15 @@ def predict_gender(rows: DataFrame, model: DataFrame) -> DataFrame:
 
 
 def _name() -> Column:
-    return F.coalesce(F.upper(first_token(FULL_NAME)), F.lit(""))
+    return F.coalesce(F.upper(F.trim(FULL_NAME)), F.lit(""))
+
+
+def _with_tokens(names: DataFrame) -> DataFrame:
+    tokens = names.select("*", F.posexplode(F.split("_name", " +")).alias("position", "token"))
+    return tokens.withColumn("is_first", F.col("position") == 0)
 
 
-def _with_endings(names: DataFrame) -> DataFrame:
-    endings = [F.right("_name", F.lit(length)) for length in range(_LONGEST_ENDING + 1)]
-    return names.select("*", F.posexplode(F.array(*endings, "_name")).alias("level", "ending"))
+def _with_endings(tokens: DataFrame) -> DataFrame:
+    """A hash of each ending, from the empty one to the whole token with the space before it."""
+    lengths = tokens.withColumn("length", F.explode(F.sequence(F.lit(0), F.length("token") + 1)))
+    return lengths.withColumn("ending", F.xxhash64(F.right(F.concat(F.lit(" "), "token"), "length")))

@@ -4,7 +4,7 @@ Amounts are compared on a signed logarithmic scale, on which a tenfold payment i
 for a large one. Each sign of trouble is expressed in standard deviations, and the score is their Euclidean norm.
 
 Most people get the same amount in the same place month after month. So each *kind* of payment, meaning its id,
-code and amount, is counted and scored once, and only the unusual kinds are traced back to their payments.
+code and amount, is counted and scored once.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -15,60 +15,58 @@ from benefitmart.functions.money import MICROS_PER_UNIT
 from benefitmart.operators.joins import lookup_join
 from benefitmart.operators.payments import good_payments, has_id, with_decimal_amount
 from benefitmart.operators.ranking import running_totals
-from benefitmart.workspace import materialize, staged
+from benefitmart.workspace import staged
 
 KIND = (BENEFICIARY, CODE, MICROS)
 SIGNS = ("own_deviation", "local_deviation", "away_from_home", "unregistered_place")
 
 # Benefits are revised by a fifth or so now and then, so no history counts as steadier than that.
 _MIN_SPREAD = 0.25
-_MIN_OTHER_PAYMENTS = 2
 _QUARTILE_RANGE_PER_DEVIATION = 1.349
 _UNREGISTERED_DEVIATIONS = 3.0
 
 
 def rank_unusual_payments(payments: DataFrame, municipalities: DataFrame, threshold: float = 4.0) -> DataFrame:
-    """The payments that score above ``threshold``, with ``rank`` 1 for the most unusual and the main ``reason``.
+    """Every good payment with its score, ``rank`` 1 for the highest, and whether it is ``unusual``: over ``threshold``.
 
-    Identical payments are listed once, with their number of copies.
+    An unusual one has its main ``reason``. Identical payments are listed once, with their number of copies.
     """
     identity = [FILE_ID, MONTH, *KIND]
     good = good_payments(payments).select(*identity)
     with staged(good.groupBy(*KIND).agg(F.count("*").alias("n"))) as kinds:
-        unusual = materialize(score_kinds(kinds, municipalities).where(F.col("score") > threshold))
-    findings = (
-        lookup_join(good, unusual, KIND, "inner")
-        .groupBy(*identity, "score", *SIGNS)
-        .agg(F.count("*").alias("n_copies"), F.lit(1).alias("finding"))
-    )
+        distinct = good.groupBy(*identity).agg(F.count("*").alias("n_copies"), F.lit(1).alias("finding"))
+        with staged(lookup_join(distinct, score_kinds(kinds, municipalities), KIND, "inner")) as scored:
+            ranked = running_totals(scored, [], F.struct(-F.col("score"), *identity), ["finding"])
     strongest = F.greatest(*(F.struct(F.col(sign).alias("size"), F.lit(sign).alias("sign")) for sign in SIGNS))
-    rank, reason = F.col("finding_before") + 1, strongest["sign"]
-    return (
-        running_totals(findings, [], F.struct(-F.col("score"), *identity), ["finding"])
-        .select(rank.alias("rank"), *identity, "n_copies", "score", reason.alias("reason"), *SIGNS)
-        .transform(with_decimal_amount)
-    )
+    unusual = F.col("score") > threshold
+    verdict = "score", unusual.alias("unusual"), F.when(unusual, strongest["sign"]).alias("reason")
+    rank = (F.col("finding_before") + 1).alias("rank")
+    return with_decimal_amount(ranked.select(rank, *identity, "n_copies", *verdict, *SIGNS))
 
 
 def score_kinds(kinds: DataFrame, municipalities: DataFrame) -> DataFrame:
     """The :data:`SIGNS` and the ``score`` of each :data:`KIND`, given with its number of payments ``n``.
 
-    A beneficiary's norm is the mean and spread of their *other* payments, so an outlier does not excuse itself.
-    A municipality's norm is the median and quartile range of its kinds, so one busy id does not set it.
+    A municipality's norm is the median and quartile range of its kinds, so one busy id does not set it. A
+    beneficiary's is the median of their payments and the nearer quartile, so a repeated outlier does not excuse
+    itself. The shorter their history, the more of the municipality's norm is mixed in: all of it for one payment.
     """
-    amount, level = F.col(MICROS) / MICROS_PER_UNIT, F.col("level")
+    amount = F.col(MICROS) / MICROS_PER_UNIT
     kinds = kinds.withColumn("level", F.signum(amount) * F.log1p(F.abs(amount)))
 
-    others = F.col("n_amounts") - 1
-    own_mean = F.try_divide(F.col("level_sum") - level, others)
-    own_variance = F.try_divide(F.col("square_sum") - level * level, others) - own_mean * own_mean
-    local_spread = (F.col("quartiles")[2] - F.col("quartiles")[0]) / _QUARTILE_RANGE_PER_DEVIATION
+    local, own = F.col("quartiles"), F.col("own_quartiles")
+    local_spread = (local[2] - local[0]) / _QUARTILE_RANGE_PER_DEVIATION
+    own_spread = 2 * F.least(own[2] - own[1], own[1] - own[0]) / _QUARTILE_RANGE_PER_DEVIATION
+
+    def shrunk(personal: Column, municipal: Column) -> Column:
+        return personal + F.try_divide(municipal - personal, "n_amounts")
+
     signs = {
-        "own_deviation": F.when(others >= _MIN_OTHER_PAYMENTS, _deviation(own_mean, F.sqrt(F.abs(own_variance)))),
-        "local_deviation": _deviation(F.col("quartiles")[1], local_spread),
+        "own_deviation": _deviation(shrunk(own[1], local[1]), shrunk(own_spread, local_spread)),
+        "local_deviation": _deviation(local[1], local_spread),
         # As many deviations as make a normal value as much rarer than the mode as this place is than home.
         "away_from_home": F.sqrt(2 * F.log(F.col("n_at_home") / F.col("n_here"))),
-        "unregistered_place": F.when(F.col("registered").isNull(), _UNREGISTERED_DEVIATIONS),
+        "unregistered_place": F.when(F.col(CODE).isNotNull() & F.col("registered").isNull(), _UNREGISTERED_DEVIATIONS),
     }
     return (
         kinds.transform(lookup_join, _personal_norms(kinds), [BENEFICIARY, CODE])
@@ -88,17 +86,17 @@ def _deviation(centre: Column, spread: Column) -> Column:
 
 
 def _personal_norms(kinds: DataFrame) -> DataFrame:
-    """Per id and place: the payments there, and the id's sums over all places."""
-    n, level = F.col("n"), F.col("level")
-    sums = {"n_amounts": F.when(level.isNotNull(), n), "level_sum": n * level, "square_sum": n * level * level}
-    places = (
-        kinds.where(has_id())
-        .groupBy(BENEFICIARY, CODE)
-        .agg(F.sum(n).alias("n_here"), *(F.sum(term).alias(name) for name, term in sums.items()))
-    )
-    overall = [F.sum(name).alias(name) for name in sums]
-    people = places.groupBy(BENEFICIARY).agg(F.max("n_here").alias("n_at_home"), *overall)
-    return lookup_join(places.drop(*sums), people, [BENEFICIARY])
+    """Per id and place: the payments there and at home, and the id's quartiles over all places.
+
+    Levels are rounded to hundredths, which leaves even the busiest id a few thousand values to take quartiles of.
+    """
+    known, n, level = kinds.where(has_id()), F.col("n"), F.col("level")
+    amounts = known.where(level.isNotNull()).groupBy(BENEFICIARY)
+    quartiles = F.percentile(F.rint(level * 100) / 100, [0.25, 0.5, 0.75], n).alias("own_quartiles")
+    places = known.groupBy(BENEFICIARY, CODE).agg(F.sum(n).alias("n_here"))
+    homes = places.groupBy(BENEFICIARY).agg(F.max("n_here").alias("n_at_home"))
+    people = homes.join(amounts.agg(F.sum(n).alias("n_amounts"), quartiles), BENEFICIARY, "left")
+    return lookup_join(places, people, [BENEFICIARY])
 
 
 def _local_norms(kinds: DataFrame, municipalities: DataFrame) -> DataFrame:

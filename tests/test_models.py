@@ -1,9 +1,13 @@
 """Models beat their baselines on held-out data, never look at it, and cope with odd rows."""
 
 import math
+import shutil
 from decimal import Decimal
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +23,21 @@ from benefitmart.sources.datasets import Datasets
 from tests.compare import run_sql
 from tests.samples import ANSWERS, FACT, MUNICIPALITIES, PAYMENTS, rows_of
 
-SIZES = ["sf0.01", "sf0.1"]
+SIZES = ["sf0.01", "sf0.1", "noisy"]
+
+
+@pytest.fixture(scope="module")
+def datasets(datasets, tmp_path_factory):
+    """Adds a sample with made-up noise: one value in sixty is lost, and one row in a hundred repeated."""
+    folder, random = tmp_path_factory.mktemp("noisy"), np.random.default_rng(0)
+    for name in ("landing_files", "resent_payments", "reduced_slices"):
+        shutil.copyfile(f"{datasets['sf0.001']}/{name}.parquet", folder / f"{name}.parquet")
+    for name in ("declared_genders", "fact_history", "benefit_payments"):
+        rows = pq.read_table(f"{datasets['sf0.1']}/{name}.parquet")
+        rows = pa.concat_tables([rows, rows.filter(random.random(len(rows)) < 0.01)])
+        blanked = [pc.if_else(random.random(len(rows)) < 1 / 60, None, column) for column in rows.columns]
+        pq.write_table(pa.table(blanked, schema=rows.schema), folder / f"{name}.parquet")
+    return datasets | {"noisy": str(folder)}
 
 
 @pytest.mark.parametrize("size", SIZES)
@@ -56,6 +74,19 @@ def test_the_forecast_ignores_spikes_and_the_month_it_predicts(spark):
     assert forecasts == pytest.approx({643: 100, 1: 100, 2: 0, 3: 0})
 
 
+def test_nineteen_and_twenty_municipalities_forecast_a_season_alike(spark):
+    months = [*range(202501, 202513), *range(202601, 202608)]
+    paid = {month: Decimal(200 if month % 100 == 7 else 100) for month in months}
+
+    def forecast(n_codes: int) -> float:
+        rows = ({"code": code, "month": month, "paid": paid[month]} for code in range(n_codes) for month in months)
+        return backtest_latest_month(FACT.frame(spark, *rows)).first().forecast
+
+    nineteen = forecast(19)
+    assert nineteen == pytest.approx(forecast(20), rel=0.01)
+    assert nineteen == pytest.approx(200, rel=0.05)
+
+
 @pytest.mark.parametrize("size", SIZES)
 def test_exit_predictions_rank_well_and_are_calibrated(spark, datasets, size):
     rows = queries.exit_predictions(spark, datasets[size]).toPandas()
@@ -109,12 +140,23 @@ def test_municipalities_that_are_all_alike_form_one_group(spark):
     assert rows_of(find_peer_groups(FACT.frame(spark, {}, {"code": 1})), "peer_group") == [(0,), (0,)]
 
 
-def test_planted_oddities_rank_first_and_nothing_else_is_listed(spark):
+def test_planted_oddities_rank_first_and_nothing_else_is_flagged(spark):
     usual = [{"id": str(n), "month": month, "amount": 600.0 + n} for n in range(20) for month in range(202601, 202607)]
     planted = [{"id": "3", "amount": 60_000.0}, *[{"id": None, "amount": 6000.0}] * 2]
     ranked = rank_unusual_payments(PAYMENTS.frame(spark, *usual, *planted), MUNICIPALITIES.frame(spark, {}))
     expected = [(1, "3", 1, "own_deviation"), (2, None, 2, "local_deviation")]
-    assert rows_of(ranked, "rank", BENEFICIARY, "n_copies", "reason") == expected
+    assert rows_of(ranked.where("unusual"), "rank", BENEFICIARY, "n_copies", "reason") == expected
+    assert rows_of(ranked, "rank") == [(rank,) for rank in range(1, len(usual) + 3)]
+
+
+def test_an_outlier_that_is_paid_twice_is_still_one_and_a_missing_code_is_no_sign(spark):
+    # Both 100 and 2,000 are ordinary amounts in this municipality.
+    others = [{"id": str(n), "amount": 100.0 * 1.13**n} for n in range(30)]
+    history = [{"month": month, "amount": 2000.0 if month > 202605 else 100.0} for month in range(202601, 202608)]
+    payments = PAYMENTS.frame(spark, *others, *history, {"id": "x", "code": None})
+    ranked = rank_unusual_payments(payments, MUNICIPALITIES.frame(spark, {}))
+    assert rows_of(ranked.where("unusual"), BENEFICIARY, MONTH) == [("001", 202606), ("001", 202607)]
+    assert ranked.where("unregistered_place > 0").isEmpty()
 
 
 @pytest.mark.parametrize(
