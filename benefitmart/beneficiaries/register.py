@@ -49,6 +49,6 @@ def read_register(spark: SparkSession, table: str) -> DataFrame:
 
 def _current_records(logged: DataFrame) -> DataFrame:
     winner = F.max(F.struct(MONTH, BATCH, FILE_ID, CODE, FULL_NAME, "outcome"))
-    records = logged.groupBy(BENEFICIARY).agg(winner.alias("winner"), F.min(BATCH).alias("first")).select("*", "winner.*")
+    records = logged.groupBy(BENEFICIARY).agg(winner.alias("winner"), F.min(BATCH).alias("first"))
     outcome = F.when(F.col(BATCH) > F.col("first"), "updated").otherwise(F.col("outcome"))
-    return records.select(BENEFICIARY, *RECORD, outcome.alias("outcome"))
+    return records.select("*", "winner.*").select(BENEFICIARY, *RECORD, outcome.alias("outcome"))

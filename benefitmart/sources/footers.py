@@ -32,7 +32,7 @@ def read_footer(spark: SparkSession, path: str) -> pq.FileMetaData:
     try:
         return pq.read_metadata(pa.BufferReader(tail))
     except (pa.ArrowException, OSError) as error:
-        raise UnreadableDeliveryError(f"{path} is empty, cut short or not Parquet; send it again or remove it") from error
+        raise UnreadableDeliveryError(f"{path} is empty, cut short or not Parquet; resend or remove it") from error
 
 
 def read_footers(spark: SparkSession, paths: Iterable[str]) -> Iterator[pq.FileMetaData]:

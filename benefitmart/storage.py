@@ -105,8 +105,8 @@ def entries(spark: SparkSession, path: str) -> list[Entry]:
     file_system, target = _resolve(spark, path)
     found = []
     for status in file_system.listStatus(target):
-        where, is_nested = status.getPath().toString(), status.isDirectory()
-        found.append(Entry(where, True) if is_nested else Entry(where, False, status.getLen(), status.getModificationTime()))
+        details = (True,) if status.isDirectory() else (False, status.getLen(), status.getModificationTime())
+        found.append(Entry(status.getPath().toString(), *details))
     return sorted(found)
 
 

@@ -39,12 +39,13 @@ def convert_table(spark: SparkSession, table: str) -> bool:
             raise TableError(f"Converting {table} needs the name {original}, which is taken")
         if exists(copy):
             _rename(spark, copy, storage.unique_name(f"{table}__abandoned"))
-        create_table(scan_table(spark, table), copy, location=storage.unique_name(info.location), atomic=has_metastore(spark))
+        beside = storage.unique_name(info.location)
+        create_table(scan_table(spark, table), copy, location=beside, atomic=has_metastore(spark))
         if not _hold_same_rows(scan_table(spark, table), scan_table(spark, copy)):
             raise RowCountError(f"{copy} does not hold the same rows as {table}; was it written to meanwhile?")
         _rename(spark, table, original)
     if exists(table):
-        raise TableError(f"{table} was created anew while its conversion was unfinished; its earlier rows are in {copy}")
+        raise TableError(f"{table} was created anew during its conversion; its earlier rows are in {copy}")
     _rename(spark, copy, table)
     log.info("Converted %s; %s holds the old files and can be dropped", table, original)
     return True

@@ -188,7 +188,8 @@ def _row_counts(spark: SparkSession, table: str, periods: list[int | None]) -> d
 def _in_files(rows: DataFrame, files: Mapping[int | None, int], position: Column) -> DataFrame:
     """Deal each month's rows out to as many tasks of its own as it should have files, by a position from 0 to 1."""
     names = F.lit([str(period) for period in files])
-    entry = F.array_position(names, F.coalesce(F.col(MONTH).cast("bigint").cast("string"), F.lit(str(None)))).cast("int")
+    own_name = F.coalesce(F.col(MONTH).cast("bigint").cast("string"), F.lit(str(None)))
+    entry = F.array_position(names, own_name).cast("int")
     first_task = F.element_at(F.lit([0, *accumulate(files.values())]), entry)
     task = first_task + (position * F.element_at(F.lit(list(files.values())), entry)).cast("int")
     return rows.withColumn("_task", task).repartitionById(sum(files.values()), "_task").drop("_task")

@@ -82,7 +82,7 @@ def test_a_merge_leaves_the_stored_files_alone_until_the_register_is_folded(spar
     register.build_register(PAYMENTS.frame(spark, *({"id": str(number)} for number in range(200))), table)
     stored = files_of(scan_table(spark, table))
     for merge in range(4):
-        corrections = RESENT.frame(spark, *({"id": str(150 + number), "code": str(merge)} for number in range(100 + merge)))
+        corrections = RESENT.frame(spark, *({"id": str(150 + n), "code": str(merge)} for n in range(100 + merge)))
         register.merge_into_register(corrections, table)
         assert (stored <= files_of(scan_table(spark, table))) == (merge < 2)
     outcomes = register.read_register(spark, table).groupBy("outcome", CODE).count()

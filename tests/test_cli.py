@@ -6,7 +6,7 @@ from benefitmart import workspace
 from benefitmart.cli import main
 from benefitmart.columns import MONTH, UPLIFTED
 from benefitmart.tables.catalog import describe_table
-from tests.samples import PAYMENTS, RESENT, rows_of
+from tests.samples import FACT, PAYMENTS, RESENT, rows_of
 
 pytestmark = pytest.mark.usefixtures("spark")
 
@@ -74,3 +74,16 @@ def test_a_refusal_is_a_message_and_an_exit_code(capsys, table, tmp_path):
 def test_unusable_arguments_stop_before_any_work(arguments):
     with pytest.raises(SystemExit, match="2"):
         main(arguments)
+
+
+def test_an_old_table_is_taken_over_previewed_and_kept_in_step(spark, run, table, tmp_path):
+    FACT.frame(spark, {"month": 202606}).write.saveAsTable(table)
+    for period in (202606, 202607):
+        PAYMENTS.write(tmp_path / f"raw/{period}_fato.parquet", {"month": period})
+    landing = tmp_path / "landing"
+    assert "202606_fato_redz" in run("prepare", tmp_path / "raw", landing, "--extract", "202606_fato.parquet")
+    assert "Would replace: [202606]" in run("preview", landing, table)
+    assert "Converted" in run("convert", table)
+    assert "Rewritten months: [202606]" in run("sync", landing, table, "--min-files", 2)
+    assert "Rewritten months: []" in run("sync", landing, table)
+    assert run("superseded", table).strip() == ""

@@ -18,12 +18,13 @@ def history(spark, table):
 
 
 @pytest.mark.parametrize("lasting", [False, True])
-def test_a_converted_table_keeps_its_name_rows_and_columns_and_can_be_loaded(spark, table, history, monkeypatch, lasting):
+def test_a_converted_table_keeps_its_rows_and_columns_and_can_be_loaded(spark, table, history, monkeypatch, lasting):
     monkeypatch.setattr(convert, "has_metastore", lambda _: lasting)
     assert convert.convert_table(spark, table)
     converted = scan_table(spark, table)
     assert dict(converted.dtypes) == dict(history.dtypes)
-    assert rows_of(converted, *history.columns) == rows_of(spark.table(table + convert.ORIGINAL_SUFFIX)) == rows_of(history)
+    original = spark.table(table + convert.ORIGINAL_SUFFIX)
+    assert rows_of(converted, *history.columns) == rows_of(original) == rows_of(history)
 
     files = files_of(converted)
     assert not convert.convert_table(spark, table)

@@ -78,14 +78,16 @@ def test_an_extract_of_nothing_but_bad_rows_shuffles_only_counts(spark):
 
 def test_a_row_that_repair_cannot_save_is_recorded_as_it_was_sent(spark):
     # The corrupted values are made up for the test.
-    (bad,) = rejected([RESENT.frame(spark, {"amount": "R$ 1.050,00", "code": "x"})], Rules(repair_local_formats=True)).collect()
+    extract = RESENT.frame(spark, {"amount": "R$ 1.050,00", "code": "x"})
+    (bad,) = rejected([extract], Rules(repair_local_formats=True)).collect()
     assert (json.loads(bad.original)[AMOUNT], bad.bad_amount, bad.bad_code) == ("R$ 1.050,00", False, True)
 
 
 def test_an_unreadable_count_or_date_makes_a_slice_row_bad(spark):
     # The corrupted values are made up for the test.
     as_text = Shape(**{**SLICES.columns, "count": (HEADCOUNT, pa.string(), " 2"), "date": (DATE, pa.string(), None)})
-    deliveries = [as_text.frame(spark, {}, {"count": "1.234"}, {"date": "julho"}, {"count": None, "date": "2026-07-01"})]
+    rows = {}, {"count": "1.234"}, {"date": "julho"}, {"count": None, "date": "2026-07-01"}
+    deliveries = [as_text.frame(spark, *rows)]
     assert rows_of(rejected(deliveries), *DEFECTS) == [(False, False, True), (True, False, False)]
     assert rows_of(accepted(route_by_layout(deliveries)), HEADCOUNT, DATE) == [(2, None), (None, date(2026, 7, 1))]
 

@@ -48,7 +48,9 @@ def test_a_dataset_folder_is_one_delivery_whatever_it_and_its_parts_are_called(s
     assert read_extracts(spark, [file.path for file in found]).count() == 6
 
 
-@pytest.mark.parametrize(("name", "size"), [("_a.parquet", None), ("a.parquet", 0), ("a.parquet", 99), ("a.parquet/0", 0)])
+@pytest.mark.parametrize(
+    ("name", "size"), [("_a.parquet", None), ("a.parquet", 0), ("a.parquet", 99), ("a.parquet/0", 0)]
+)
 def test_a_delivery_that_spark_would_pass_over_or_choke_on_is_named(spark, tmp_path, name, size):
     path = Path(PAYMENTS.write(tmp_path / name, {}))
     path.write_bytes(path.read_bytes()[:size])

@@ -116,7 +116,8 @@ def test_the_slice_that_landed_last_wins_in_whatever_order_it_is_met(spark, tabl
 
 def test_backups_are_skipped_and_all_other_rows_are_loaded_or_quarantined(spark, table, tmp_path):
     folder, text = tmp_path / "dim_ and unificado", RESENT.without("file", "remark")
-    feed = Feed(str(folder), str(tmp_path / "checkpoint"), schema=", ".join(f"{name} string" for name in text.schema.names))
+    schema = ", ".join(f"{name} string" for name in text.schema.names)
+    feed = Feed(str(folder), str(tmp_path / "checkpoint"), schema=schema)
     # The corrupted amount is made up for the test.
     text.write(folder / "julho + revisão.parquet", {}, {}, {"amount": "600,00"})
     PAYMENTS.write(folder / "copia_UNIFICADO.parquet", {})
