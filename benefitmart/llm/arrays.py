@@ -15,7 +15,9 @@ ALL_BITS = (1 << 64) - 1
 
 _ASCII_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(string.punctuation))
 # The Latin-1, general and CJK punctuation blocks.
-_OTHER_PUNCTUATION = re.compile(r"[ -¿ -⁯　-〿]")
+_OTHER_PUNCTUATION = re.compile(
+    r"[\xa0-\xbf\N{EN QUAD}-\N{NOMINAL DIGIT SHAPES}\N{IDEOGRAPHIC SPACE}-\N{IDEOGRAPHIC HALF FILL SPACE}]"
+)
 _TALLY_ENTRIES = 2_000_000
 
 Counted = tuple[np.ndarray, np.ndarray]

@@ -21,8 +21,8 @@ LEET = {
     "0": "o", "1": "il", "2": "z", "3": "e", "4": "a", "5": "s", "6": "gb", "7": "tl", "8": "b", "9": "g",
     "@": "a", "$": "s", "!": "il", "|": "li", "+": "t", "(": "c", "€": "e",
 }
-# What is put between the letters of a word to hide it: signs, the soft hyphen and the zero-width characters.
-SEPARATORS = ".-_*~/·­​‌‍⁠"
+# What is put between the letters of a word to hide it.
+SEPARATORS = ".-_*~/·\N{SOFT HYPHEN}\N{ZERO WIDTH SPACE}\N{ZERO WIDTH NON-JOINER}\N{ZERO WIDTH JOINER}\N{WORD JOINER}"
 
 # The channel, as -ln of how likely each reading is beside taking a letter as written.
 _SUBSTITUTE = 1.0

@@ -104,7 +104,8 @@ class _Fingerprinting:
     def __init__(self, shares: tuple[float, ...], min_terms: int, seed: int, *columns: pa.Array):
         self.shares, self.min_terms, self.seed, self.n_columns = shares, min_terms, seed, len(columns)
         numbers = {}
-        self.text_numbers = [numbers.setdefault(text, len(numbers)) for column in columns for text in as_strings(column)]
+        texts = (text for column in columns for text in as_strings(column))
+        self.text_numbers = [numbers.setdefault(text, len(numbers)) for text in texts]
         self.terms, self.sizes = arrays.distinct_terms(list(numbers))
         ordered = np.sort(self.terms)
         self.keys = ordered[arrays.run_starts(ordered)]
@@ -121,7 +122,8 @@ class _Fingerprinting:
         salt = arrays.scramble(self.seed * arrays.GOLDEN + subset & arrays.ALL_BITS)
         member = arrays.scramble(terms ^ salt) <= min(int(share * 2**64), arrays.ALL_BITS)
         content, bounds = terms[member].astype("<u8").tobytes(), 8 * arrays.offsets(arrays.run_sums(member, sizes))
-        return [xxh3_64_hexdigest(content[start:end]) if end > start else "" for start, end in pairwise(bounds.tolist())]
+        own_terms = (content[start:end] for start, end in pairwise(bounds.tolist()))
+        return [xxh3_64_hexdigest(own) if own else "" for own in own_terms]
 
 
 def _contains(parts: Parts | None, terms: np.ndarray) -> np.ndarray:

@@ -118,7 +118,7 @@ def identify_languages(
     def cast_votes(batches: Batches) -> Batches:
         for batch in batches:
             votes = _votes(shared.value.log_likelihoods(as_strings(batch["text"])))
-            yield pa.record_batch({"origin": batch["origin"], "vote": votes.argmax(axis=1), "weight": votes.max(axis=1)})
+            yield pa.record_batch([batch["origin"], votes.argmax(1), votes.max(1)], ["origin", "vote", "weight"])
 
     def judge(texts: pa.Array, evidence: pa.StructArray) -> list:
         likelihoods = shared.value.log_likelihoods(as_strings(texts))

@@ -123,7 +123,7 @@ def _gnu_names() -> Iterator[tuple[str, list[str]]]:
     for family, (full_name, versions) in _GNU.items():
         for version in versions:
             numbers = sorted({version, version.removesuffix(".0")})
-            names = [" ".join(parts) for parts in product((family, f"GNU {family}", full_name), ("v", "version"), numbers)]
+            names = [*map(" ".join, product((family, f"GNU {family}", full_name), ("v", "version"), numbers))]
             yield f"{family}-{version}-only", names
             yield f"{family}-{version}-or-later", [f"{name} or later" for name in names]
 

@@ -38,11 +38,9 @@ def assign_shards(rows: DataFrame, key: str, weights: Sequence[float], seed: int
     Slots are counted in range blocks, so neither a shard nor a repeated key has to fit into one task.
     """
     rest = rows.drop("shard", "slot").columns
-    placement = F.struct(
-        shard_of(F.col(key), weights, seed).alias("shard"),
-        F.struct(_key_hash(F.col(key), seed), F.col(key).cast("string"), F.monotonically_increasing_id()).alias("order"),
-        F.lit(1).alias("rows"),
-    )
+    order = F.struct(_key_hash(F.col(key), seed), F.col(key).cast("string"), F.monotonically_increasing_id())
+    shard = shard_of(F.col(key), weights, seed)
+    placement = F.struct(shard.alias("shard"), order.alias("order"), F.lit(1).alias("rows"))
     own = [f"c{number}" for number in range(len(rest))]
     placed = rows.select("*", placement).drop("shard", "slot").toDF(*own, "placement").select(*own, "placement.*")
     numbered = running_totals(materialize(placed), ["shard"], F.col("order"), ["rows"])

@@ -26,7 +26,7 @@ ODD_TEXTS = [
     "x",
     "Same text twice",
     "Same text twice",
-    "İSTANBUL ÄÖÜ ß no break em\x00nul \x1fus ▁mark é 🧪 日本語のテキスト",
+    "İSTANBUL ÄÖÜ ß no\xa0break\N{EM SPACE}em\x00nul \x1fus ▁mark e\N{COMBINING ACUTE ACCENT} 🧪 日本語のテキスト",
     "1 2 3 $$$ ### ||| <|endoftext|> <s>",
     "line\r\nline\r\n\r\nline\nline\n \n \n",
     "a" * 200_000,

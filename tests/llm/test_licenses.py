@@ -42,7 +42,8 @@ def test_an_altered_licence_or_a_mere_mention_is_not_a_match(spark):
 
 
 def test_notices_and_headers_are_found_within_other_text(spark):
-    lines = [prose(1), "LICENCED under CC-BY-NC 4.0", "", BODIES["MPL-2.0"], "", prose(2), "(c) 2020 X. All rights reserved"]
+    lines = [prose(1), "LICENCED under CC-BY-NC 4.0", "", BODIES["MPL-2.0"], "", prose(2)]
+    lines += ["(c) 2020 X. All rights reserved"]
     ((licenses, matches),) = scan(spark, ["\n".join(lines)], "licenses", "matches")
     assert licenses == ["CC-BY-NC-4.0", ALL_RIGHTS_RESERVED, "MPL-2.0"]
     assert [(match["scope"], match["position"]) for match in matches] == [("line", 2), ("line", 8), ("paragraph", 2)]
@@ -54,7 +55,7 @@ def test_no_known_text_has_two_meanings(spark):
 
 
 def test_a_catalogue_of_ones_own_and_the_digest(spark):
-    catalogue = frame(spark, license=["Own", "Own", "Blank", None], text=["Use it, freely!", "use it freely", "--", "x"])
+    catalogue = frame(spark, license=["Own", "Own", "Void", None], text=["Use it, freely!", "use it freely", "--", "x"])
     found = scan(spark, ["USE IT\nFREELY", None], "text_license", "canonical_digest", catalogue=catalogue)
     assert found == [("Own", hashlib.sha256(b"useitfreely").hexdigest()), (None, hashlib.sha256(b"").hexdigest())]
 

@@ -61,7 +61,8 @@ def test_each_leaf_gives_the_prefix_of_its_seeded_epochs(spark, max_broadcast_by
     docs = documents(spark, [""] * len(sources), source=sources, n=[number % 7 for number in range(len(sources))])
     mixture = Mixture(tokens=8000, max_epochs=3, seed=5)
     key = F.xxhash64(F.lit(5).cast("long"), F.col("doc_id").cast("string"))
-    stream = docs.where("n > 0").withColumn("epoch", F.explode(F.lit([0, 1, 2]))).withColumn("draw", F.xxhash64(key, "epoch"))
+    epochs = docs.where("n > 0").withColumn("epoch", F.explode(F.lit([0, 1, 2])))
+    stream = epochs.withColumn("draw", F.xxhash64(key, "epoch"))
     left = budgets(spark, {(row[0],): row[1] for row in docs.groupBy("source").sum("n").collect()}, mixture)
 
     expected = []

@@ -11,7 +11,8 @@ from benefitmart.llm.arrays import ALL_BITS, GOLDEN, scramble
 from benefitmart.llm.piece_encoding import PIECE_MODEL, decode_pieces, encode_pieces, load_pieces, vocabulary_file
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 
-TEXTS = st.lists(st.text(max_size=40) | st.text("the insta \n", max_size=60) | st.text("etan", min_size=100), max_size=4)
+TEXT = st.text(max_size=40) | st.text("the insta \n", max_size=60) | st.text("etan", min_size=100)
+TEXTS = st.lists(TEXT, max_size=4)
 
 
 @pytest.fixture(scope="module")

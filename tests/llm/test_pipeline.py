@@ -66,7 +66,7 @@ def folders(tmp_path_factory):
         **{name: ["mine"] * len(texts) for name in CLASHING},
     )
     labels = [(0, 0), (0, 0), (3, None), (None, 1), (50, 0), (5, 0), (404, 1)]
-    pages = [(None, None, None), (1, "", ""), (1, "", ""), (2, "http://", "<" * 50_000), (3, "//a.de", "<script " * 9_000)]
+    pages = [(None, None, None), *[(1, "", "")] * 2, (2, "http://", "<" * 50_000), (3, "//a.de", "<script " * 9_000)]
     odd = write_corpus(tmp_path_factory.mktemp("odd"), docs, labels, pages)
     return {"odd": odd, "empty": write_corpus(tmp_path_factory.mktemp("empty"), docs.slice(0, 0))}
 
@@ -110,7 +110,8 @@ def outcomes(spark, folders, request):
         check, subject = CASES[case]
         check(spark, folders[data], Datasets(spark, folders[data]).read("documents"), subject)
 
-    with side_by_side({(case["case"], case["data"]): partial(run, **case) for case in selected_cases(request)}) as running:
+    cases = {(case["case"], case["data"]): partial(run, **case) for case in selected_cases(request)}
+    with side_by_side(cases) as running:
         yield running
 
 
@@ -123,7 +124,8 @@ def test_nulls_repeats_long_texts_clashing_names_and_no_rows(outcomes, case, dat
 def test_each_stage_acts_on_its_planted_cases_and_on_nothing_else(spark, tmp_path):
     # The insults are made up for the test.
     clean = [prose(seed, 400) for seed in range(120)]
-    toxic = [f"{prose(seed, 400)} useless dimwit" for seed in range(200, 240)] + [f"{prose(300, 400)} u$eless d 1 m w i t"]
+    toxic = [f"{prose(seed, 400)} useless dimwit" for seed in range(200, 240)]
+    toxic += [f"{prose(300, 400)} u$eless d 1 m w i t"]
     unreadable = [None, "404 - 500", " ".join(random.Random(0).choices(["где", "когда", "почему"], k=30))]
     copies = [clean[0], f"{clean[1]} hello", clean[2].upper()]
     texts = [*clean, *toxic, *copies, *unreadable]

@@ -49,10 +49,11 @@ def test_fingerprints_and_groups_of_texts_equal_brute_force(spark, tmp_path):
     texts = [*ODD_TEXTS, "A b C d", "a  B\nc d", "Ä b c d e", *(f"{prose(1, 900)} {n}" for n in range(5)), prose(2)]
     values = list(map(plain_simhash, texts))
     result = queries.near_duplicate_groups(spark, write_corpus(tmp_path, document_table(texts)))
-    assert by_id(result, "fingerprint", "component_id") == list(zip(map("{:016x}".format, values), plain_components(values)))
+    expected = list(zip(map("{:016x}".format, values), plain_components(values)))
+    assert by_id(result, "fingerprint", "component_id") == expected
 
 
-@pytest.mark.parametrize(("radius", "tree_size", "max_broadcast_bytes"), [(4, 1024, 1 << 30), (4, 8, 1 << 30), (3, 8, 0)])
+@pytest.mark.parametrize(("radius", "tree_size", "max_broadcast_bytes"), [(4, 1024, 2**30), (4, 8, 2**30), (3, 8, 0)])
 def test_no_link_is_lost_however_the_trees_are_split_and_sent(spark, radius, tree_size, max_broadcast_bytes):
     values = planted_fingerprints()
     rows = frame(spark, id=list(range(len(values))), simhash=np.array(values, np.uint64).view(np.int64))
