@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from benefitmart import storage
 from benefitmart.llm.frames import broadcast_if_small
 from benefitmart.llm.license_texts import known_licenses
 
@@ -57,11 +58,18 @@ def canonical_lines(text: Column) -> Column:
 
 
 def default_catalogue(spark: SparkSession) -> DataFrame:
-    """The built-in rows ``(license, text)``. Add rows of your own, such as the SPDX list, to know more."""
+    """The built-in rows ``(license, text)``. Add those of :func:`read_catalogue` to know more."""
     identifiers, texts = zip(*known_licenses())
     return spark.createDataFrame(pa.table({"license": identifiers, "text": texts}))
 
 
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows ``(license, text)`` from a folder of files named ``<identifier>.txt``, such as the SPDX licence list."""
+    files = spark.read.text(storage.literal(folder), wholetext=True, pathGlobFilter="*.txt")
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    return files.select(F.regexp_replace(name, r"\.txt$", "").alias("license"), F.col("value").alias("text"))
+
+
 def scan_licenses(
     docs: DataFrame, catalogue: DataFrame | None = None, key: str = "doc_id", text: str = "text"
 ) -> DataFrame:

@@ -4,7 +4,7 @@ import hashlib
 import textwrap
 
 from benefitmart.llm.license_texts import ALL_RIGHTS_RESERVED, known_licenses
-from benefitmart.llm.licenses import scan_licenses
+from benefitmart.llm.licenses import read_catalogue, scan_licenses
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 from tests.samples import frame, rows_of
 
@@ -60,6 +60,11 @@ def test_a_catalogue_of_ones_own_and_the_digest(spark):
     assert found == [("Own", hashlib.sha256(b"useitfreely").hexdigest()), (None, hashlib.sha256(b"").hexdigest())]
 
 
+def test_a_folder_of_licence_files_is_a_catalogue(spark, tmp_path):
+    (tmp_path / "Own-1.0+.txt").write_text("Copyright <year> <holder>\n\nUse it\nfreely.\n")
+    assert scan(spark, ["Use it freely"], "licenses", catalogue=read_catalogue(spark, str(tmp_path))) == [["Own-1.0+"]]
+
+
 def test_rows_that_share_a_key_are_reported_together(spark):
     docs = documents(spark, ["License: MIT", "License: MIT", "License: CC0"], doc_id=[None] * 3)
     assert rows_of(scan_licenses(docs), "doc_id", "licenses") == [(None, ["CC0-1.0", "MIT"])]
