@@ -28,12 +28,12 @@ TRAINING_MIXTURE = Mixture(
 
 
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's shard and slot among 16 equal shards, and its shard once a 17th is added."""
-    text = F.col("text")
+    """Each document's shard and slot among 16 equal shards, and its shard among 17. A null text has no bytes."""
+    content = F.coalesce("text", F.lit("")).cast("binary")
     digests = _documents(spark, data_dir).select(
         "doc_id",
-        (F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1).alias("size"),
-        F.crc32(text.cast("binary")).alias("text_crc32"),
+        (F.length(content).cast("long") + 1).alias("size"),
+        F.crc32(content).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
     placed = sharding.assign_shards(digests, "doc_id", SHARD_WEIGHTS)

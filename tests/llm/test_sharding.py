@@ -50,7 +50,7 @@ def test_written_shards_hold_every_row_in_its_folder(spark, tmp_path):
 
 def test_the_query_measures_bytes(spark, tmp_path):
     result = queries.document_shards(spark, write_corpus(tmp_path, document_table([None, "", "é🧪"])))
-    assert by_id(result, "size", "text_crc32") == [(1, None), (1, 0), (7, zlib.crc32("é🧪".encode()))]
+    assert by_id(result, "size", "text_crc32") == [(1, 0), (1, 0), (7, zlib.crc32("é🧪".encode()))]
 
 
 @pytest.mark.parametrize("weights", [[], [0, 0], [1, -1], [float("nan")]])
