@@ -175,5 +175,6 @@ def temporary_folder(spark: SparkSession, parent: str, label: str, keep_with: st
 
 
 def _resolve(spark: SparkSession, path: str):
-    target = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    # Asking for the class by its whole name takes one call into the JVM instead of one for each package.
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target

@@ -97,7 +97,7 @@ def partition_folders(spark: SparkSession, info: TableInfo, values: Iterable[str
         if not info.atomic:
             return storage.join(info.location, f"{column}={text}")
         statement = f"DESCRIBE TABLE EXTENDED :table PARTITION ({quoted(column)} = :value) AS JSON"
-        return unquote(json.loads(run_ddl(spark, statement, info.name, value=text).collect()[0][0])["location"])
+        return json.loads(run_ddl(spark, statement, info.name, value=text).collect()[0][0])["location"]
 
     return {value: folder(value) for value in values}
 
