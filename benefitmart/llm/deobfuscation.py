@@ -74,9 +74,9 @@ def lattice(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     readings = np.full((len(codes), 4), _NOTHING, np.int32)
     costs = np.full((len(codes), 4), np.inf)
     readings[:, 0] = codes
-    is_leet = wordlike & (kinds != _LETTER)
+    is_leet, is_sign = wordlike & (kinds != _LETTER), kinds == _SIGN
     costs[:, 0] = np.select(
-        [is_leet & inside, kinds == _DIGIT, kinds == _SIGN, spaced],
+        [is_leet & inside & ~_after(is_sign), kinds == _DIGIT, is_sign & ~again, spaced],
         [_KEEP_LEET_IN_WORD, _KEEP_DIGIT_AT_EDGE, _KEEP_SIGN_AT_EDGE, _BREAK_SPACED_WORD],
     )
     places = np.flatnonzero(is_leet)
@@ -84,7 +84,6 @@ def lattice(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         written = places[codes[places] == ord(sign)]
         for column, letter in enumerate(letters, 1):
             readings[written, column], costs[written, column] = ord(letter), _SUBSTITUTE
-    again &= kinds != _SIGN
     costs[:, 3] = np.select(
         [spaced, (kinds == _SEPARATOR) & inside, again & (_before(again) | _after(again)), again],
         [0, _DROP_SEPARATOR, _DROP_FROM_RUN, _DROP_FROM_PAIR],
@@ -162,7 +161,7 @@ def _ambiguous_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 def _spacing(kinds: np.ndarray) -> np.ndarray:
     """Marks the gaps in rows of three or more lone characters, as in ``w o r d`` or ``w.o.r.d``."""
     solid = (kinds == _LETTER) | (kinds == _DIGIT)
-    lone = np.flatnonzero(solid & ~_before(solid) & ~_after(solid))
+    lone = np.flatnonzero(_is_wordlike(kinds) & ~_before(solid) & ~_after(solid))
     starts, sizes = lone[:-1] + 1, np.diff(lone) - 1
     sizes[sizes > _MAX_GAP] = 0
     between = kinds[arrays.ranges(starts, sizes)]

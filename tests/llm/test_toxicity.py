@@ -20,6 +20,8 @@ DISGUISES = {
     "D!MW!7": "dimwit",
     "u$3l3$$": "useless",
     "d i m w i t": "dimwit",
+    "d ! m w ! t": "dimwit",
+    "d!!!mwit": "dimwit",
     "s.l.0.b": "slob",
     "b - u - f - f - o - o - n": "buffoon",
     "dim-wit": "dimwit",
@@ -83,7 +85,9 @@ def test_a_small_fitting_sample_gives_much_the_same_model(spark):
     texts = [f"{prose(number, 10)} {'slob' * (number % 4 == 0)}" for number in range(800)]
     labels = frame(spark, doc_id=list(range(800)), toxic=[int(number % 4 == 0) for number in range(800)])
     model = train_toxicity_model(documents(spark, texts), labels, max_fit_entries=200)
-    assert 0.9 < model.strengths.item() < 200 / 201
+    insult, *by_chance = model.strengths
+    assert 0.9 < insult < 200 / 202
+    assert by_chance == pytest.approx([0] * len(by_chance))
 
 
 def test_without_usable_labels_nothing_is_toxic(spark):
