@@ -4,6 +4,7 @@ None of them has a watermark, because a payment counts however late it comes. Ea
 repeating it changes nothing, and so resumes from its checkpoint without losing or doubling rows. A job's
 checkpoint and its table belong together: to start over, give it new ones of both.
 
-No row disappears silently. Backups and dimensions are skipped by name, bad rows are quarantined, and a file whose
-headers are not the declared ones stops the job before anything of its batch is written.
+Backups and dimensions are skipped by name, bad rows are quarantined, and a file whose headers are not the declared
+ones stops the job before anything of its batch is written. As in every Spark stream, a file or folder whose name
+starts with ``_`` or ``.`` counts as still being written, and arrives when it is renamed.
 """
