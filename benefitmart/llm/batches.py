@@ -21,6 +21,8 @@ from benefitmart.llm.arrays import offsets, run_starts
 # Working arrays are tens of times the size of the text. At this size they mostly stay in the processor's caches.
 SLICE_BYTES = 1 << 20
 _ROW_BYTES = 64
+_TRANSFER_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_TRANSFER_BYTES = 4 << 20
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -31,8 +33,15 @@ _shipping = threading.Lock()
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Batches], schema: StructType | str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
-    """``mapInArrow``, with the input cut into batches of about ``slice_bytes`` and the library sent to the workers."""
-    _ship_library(rows.sparkSession)
+    """``mapInArrow``, with the input cut into batches of about ``slice_bytes`` and the library sent to the workers.
+
+    Spark's own batches hold up to 64 MB, several copies of which are in memory at once. Unless the session has chosen
+    a size, a smaller one is set for it; that must last, since the result is computed later.
+    """
+    spark = rows.sparkSession
+    _ship_library(spark)
+    if spark.conf.get(_TRANSFER_SETTING, None) is None:
+        spark.conf.set(_TRANSFER_SETTING, _TRANSFER_BYTES)
 
     def run(batches: Batches) -> Batches:
         _reuse_freed_memory()
@@ -150,7 +159,8 @@ def _ship_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w", zipfile.ZIP_DEFLATED) as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        path = storage.qualified(spark, f"{workspace.new_folder(spark, 'library')}.zip")
+        name = f"{storage.unique_name('library')}.zip"
+        path = storage.qualified(spark, storage.join(workspace.shared_folder(spark), name))
         storage.write_bytes(spark, path, content.getvalue())
         spark.sparkContext.addPyFile(path)
         _shipped_to.add(spark.sparkContext.applicationId)
