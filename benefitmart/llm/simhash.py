@@ -4,9 +4,10 @@ Equal fingerprints are folded into one first, so a million copies cost as much a
 by the pigeonhole principle: cut into radius + m blocks, two fingerprints within the radius agree on m whole blocks,
 and so meet in the shard of those blocks' bits. Each shard gets a BK-tree, which its members search. No link is lost.
 
-A shard of many near copies is split into several trees of bounded size. These are broadcast to the shard's other
-parts, or joined to them if they are too large for that. The trees of ordinary shards, which together hold every
-fingerprint of the corpus, are searched where they lie.
+A shard of many near copies is split into several trees of bounded size. Searching each tree alone already joins most
+of such a crowd into one component, within which further links would add nothing. So only the members outside the
+shard's largest component go on to search all its trees, which are broadcast to them, or joined if they are too large.
+The trees of ordinary shards, which together hold every fingerprint of the corpus, are searched where they lie.
 """
 
 import math
@@ -83,8 +84,13 @@ def group_fingerprints(
     nodes = materialize(named.groupBy("simhash").agg(F.min("id").alias("id")))
     members = materialize(attach_salted(fingerprints, "node", F.col("simhash"), nodes))
     with staged(_plant_trees(nodes, radius, tree_size, max_broadcast_bytes)) as trees:
-        links = _search_trees(trees, radius, max_broadcast_bytes).union(_links_by_shared_id(members))
-        roots = connected_components(links)
+        own_members = trees.withColumns({"probes": F.col("values"), "probe_ids": F.col("ids")})
+        roots = connected_components(_search_trees(own_members, radius).union(_links_by_shared_id(members)))
+        crowded = trees.where("parts > 1")
+        if not crowded.isEmpty():
+            visitors = _outsiders(crowded, roots, tree_size, max_broadcast_bytes)
+            visits = visitors.join(broadcast_if_small(crowded, max_broadcast_bytes), ["shard", "part"])
+            roots = connected_components(_search_trees(visits, radius).union(roots))
     labelled = attach_salted(members, "root", F.col("node"), roots)
     return labelled.select("id", "simhash", F.coalesce("root", "node").alias("component_id"))
 
@@ -130,16 +136,27 @@ def _plant_trees(nodes: DataFrame, radius: int, tree_size: int, max_broadcast_by
     return annotate(groups, ["values"], plant, "parents array<int>")
 
 
-def _search_trees(trees: DataFrame, radius: int, max_broadcast_bytes: int) -> DataFrame:
-    """Links ``(a, b)`` that connect the same ids as all pairs within the radius would."""
-    probes = F.col("values").alias("probes"), F.col("ids").alias("probe_ids")
-    tree = "values", "ids", "parents"
-    later_parts = F.explode(F.sequence(F.col("part") + 1, F.col("parts") - 1)).alias("part")
-    visitors = trees.where(F.col("part") < F.col("parts") - 1).select("shard", later_parts, *probes)
+def _outsiders(crowded: DataFrame, roots: DataFrame, tree_size: int, max_broadcast_bytes: int) -> DataFrame:
+    """For each tree of a split shard, parties of the members that are not in the shard's largest component yet."""
+    members = crowded.select("shard", "parts", F.inline(F.arrays_zip("values", "ids")).alias("simhash", "node"))
+    members = members.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    n_parties = F.ceil((F.sum("count") - F.max("count")) / tree_size)
+    crowd = F.struct(F.max(F.struct("count", "root"))["root"].alias("root"), n_parties.alias("parties"))
+    crowds = members.groupBy("shard", "root").count().groupBy("shard").agg(crowd)
+    outsiders = attach(members, "crowd", F.col("shard"), crowds, max_broadcast_bytes).where("root != crowd.root")
+    parties = outsiders.groupBy("shard", "parts", F.pmod(F.xxhash64("simhash"), "crowd.parties").alias("party"))
+    parties = parties.agg(F.collect_list(F.struct("simhash", "node")).alias("members"))
     # Visits are small to send and long to run, so their tasks must not be merged by size.
-    tasks = int(trees.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    visitors = visitors.repartition(tasks, "shard", "part", F.col("probe_ids")[0])
-    visits = visitors.join(broadcast_if_small(trees.where("part > 0"), max_broadcast_bytes), ["shard", "part"])
+    tasks = int(crowded.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        parties.withColumn("part", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+        .repartition(tasks, "shard", "part", "party")
+        .select("shard", "part", F.col("members.simhash").alias("probes"), F.col("members.node").alias("probe_ids"))
+    )
+
+
+def _search_trees(searches: DataFrame, radius: int) -> DataFrame:
+    """For rows of a tree and its probes, links ``(a, b)`` that connect the same ids as all matches would."""
 
     def search(batches: Batches) -> Batches:
         for batch in batches:
@@ -151,8 +168,7 @@ def _search_trees(trees: DataFrame, radius: int, max_broadcast_bytes: int) -> Da
             linked = roots != np.arange(len(roots))
             yield pa.record_batch({"a": distinct[linked], "b": distinct[roots[linked]]})
 
-    searches = trees.select(*tree, *probes).union(visits.select(*tree, "probes", "probe_ids"))
-    return map_batches(searches, search, "a long, b long")
+    return map_batches(searches.select("values", "ids", "parents", "probes", "probe_ids"), search, "a long, b long")
 
 
 def _unite(roots: np.ndarray, one: np.ndarray, other: np.ndarray) -> None:
