@@ -5,7 +5,7 @@ root: each node shares its budget among its children by weight. A child that can
 may, and its siblings make up the shortage. Only what they cannot make up either is left to the parent's siblings.
 
 A leaf's documents form a stream of epochs, each in a seeded order of its own, and the leaf contributes the prefix of
-that stream that fills its budget. The prefix ends at one draw, which is found from a histogram. So no leaf is ever
+that stream that fills its budget. The prefix ends at one draw, which is found from histograms. So no leaf is ever
 sorted or gathered, and the documents themselves need no shuffle.
 """
 
@@ -21,7 +21,8 @@ from benefitmart.workspace import materialize, staged
 ANY = "*"
 
 _WEIGHT_UNITS = 1_000_000
-_HISTOGRAM_BITS = 12
+# The end of a prefix is narrowed down by the first byte of the draws, then the second, and then all of them.
+_KNOWN_BITS = (8, 16, 64)
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ class Mixture:
     seed: int = 0
 
     def __post_init__(self) -> None:
-        if self.max_epochs < 1 or min(self.default_weight, self.tokens or 0, self.corpus_share, *self.weights.values()) < 0:
+        amounts = self.default_weight, self.tokens or 0, self.corpus_share, *self.weights.values()
+        if self.max_epochs < 1 or min(amounts) < 0:
             raise ValueError("Weights and the budget cannot be negative, and there must be at least one epoch")
 
 
@@ -82,10 +84,11 @@ def mix_sources(
 
 
 def plan_budgets(leaves: DataFrame, mixture: Mixture, depth: int) -> DataFrame:
-    """Add ``budget`` to rows ``(path, tokens)`` whose paths have ``depth`` names. Budgets are whole and add up exactly."""
+    """Add ``budget`` to rows ``(path, tokens)`` whose paths have ``depth`` names. Budgets add up exactly."""
     path = F.col("path")
     wanted = F.least(F.lit(1), *(_weight(mixture, path, level) for level in range(1, depth + 1))) > 0
-    leaves = materialize(leaves.withColumn("capacity", F.when(wanted, F.col("tokens") * mixture.max_epochs).otherwise(0)))
+    capacity = F.when(wanted, F.col("tokens") * mixture.max_epochs).otherwise(0)
+    leaves = materialize(leaves.withColumn("capacity", capacity))
     total = mixture.tokens
     if total is None:
         total = round(mixture.corpus_share * (leaves.agg(F.sum("tokens")).first()[0] or 0))
@@ -109,14 +112,14 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
     siblings = Window.partitionBy("parent")
     by_scarcity = siblings.orderBy(F.try_divide("capacity", "weight"), "path")
     earlier = by_scarcity.rowsBetween(Window.unboundedPreceding, -1)
-    this_and_later = by_scarcity.rowsBetween(0, Window.unboundedFollowing)
     capacity, weight, is_short = F.col("capacity"), F.col("weight"), F.col("is_short")
 
     def wide(value: Column) -> Column:
         return F.coalesce(value, F.lit(0)).cast("decimal(19,0)")
 
-    left = F.col("available") - F.coalesce(F.sum(capacity).over(earlier), F.lit(0))
-    runs_short = wide(capacity) * wide(F.sum(weight).over(this_and_later)) <= wide(left) * wide(weight)
+    budget_left = F.col("available") - F.zeroifnull(F.sum(capacity).over(earlier))
+    weight_left = F.sum(weight).over(siblings) - F.zeroifnull(F.sum(weight).over(earlier))
+    runs_short = wide(capacity) * wide(weight_left) <= wide(budget_left) * wide(weight)
     nodes = nodes.withColumn("is_short", runs_short).withColumns(
         {
             "rest": wide(F.col("available")) - wide(F.sum(F.when(is_short, capacity)).over(siblings)),
@@ -131,24 +134,28 @@ def _share_among_siblings(nodes: DataFrame) -> DataFrame:
 
 def _find_prefixes(sizes: DataFrame, budgets: DataFrame, max_broadcast_bytes: int) -> DataFrame:
     """For each leaf, its number of whole epochs and the last draw that it takes of the next; null for none."""
-    split = F.struct(F.expr("int(budget div tokens)").alias("epochs"), (F.col("budget") % F.col("tokens")).alias("rest"))
+    split = F.expr("struct(int(budget div tokens) AS epochs, budget % tokens AS rest)")
     splits = materialize(budgets.select("path", split.alias("split")))
-    draw = _draw(F.col("key_hash"), F.col("split.epochs"))
-    draws = attach(sizes, "split", F.col("path"), splits, max_broadcast_bytes).select(
-        "path", "tokens", "split.rest", draw.alias("draw"), F.shiftright(draw, 64 - _HISTOGRAM_BITS).alias("bin")
-    )
-    last_bins = _where_budget_ends(draws, "bin").select("path", F.struct("bin", "rest"))
-    finalists = attach(draws, "last", F.col("path"), last_bins, max_broadcast_bytes).where("bin = last.bin")
-    last_draws = _where_budget_ends(finalists.withColumn("rest", F.col("last.rest")), "draw")
-    plan = F.struct("split.epochs", F.col("draw").alias("last_draw"))
-    return splits.join(last_draws, "path", "left").select("path", plan)
-
-
-def _where_budget_ends(draws: DataFrame, step: str) -> DataFrame:
-    """For each leaf, the ``step`` at which its tokens reach ``rest``, and as ``rest`` what that step must supply."""
-    steps = draws.where("rest > 0").groupBy("path", "rest", step).agg(F.sum("tokens").alias("tokens"))
-    before = F.sum("tokens").over(Window.partitionBy("path").orderBy(step)) - F.col("tokens")
-    return steps.withColumn("rest", F.col("rest") - before).where("rest between 1 and tokens")
+    draw = _draw(F.col("key_hash"), F.col("split.epochs")).alias("draw")
+    draws = attach(sizes, "split", F.col("path"), splits, max_broadcast_bytes)
+    draws = draws.select("path", "tokens", "split.rest", draw)
+    for bits in _KNOWN_BITS[:-1]:
+        draws = attach(draws, "end", F.col("path"), _where_budget_ends(draws, bits), max_broadcast_bytes)
+        draws = draws.where(_bin(bits) == F.col("end.bin")).select("path", "tokens", "end.rest", "draw")
+    ends = splits.join(_where_budget_ends(draws, _KNOWN_BITS[-1]), "path", "left")
+    return ends.select("path", F.struct("split.epochs", F.col("end.bin").alias("last_draw")))
+
+
+def _where_budget_ends(draws: DataFrame, bits: int) -> DataFrame:
+    """For each leaf, the ``bin`` of draws in which its tokens reach ``rest``, and the ``rest`` that it must supply."""
+    bins = draws.where("rest > 0").groupBy("path", "rest", _bin(bits).alias("bin")).agg(F.sum("tokens").alias("tokens"))
+    before = F.sum("tokens").over(Window.partitionBy("path").orderBy("bin")) - F.col("tokens")
+    last_bins = bins.withColumn("rest", F.col("rest") - before).where("rest between 1 and tokens")
+    return last_bins.select("path", F.struct("bin", "rest").alias("end"))
+
+
+def _bin(bits: int) -> Column:
+    return F.shiftright("draw", 64 - bits)
 
 
 def _draw(key_hash: Column, epoch: Column) -> Column:
