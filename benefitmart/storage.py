@@ -5,11 +5,14 @@ import re
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
 from datetime import UTC, datetime
+from functools import lru_cache
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
+# A path's scheme and host, as far as it has them.
+_STORE = re.compile(r"([^:/]+:)?(//[^/]*)?")
 # The folders that this process has named, and so may remove.
 _own_folders: set[str] = set()
 
@@ -63,10 +66,7 @@ def is_folder(spark: SparkSession, path: str) -> bool:
 
 def read_bytes(spark: SparkSession, path: str, last: int | None = None) -> bytes:
     """A small file, or the ``last`` bytes of any file, even if it was cut short and does not match its checksum."""
-    file_system, target = _resolve(spark, path)
-    if file_system.getUri().getScheme() == "file":
-        checked, file_system = file_system, spark._jvm.org.apache.hadoop.fs.RawLocalFileSystem()
-        file_system.initialize(checked.getUri(), checked.getConf())
+    file_system, target = _resolve(spark, path, checksums=False)
     start = 0 if last is None else max(0, file_system.getFileStatus(target).getLen() - last)
     with closing(file_system.open(target)) as stream:
         stream.seek(start)
@@ -174,7 +174,17 @@ def temporary_folder(spark: SparkSession, parent: str, label: str, keep_with: st
             remove_own(spark, folder)
 
 
-def _resolve(spark: SparkSession, path: str):
-    # Asking for the class by its whole name takes one call into the JVM instead of one for each package.
-    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
-    return target.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), target
+def _resolve(spark: SparkSession, path: str, checksums: bool = True):
+    file_system, new_path = _connect(spark, _STORE.match(str(path))[0], checksums)
+    return file_system, new_path(str(path))
+
+
+@lru_cache(maxsize=32)
+def _connect(spark: SparkSession, store: str, checksums: bool):
+    """A store's file system and the class of paths. Finding them takes more calls into the JVM than using them."""
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    file_system = hadoop.Path(f"{store}/").getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    if not checksums and file_system.getUri().getScheme() == "file":
+        checked, file_system = file_system, hadoop.RawLocalFileSystem()
+        file_system.initialize(checked.getUri(), checked.getConf())
+    return file_system, hadoop.Path

@@ -17,7 +17,7 @@ from benefitmart.operators.batches import RAW_HEADERS, SOURCE_FILE, canonical_he
 from benefitmart.operators.local_formats import repair_payments
 from benefitmart.rules import Rules
 from benefitmart.session import configured
-from benefitmart.sources.deliveries import inspect_deliveries
+from benefitmart.sources.footers import read_footers
 from benefitmart.sources.landing import path_holds_any
 from benefitmart.tables.catalog import COMPRESSION, describe_table
 from benefitmart.workspace import temporary_folder
@@ -169,10 +169,10 @@ def _paths(files: DataFrame) -> list[str]:
 
 def _require_headers(spark: SparkSession, paths: list[str], needed: list[str]) -> None:
     """Spark reads a column that a file lacks as null, which would lose its payments or their amounts."""
-    for delivery in inspect_deliveries(spark, paths) if paths else ():
-        present = {name.lower() for name in delivery.schema.names}
+    for path, footer in zip(paths, read_footers(spark, paths), strict=True):
+        present = {name.lower() for name in footer.schema.names}
         if missing := [header for header in needed if header.lower() not in present]:
-            raise HeaderError(f"{delivery.path} lacks the declared columns {missing}; replace it and start again")
+            raise HeaderError(f"{path} lacks the declared columns {missing}; replace it and start again")
 
 
 def _claim(spark: SparkSession, table: str, batch_id: int) -> None:
