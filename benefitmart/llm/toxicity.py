@@ -26,6 +26,8 @@ _FIT_STEPS = 60
 _PRIOR_CLEAN_TEXTS = 2.0
 # At most about this many terms pass the test of significance by chance; the fit then finds little to blame them for.
 _CHANCE_TERMS = 10
+# In a large corpus even a faint link is significant. A term must turn this share of otherwise clean texts toxic.
+_MIN_STRENGTH = 0.1
 
 
 @dataclass(frozen=True)
@@ -106,7 +108,8 @@ def _significant_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
     by_term = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
     with staged(by_term.agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))) as counts:
         needed = math.log1p(counts.count() / _CHANCE_TERMS)
-        significant = counts.where((toxic > texts * base_rate) & (evidence > needed))
+        strength = (toxic / texts - base_rate) / (1 - base_rate)
+        significant = counts.where((strength >= _MIN_STRENGTH) & (evidence > needed))
         return significant.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()
 
 
