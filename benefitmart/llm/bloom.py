@@ -15,6 +15,7 @@ from benefitmart.llm.arrays import ALL_BITS, GOLDEN, scramble
 
 _MIN_BITS = 1024
 _MAX_LEVEL = 63
+_EVENTS_AT_ONCE = 512
 
 
 def quantise(counts: np.ndarray) -> np.ndarray:
@@ -40,15 +41,17 @@ def build(keys: np.ndarray, levels: np.ndarray, n_hashes: int) -> np.ndarray:
 def probe(bits: np.ndarray, keys: np.ndarray, n_hashes: int) -> np.ndarray:
     """The level that the filter holds for each key."""
     levels = np.zeros(len(keys), np.int64)
-    present = np.arange(len(keys))
-    for level in range(1, _MAX_LEVEL + 1):
-        events = _events(keys[present], level)
-        # One row per hash function: after the first levels few keys are left, and calls cost more than elements.
-        positions = _position(events, np.arange(n_hashes, dtype=np.uint64)[:, None], 8 * len(bits))
-        present = present[(bits[positions >> 3] >> (positions & 7).astype(np.uint8) & 1).all(axis=0)]
-        if not len(present):
-            break
-        levels[present] = level
+    present, reached = np.arange(len(keys)), 0
+    hash_numbers = np.arange(n_hashes, dtype=np.uint64)[:, None, None]
+    while len(present) and reached < _MAX_LEVEL:
+        # Once few keys are left, a call costs more than its elements, so several levels are probed at a time.
+        span = min(_EVENTS_AT_ONCE // len(present) + 1, _MAX_LEVEL - reached)
+        events = _events(keys[present], np.arange(reached + 1, reached + span + 1, dtype=np.uint64)[:, None])
+        positions = _position(events, hash_numbers, 8 * len(bits))
+        is_held = (bits.take(positions >> 3) >> (positions.astype(np.uint8) & 7) & 1).all(axis=0)
+        unbroken = np.logical_and.accumulate(is_held) if span > 1 else is_held
+        levels[present] += unbroken.sum(axis=0)
+        present, reached = present[unbroken[-1]], reached + span
     return levels
 
 
@@ -60,7 +63,7 @@ def _events_by_level(keys: np.ndarray, levels: np.ndarray) -> Iterator[np.ndarra
         yield _events(keys, level)
 
 
-def _events(keys: np.ndarray, level: int) -> np.ndarray:
+def _events(keys: np.ndarray, level: int | np.ndarray) -> np.ndarray:
     return scramble(keys + (level * GOLDEN & ALL_BITS))
 
 

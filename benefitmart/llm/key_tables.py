@@ -23,6 +23,7 @@ from benefitmart.workspace import materialize
 
 _INPUT_BYTES_PER_BLOCK = 8 << 20
 _BUNDLE_BYTES = 8 << 20
+_MAX_TASKS = 100_000
 _FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Parts = Sequence[bytes]
@@ -79,7 +80,9 @@ def count_keys(
         return pa.table({"block": group["block"][:1], "parts": [packed], "totals": figures})
 
     partial = map_batches(rows, count, "block long, keys binary, counts binary")
-    blocks = partial.groupBy("block").applyInArrow(merge, "block long, parts array<binary>, totals array<long>")
+    # A task for each block. Hashing would give some tasks several blocks and others none.
+    dealt = partial.withColumn("block", F.col("block").cast("int")).repartitionById(min(n_blocks, _MAX_TASKS), "block")
+    blocks = dealt.groupBy("block").applyInArrow(merge, "block int, parts array<binary>, totals array<long>")
     with configured(rows.sparkSession, _FREE_SHUFFLE_FILES):
         return KeyTable(materialize(blocks), n_blocks)
 
