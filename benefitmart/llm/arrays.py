@@ -18,7 +18,7 @@ _ASCII_PUNCTUATION = bytes.maketrans(string.punctuation.encode(), b" " * len(str
 _OTHER_PUNCTUATION = re.compile(
     r"[\xa0-\xbf\N{EN QUAD}-\N{NOMINAL DIGIT SHAPES}\N{IDEOGRAPHIC SPACE}-\N{IDEOGRAPHIC HALF FILL SPACE}]"
 )
-_TALLY_ENTRIES = 2_000_000
+_TALLY_ENTRIES = 750_000
 
 Counted = tuple[np.ndarray, np.ndarray]
 
