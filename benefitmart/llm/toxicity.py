@@ -1,15 +1,15 @@
 """Score texts for toxicity after undoing their disguises.
 
-The score is a noisy-OR of the distinct terms of the restored text: each term makes the text toxic with a probability
-of its own, and a leak stands for all other causes, wrong labels included. Unlike an average over words, a few
-insults are not diluted by a long text. The terms are learned from labels, in whatever languages those cover.
+The score is a noisy-OR over the distinct words of the restored text and their stems: each such term makes the text
+toxic with a probability of its own, and a leak stands for all other causes, wrong labels included. Unlike an average
+over words, a few insults are not diluted by a long text. The terms are learned from labels, in whatever languages those
+cover, and a stem pools the evidence of forms that are each too rare to be learned alone.
 """
 
 import math
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +19,7 @@ from benefitmart.llm.batches import Batches, annotate, as_lists, as_strings, fla
 from benefitmart.llm.char_model import CharacterModel, train_character_model
 from benefitmart.llm.deobfuscation import restore
 from benefitmart.llm.frames import broadcast_if_small
+from benefitmart.llm.stems import distinct_words, match_terms, stems_of
 from benefitmart.workspace import staged
 
 _FIT_STEPS = 60
@@ -28,14 +29,16 @@ _PRIOR_CLEAN_TEXTS = 2.0
 _CHANCE_TERMS = 10
 # In a large corpus even a faint link is significant. A term must turn this share of otherwise clean texts toxic.
 _MIN_STRENGTH = 0.1
+# One insult says nothing about other words that start like it. Toxic texts must show this many forms of a stem.
+_MIN_FORMS = 3
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The character model for restoring texts, the hashes of the toxic terms, their probabilities, and the leak."""
+    """The character model for restoring texts, the toxic words and stems, their probabilities, and the leak."""
 
     characters: CharacterModel
-    terms: np.ndarray
+    terms: pa.Array
     strengths: np.ndarray
     leak: float
 
@@ -61,20 +64,20 @@ def train_toxicity_model(
     characters = train_character_model(docs, text)
     shared = docs.sparkSession.sparkContext.broadcast(characters)
 
-    def find_terms(batches: Batches) -> Batches:
+    def find_words(batches: Batches) -> Batches:
         for batch in batches:
-            terms, sizes = arrays.distinct_terms(restore(as_strings(batch["text"]), shared.value))
-            yield batch.select(["draw", "toxic"]).append_column("terms", as_lists(terms.view(np.int64), sizes))
+            words = distinct_words(restore(as_strings(batch["text"]), shared.value))
+            yield batch.select(["draw", "toxic"]).append_column("words", words)
 
     verdicts = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
     verdicts = verdicts.where(F.col("toxic").isin(0, 1)).groupBy("key").agg(F.max("toxic").alias("toxic"))
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(broadcast_if_small(verdicts), "key")
     labelled = labelled.select("text", (F.xxhash64("key") / 2.0**64 + 0.5).alias("draw"), "toxic")
-    with staged(map_batches(labelled, find_terms, "draw double, toxic int, terms array<long>")) as examples:
+    with staged(map_batches(labelled, find_words, "draw double, toxic int, words array<string>")) as examples:
         terms = _significant_terms(examples, max_terms)
         sample = _sample(examples, terms, max_fit_entries)
     strengths, leak = _fit_noisy_or(*flatten(sample["terms"].combine_chunks()), sample["toxic"].to_numpy(), len(terms))
-    return ToxicityModel(characters, terms.view(np.uint64), strengths, leak)
+    return ToxicityModel(characters, terms, strengths, leak)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3, text: str = "text") -> DataFrame:
@@ -86,50 +89,55 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
 
     def score(texts: pa.Array) -> list:
         model = shared.value
-        terms, sizes = arrays.distinct_terms(restore(as_strings(texts), model.characters))
-        numbers, sizes = _numbers_of(terms, sizes, model.terms)
-        scores = _noisy_or(model.strengths[numbers], sizes, model.leak)
-        return [scores, (scores >= threshold).astype(np.int32), sizes]
+        numbers, sizes = match_terms(distinct_words(restore(as_strings(texts), model.characters)), model.terms)
+        strengths = model.strengths[numbers]
+        scores = _noisy_or(strengths, sizes, model.leak)
+        return [scores, (scores >= threshold).astype(np.int32), arrays.run_sums(strengths >= _MIN_STRENGTH, sizes)]
 
     return annotate(docs, [text], score, "score double, predicted int, n_toxic_terms long")
 
 
-def _significant_terms(examples: DataFrame, max_terms: int) -> np.ndarray:
+def _significant_terms(examples: DataFrame, max_terms: int) -> pa.Array:
     """The terms whose likelihood ratio against the base rate is large beside the number of terms that were tried."""
     base_rate = examples.agg(F.avg("toxic")).first()[0]
     if base_rate in (None, 0, 1):
-        return np.zeros(0, np.int64)
+        return pa.array([], pa.string())
     texts, toxic = F.col("texts"), F.col("toxic")
 
     def surprise(seen: Column, rate: float) -> Column:
         return F.when(seen > 0, seen * F.log(seen / (texts * rate))).otherwise(0.0)
 
     evidence = surprise(toxic, base_rate) + surprise(texts - toxic, 1 - base_rate)
-    by_term = examples.select("toxic", F.explode("terms").alias("term")).groupBy("term")
-    with staged(by_term.agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))) as counts:
+    by_word = examples.select("toxic", F.explode("words").alias("term")).groupBy("term")
+    with (
+        staged(by_word.agg(F.count("*").alias("texts"), F.sum("toxic").alias("toxic"))) as words,
+        staged(_count_stems(words)) as stems,
+    ):
+        counts = words.unionByName(stems)
         needed = math.log1p(counts.count() / _CHANCE_TERMS)
         strength = (toxic / texts - base_rate) / (1 - base_rate)
         significant = counts.where((strength >= _MIN_STRENGTH) & (evidence > needed))
-        return significant.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].to_numpy()
+        return significant.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
 
 
-def _sample(examples: DataFrame, terms: np.ndarray, max_entries: int) -> pa.Table:
+def _count_stems(words: DataFrame) -> DataFrame:
+    """Add up the counts of each stem's forms. This reads the vocabulary, which is far smaller than the texts."""
+    by_stem = words.withColumn("term", F.explode(stems_of(F.col("term")))).groupBy("term")
+    forms = F.count_if(F.col("toxic") > 0).alias("forms")
+    counts = by_stem.agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"), forms)
+    return counts.where(F.col("forms") >= _MIN_FORMS).drop("forms")
+
+
+def _sample(examples: DataFrame, terms: pa.Array, max_entries: int) -> pa.Table:
     """Examples with the numbers of their significant terms."""
 
     def renumber(batches: Batches) -> Batches:
         for batch in batches:
-            numbers = as_lists(*_numbers_of(*flatten(batch["terms"]), terms))
-            yield batch.select(["draw", "toxic"]).append_column("terms", numbers)
-
-    narrow = map_batches(examples, renumber, examples.schema)
-    entries = narrow.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
-    return narrow.where(F.col("draw") <= max_entries / entries).toArrow().sort_by("draw")
-
+            yield batch.select(["draw", "toxic"]).append_column("terms", as_lists(*match_terms(batch["words"], terms)))
 
-def _numbers_of(terms: np.ndarray, sizes: np.ndarray, known: np.ndarray) -> arrays.Counted:
-    """The positions in ``known`` of each text's known terms, and how many each text has."""
-    numbers = pd.Index(known).get_indexer(terms)
-    return numbers[numbers >= 0], arrays.run_sums(numbers >= 0, sizes)
+    with staged(map_batches(examples, renumber, "draw double, toxic int, terms array<int>")) as narrow:
+        entries = narrow.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
+        return narrow.where(F.col("draw") <= max_entries / entries).toArrow().sort_by("draw")
 
 
 def _noisy_or(strengths: np.ndarray, sizes: np.ndarray, leak: float) -> np.ndarray:

@@ -90,6 +90,17 @@ def test_a_small_fitting_sample_gives_much_the_same_model(spark):
     assert by_chance == pytest.approx([0] * len(by_chance))
 
 
+def test_a_stem_carries_over_to_new_forms_but_a_lone_insult_does_not(spark):
+    forms = [f"nitwit{first}{second}" for first, second in product("aeiou", "bcdfghklmnpr")]
+    texts = [prose(number, 10) for number in range(600)]
+    texts += [f"{prose(number, 10)} {word}" for number, word in enumerate([*forms, *["slob"] * 40], 600)]
+    labels = frame(spark, doc_id=list(range(700)), toxic=[0] * 600 + [1] * 100)
+    model = train_toxicity_model(documents(spark, texts), labels)
+    scored = score_toxicity(documents(spark, ["the nitwitz", "the slob", "the slobber", "the nit"]), model)
+    assert by_id(scored, "predicted") == [1, 1, 0, 0]
+    assert {"nitwit*", "slob"} <= set(model.terms.to_pylist())
+
+
 def test_without_usable_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["slob", None])
     model = train_toxicity_model(docs, frame(spark, doc_id=[0, None, 9], toxic=[None, 1, 1]))
@@ -101,4 +112,4 @@ def test_held_out_labels_are_predicted(spark, datasets):
     rows = queries.toxicity_scores(spark, datasets["sf0.1"]).where("held_out").join(labels, "doc_id").toPandas()
     caught = (rows.predicted & rows.toxic).sum()
     assert caught / rows.predicted.sum() > 0.9
-    assert caught / rows.toxic.sum() > 0.8
+    assert caught / rows.toxic.sum() > 0.9
