@@ -13,15 +13,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from benefitmart.llm import bloom
-from benefitmart.llm.arrays import GOLDEN, hash_words, ranges, run_sums, scramble
+from benefitmart.llm.arrays import GOLDEN, offsets, ranges, run_sums, scramble
 from benefitmart.llm.batches import as_bytes
 from benefitmart.llm.frames import table_bytes
 from benefitmart.llm.key_tables import KeyTable, Parts, consult, count_keys
+from benefitmart.llm.word_hashes import hash_split_words
 
 MAX_MODEL_BROADCAST_BYTES = 256 << 20
 
-# No word is white space.
-_END = b"\n"
+# The hash of the end token. Any constant does, as a word has it only by chance.
+_END = GOLDEN
 # By Heaps' law, the number of different words that follow a history grows about as this power of its count.
 _NOVELTY_EXPONENT = 0.75
 
@@ -93,7 +94,8 @@ class _NGrams:
     """
 
     def __init__(self, texts: pa.Array, order: int):
-        hashes, self.sizes = hash_words([[*text.lower().split(), _END] for text in as_bytes(texts)])
+        words, n_words = hash_split_words([text.lower() for text in as_bytes(texts)])
+        hashes, self.sizes = np.insert(words, offsets(n_words)[1:], _END), n_words + 1
         place = ranges(0, self.sizes)
         self.within = [place >= length - 2 for length in range(1, order + 1)]
         self.by_order = [hashes | 1]
