@@ -5,7 +5,8 @@ from hypothesis import strategies as st
 
 from benefitmart.llm.word_hashes import hash_split_words
 
-PIECES = [b"a", b"b", b"\x00", b"\x1f", b"\x85", b"\xa0", b"seven..", b"x" * 15, b" ", b"\t", b"\n", b"\v", b"\f", b"\r"]
+SPACES = [b" ", b"\t", b"\n", b"\v", b"\f", b"\r"]
+PIECES = [b"a", b"b", b"\x00", b"\x1f", b"\x85", b"\xa0", b"seven..", b"x" * 15, *SPACES]
 
 
 @settings(deadline=None)
