@@ -30,6 +30,8 @@ BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 _WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^ \p{L}\p{N}]+"
 _SLICE_BYTES = 4 << 20
 _STEPS_PER_UNIT = 100
+# A value further from the median than this many median absolute deviations says nothing about what is normal.
+_TYPICAL_DEVIATIONS = 3
 # A text of n tokens cannot show more than log2(n) bits, so its entropy is judged against that, up to this length.
 _ENTROPY_TOKENS = 256
 _MEASURES = (
@@ -73,16 +75,19 @@ def measure_texts(
     and ``n_repeat_words``, with ``base_failed`` as their verdict. ``script`` is that of most letters. The
     SentencePiece model gives ``n_tokens``, ``chars_per_token``, ``byte_fallback_share`` and ``token_entropy`` in
     bits; the byte-level rank file gives ``chars_per_byte_token``. A null or wordless text has 0 for all numbers.
+    Copies of a text share their ``text_hash``.
     """
     vocabularies = load_pieces(model_path), vocabulary_file(ranks_path, BYTE_RANKS)
     shared = docs.sparkSession.sparkContext.broadcast(vocabularies)
     measured = annotate(docs, [text], lambda texts: _measure(texts, *shared.value), _MEASURES, _SLICE_BYTES)
-    return measured.withColumn("base_failed", repetition.fails_base_rules())
+    return measured.withColumns({"base_failed": repetition.fails_base_rules(), "text_hash": F.xxhash64(text)})
 
 
 def learn_norms(measured: DataFrame, language: str = "lang") -> DataFrame:
-    """For each language and script, the number of texts that pass the base rules and the quartiles of their measures.
+    """For each language and script, the number of distinct texts that pass the base rules, and their quartiles.
 
+    Copies count once. The quartiles are those of a measure's typical values, which are told by the median and the
+    median absolute deviation; so a large minority of junk, such as near copies of one text, does not become a quartile.
     Quartiles are exact to a hundredth. They come from histograms, whose size does not depend on that of a group.
     """
     measures = {
@@ -92,16 +97,24 @@ def learn_norms(measured: DataFrame, language: str = "lang") -> DataFrame:
         "entropy_share": _entropy_share(),
     }
     steps = F.array(*(F.round(value * _STEPS_PER_UNIT) for value in measures.values()))
-    values = measured.where(~F.col("base_failed")).select(_group(language).alias("group"), F.posexplode(steps))
+    passed = measured.where(~F.col("base_failed"))
+    texts = passed.select(_group(language).alias("group"), "text_hash", steps.alias("steps")).distinct()
+    bins = texts.select("group", F.posexplode("steps")).groupBy("group", "pos", "col").count()
     histogram = Window.partitionBy("group", "pos")
+    total, up_to = F.sum("count").over(histogram), F.sum("count").over(histogram.orderBy("col"))
+
+    def median(name: str) -> Column:
+        return F.percentile(name, 0.5, F.col("count")).over(histogram)
+
     counted = (
-        values.groupBy("group", "pos", "col")
-        .count()
-        .withColumns({"texts": F.sum("count").over(histogram), "up_to": F.sum("count").over(histogram.orderBy("col"))})
+        bins.withColumns({"texts": total, "deviation": F.abs(F.col("col") - median("col"))})
+        .withColumn("spread", median("deviation"))
+        .where(F.col("deviation") <= _TYPICAL_DEVIATIONS * F.col("spread"))
+        .withColumns({"typical": total, "up_to": up_to})
     )
 
     def quartile(measure: int, quarters: int) -> Column:
-        reached = (F.col("pos") == measure) & (4 * F.col("up_to") >= quarters * F.col("texts"))
+        reached = (F.col("pos") == measure) & (4 * F.col("up_to") >= quarters * F.col("typical"))
         return F.min(F.when(reached, F.col("col"))) / _STEPS_PER_UNIT
 
     quartiles = [F.array(*(quartile(number, n) for n in (1, 2, 3))).alias(name) for number, name in enumerate(measures)]
@@ -111,8 +124,8 @@ def learn_norms(measured: DataFrame, language: str = "lang") -> DataFrame:
 def apply_bands(
     measured: DataFrame,
     norms: DataFrame,
-    fence: float = 3.0,
-    tolerance: float = 0.08,
+    fence: float = 1.0,
+    tolerance: float = 0.0,
     prior_texts: float = 20.0,
     language_bands: Mapping[str, Band] | None = None,
     language: str = "lang",

@@ -60,7 +60,7 @@ def fertility_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts and tokeniser fertility, and whether they lie within its language's band."""
     docs = _documents(spark, data_dir).select("doc_id", "text", "lang")
     measured = materialize(fertility.measure_texts(docs).drop("text"))
-    judged = fertility.apply_bands(measured, fertility.learn_norms(measured))
+    judged = fertility.apply_bands(measured, fertility.learn_norms(measured)).drop("text_hash")
     first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept"]
     return judged.select(*first, *judged.drop(*first).columns)
 

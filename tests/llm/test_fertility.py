@@ -81,3 +81,19 @@ def test_a_rare_language_is_judged_by_its_script_unless_a_band_is_given(spark):
     monotonous = " ".join("".join(draw.choices(["water", "house"], k=5)) for _ in range(100))
     assert verdicts(spark, [russian, monotonous], ["ru", None]) == [None, "entropy"]
     assert verdicts(spark, [russian], ["ru"], language_bands={"ru": Band(9, 10, 0, 10, 1)}) == ["fertility"]
+
+
+def littered(seed):
+    # Prose that is deliberately corrupted with signs, made up for the test.
+    return " ".join(word + ("###", "$$$", "", "")[place % 4] for place, word in enumerate(prose(seed, 150).split()))
+
+
+@pytest.mark.parametrize(
+    "hot",
+    [[littered(0)] * 100, [littered(0)] * 1000, [f"{littered(0)} {prose(seed, 3)}" for seed in range(100)]],
+    ids=["a third are copies", "most are copies", "a third are near copies"],
+)
+def test_a_hot_group_of_junk_does_not_widen_the_band(spark, hot):
+    clean, junk = [prose(seed, 150) for seed in range(200)], [*map(littered, range(1, 6)), *hot]
+    found = verdicts(spark, clean + junk, ["en"] * len(clean + junk))
+    assert found == [None] * len(clean) + ["fertility"] * len(junk)
