@@ -6,8 +6,9 @@ and the Viterbi algorithm finds the path for which the channel's cost plus the c
 words, so only words with a choice are decoded, all of a batch side by side.
 """
 
+from array import array
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, lru_cache
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -36,8 +37,6 @@ _DROP_FROM_RUN = 0.5
 
 _NOTHING = -1
 _MAX_GAP = 3
-# No word is longer. A longer stretch is decoded in parts, so that a batch takes a bounded number of steps.
-_MAX_LATTICE = 128
 _LETTER, _DIGIT, _SIGN, _SEPARATOR, _SPACE = range(1, 6)
 
 
@@ -96,16 +95,22 @@ def _decode(words: list[str], model: CharacterModel) -> tuple[np.ndarray, np.nda
     """The best reading of each character of the words, and where each word's readings start.
 
     A state is a word and the last four symbols read. The line break after a word leads all its paths into one state.
+    A word of any length is decoded whole, so the trail keeps just one number per state: its predecessor and its choice.
     """
     codes = arrays.code_points("\n".join([*words, ""]))
     sizes = arrays.lengths(words)
     first = arrays.offsets(sizes + 1)[:-1]
     readings, costs = lattice(codes)
-    possible = np.isfinite(costs)
+    possible, n_choices = np.isfinite(costs), costs.shape[1]
+
+    # A long repetition asks for the same few n-grams step after step.
+    @lru_cache(maxsize=16)
+    def model_cost(grams: bytes) -> np.ndarray:
+        return model.cost(np.frombuffer(grams, np.int64))
 
     word = np.arange(len(words))
-    history, cost, survivor = np.zeros(len(words), np.int64), np.zeros(len(words)), word
-    trail = []
+    history, cost, node = np.zeros(len(words), np.int64), np.zeros(len(words)), np.full(len(words), _NOTHING, np.int64)
+    trail, last_node = array("q"), np.empty(len(words), np.int64)
     for step in range(sizes.max() + 1):
         path, choice = np.nonzero(possible.take(first[word] + step, axis=0))
         word, history = word[path], history[path]
@@ -113,21 +118,24 @@ def _decode(words: list[str], model: CharacterModel) -> tuple[np.ndarray, np.nda
         reading = readings[place, choice]
         gram = history << SYMBOL_BITS | symbol_table()[reading]
         is_read = reading != _NOTHING
-        cost = cost[path] + costs[place, choice] + model.cost(gram) * (is_read & (gram != BOUNDARY))
+        cost = cost[path] + costs[place, choice] + model_cost(gram.tobytes()) * (is_read & (gram != BOUNDARY))
         in_word = gram & (1 << SYMBOL_BITS) - 1 != BOUNDARY
         history = np.where(is_read, (gram & (1 << HISTORY_BITS) - 1) * in_word, history)
 
         best = _cheapest_per_state(word << HISTORY_BITS | history, cost)
+        trail.frombytes((node[path[best]] * n_choices + choice[best]).tobytes())
+        node = np.arange(len(trail) - len(best), len(trail))
         ended = sizes[word[best]] == step
-        trail.append((place[best], reading[best], survivor[path[best]], np.flatnonzero(ended)))
-        survivor = np.flatnonzero(~ended)
-        word, history, cost = word[best[survivor]], history[best[survivor]], cost[best[survivor]]
-
-    chosen, paths = np.empty(len(codes), np.int32), np.zeros(0, np.int64)
-    for place, reading, previous, ended in reversed(trail):
-        paths = np.concatenate([paths, ended])
-        chosen[place[paths]] = reading[paths]
-        paths = previous[paths]
+        last_node[word[best[ended]]] = node[ended]
+        best, node = best[~ended], node[~ended]
+        word, history, cost = word[best], history[best], cost[best]
+
+    chosen, links = np.empty(len(codes), np.int32), np.frombuffer(trail, np.int64)
+    place, node = first + sizes, last_node
+    while len(place):
+        node, choice = np.divmod(links[node], n_choices)
+        chosen[place] = readings[place, choice]
+        place, node = place[node != _NOTHING] - 1, node[node != _NOTHING]
     return chosen, first
 
 
@@ -151,11 +159,7 @@ def _ambiguous_words(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     words = words[arrays.run_starts(words)]
     starts, sizes = edges[words - 1], edges[words] - edges[words - 1] - 1
     has_letter = arrays.run_sums(kinds[arrays.ranges(starts, sizes)] == _LETTER, sizes) > 0
-    starts, sizes = starts[has_letter], sizes[has_letter]
-
-    parts = -(-sizes // _MAX_LATTICE)
-    skipped = arrays.ranges(0, parts) * _MAX_LATTICE
-    return np.repeat(starts, parts) + skipped, np.minimum(np.repeat(sizes, parts) - skipped, _MAX_LATTICE)
+    return starts[has_letter], sizes[has_letter]
 
 
 def _spacing(kinds: np.ndarray) -> np.ndarray:

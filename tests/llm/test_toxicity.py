@@ -73,6 +73,16 @@ def test_disguises_are_undone_and_plain_text_stays(spark, model):
     assert by_id(deobfuscate(documents(spark, written), model.characters), "restored") == expected
 
 
+def test_a_spaced_insult_is_restored_at_every_offset_of_a_long_spaced_sentence(model):
+    letters = prose(3, 100).replace(" ", "")
+    sentences = [" ".join(f"{letters[-offset:]}gardendimwitgarden{letters}") for offset in range(1, 200)]
+    assert all("dimwit" in restored.split() for restored in restore(sentences, model.characters))
+
+
+def test_an_insult_is_restored_however_far_it_is_stretched(model):
+    assert restore([f"sl{'o' * n}b" for n in (100, 126, 1000)], model.characters) == ["slob"] * 3
+
+
 def test_a_disguised_insult_is_caught_anywhere_in_a_long_text(spark, model):
     toxic = [f"{prose(1, 5000)} {disguise}" for disguise in DISGUISES]
     clean = [prose(1, 5000), *ODD_TEXTS]
