@@ -7,7 +7,7 @@ halves: small edits leave the dense ones alone, and large edits still leave some
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import pairwise
@@ -24,10 +24,14 @@ from benefitmart.llm.batches import as_bytes, as_strings
 from benefitmart.llm.key_tables import KeyTable, Parts, consult, count_keys
 
 MAX_LEXICON_BROADCAST_BYTES = 128 << 20
-# The share of the lexicon in each subset: all of it, then three subsets for each of 1/2 to 1/256.
-SUBSET_SHARES = (1.0, *(0.5**halvings for halvings in range(1, 9) for _ in range(3)))
+# The share of the lexicon in each subset: all of it, then three subsets for each of 1/2 to 1/2^30. No string is long
+# enough for more than 2^30 terms, so every text has subsets that hold only one or two of its terms.
+SUBSET_SHARES = (1.0, *(0.5**halvings for halvings in range(1, 31) for _ in range(3)))
 
 _DIVIDER = "-"
+# Subsets under the thin share are drawn from one random pool of terms, which spares each a pass over all terms.
+_THIN_SHARE = 1 / 256
+_POOL_SHARE = 1 / 16
 
 
 @dataclass(frozen=True)
@@ -114,16 +118,29 @@ class _Fingerprinting:
         chosen = pd.Index(self.terms).isin(self.keys[answers > 0])
         chosen |= np.repeat(arrays.run_sums(chosen, self.sizes) < self.min_terms, self.sizes)
         terms, sizes = self.terms[chosen], arrays.run_sums(chosen, self.sizes)
-        digests = [self._digests(terms, sizes, number, share) for number, share in enumerate(self.shares)]
+        digests = [_digests(*subset) for subset in self._subsets(terms, sizes)]
         fingerprints = np.array([*map(_DIVIDER.join, zip(*digests))], object)
         return np.split(fingerprints[self.text_numbers], self.n_columns)
 
-    def _digests(self, terms: np.ndarray, sizes: np.ndarray, subset: int, share: float) -> list[str]:
+    def _subsets(self, terms: np.ndarray, sizes: np.ndarray) -> Iterator[arrays.Counted]:
+        pool = self._draw(terms, sizes, -1, _POOL_SHARE)
+        for number, share in enumerate(self.shares):
+            if share < _THIN_SHARE:
+                yield self._draw(*pool, number, share / _POOL_SHARE)
+            else:
+                yield self._draw(terms, sizes, number, share)
+
+    def _draw(self, terms: np.ndarray, sizes: np.ndarray, subset: int, share: float) -> arrays.Counted:
         salt = arrays.scramble(self.seed * arrays.GOLDEN + subset & arrays.ALL_BITS)
         member = arrays.scramble(terms ^ salt) <= min(int(share * 2**64), arrays.ALL_BITS)
-        content, bounds = terms[member].astype("<u8").tobytes(), 8 * arrays.offsets(arrays.run_sums(member, sizes))
-        own_terms = (content[start:end] for start, end in pairwise(bounds.tolist()))
-        return [xxh3_64_hexdigest(own) if own else "" for own in own_terms]
+        return terms[member], arrays.run_sums(member, sizes)
+
+
+def _digests(terms: np.ndarray, sizes: np.ndarray) -> list[str]:
+    if not len(terms):
+        return [""] * len(sizes)
+    content, bounds = terms.astype("<u8").tobytes(), 8 * arrays.offsets(sizes)
+    return [xxh3_64_hexdigest(content[start:end]) if start < end else "" for start, end in pairwise(bounds.tolist())]
 
 
 def _contains(parts: Parts | None, terms: np.ndarray) -> np.ndarray:

@@ -59,3 +59,14 @@ def test_likeness_falls_with_the_size_of_an_edit(spark, lexicon):
     found = likenesses(spark, lexicon, [(CORPUS[n], edited(n, size)) for size in (3, 100, 300) for n in range(50)])
     small, third, whole = (sum(found[start : start + 50]) / 50 for start in (0, 50, 100))
     assert small > 0.6 > third > 0.08 > 0.01 > whole
+
+
+@pytest.mark.parametrize("n_terms", [20_000, 600_000])
+def test_an_edited_text_stays_nearer_than_an_unrelated_one_however_long(spark, n_terms):
+    def text(start):
+        return " ".join(f"w{number}" for number in range(start, start + n_terms))
+
+    original, edited, unrelated = text(0), text(n_terms // 10), text(n_terms)
+    lexicon = build_lexicon(documents(spark, [original, unrelated]), band=(0, 1))
+    near, far = likenesses(spark, lexicon, [(original, edited), (original, unrelated)])
+    assert near > far == 0
