@@ -1,6 +1,8 @@
 """The licence texts and standard notices that the scan knows by default, with their SPDX identifiers."""
 
+import re
 from collections.abc import Iterator
+from importlib.resources import files
 from itertools import product
 
 ALL_RIGHTS_RESERVED = "LicenseRef-all-rights-reserved"
@@ -68,6 +70,42 @@ warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name}
 You should have received a copy of the {name} along with this program. If not, see <http://www.gnu.org/licenses/>.
 """
 
+# The paragraph of a header that names its licence. Blank lines part it from the rest, so it is known on its own.
+_APACHE_GRANT = """{opening} under the Apache License, Version 2.0 (the "License"); you may not use this file except in
+compliance with the License. {pointer}"""
+_APACHE_OPENINGS = (
+    "Licensed",
+    """Licensed to the Apache Software Foundation (ASF) under one or more contributor license agreements. See the NOTICE
+    file distributed with this work for additional information regarding copyright ownership. The ASF licenses this
+    file to you""",
+)
+_APACHE_POINTERS = (
+    "",
+    "You may obtain a copy of the License at",
+    "You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0",
+)
+_GNU_GRANT = """This {work} is free software: you can redistribute it and/or modify it under the terms of the {name}
+{terms}"""
+_GNU_WORKS = ("program", "library", "file", "package")
+_GNU_TERMS = {
+    "as published by the Free Software Foundation, either version {} of the License, or (at your option) any later "
+    "version.": "or-later",
+    "as published by the Free Software Foundation; either version {}, or (at your option) any later "
+    "version.": "or-later",
+    "as published by the Free Software Foundation; version {} of the License.": "only",
+    "version {} as published by the Free Software Foundation.": "only",
+}
+
+# Copies of a long licence often leave out the instructions that follow its terms.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
+# The older GNU licences were issued anew whenever the Free Software Foundation moved.
+_FSF_ADDRESS = re.compile(r"51 Franklin St(?:reet)?, Fifth Floor, Boston, MA\s+02110-1301,?\s+USA")
+_OTHER_FSF_ADDRESSES = (
+    "51 Franklin St, Fifth Floor, Boston, MA 02110-1301 USA",
+    "59 Temple Place, Suite 330, Boston, MA 02111-1307 USA",
+    "675 Mass Ave, Cambridge, MA 02139, USA",
+)
+
 # Each family of GNU licences with its full name and its versions.
 _GNU = {
     "GPL": ("GNU General Public License", ("2.0", "3.0")),
@@ -109,6 +147,8 @@ def known_licenses() -> Iterator[tuple[str, str]]:
         titles = ["", *(f"{article} {name}" for article in ("", "The") for name in _NAMES.get(identifier, ()))]
         for title, reservation in product(titles, ("", "All rights reserved.")):
             yield identifier, f"{title}\n{reservation}\n{body}"
+    yield from _long_licenses()
+    yield from _header_grants()
     for identifier, names in [*_NAMES.items(), *_gnu_names(), *_creative_commons_names()]:
         yield identifier, f"SPDX-License-Identifier: {identifier}"
         for name in names:
@@ -119,6 +159,24 @@ def known_licenses() -> Iterator[tuple[str, str]]:
                 yield identifier, f"{subject} {verb} under {article} {name}"
 
 
+def _long_licenses() -> Iterator[tuple[str, str]]:
+    for file in sorted(files(__package__).joinpath("long_licenses").iterdir(), key=lambda file: file.name):
+        text = file.read_text(encoding="utf-8").strip()
+        for edition in dict.fromkeys([text, *(_FSF_ADDRESS.sub(address, text) for address in _OTHER_FSF_ADDRESSES)]):
+            terms, end, _ = edition.partition(_END_OF_TERMS)
+            for copy in dict.fromkeys([edition, terms + end, terms]):
+                yield file.name.removesuffix(".txt"), copy
+
+
+def _header_grants() -> Iterator[tuple[str, str]]:
+    for opening, pointer in product(_APACHE_OPENINGS, _APACHE_POINTERS):
+        yield "Apache-2.0", _APACHE_GRANT.format(opening=opening, pointer=pointer)
+    for family, (name, versions) in _GNU.items():
+        for version, work, (wording, reach) in product(versions, _GNU_WORKS, _GNU_TERMS.items()):
+            terms = wording.format(version.removesuffix(".0"))
+            yield f"{family}-{version}-{reach}", _GNU_GRANT.format(work=work, name=name, terms=terms)
+
+
 def _gnu_names() -> Iterator[tuple[str, list[str]]]:
     for family, (full_name, versions) in _GNU.items():
         for version in versions:

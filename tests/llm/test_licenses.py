@@ -2,6 +2,7 @@
 
 import hashlib
 import textwrap
+from importlib.resources import files
 
 from benefitmart.llm.license_texts import ALL_RIGHTS_RESERVED, known_licenses
 from benefitmart.llm.licenses import read_catalogue, scan_licenses
@@ -49,6 +50,33 @@ def test_notices_and_headers_are_found_within_other_text(spark):
     assert [(match["scope"], match["position"]) for match in matches] == [("line", 2), ("line", 8), ("paragraph", 2)]
 
 
+def test_a_long_licence_is_known_with_or_without_its_appendix_but_not_when_altered(spark):
+    for identifier in ("Apache-2.0", "GPL-2.0-only", "GPL-3.0-only"):
+        text = files("benefitmart.llm").joinpath("long_licenses", f"{identifier}.txt").read_text(encoding="utf-8")
+        copies = [text, textwrap.indent(text.upper(), "# "), text.partition("END OF TERMS")[0]]
+        altered = text.replace("You may", "You may not")
+        assert scan(spark, [*copies, altered], "text_license") == [identifier] * 3 + [None]
+
+
+def test_a_header_with_blank_lines_is_found_within_other_text(spark):
+    headers = {
+        "Apache-2.0": """Copyright 2020 Example Ltd.
+
+            Licensed under the Apache License, Version 2.0 (the "License");
+            you may not use this file except in compliance with the License.
+            You may obtain a copy of the License at
+
+                https://www.apache.org/licenses/LICENSE-2.0""",
+        "GPL-2.0-or-later": """This program is free software; you can redistribute it and/or modify
+            it under the terms of the GNU General Public License as published by
+            the Free Software Foundation; either version 2 of the License, or
+            (at your option) any later version.""",
+        **{name: body.replace(".\n", ".\n\n") for name, body in BODIES.items() if "GPL" in name},
+    }
+    texts = [f"{prose(1)}\n\n{textwrap.indent(header, '# ')}\n\n{prose(2)}" for header in headers.values()]
+    assert scan(spark, texts, "licenses", "text_license") == [([identifier], None) for identifier in headers]
+
+
 def test_no_known_text_has_two_meanings(spark):
     identifiers, texts = zip(*known_licenses())
     assert scan(spark, texts, "text_license") == list(identifiers)
