@@ -7,6 +7,8 @@ cover, and a stem pools the evidence of forms that are each too rare to be learn
 """
 
 import math
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,7 +48,6 @@ class ToxicityModel:
 def train_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
-    max_terms: int = 100_000,
     max_fit_entries: int = 2_000_000,
     key: str = "doc_id",
     text: str = "text",
@@ -54,12 +55,13 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn spelling from all texts, and toxic terms from those whose ``key`` has a label of 0 or 1 in ``labels``.
 
-    Terms are counted on all labelled texts. The model takes those whose link to the label is too strong for chance
-    among so many terms; the ``max_terms`` strongest, which bounds its size. Their probabilities are then fitted
-    together, so that a word that only keeps bad company gets no blame. That fit runs in this process, on a seeded
-    sample of labelled rows with about ``max_fit_entries`` texts and term occurrences, or on all if there are fewer.
+    Terms are counted on all distinct labelled texts. The model takes all whose link to the label is too strong for
+    chance among so many terms. Their probabilities are then fitted together, so that a word that only keeps bad
+    company gets no blame. That fit runs in this process, on a seeded sample of those texts with about
+    ``max_fit_entries`` texts and term occurrences, or on all if there are fewer.
 
-    Null keys and labels are ignored, and a key with both labels is toxic. Without labels, every text scores 0.
+    Null keys and labels are ignored, and a key with both labels is toxic. Copies of a text count once, as toxic if at
+    least half of them are. Without labels, every text scores 0.
     """
     characters = train_character_model(docs, text)
     shared = docs.sparkSession.sparkContext.broadcast(characters)
@@ -72,10 +74,14 @@ def train_toxicity_model(
     verdicts = labels.select(F.col(key).alias("key"), F.col(label).cast("int").alias("toxic"))
     verdicts = verdicts.where(F.col("toxic").isin(0, 1)).groupBy("key").agg(F.max("toxic").alias("toxic"))
     labelled = docs.select(F.col(key).alias("key"), F.col(text).alias("text")).join(broadcast_if_small(verdicts), "key")
+    majority = (F.avg("toxic") >= 0.5).cast("int")
+    labelled = labelled.groupBy("text").agg(F.min("key").alias("key"), majority.alias("toxic"))
     labelled = labelled.select("text", (F.xxhash64("key") / 2.0**64 + 0.5).alias("draw"), "toxic")
-    with staged(map_batches(labelled, find_words, "draw double, toxic int, words array<string>")) as examples:
-        terms = _significant_terms(examples, max_terms)
-        sample = _sample(examples, terms, max_fit_entries)
+    with (
+        staged(map_batches(labelled, find_words, "draw double, toxic int, words array<string>")) as examples,
+        _significant_terms(examples) as significant,
+    ):
+        terms, sample = _sample(examples, significant, max_fit_entries)
     strengths, leak = _fit_noisy_or(*flatten(sample["terms"].combine_chunks()), sample["toxic"].to_numpy(), len(terms))
     return ToxicityModel(characters, terms, strengths, leak)
 
@@ -97,11 +103,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = 0.3
     return annotate(docs, [text], score, "score double, predicted int, n_toxic_terms long")
 
 
-def _significant_terms(examples: DataFrame, max_terms: int) -> pa.Array:
+@contextmanager
+def _significant_terms(examples: DataFrame) -> Iterator[DataFrame]:
     """The terms whose likelihood ratio against the base rate is large beside the number of terms that were tried."""
     base_rate = examples.agg(F.avg("toxic")).first()[0]
     if base_rate in (None, 0, 1):
-        return pa.array([], pa.string())
+        yield examples.sparkSession.createDataFrame([], "term string, texts long, evidence double")
+        return
     texts, toxic = F.col("texts"), F.col("toxic")
 
     def surprise(seen: Column, rate: float) -> Column:
@@ -117,7 +125,7 @@ def _significant_terms(examples: DataFrame, max_terms: int) -> pa.Array:
         needed = math.log1p(counts.count() / _CHANCE_TERMS)
         strength = (toxic / texts - base_rate) / (1 - base_rate)
         significant = counts.where((strength >= _MIN_STRENGTH) & (evidence > needed))
-        return significant.orderBy(evidence.desc(), "term").limit(max_terms).toArrow()["term"].combine_chunks()
+        yield significant.select("term", "texts", evidence.alias("evidence"))
 
 
 def _count_stems(words: DataFrame) -> DataFrame:
@@ -128,16 +136,26 @@ def _count_stems(words: DataFrame) -> DataFrame:
     return counts.where(F.col("forms") >= _MIN_FORMS).drop("forms")
 
 
-def _sample(examples: DataFrame, terms: pa.Array, max_entries: int) -> pa.Table:
-    """Examples with the numbers of their significant terms."""
+def _sample(examples: DataFrame, significant: DataFrame, max_entries: int) -> tuple[pa.Array, pa.Table]:
+    """The terms to fit, strongest first, and examples with the numbers of their terms.
+
+    The fit gives probability 0 to a term that none of its examples has. Where terms outnumber the entries, those
+    terms stay on the executors, which bounds the model by the size of the sample and changes no score.
+    """
+    n_terms, occurrences = significant.agg(F.count("*"), F.sum("texts")).first()
+    entries = examples.count() + (occurrences or 0)
+    drawn = examples.where(F.col("draw") <= max_entries / max(entries, 1))
+    if n_terms > max_entries:
+        words = drawn.select(F.explode("words").alias("term")).distinct()
+        present = words.select(F.explode(F.array_append(stems_of(F.col("term")), F.col("term"))).alias("term"))
+        significant = significant.join(present.distinct(), "term", "semi")
+    terms = significant.toArrow().sort_by([("evidence", "descending"), ("term", "ascending")])["term"].combine_chunks()
 
     def renumber(batches: Batches) -> Batches:
         for batch in batches:
             yield batch.select(["draw", "toxic"]).append_column("terms", as_lists(*match_terms(batch["words"], terms)))
 
-    with staged(map_batches(examples, renumber, "draw double, toxic int, terms array<int>")) as narrow:
-        entries = narrow.agg(F.sum(F.size("terms") + 1)).first()[0] or 1
-        return narrow.where(F.col("draw") <= max_entries / entries).toArrow().sort_by("draw")
+    return terms, map_batches(drawn, renumber, "draw double, toxic int, terms array<int>").toArrow().sort_by("draw")
 
 
 def _noisy_or(strengths: np.ndarray, sizes: np.ndarray, leak: float) -> np.ndarray:

@@ -1,7 +1,7 @@
 """Viterbi decoding against all paths, and the score against held-out labels. The insults are made up for the tests."""
 
 import random
-from itertools import product
+from itertools import permutations, product
 
 import numpy as np
 import pytest
@@ -111,6 +111,37 @@ def test_a_stem_carries_over_to_new_forms_but_a_lone_insult_does_not(spark):
     assert {"nitwit*", "slob"} <= set(model.terms.to_pylist())
 
 
+def train(spark, clean, toxic, **options):
+    labels = frame(spark, doc_id=list(range(len(clean + toxic))), toxic=[0] * len(clean) + [1] * len(toxic))
+    return train_toxicity_model(documents(spark, clean + toxic), labels, **options)
+
+
+def test_a_rare_insult_is_learned_beside_any_number_of_stronger_terms(spark):
+    stronger = [*map("".join, permutations("bcdfghjklmnpqrtvwxyz", 4))]
+    toxic = [" ".join([prose(seed, 10), *words]) for seed, words in enumerate([stronger] * 5 + [["slob"]] * 4)]
+    model = train(spark, [prose(seed, 10) for seed in range(400)], toxic)
+    assert {"slob", *stronger} <= set(model.terms.to_pylist())
+    assert by_id(score_toxicity(documents(spark, ["the slob", "the garden"]), model), "predicted") == [1, 0]
+
+
+def test_every_term_of_the_sample_is_fitted_when_terms_outnumber_its_entries(spark):
+    words = [*map("".join, permutations("bcdfghjk", 4))]
+    groups = [set(words[start::168]) for start in range(168)]
+    toxic = [" ".join([str(number), "slob", *sorted(group)]) for number, group in enumerate(groups * 4)]
+    model = train(spark, [prose(seed, 10) for seed in range(4000)], toxic, max_fit_entries=1000)
+    terms = set(model.terms.to_pylist())
+    assert {len(group & terms) for group in groups} == {0, 10}
+    assert by_id(score_toxicity(documents(spark, ["the slob", "the garden"]), model), "predicted") == [1, 0]
+
+
+def test_copies_of_a_text_count_once_with_the_label_of_most(spark):
+    clean, toxic = [prose(seed, 10) for seed in range(200)], [f"{prose(seed, 10)} slob" for seed in range(20)]
+    once = train(spark, clean, [*toxic, "the slob of quimbleton"])
+    copied = train(spark, [*clean, *[clean[0]] * 50], [*toxic, *["the slob of quimbleton"] * 100, clean[0]])
+    assert copied.terms.to_pylist() == once.terms.to_pylist()
+    assert [*copied.strengths, copied.leak] == pytest.approx([*once.strengths, once.leak])
+
+
 def test_without_usable_labels_nothing_is_toxic(spark):
     docs = documents(spark, ["slob", None])
     model = train_toxicity_model(docs, frame(spark, doc_id=[0, None, 9], toxic=[None, 1, 1]))
