@@ -23,10 +23,18 @@ from benefitmart.functions.money import apply_uplift, to_total
 from benefitmart.functions.months import is_period, month_number, number_to_period, period_to_date
 from benefitmart.operators.payments import identified_payments, with_decimal_amount
 from benefitmart.rules import DEFAULT_RULES, Rules
+from benefitmart.workspace import aggregate_in_small_tasks
 
 
 def find_duplicates(payments: DataFrame) -> DataFrame:
-    """Instalments that occur more than once, the number of files they are in, and the money counted too often."""
+    """Instalments that occur more than once, the number of files they are in, and the money counted too often.
+
+    They are found at once and kept in the shared folder.
+    """
+    return aggregate_in_small_tasks(payments, _repeated_instalments)
+
+
+def _repeated_instalments(payments: DataFrame) -> DataFrame:
     copies = F.col("n_copies")
     return (
         identified_payments(payments)
