@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from benefitmart.columns import AMOUNT, BENEFICIARY, FILE_ID, HEADCOUNT, MONTH, PAID
 from benefitmart.plans.prepare import prepare_month
@@ -173,3 +174,21 @@ def test_a_log_is_folded_and_keeps_a_bounded_number_of_rows(spark, table, run, m
     run(lambda feed: payments.stream_delivery_monitor(spark, feed, None, lambda: register, table), RESENT, *[[{}]] * 5)
     assert payments.weekly_report(spark, table).groupBy().sum("n_rows", "total_paid").first() == (5, 3000)
     assert scan_table(spark, table).count() <= 3
+
+
+def test_plain_paths_are_judged_without_decoding_them_for_each_row(spark, table, tmp_path, monkeypatch):
+    monkeypatch.setattr("benefitmart.streaming.feed.path_below", lambda *args: F.raise_error(args[-1]).cast("string"))
+    feed = Feed(str(tmp_path / "arrived"), str(tmp_path / "checkpoint"), state_partitions=1)
+    PAYMENTS.write(Path(feed.folder, "July/part-0.parquet"), {}, {"month": 0})
+    payments.stream_balances(spark, feed, table).awaitTermination()
+    assert rows_of(payments.current_balances(spark, table), BENEFICIARY, "n_payments") == [("001", 1)]
+
+
+def test_excluded_paths_reach_neither_the_state_nor_the_quarantine(spark, table, tmp_path):
+    feed = Feed(str(tmp_path / "revisão [1] dim_"), str(tmp_path / "checkpoint"), state_partitions=1)
+    taken = ["A.PARQUET", "a.parquet", "b.parquet/0", "x]im_.parquet", "é +.parquet"]
+    for name in [*taken, "DIM_a.parquet", "Unificado/a.parquet", "a dim_.parquet", "dimenſ.parquet", "a.parquet.old"]:
+        PAYMENTS.write(Path(feed.folder, name), {"id": name}, {"month": 0})
+    payments.stream_balances(spark, feed, table).awaitTermination()
+    assert rows_of(payments.current_balances(spark, table), BENEFICIARY) == [(name,) for name in taken]
+    assert spark.read.parquet(feed.quarantine).count() == len(taken)
