@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from benefitmart.columns import AMOUNT, BENEFICIARY, FILE_ID, HEADCOUNT, MONTH, PAID
 from benefitmart.plans.prepare import prepare_month
+from benefitmart.session import configured
 from benefitmart.streaming import facts, payments
 from benefitmart.streaming.feed import Feed
 from benefitmart.tables import logs
@@ -192,3 +193,16 @@ def test_excluded_paths_reach_neither_the_state_nor_the_quarantine(spark, table,
     payments.stream_balances(spark, feed, table).awaitTermination()
     assert rows_of(payments.current_balances(spark, table), BENEFICIARY) == [(name,) for name in taken]
     assert spark.read.parquet(feed.quarantine).count() == len(taken)
+
+
+def test_a_job_that_ends_leaves_no_instalments_to_replay_at_its_next_start(spark, table, tmp_path):
+    feed = Feed(str(tmp_path / "arrived"), str(tmp_path / "checkpoint"), state_partitions=1)
+    PAYMENTS.write(tmp_path / "arrived/0.parquet", {})
+    with configured(spark, {"spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true"}):
+        payments.stream_unique_payments(spark, feed, table).awaitTermination()
+    PAYMENTS.write(tmp_path / "arrived/1.parquet", {}, {"id": "002"})
+    payments.stream_unique_payments(spark, feed, table).awaitTermination()
+
+    assert rows_of(payments.unique_payments(spark, table), BENEFICIARY) == [("001",), ("002",)]
+    saved = {file.name for file in Path(feed.checkpoint, "state").rglob("*") if file.suffix in (".changelog", ".zip")}
+    assert saved == {"1.changelog", "2.zip"}
