@@ -125,6 +125,21 @@ def frame(spark: SparkSession, **columns: Sequence | pa.Array) -> DataFrame:
     return spark.createDataFrame(pa.table(columns))
 
 
+def payments_until_written(spark: SparkSession, folder: Path) -> DataFrame:
+    """Payments of two files, good and bad, from a task that fails if it must end before a new part is in ``folder``."""
+    [batch] = PAYMENTS.table(*[{}, {"file": 2, "month": 0}] * 500).to_batches()
+    earlier = set(folder.glob("*"))
+
+    def produce(_batches):
+        for _ in range(1000):
+            yield batch
+            if any(any(new.rglob("part-*")) for new in set(folder.glob("*")) - earlier):
+                return
+        raise RuntimeError("A million rows were held back before the first was written")
+
+    return spark.range(1, numPartitions=1).mapInArrow(produce, PAYMENTS.frame(spark, {}).schema)
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted with NaN and then nulls last."""
 

@@ -5,8 +5,9 @@ from uuid import uuid4
 import pytest
 
 from benefitmart.quality import integrity
-from benefitmart.session import configured
-from tests.samples import PAYMENTS, rows_of
+from benefitmart.session import OPEN_FILES_SETTING, configured
+from benefitmart.tables.quarantine import split_payments
+from tests.samples import PAYMENTS, payments_until_written, rows_of
 
 N_FILES = 12
 
@@ -49,3 +50,12 @@ def test_settings_are_restored_when_blocks_end_out_of_order(spark):
         first.__exit__(None, None, None)
         assert spark.conf.get(key) == "2m"
     assert spark.conf.get(key, None) is None
+
+
+def test_good_and_bad_rows_are_written_as_they_come(spark, tmp_path, monkeypatch):
+    folder, payments = str(tmp_path / "split"), payments_until_written(spark, tmp_path)
+    # How many rows the source gives depends on when the first is written.
+    monkeypatch.setattr(payments, "count", lambda: spark.read.parquet(folder).count())
+    split = split_payments(payments, folder)
+    assert split.n_good == split.n_bad > 0
+    assert spark.conf.get(OPEN_FILES_SETTING, None) is None
