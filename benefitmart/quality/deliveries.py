@@ -25,6 +25,7 @@ from benefitmart.operators.payments import good_payments, union_all
 from benefitmart.operators.slices import conform_reduced
 from benefitmart.rules import DEFAULT_RULES, Rules
 from benefitmart.sources.landing import HIDDEN, SELECTED, judge_files, rows_per_file
+from benefitmart.workspace import aggregate_in_small_tasks
 
 TEXT_COLUMNS = (STATE, CODE, PLACE, TAX_NUMBER, BENEFICIARY, FULL_NAME)
 
@@ -66,7 +67,12 @@ def profile_extracts(payments: DataFrame, columns: Sequence[str] = TEXT_COLUMNS)
     """Nulls, blanks, different values and the longest value for each file and text column, from one scan.
 
     Counting each value first spreads a large file over all tasks and makes the distinct count a plain one.
+    The profile is computed at once and kept in the shared folder.
     """
+    return aggregate_in_small_tasks(payments, lambda rows: _profile(rows, columns))
+
+
+def _profile(payments: DataFrame, columns: Sequence[str]) -> DataFrame:
     value = F.col("value")
     return (
         payments.unpivot(FILE_ID, list(columns), "column_name", "value")

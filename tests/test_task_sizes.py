@@ -4,7 +4,8 @@ from uuid import uuid4
 
 import pytest
 
-from benefitmart.quality import integrity
+from benefitmart.columns import BENEFICIARY
+from benefitmart.quality import deliveries, integrity
 from benefitmart.session import OPEN_FILES_SETTING, configured
 from benefitmart.tables.quarantine import split_payments
 from tests.samples import PAYMENTS, payments_until_written, rows_of
@@ -16,7 +17,8 @@ N_FILES = 12
 def run_on_large_files(spark, tmp_path):
     """Run a check on files that each count as 16 MB. Give its rows, and the tasks of its widest stage."""
     for number in range(N_FILES):
-        PAYMENTS.write(tmp_path / f"{number}.parquet", {"file": number % 2}, {"id": f"only {number}"})
+        copy = {"file": number % 2}
+        PAYMENTS.write(tmp_path / f"{number}.parquet", copy, {**copy, "id": f"only {number}"})
     as_if_large = {"spark.sql.files.openCostInBytes": "16m", "spark.sql.files.minPartitionNum": "1"}
     context, group = spark.sparkContext, uuid4().hex
 
@@ -42,6 +44,12 @@ def test_duplicates_are_found_in_tasks_of_bounded_size(run_on_large_files):
     assert n_tasks >= N_FILES
 
 
+def test_extracts_are_profiled_in_tasks_of_bounded_size(run_on_large_files):
+    rows, n_tasks = run_on_large_files(lambda rows: deliveries.profile_extracts(rows, [BENEFICIARY]))
+    assert rows == [(file, BENEFICIARY, 12, 0, 0, 7, 7) for file in range(2)]
+    assert n_tasks >= N_FILES
+
+
 def test_settings_are_restored_when_blocks_end_out_of_order(spark):
     key = "spark.sql.files.maxPartitionBytes"
     first, second = configured(spark, {key: "1m"}), configured(spark, {key: "2m"})
