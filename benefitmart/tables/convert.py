@@ -1,6 +1,7 @@
 """Take over a fact table that was not made for replacing its months one by one."""
 
 import logging
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ log = logging.getLogger(__name__)
 
 ORIGINAL_SUFFIX = "__original"
 _COPY_SUFFIX = "__by_month"
+_COMPARED_PER_TASK = 500_000
 
 
 def convert_table(spark: SparkSession, table: str) -> bool:
@@ -52,8 +54,14 @@ def convert_table(spark: SparkSession, table: str) -> bool:
 
 
 def _hold_same_rows(one: DataFrame, other: DataFrame) -> bool:
+    """Whether both have each row equally often. Larger tables take more tasks, not larger ones.
+
+    Nearly all rows of a table differ, so combining them before the shuffle would only make a task hold all it scans.
+    """
+    columns = list(map(quoted, one.columns))
     signed = one.withColumn("_sign", F.lit(1)).unionByName(other.withColumn("_sign", F.lit(-1)))
-    balances = signed.groupBy(*map(quoted, one.columns)).agg(F.sum("_sign").alias("_balance"))
+    n_tasks = max(ceil(signed.count() / _COMPARED_PER_TASK), one.sparkSession.sparkContext.defaultParallelism)
+    balances = signed.repartition(n_tasks, *columns).groupBy(*columns).agg(F.sum("_sign").alias("_balance"))
     return dict(one.dtypes) == dict(other.dtypes) and balances.where("_balance != 0").isEmpty()
 
 

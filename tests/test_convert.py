@@ -49,3 +49,20 @@ def test_a_copy_that_differs_never_takes_the_place_of_the_table(spark, table, hi
     with pytest.raises(RowCountError):
         convert.convert_table(spark, table)
     assert describe_table(spark, table).partition_columns == ()
+
+
+def test_a_larger_table_is_compared_in_more_tasks(spark, table, monkeypatch):
+    context = spark.sparkContext
+    n_rows = 100 + 10 * context.defaultParallelism
+    rows = FACT.frame(spark, *({"code": code} for code in range(n_rows)))
+    rows.coalesce(1).write.saveAsTable(table)
+    monkeypatch.setitem(vars(convert), "_COMPARED_PER_TASK", 2)
+    context.setLocalProperty("spark.jobGroup.id", table)
+    try:
+        assert convert.convert_table(spark, table)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(table) for stage in tracker.getJobInfo(job).stageIds}
+    assert sum(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info) >= n_rows
+    assert rows_of(scan_table(spark, table), *rows.columns) == rows_of(rows)

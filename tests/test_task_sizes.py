@@ -4,11 +4,12 @@ from uuid import uuid4
 
 import pytest
 
-from benefitmart.columns import BENEFICIARY
+from benefitmart.columns import BENEFICIARY, MONTH
 from benefitmart.quality import deliveries, integrity
 from benefitmart.session import OPEN_FILES_SETTING, configured
+from benefitmart.tables import writes
 from benefitmart.tables.quarantine import split_payments
-from tests.samples import PAYMENTS, payments_until_written, rows_of
+from tests.samples import FACT, PAYMENTS, payments_until_written, rows_of
 
 N_FILES = 12
 
@@ -67,3 +68,32 @@ def test_good_and_bad_rows_are_written_as_they_come(spark, tmp_path, monkeypatch
     split = split_payments(payments, folder)
     assert split.n_good == split.n_bad > 0
     assert spark.conf.get(OPEN_FILES_SETTING, None) is None
+
+
+def test_a_new_table_is_filled_without_a_sort(spark, table, monkeypatch):
+    overwrite, plans = writes.overwrite_partitions, []
+
+    def explain_and_overwrite(rows, info):
+        statement = f"EXPLAIN INSERT OVERWRITE {info.name} SELECT * FROM {{rows}}"
+        plans.append(rows.sparkSession.sql(statement, rows=rows).first()[0])
+        overwrite(rows, info)
+
+    monkeypatch.setattr(writes, "overwrite_partitions", explain_and_overwrite)
+    fact = FACT.frame(spark, {}, {"month": 202606}, {}, {"month": None})
+    writes.create_table(fact, table)
+    [plan] = plans
+    assert "WriteFiles" in plan and "Sort" not in plan
+    assert rows_of(spark.table(table), *fact.columns) == rows_of(fact)
+    assert len(spark.table(table).inputFiles()) == 3
+
+
+@pytest.mark.parametrize("atomic", [False, True])
+def test_a_new_table_is_filled_in_the_current_database(spark, table, atomic):
+    database, name = table.split(".")
+    current = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(database)
+    try:
+        writes.create_table(FACT.frame(spark, {}, {"month": 202606}), name, atomic=atomic)
+    finally:
+        spark.catalog.setCurrentDatabase(current)
+    assert rows_of(spark.table(table), MONTH) == [(202606,), (202607,)]
